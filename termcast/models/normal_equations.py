@@ -1,0 +1,30 @@
+"""The small symmetric systems that remain of a regression once Spark has summed the rows."""
+
+import numpy as np
+
+# A direction that keeps less than this share of its columns' magnitude is rounding noise.
+RANK_TOLERANCE = 1e-12
+
+
+def split_by_rank(system: np.ndarray, magnitudes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A pseudo-inverse of `system`, and as columns the directions that it leaves undetermined.
+
+    `magnitudes` are the columns' sums of squares; scaling by them makes the rank independent of their units.
+    """
+    scale = 1 / np.sqrt(np.where(magnitudes > 0, magnitudes, 1.0))
+    strengths, directions = np.linalg.eigh(system * np.outer(scale, scale))
+    directions *= scale[:, None]
+    determined = strengths > RANK_TOLERANCE
+    inverse = directions[:, determined] / strengths[determined] @ directions[:, determined].T
+    return inverse, directions[:, ~determined]
+
+
+def shortest_solution(system: np.ndarray, right: np.ndarray, magnitudes: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Of all solutions, the one whose `counted` entries have the least sum of squares.
+
+    There are many whenever columns depend on each other, as a total and its parts do.
+    """
+    inverse, free = split_by_rank(system, magnitudes)
+    solution = inverse @ right
+    solution += inverse @ (right - system @ solution)
+    return solution - free @ np.linalg.lstsq(free[counted], solution[counted])[0]
