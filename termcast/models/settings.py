@@ -1,6 +1,6 @@
 """The candidate models and their parameters."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from termcast.operators.splitting import SEED, TEST_SHARE
 
@@ -35,6 +35,12 @@ class TrainingSettings:
         if not self.model_types or not set(self.model_types) <= set(MODEL_TYPES):
             raise ValueError(f"Choose model types from {MODEL_TYPES}, got {self.model_types}")
 
+    @classmethod
+    def with_changes(cls, changes: dict) -> "TrainingSettings":
+        """The defaults, altered by plain data such as {"seed": 7, "forest": {"max_depth": 12}}."""
+        ensembles = {name: replace(getattr(cls, name), **changes.get(name, {})) for name in ("forest", "boosting")}
+        return cls(**(changes | ensembles))
+
 
 DEFAULT_SETTINGS = TrainingSettings()
 RIDGE_ONLY = TrainingSettings(model_types=(RIDGE,))
