@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from termcast.functions.values import all_present
 from termcast.operators.ordered import with_position
@@ -41,8 +42,8 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
     kept = [name for name in rows.columns if name not in aggregates]
     values = [name for name in kept if name not in keys]
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    if len(order) == 1:
-        # Column by column, numbers stay in Spark's hash aggregation; a struct would force a sort.
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in values):
+        # Column by column, numbers stay in Spark's hash aggregation. Anything else is sorted, and best as one struct.
         picked = rows.groupBy(*keys).agg(*[pick(name, order[0]).alias(name) for name in values], *extras)
     else:
         picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"), *extras)
@@ -50,9 +51,9 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
     return picked.select(*kept, *aggregates)
 
 
-def current_terms(terms: DataFrame) -> DataFrame:
-    """The stored table without its repeats: the row loaded last for every school and date."""
-    return last_per_key(keyed(terms), TERM_KEY, ["id"])
+def current_terms(terms: DataFrame, *columns: str) -> DataFrame:
+    """The row loaded last for every school and date: whole, or just its id, key and the given `columns`."""
+    return last_per_key(keyed(terms.select("id", *TERM_KEY, *columns) if columns else terms), TERM_KEY, ["id"])
 
 
 def winning_updates(updates: DataFrame, **aggregates: Column) -> DataFrame:

@@ -1,9 +1,9 @@
 """Order-dependent columns for groups of any size.
 
 A window sends a whole group to one task, which fails when one school holds a third of the table or when the
-whole table is one sequence. Here a sample of the rows cuts the sort order into slices of similar size.
-Windows run within (group, slice), and the little that has to cross a cut is handed over separately. The
-sample decides only where the work is divided, never the result.
+whole table is one sequence. Here a sample of the rows finds the large groups and cuts each one's order into
+slices of similar size. Windows run within (group, slice), and the little that has to cross a cut is handed over
+separately. The sample decides only where the work is divided, never the result.
 
 `order` is ascending with nulls first and must be unique within a group. The input is read several times,
 so it should be a stored or materialized table.
@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from termcast.functions.values import as_column
+from termcast.functions.values import all_of, as_column
 
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 MIN_SLICES = 64
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -28,38 +28,49 @@ _EXACT_JSON = {
 
 
 class _Slices:
-    """`rows` with a `_slice` number that rises with (group, order). Cut k is the first row of slice k + 1."""
+    """`rows` with a `_slice` number. Cut k is the first row of slice k + 1; groups without cuts are in slice 0.
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], carried: Column):
-        self._group = F.struct(*group) if group else F.lit(0)
-        ranks = [as_column(column).alias(f"order{index}") for index, column in enumerate(order)]
-        key = F.struct(self._group.alias("group"), *ranks)
-        self._cuts, n_cuts = _sample_cuts(rows, F.struct(key.alias("key"), carried.alias("carried")))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self._cuts, passed + stride - 1)["key"] <= key
-            return F.when(reached, passed + stride).otherwise(passed)
+    The cuts enter the plan as a constant, so a task that is run again puts every row in the same slice.
+    """
 
-        strides = [1 << power for power in reversed(range(max(n_cuts.bit_length(), 1)))]
-        self.rows = rows.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), advance))
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], carried: Column):
+        self._group = group
+        key = F.struct(*group, *[as_column(column).alias(f"_order{index}") for index, column in enumerate(order)])
+        key = key.cast(rows.select(key).dtypes[0][1])
+        group_hash = F.xxhash64(F.lit(0), *group)
+        cuts, n_cuts, hashes = _sample_cuts(rows, group_hash, F.struct(key.alias("key"), carried.alias("carried")))
+
+        # A binary search, one column per step: Spark compiles that, whereas it would interpret a lambda.
+        is_large = F.expr(f"_hash IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+        searched = rows.withColumn("_hash", group_hash).withColumns({"_key": F.when(is_large, key), "_slice": F.lit(0)})
+        passed = F.col("_slice")
+        for stride in (1 << power for power in reversed(range(n_cuts.bit_length()))):
+            reached = F.col("_key") >= F.get(cuts, passed + (stride - 1))["key"]
+            searched = searched.withColumn("_slice", F.when(reached, passed + stride).otherwise(passed))
+
+        # Filters and joins cannot be pushed below a generator. They would inline every step into the next.
+        self.rows = searched.withColumn("_slice", F.explode(F.array(passed))).drop("_hash", "_key")
         self.window = Window.partitionBy(*group, "_slice").orderBy(*order)
-        self.opening_cut = F.get(self._cuts, F.col("_slice") - 1)
-        self.closing_cut = F.get(self._cuts, F.col("_slice"))
+        self.opening_cut = F.get(cuts, passed - 1)
+        self.closing_cut = F.get(cuts, passed)
 
     def divides_group(self, cut: Column) -> Column:
-        return cut["key"]["group"] == self._group
+        return all_of([cut.isNotNull(), *[cut["key"][name].eqNullSafe(F.col(name)) for name in self._group]])
 
 
-def _sample_cuts(rows: DataFrame, cut: Column) -> tuple[Column, int]:
-    """A sorted sample of at most 2 * MAX_SLICES cuts, and its length.
+def _sample_cuts(rows: DataFrame, group_hash: Column, cut: Column) -> tuple[Column, int, list[int]]:
+    """Sample at most 2 * MAX_SLICES rows, and keep those of groups that were hit more than once.
 
-    The sample enters the plan as a constant, so a task that is run again puts every row in the same slice.
+    Returns their cuts as a sorted array, its length and the hashes of those groups.
     """
     n_rows = max(rows.count(), 1)
     n_slices = min(max(n_rows // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
-    sample = rows.select(cut.alias("cut")).sample(min(n_slices / n_rows, 0.5), seed=0).limit(2 * n_slices)
-    text, n_cuts = sample.agg(F.to_json(F.collect_list("cut"), _EXACT_JSON), F.count("*")).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType), _EXACT_JSON)), n_cuts
+    candidates = rows.select(group_hash.alias("hash"), cut.alias("cut"))
+    sample = candidates.sample(min(n_slices / n_rows, 0.5), seed=0).limit(2 * n_slices)
+    large_groups = sample.groupBy("hash").agg(F.collect_list("cut").alias("cuts")).where(F.size("cuts") > 1)
+    all_cuts = F.flatten(F.collect_list("cuts"))
+    text, n_cuts, hashes = large_groups.agg(F.to_json(all_cuts, _EXACT_JSON), F.size(all_cuts), F.collect_list("hash")).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType), _EXACT_JSON)), n_cuts, hashes
 
 
 def with_next_value(

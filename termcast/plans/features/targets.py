@@ -35,7 +35,7 @@ def calendar_targets(
 ) -> DataFrame:
     """Pair every term with the same school's enrolment exactly 1 to `horizons` terms later, where that is known."""
     terms = Workspace(spark, data_dir, work_dir).terms.read()
-    on_calendar = current_terms(terms.where(F.col(DATE) == F.trunc(DATE, "quarter")))
+    on_calendar = current_terms(terms.where(F.col(DATE) == F.trunc(DATE, "quarter")), ENROLLMENT)
 
     # With at most one row a quarter, the term k quarters on is among the next k rows.
     outcome = F.struct(F.col(DATE).alias("target_date"), F.col(ENROLLMENT).alias("target"))
@@ -62,7 +62,7 @@ def refresh_targets(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     workspace = Workspace(spark, data_dir, work_dir)
     targets = target_table(workspace)
-    stored = current_terms(workspace.terms.read())
+    stored = current_terms(workspace.terms.read(), ENROLLMENT)
     old = targets.table.replace(
         stored.select(*TERM_KEY, ENROLLMENT, next_measure().alias("target"), F.lit(0).alias("revision"))
     )

@@ -20,7 +20,9 @@ SKETCH_SIZE_BITS = 14
 def dashboard_overview(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, shown: int = 20) -> DataFrame:
     """Return the first rows of the stored table in load order, each with the table's size."""
     terms = Workspace(spark, data_dir, work_dir).terms.read()
-    first_rows = terms.orderBy("id").limit(shown).select(F.struct("id", F.struct("*").alias("row")).alias("entry"))
+    # With the last id known from that column alone, Parquet's statistics skip nearly all of the other 22.
+    (last_id,) = terms.select("id").orderBy("id").limit(shown).agg(F.max("id")).first()
+    first_rows = terms.where(F.col("id") <= last_id).select(F.struct("id", F.struct("*").alias("row")).alias("entry"))
     page = first_rows.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     return page.select(F.posexplode("entries").alias("index", "entry")).select(
         (F.col("index") + 1).alias("position"),
@@ -52,7 +54,8 @@ def dashboard_insights(spark: SparkSession, data_dir: str, work_dir: str | None
 def enrollment_mix_by_term(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Break each term's students down by study year and by reason, for compulsory and other schools."""
     workspace = Workspace(spark, data_dir, work_dir)
-    terms = current_terms(workspace.terms.read()).join(workspace.source("schools"), SCHOOL, "left")
+    terms = current_terms(workspace.terms.read(), *STUDY_YEAR_COUNTS, *REASON_COUNTS)
+    terms = terms.join(workspace.source("schools"), SCHOOL, "left")
     kind = F.when(F.col("compulsory"), "compulsory").when(~F.col("compulsory"), "voluntary").otherwise("unknown")
     sums = [F.zeroifnull(F.sum(name)).alias(name) for names in BREAKDOWNS.values() for name in names]
     groups = terms.groupBy(DATE, kind.alias("school_kind")).agg(F.count("*").alias("n_schools"), *sums)

@@ -13,8 +13,8 @@ from termcast.sources.scratch import materialize
 from termcast.sources.workspace import Workspace
 
 
-def _known_enrollments(workspace: Workspace) -> DataFrame:
-    return current_terms(workspace.terms.read()).where(F.col(ENROLLMENT).isNotNull())
+def _known_enrollments(workspace: Workspace, *columns: str) -> DataFrame:
+    return current_terms(workspace.terms.read(), ENROLLMENT, *columns).where(F.col(ENROLLMENT).isNotNull())
 
 
 def school_year_growth(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -22,7 +22,8 @@ def school_year_growth(spark: SparkSession, data_dir: str, work_dir: str | None
 
     Growth compares only terms reported in both years, so a missing term does not pass for a decline.
     """
-    terms = _known_enrollments(Workspace(spark, data_dir, work_dir)).withColumn("earlier", measure_a_year_earlier())
+    terms = _known_enrollments(Workspace(spark, data_dir, work_dir), STUDENTS)
+    terms = terms.withColumn("earlier", measure_a_year_earlier())
     enrollment, students = F.col(ENROLLMENT), F.col(STUDENTS)
     participation = F.sum(F.when(students > 0, enrollment)) / F.sum(F.when(students > 0, students))
     earlier, later = F.sum("earlier"), F.sum(F.when(F.col("earlier").isNotNull(), enrollment))
@@ -37,7 +38,7 @@ def school_year_growth(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def seasonal_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Relate each school's mean enrolment per term label to its overall mean, and mark its busiest term."""
-    terms = keyed(_known_enrollments(Workspace(spark, data_dir, work_dir)), [LABEL])
+    terms = keyed(_known_enrollments(Workspace(spark, data_dir, work_dir), LABEL), [LABEL])
     seasons = terms.repartition(SCHOOL).groupBy(SCHOOL, LABEL).agg(F.count("*").alias("n"), F.sum(ENROLLMENT).alias("total"))
     school = Window.partitionBy(SCHOOL)
     mean, school_mean = F.col("total") / F.col("n"), F.sum("total").over(school) / F.sum("n").over(school)

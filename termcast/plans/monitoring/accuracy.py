@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 
 def _outcomes(workspace: Workspace) -> DataFrame:
     """Standing forecasts with their `actual`. Both sides are free of repeats by then, so no key is crowded."""
-    actuals = actuals_of(current_terms(workspace.terms.read()))
+    actuals = actuals_of(current_terms(workspace.terms.read(), ENROLLMENT))
     return standing_forecasts(workspace.source("forecast_log")).join(actuals, list(TARGET_KEY))
 
 
@@ -34,7 +34,7 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str, work_dir: str
         "same_term_last_year": measure_a_year_earlier(),
         "running_mean": F.avg(ENROLLMENT).over(timeline().rowsBetween(Window.unboundedPreceding, -1)),
     }
-    terms = current_terms(Workspace(spark, data_dir, work_dir).terms.read()).withColumns(baselines)
+    terms = current_terms(Workspace(spark, data_dir, work_dir).terms.read(), ENROLLMENT).withColumns(baselines)
     forecasts = finite_values(terms.where(F.col(ENROLLMENT).isNotNull()), list(baselines), keep=[ENROLLMENT])
     scores = forecasts.groupBy("place").agg(F.count("*").alias("n"), *regression_metrics(ENROLLMENT, "value"))
     return named_places(scores, list(baselines), "baseline").fillna(0, ["n"])
@@ -102,7 +102,7 @@ def live_vs_logged_accuracy(spark: SparkSession, data_dir: str, work_dir: str |
     forecasts = issued.select("forecast_id", "history_id", *TARGET_KEY, PREDICTED).distinct()
 
     # Reissues crowd on single terms. Spark splits a skewed join only if neither side comes straight from a grouping.
-    actuals = materialize(actuals_of(current_terms(workspace.terms.read())))
+    actuals = materialize(actuals_of(current_terms(workspace.terms.read(), ENROLLMENT)))
     live = (
         forecasts.join(actuals, list(TARGET_KEY))
         .groupBy("history_id")

@@ -33,8 +33,8 @@ def duplicate_term_keys(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def lag_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List terms whose reported lags or trend differ from those that the school's stored history gives."""
-    terms = current_terms(Workspace(spark, data_dir, work_dir).terms.read())
     reported, expected = (LAG1, LAG2, TREND), ("expected_prev", "expected_prev2", "expected_trend")
+    terms = current_terms(Workspace(spark, data_dir, work_dir).terms.read(), ENROLLMENT, *reported)
     audited = with_lags(terms, expected).select("id", *TERM_KEY, *reported, *expected)
     return audited.where(any_of(map(differs, reported, expected)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType
 
 from termcast.functions.calendar import DATE_PATTERN
-from termcast.functions.values import count_true, finite_or_null
+from termcast.functions.values import count_true, differs, finite_or_null
 from termcast.operators.ordered import with_position
 from termcast.runtime import task_count
 from termcast.schema import TERM_COLUMNS, TERM_SCHEMA
@@ -82,12 +82,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         _typed(F.get(fields, F.col("places")[index]), column.dataType).alias(column.name)
         for index, column in enumerate(TERM_SCHEMA)
     ]
-    typed = lines.withColumn("fields", _fields(F.col("line"))).select("*", *values)
+    # The lambda also keeps this step out of whole-stage code generation, which would put all 22 conversions
+    # into one method, too long for the JVM to compile.
+    n_filled = F.array_size(F.filter(fields, lambda field: field != "")).alias("n_filled")
+    typed = lines.withColumn("fields", _fields(F.col("line"))).select(
+        *lines.columns, F.array_size(fields).alias("n_found"), n_filled, *values
+    )
     n_values = count_true(F.col(name).isNotNull() for name in TERM_COLUMNS)
     reason = (
         F.when(F.col("n_fields").isNull(), "header")
-        .when(~F.array_size(fields).eqNullSafe(F.col("n_fields")), "field_count")
-        .when(n_values < F.array_size(F.array_remove(fields, "")), "value")
+        .when(differs("n_found", "n_fields"), "field_count")
+        .when(n_values < F.col("n_filled"), "value")
     )
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     return typed.withColumn("reason", reason).select(

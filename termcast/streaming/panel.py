@@ -26,7 +26,7 @@ _REPORT = (*TERM_KEY, ENROLLMENT, *UPDATE_ORDER)
 def _stored_reports(workspace: Workspace) -> DataFrame:
     """The stored terms as updates that were never sent, which any real update outranks."""
     never_sent = {"sent_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-    return current_terms(workspace.terms.read()).withColumns(never_sent).select(*_REPORT)
+    return current_terms(workspace.terms.read(), ENROLLMENT).withColumns(never_sent).select(*_REPORT)
 
 
 class DashboardTotals(StreamJob):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termcast.operators import ordered
 from termcast.operators.ordered import with_earlier, with_next_value, with_position
 from termcast.runtime import small_table
+from termcast.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
 ORDER = ["moment", "id"]
@@ -32,7 +33,7 @@ def rows(spark, request):
         }
         for index in chance.sample(range(10**15, 10**15 + 5000), request.param)
     ]
-    return small_table(spark, records, "id bigint, owner string, moment timestamp_ntz, amount bigint")
+    return materialize(small_table(spark, records, "id bigint, owner string, moment timestamp_ntz, amount bigint"))
 
 
 def test_next_value(rows):
@@ -57,6 +58,12 @@ def test_result_does_not_depend_on_the_number_of_slices(rows, monkeypatch):
     assert_same_rows(with_position(rows, ["owner"], ORDER, "place"), many)
 
 
+def test_the_largest_number_of_slices_can_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
+    numbered = with_position(spark.range(4 * ordered.MAX_SLICES), [], ["id"], "place", start=0)
+    assert numbered.where("place = id").count() == 4 * ordered.MAX_SLICES
+
+
 def test_one_group_is_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(40_000).withColumn("owner", F.lit("hot"))
