@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from termcast import jobs
 from termcast.models.settings import TrainingSettings, TreeSettings
 from termcast.runtime import build_session
+from termcast.sources.scratch import scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,11 +27,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("termcast").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(given.master)
-    result = job(spark, given.data, given.work, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(given.show, truncate=40)
+    with scratch_scope(spark):
+        result = job(spark, given.data, given.work, **options)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(given.show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

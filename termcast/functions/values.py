@@ -65,6 +65,12 @@ def translated(value: Column | str, table: Mapping) -> Column:
     return F.coalesce(*[F.when(as_column(value) == key, entry) for key, entry in table.items()], F.lit(None))
 
 
+def labelled_rows(kind: str, label: str, **labels: Column) -> Column:
+    """Generator: one row per entry of `labels`: its name as `kind` and its value, as text, as `label`."""
+    entries = [F.struct(F.lit(name).alias(kind), value.cast("string").alias(label)) for name, value in labels.items()]
+    return F.inline(F.array(*entries))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group has two different values. Exact, unlike testing a variance for zero."""
     return F.min(value) < F.max(value)

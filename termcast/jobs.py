@@ -2,8 +2,8 @@
 
 from termcast.plans.end_to_end import full_run
 from termcast.plans.features.inputs import one_hot_features, train_test_split
-from termcast.plans.features.planning import allocate_study_years, compulsory_pool
-from termcast.plans.features.targets import calendar_targets, preprocess_features, refresh_targets
+from termcast.plans.features.planning import allocate_study_years, cohort_retention, compulsory_pool, intake_vs_plan
+from termcast.plans.features.targets import calendar_targets, preprocess_features, refresh_targets, target_alignment
 from termcast.plans.ingest.file_loads import csv_reject_report, load_term_files
 from termcast.plans.ingest.interchange import build_term_dataset, export_terms_csv
 from termcast.plans.ingest.ledger import resume_file_load
@@ -37,7 +37,12 @@ from termcast.plans.quality.histories import duplicate_term_keys, lag_audit, ter
 from termcast.plans.quality.rules import calendar_mismatches, repair_totals, sum_rule_check, validate_and_quarantine
 from termcast.plans.scoring.forecasts import predict_next_term, recursive_forecast
 from termcast.plans.scoring.what_if import credit_sweep, feature_importance, score_scenarios
-from termcast.plans.training.selection import evaluate_and_log, retrain_and_promote, train_select_model
+from termcast.plans.training.selection import (
+    evaluate_and_log,
+    holdout_errors_by_segment,
+    retrain_and_promote,
+    train_select_model,
+)
 from termcast.plans.training.single_fits import (
     boosting_learning_curve,
     gradient_boosting_fit,
@@ -82,7 +87,10 @@ __all__ = [
     "one_hot_features",
     "allocate_study_years",
     "compulsory_pool",
+    "intake_vs_plan",
+    "cohort_retention",
     "preprocess_features",
+    "target_alignment",
     "calendar_targets",
     "refresh_targets",
     "eda_report",
@@ -100,6 +108,7 @@ __all__ = [
     "school_term_effects",
     "train_select_model",
     "evaluate_and_log",
+    "holdout_errors_by_segment",
     "retrain_and_promote",
     "linear_regression_fit",
     "ridge_coefficients",

@@ -87,7 +87,8 @@ def solve(rows: DataFrame, design: Design, fits: Sequence[Fit], segment: Column
     rows = rows.withColumn("segment", F.lit(0) if segment is None else segment.cast("int"))
     rows = rows.where(F.col("segment").isin(_segments(fits)))
     sums = F.array(*map(F.sum, design.variables())).alias("sums")
-    cells = rows.groupBy(F.col(design.entity).alias("entity"), F.col(design.period).alias("period"), "segment").agg(sums)
+    levels = F.col(design.entity).alias("entity"), F.col(design.period).alias("period")
+    cells = rows.groupBy(*levels, "segment").agg(sums)
 
     most_periods = math.isqrt(MAX_MATRIX_ENTRIES // len(fits)) - len(design.variables())
     most_rows = max(most_periods, 0) * len(_segments(fits)) + 1

@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -60,11 +59,16 @@ class ModelStore:
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
         self._spark = workspace.spark
-        options = {"ignoreNullFields": "false"}
-        self.registry = Table(self._spark, workspace.path("registry"), _ENTRY_SCHEMA, file_format="json", options=options)
+        path, options = workspace.path("registry"), {"ignoreNullFields": "false"}
+        self.registry = Table(self._spark, path, _ENTRY_SCHEMA, file_format="json", options=options)
 
     def new_path(self, version: str) -> str:
-        return self._workspace.path(f"models/{version}/{uuid4().hex[:8]}")
+        """Reserve the next numbered folder for a model of this version."""
+        folder = self._workspace.path(f"models/{version}")
+        taken = [int(name) for name in files.list_names(self._spark, folder) if name.isdigit()]
+        path = f"{folder}/{max(taken, default=0) + 1:04d}"
+        files.make_folder(self._spark, path)
+        return path
 
     def save_and_reload(self, model: Model, version: str) -> Model:
         """Save a model without registering it; what comes back depends on the saved files alone."""

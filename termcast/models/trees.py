@@ -56,7 +56,8 @@ class TreeTrainer:
         lifts = [_lifts(examples, name, enrolled / students, enrolled / n_rows) for name in CATEGORIES]
         tables = concurrently(examples.sparkSession, *[partial(materialize, table) for table in lifts])
         self._encodings = dict(zip(CATEGORIES, tables))
-        self._rows = materialize(with_codes(examples, self._encodings).select("id", _inputs().alias("inputs"), _label()))
+        encoded = with_codes(examples, self._encodings)
+        self._rows = materialize(encoded.select("id", _inputs().alias("inputs"), _label()))
         self._n_rows = n_rows
         self._seed = seed
 

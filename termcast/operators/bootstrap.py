@@ -48,7 +48,8 @@ def bootstrap_means(
     whole = counts.join(sharded, list(keys), "left_anti").repartition(task_count(counts), *keys)
     intervals = _resample_whole(whole, keys, resamples, tails, seed)
     if not sharded.isEmpty():
-        intervals = intervals.unionByName(_resample_shards(counts.join(sharded, list(keys)), keys, resamples, tails, seed))
+        too_varied = counts.join(sharded, list(keys))
+        intervals = intervals.unionByName(_resample_shards(too_varied, keys, resamples, tails, seed))
     bounds = F.when(F.col("n") > 1, F.col("bounds"))
     return intervals.select(*keys, "n", "mean", bounds[0].alias("ci_low"), bounds[1].alias("ci_high"))
 
@@ -78,7 +79,9 @@ def _resample_whole(counts: DataFrame, keys: Sequence[str], resamples: int, tail
     )
 
 
-def _resample_shards(counts: DataFrame, keys: Sequence[str], resamples: int, tails: list[float], seed: int) -> DataFrame:
+def _resample_shards(
+    counts: DataFrame, keys: Sequence[str], resamples: int, tails: list[float], seed: int
+) -> DataFrame:
     @F.arrow_udf("array<array<double>>")
     def weighted_sums(seeds: pa.Array, histograms: pa.Array) -> pa.Array:
         sums = []
@@ -113,7 +116,9 @@ def _unpacked(seeds: pa.Array, histograms: pa.Array, fewest_values: int) -> Iter
         yield index, np.random.default_rng(states[index]), values[span], times[span]
 
 
-def _resampled_means(generator: np.random.Generator, values: np.ndarray, times: np.ndarray, resamples: int):
+def _resampled_means(
+    generator: np.random.Generator, values: np.ndarray, times: np.ndarray, resamples: int
+) -> np.ndarray:
     n = times.sum()
     if n <= _ROW_DRAW_LIMIT * len(values) and n <= VALUES_PER_SHARD:
         return np.repeat(values, times)[generator.integers(n, size=(n, resamples))].sum(axis=0) / n

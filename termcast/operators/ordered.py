@@ -69,7 +69,8 @@ def _sample_cuts(rows: DataFrame, group_hash: Column, cut: Column) -> tuple[Colu
     sample = candidates.sample(min(n_slices / n_rows, 0.5), seed=0).limit(2 * n_slices)
     large_groups = sample.groupBy("hash").agg(F.collect_list("cut").alias("cuts")).where(F.size("cuts") > 1)
     all_cuts = F.flatten(F.collect_list("cuts"))
-    text, n_cuts, hashes = large_groups.agg(F.to_json(all_cuts, _EXACT_JSON), F.size(all_cuts), F.collect_list("hash")).first()
+    summary = large_groups.agg(F.to_json(all_cuts, _EXACT_JSON), F.size(all_cuts), F.collect_list("hash"))
+    text, n_cuts, hashes = summary.first()
     return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType), _EXACT_JSON)), n_cuts, hashes
 
 

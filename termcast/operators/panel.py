@@ -1,6 +1,6 @@
 """Lags, targets and running stocks along each entity's periods.
 
-Except for `with_next_row_target`, these take one row per entity and period (see `operators.keyed`). An entity
+Except for the `with_next_row` pair, these take one row per entity and period (see `operators.keyed`). An entity
 then has at most one row per calendar day however often it reported, so a plain window holds it easily.
 """
 
@@ -38,6 +38,17 @@ def measure_a_year_earlier(measure: str = ENROLLMENT, entity: str = SCHOOL, peri
     return F.max(measure).over(Window.partitionBy(entity).orderBy(as_number).rangeBetween(-one_year, -one_year))
 
 
+def with_next_row_value(
+    rows: DataFrame, value: str, name: str, entity: str = SCHOOL, period: str = DATE, tie_breaker: str = "id"
+) -> DataFrame:
+    """Keep the rows that have an entity, and add as `name` the `value` of the entity's next row.
+
+    Repeated periods stay and follow one another, and undated rows come last, so an entity can be of any size.
+    """
+    order = [F.col(period).isNull(), period, tie_breaker]
+    return with_next_value(rows.where(F.col(entity).isNotNull()), [entity], order, value, name)
+
+
 def with_next_row_target(
     rows: DataFrame,
     name: str = NEXT_ENROLLMENT,
@@ -46,13 +57,8 @@ def with_next_row_target(
     period: str = DATE,
     tie_breaker: str = "id",
 ) -> DataFrame:
-    """Keep the rows that are followed by a known measure of the same entity, and add that measure as `name`.
-
-    Repeated periods stay and follow one another, and undated rows come last, so an entity can be of any size.
-    """
-    order = [F.col(period).isNull(), period, tie_breaker]
-    followed = with_next_value(rows.where(F.col(entity).isNotNull()), [entity], order, measure, name)
-    return followed.where(F.col(name).isNotNull())
+    """Keep the rows that are followed by a known measure of the same entity, and add that measure as `name`."""
+    return with_next_row_value(rows, measure, name, entity, period, tie_breaker).where(F.col(name).isNotNull())
 
 
 def with_running_stock(

@@ -1,16 +1,17 @@
 """Figures for planning seats that follow from the stored terms without a model."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.functions.calendar import TERM_LABELS
+from termcast.functions.calendar import TERM_LABELS, academic_year
 from termcast.functions.sums import split_by_shares
 from termcast.functions.values import at_least
-from termcast.operators.keyed import current_terms
-from termcast.operators.panel import with_running_stock
-from termcast.schema import ENROLLMENT, LABEL, POPULATIONS, SCHOOL, STUDENTS, TERM_KEY
+from termcast.operators.keyed import current_terms, first_per_key, keyed
+from termcast.operators.panel import timeline, with_running_stock
+from termcast.schema import DATE, ENROLLMENT, LABEL, POPULATIONS, SCHOOL, STUDENTS, TERM_KEY
 from termcast.sources.workspace import Workspace
 
 # The percentages of a course's students that planning expects from study years 1 to 4.
@@ -44,3 +45,60 @@ def compulsory_pool(spark: SparkSession, data_dir: str, work_dir: str | None = N
     pool = with_running_stock(compulsory, initial="students", inflow="inflow", demand="takers")
     overdraw = F.col("takers") - F.col("outflow")
     return pool.select(*TERM_KEY, "opening", "inflow", "outflow", "closing", overdraw.alias("overdraw"))
+
+
+def _yearly_populations(workspace: Workspace) -> DataFrame:
+    """Each school's first complete head count of every academic year, and in `before` that of the year before."""
+    counted = keyed(current_terms(workspace.terms.read(), *POPULATIONS), POPULATIONS)
+    dated = counted.withColumn("academic_year", academic_year(DATE)).repartition(SCHOOL)
+    yearly = first_per_key(dated, [SCHOOL, "academic_year"], [DATE])
+    years = timeline(period="academic_year")
+    follows_on = F.lag("academic_year").over(years) == F.col("academic_year") - 1
+    return yearly.withColumn("before", F.when(follows_on, F.lag(F.struct(*POPULATIONS)).over(years)))
+
+
+def intake_vs_plan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Hold each school's first-year intake per academic year against its planned range, and show its growth.
+
+    `status` is 'below', 'within' or 'above', and 'unplanned' for a school that has no range.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    intake, earlier = F.col(POPULATIONS[0]), F.col("before")[POPULATIONS[0]]
+    status = (
+        F.when(F.coalesce("min_intake", "max_intake").isNull(), "unplanned")
+        .when(intake < F.col("min_intake"), "below")
+        .when(intake > F.col("max_intake"), "above")
+        .otherwise("within")
+    )
+    planned = _yearly_populations(workspace).join(workspace.source("schools"), SCHOOL, "left")
+    return planned.select(
+        SCHOOL,
+        "academic_year",
+        intake.alias("intake"),
+        "min_intake",
+        "max_intake",
+        status.alias("status"),
+        F.when(earlier > 0, intake / earlier - 1).alias("growth"),
+    )
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Measure, per school and study year, how large a cohort still is when it has moved up a year later.
+
+    The rates turn this year's populations into the ones to type into a what-if request for next year.
+    """
+    moves = [
+        F.struct(F.lit(year).alias("study_year"), F.col("before")[lower].alias("was"), F.col(upper).alias("is"))
+        for year, (lower, upper) in enumerate(pairwise(POPULATIONS), start=1)
+    ]
+    cohorts = _yearly_populations(Workspace(spark, data_dir, work_dir)).select(SCHOOL, F.inline(F.array(*moves)))
+    return (
+        cohorts.where((F.col("was") > 0) & (F.col("is") >= 0))
+        .groupBy(SCHOOL, "study_year")
+        .agg(
+            F.count("*").alias("n_cohorts"),
+            F.sum("was").alias("students_before"),
+            F.sum("is").alias("students_after"),
+            (F.sum("is") / F.sum("was")).alias("retention"),
+        )
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from termcast.functions.calendar import TERM_LABELS, quarter_number
 from termcast.functions.values import differs
 from termcast.operators.features import modelling_table
-from termcast.operators.keyed import current_terms, last_per_key, winning_updates
-from termcast.operators.panel import next_measure, timeline
+from termcast.operators.keyed import UPDATE_ORDER, current_terms, last_per_key, winning_updates
+from termcast.operators.panel import next_measure, timeline, with_next_row_value
 from termcast.schema import DATE, ENROLLMENT, FEATURES, SCHOOL, TERM_KEY
 from termcast.sources.scratch import materialize
 from termcast.sources.table import MergingTable
@@ -30,6 +30,25 @@ def preprocess_features(spark: SparkSession, data_dir: str, work_dir: str | None
     return table
 
 
+def target_alignment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count, per school, which term the modelling table's targets really come from.
+
+    Only `next_term` is what a forecast is about. `same_term` targets stem from repeated rows, `after_gap` ones
+    from skipped terms. A low `aligned_share` is a reason to compact the table before training.
+    """
+    terms = Workspace(spark, data_dir, work_dir).terms.read()
+    reports = terms.withColumn("report", F.struct(DATE, ENROLLMENT))
+    followed = with_next_row_value(reports, "report", "next").where(F.col(f"next.{ENROLLMENT}").isNotNull())
+    distance = quarter_number(f"next.{DATE}") - quarter_number(DATE)
+    kinds = {"next_term": distance == 1, "same_term": distance == 0, "after_gap": distance > 1}
+    return followed.groupBy(SCHOOL).agg(
+        F.count("*").alias("n_targets"),
+        *[F.count_if(condition).alias(kind) for kind, condition in kinds.items()],
+        F.count_if(distance.isNull()).alias("undated"),
+        (F.count_if(kinds["next_term"]) / F.count("*")).alias("aligned_share"),
+    )
+
+
 def calendar_targets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, horizons: int = len(TERM_LABELS)
 ) -> DataFrame:
@@ -67,7 +86,7 @@ def refresh_targets(spark: SparkSession, data_dir: str, work_dir: str | None = N
         stored.select(*TERM_KEY, ENROLLMENT, next_measure().alias("target"), F.lit(0).alias("revision"))
     )
 
-    feed = workspace.source("term_updates").select(*TERM_KEY, "sent_at", "update_id", F.col(ENROLLMENT).alias("restated"))
+    feed = workspace.source("term_updates").select(*TERM_KEY, *UPDATE_ORDER, F.col(ENROLLMENT).alias("restated"))
     updates = materialize(winning_updates(feed))
     is_updated = F.col("update_id").isNotNull()
     revised = materialize(
@@ -79,7 +98,7 @@ def refresh_targets(spark: SparkSession, data_dir: str, work_dir: str | None = N
         .where(is_updated | differs("old_target", "new_target"))
         .select(*TERM_KEY, ENROLLMENT, "old_target", "new_target")
     )
-    targets.merge(revised.select(*TERM_KEY, ENROLLMENT, F.col("new_target").alias("target"), F.lit(1).alias("revision")))
+    targets.merge(revised.drop("old_target").withColumnRenamed("new_target", "target").withColumn("revision", F.lit(1)))
 
     change = F.when(F.isnull("old_target"), "added").when(F.isnull("new_target"), "removed").otherwise("changed")
     return revised.where(differs("old_target", "new_target")).drop(ENROLLMENT).withColumn("change", change)

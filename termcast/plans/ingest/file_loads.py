@@ -14,7 +14,9 @@ from termcast.sources.workspace import Workspace
 REJECTED_LINES = "rejected_lines"
 
 # A terms table in which every row names the line it came from.
-TRACED_TERM_SCHEMA = StructType([*[StructField(name, LongType()) for name in ("id", "file_id", "line_no")], *TERM_SCHEMA])
+TRACED_TERM_SCHEMA = StructType(
+    [*[StructField(name, LongType()) for name in ("id", "file_id", "line_no")], *TERM_SCHEMA]
+)
 
 
 def delivered_lines(workspace: Workspace, folder: str | None = None) -> DataFrame:
@@ -22,9 +24,15 @@ def delivered_lines(workspace: Workspace, folder: str | None = None) -> DataFram
     return lines_of_folder(workspace.spark, folder) if folder else lines_of_files(workspace.source("term_files"))
 
 
-def load_lines(lines: DataFrame, table: Table, quarantine: Table, tag: str | None = None) -> tuple[DataFrame, DataFrame]:
+def load_lines(
+    lines: DataFrame, table: Table, quarantine: Table, tag: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Append the good lines under new ids, in file and line order, and quarantine the rest; return both."""
-    parsed, last_id = concurrently(table.spark, lambda: materialize(parse_lines(lines)), lambda: highest_id(table.read()))
+    parsed, last_id = concurrently(
+        table.spark,
+        lambda: materialize(parse_lines(lines)),
+        lambda: highest_id(table.read()),
+    )
     rejected, numbered = concurrently(
         table.spark,
         lambda: quarantine.append(rejected_lines(parsed), tag),
@@ -34,7 +42,12 @@ def load_lines(lines: DataFrame, table: Table, quarantine: Table, tag: str | Non
 
 
 def load_term_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, folder: str | None = None, tag: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """Append every loadable line of the delivered files to the terms table and return the new rows.
 

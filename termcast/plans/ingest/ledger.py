@@ -56,9 +56,9 @@ class LedgeredLoad:
     def _mark_duplicates(self, pending: DataFrame) -> DataFrame:
         """file_id, digest and duplicate_of. Files are compared by digest, so their content is not shuffled."""
         digests = materialize(pending.select("file_id", F.sha2("content", 256).alias("digest")))
-        loaded = self.ledger.read().where(F.col("status") == "loaded").select("digest", F.col("file_id").alias("loaded"))
+        loaded = self.ledger.read().where(F.col("status") == "loaded")
         originals = (
-            digests.unionByName(loaded, allowMissingColumns=True)
+            digests.unionByName(loaded.select("digest", F.col("file_id").alias("loaded")), allowMissingColumns=True)
             .groupBy("digest")
             .agg(F.coalesce(F.min("loaded"), F.min("file_id")).alias("original"))
         )

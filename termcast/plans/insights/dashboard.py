@@ -1,10 +1,10 @@
 """Tables for a dashboard's pages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.functions.calendar import academic_year
-from termcast.functions.values import row_total
+from termcast.functions.values import labelled_rows, row_total
 from termcast.operators.keyed import current_terms, keyed
 from termcast.operators.ordered import with_position
 from termcast.schema import DATE, ENROLLMENT, LABEL, REASON_COUNTS, SCHOOL, STUDY_YEAR_COUNTS
@@ -17,7 +17,9 @@ BREAKDOWNS = {"study_year": STUDY_YEAR_COUNTS, "reason": REASON_COUNTS}
 SKETCH_SIZE_BITS = 14
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, shown: int = 20) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, shown: int = 20
+) -> DataFrame:
     """Return the first rows of the stored table in load order, each with the table's size."""
     terms = Workspace(spark, data_dir, work_dir).terms.read()
     # With the last id known from that column alone, Parquet's statistics skip nearly all of the other 22.
@@ -32,19 +34,13 @@ def dashboard_overview(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
-def _labelled(kind: str, label: str, **labels: Column) -> Column:
-    """One row per entry of `labels`: its name as `kind` and its value, as text, as `label`."""
-    entries = [F.struct(F.lit(name).alias(kind), value.cast("string").alias(label)) for name, value in labels.items()]
-    return F.inline(F.array(*entries))
-
-
 def dashboard_insights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Return three series from one pass: mean enrolment by school and by term label, and total enrolment by date.
 
     `position` is a point's place within its series in label order.
     """
     terms = Workspace(spark, data_dir, work_dir).terms.read()
-    labels = _labelled("series", "label", by_school=F.col(SCHOOL), by_term=F.col(LABEL), by_date=F.col(DATE))
+    labels = labelled_rows("series", "label", by_school=F.col(SCHOOL), by_term=F.col(LABEL), by_date=F.col(DATE))
     value = F.when(F.col("series") == "by_date", F.zeroifnull(F.sum("enrollment"))).otherwise(F.avg("enrollment"))
     cells = keyed(terms.select(labels, F.col(ENROLLMENT).cast("double").alias("enrollment")), ["label"])
     points = materialize(cells.groupBy("series", "label").agg(value.alias("value")))
@@ -82,7 +78,7 @@ def active_schools_approx(spark: SparkSession, data_dir: str, work_dir: str | No
     # Sketches skip empty text, which is a school name like any other here, so they are fed its hash.
     sketch = F.theta_sketch_agg(F.xxhash64(SCHOOL), SKETCH_SIZE_BITS)
     per_term = terms.groupBy(DATE).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
-    periods = _labelled("grain", "period", term=F.col(DATE), year=academic_year(DATE), all=F.lit("all"))
+    periods = labelled_rows("grain", "period", term=F.col(DATE), year=academic_year(DATE), all=F.lit("all"))
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_BITS))
     return (
         per_term.select(periods, "n_rows", "sketch")

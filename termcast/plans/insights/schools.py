@@ -1,6 +1,6 @@
 """Each school's growth, seasons and trend, from one row per school and date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termcast.functions.calendar import academic_year, quarter_number
@@ -39,7 +39,9 @@ def school_year_growth(spark: SparkSession, data_dir: str, work_dir: str | None
 def seasonal_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Relate each school's mean enrolment per term label to its overall mean, and mark its busiest term."""
     terms = keyed(_known_enrollments(Workspace(spark, data_dir, work_dir), LABEL), [LABEL])
-    seasons = terms.repartition(SCHOOL).groupBy(SCHOOL, LABEL).agg(F.count("*").alias("n"), F.sum(ENROLLMENT).alias("total"))
+    # One exchange by school serves both the grouping and the windows.
+    grouped = terms.repartition(SCHOOL).groupBy(SCHOOL, LABEL)
+    seasons = grouped.agg(F.count("*").alias("n"), F.sum(ENROLLMENT).alias("total"))
     school = Window.partitionBy(SCHOOL)
     mean, school_mean = F.col("total") / F.col("n"), F.sum("total").over(school) / F.sum("n").over(school)
     return seasons.select(
@@ -58,7 +60,7 @@ def school_trend_models(spark: SparkSession, data_dir: str, work_dir: str | None
     covariance = F.covar_pop("x", ENROLLMENT)
     slope = F.when(varies("x"), F.try_divide(covariance, F.var_pop("x")))
 
-    def line_at(quarter):
+    def line_at(quarter: Column) -> Column:
         return F.avg(ENROLLMENT) + slope * (quarter * F.count("*") - F.sum("x")) / F.count("*")
 
     return terms.groupBy(SCHOOL).agg(

@@ -53,7 +53,8 @@ def forecast_accuracy_by_term(spark: SparkSession, data_dir: str, work_dir: str
 def best_model_per_school(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Name for each school the model type whose forecasts reached the highest r2; near ties go to the simpler one."""
     outcomes = _outcomes(Workspace(spark, data_dir, work_dir))
-    scores = outcomes.groupBy(SCHOOL, "model_type").agg(F.count("*").alias("n"), *regression_metrics("actual", PREDICTED))
+    metrics = regression_metrics("actual", PREDICTED)
+    scores = outcomes.groupBy(SCHOOL, "model_type").agg(F.count("*").alias("n"), *metrics)
     rank = F.nullif(F.array_position(F.lit(list(MODEL_TYPES)), F.col("model_type")), F.lit(0))
     beaten = F.col("r2") < F.max("r2").over(Window.partitionBy(SCHOOL)) - R2_TIE_MARGIN
     preference = F.struct("beaten", rank.isNull().alias("unlisted"), rank.alias("rank"), "model_type", "n", "mae", "r2")
@@ -66,14 +67,16 @@ def best_model_per_school(spark: SparkSession, data_dir: str, work_dir: str | No
     )
 
 
-def worst_forecast_misses(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, top: int = 10) -> DataFrame:
+def worst_forecast_misses(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, top: int = 10
+) -> DataFrame:
     """List the `top` schools that each model type missed by most in each term."""
     errors = _outcomes(Workspace(spark, data_dir, work_dir)).withColumns(
         {"abs_error": F.abs(forecast_error("actual", PREDICTED)), "pct_error": percentage_error("actual", PREDICTED)}
     )
     # Spark applies a limit on a row number in every task before the shuffle, so no term is gathered whole.
-    position = F.row_number().over(Window.partitionBy("model_type", "target_date").orderBy(F.desc("abs_error"), "forecast_id"))
-    worst = errors.withColumn("position", position).where(F.col("position") <= top)
+    largest_first = Window.partitionBy("model_type", "target_date").orderBy(F.desc("abs_error"), "forecast_id")
+    worst = errors.withColumn("position", F.row_number().over(largest_first)).where(F.col("position") <= top)
     return worst.select(
         "model_type", "target_date", "position", "forecast_id", SCHOOL, PREDICTED, "actual", "abs_error", "pct_error"
     )

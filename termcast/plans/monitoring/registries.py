@@ -1,4 +1,4 @@
-"""Reading saved registry documents."""
+"""Reading saved registry documents: the `registry_docs` table or, given a `folder`, the JSON files below it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField
 from termcast.functions.calendar import time_as_text
 from termcast.operators.keyed import highest_id, last_per_key, with_new_ids
 from termcast.schema import HISTORY_SCHEMA
-from termcast.sources.registry_documents import parse_documents
+from termcast.sources.registry_documents import documents_of_folder, parse_documents
 from termcast.sources.scratch import materialize
 from termcast.sources.workspace import Workspace
 
@@ -16,22 +16,28 @@ REPORTED_PLACES = {"mae": 2, "rmse": 2, "r2": 3, "mape": 2}
 SAVE_ORDER = ("saved_at", "registry_id")
 
 
-def _usable_documents(workspace: Workspace) -> DataFrame:
+def _usable_documents(workspace: Workspace, folder: str | None) -> DataFrame:
     """Parse every document once, set the unusable ones aside in `unusable_documents` and return the others."""
-    parsed = parse_documents(workspace.source("registry_docs")).drop("description", "note")
+    documents = documents_of_folder(workspace.spark, folder) if folder else workspace.source("registry_docs")
+    parsed = parse_documents(documents).drop("description", "note")
     parsed = materialize(parsed.withColumn("body", F.when(~F.col("usable"), F.col("body"))))
     workspace.table("unusable_documents").replace(parsed.where(~F.col("usable")).select(*SAVE_ORDER, "body"))
     return parsed.where("usable").drop("body", "usable")
 
 
-def registry_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def registry_report(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Report each model's version, winning algorithm and rounded metrics from its last readable document."""
-    latest = last_per_key(_usable_documents(Workspace(spark, data_dir, work_dir)), ["model_name"], SAVE_ORDER)
+    documents = _usable_documents(Workspace(spark, data_dir, work_dir), folder)
+    latest = last_per_key(documents, ["model_name"], SAVE_ORDER)
     metrics = [F.bround(f"metrics.{name}", places).alias(name) for name, places in REPORTED_PLACES.items()]
     return latest.select("model_name", "registry_id", "version", "best_model", "algorithms", *metrics)
 
 
-def registry_to_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def registry_to_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Add a history row for every readable document, oldest first, and return the rows added.
 
     Each row remembers its document, so a later run adds only documents that are new.
@@ -39,7 +45,7 @@ def registry_to_history(spark: SparkSession, data_dir: str, work_dir: str | None
     workspace = Workspace(spark, data_dir, work_dir)
     workspace.history.create_if_absent()
     history = workspace.history.read(provenance=[StructField("registry_id", LongType())])
-    documents = _usable_documents(workspace)
+    documents = _usable_documents(workspace, folder)
     backfilled = history.select("registry_id").dropna()
     if not backfilled.isEmpty():
         documents = materialize(documents.join(backfilled, "registry_id", "left_anti"))

@@ -28,7 +28,8 @@ def metric_history_changes(spark: SparkSession, data_dir: str, work_dir: str | N
     Runs without a version, a finite r2 or a well-formed time are ignored.
     """
     history = Workspace(spark, data_dir, work_dir).history.read().where(is_finite("r2"))
-    runs = keyed(history.select("id", VERSION, time_from_text("training_date").alias("trained_at"), "r2"), [VERSION, "trained_at"])
+    timed = history.select("id", VERSION, time_from_text("training_date").alias("trained_at"), "r2")
+    runs = keyed(timed, [VERSION, "trained_at"])
     order = ["trained_at", "id"]
     maxima = {"previous": F.struct(*order, "r2"), "best_r2_before": F.col("r2")}
     return with_earlier(runs, [VERSION], order, maxima=maxima).select(

@@ -22,7 +22,9 @@ from termcast.schema import (
 from termcast.sources.workspace import Workspace
 
 
-def sum_rule_check(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def sum_rule_check(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Count, for each of the three totals, the rows in which it is not the sum of its parts.
 
     With `strict`, any violation raises `SumRuleError` and names the broken rules.

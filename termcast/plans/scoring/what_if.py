@@ -1,28 +1,20 @@
 """Asking a model what would happen under other inputs."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.functions.metrics import forecast_error
-from termcast.models.base import code_of
+from termcast.models.importance import permutation_importance
 from termcast.operators.features import latest_terms, with_derived_inputs
 from termcast.operators.keyed import keyed
 from termcast.operators.splitting import SEED
-from termcast.runtime import task_count
-from termcast.schema import CATEGORIES, CREDITS, FEATURES, NUMERIC_FEATURES, SCHOOL, STUDENTS, TREND
 from termcast.plans.scoring.model_choice import saved_or_ridge
 from termcast.plans.training.examples import all_examples
+from termcast.schema import CREDITS, NUMERIC_FEATURES, SCHOOL, STUDENTS, TREND
 from termcast.sources.workspace import Workspace
 
 # Planners may enter any whole number of remaining credits from 0 to this.
 MOST_CREDITS = 40
 
-# A small table is shuffled repeatedly until this many rows have been scored, which evens out chance.
-MIN_SHUFFLED_ROWS = 50_000
-ROWS_PER_SHUFFLE_GROUP = 1000
-
 
 def score_scenarios(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_path: str | None = None
@@ -35,7 +27,8 @@ def score_scenarios(
     requests = with_derived_inputs(workspace.source("scenario_requests").distinct())
     scored = saved_or_ridge(workspace, model_path).predict(requests, "raw_prediction")
     rounded = F.bround("raw_prediction", 2).alias("predicted_enrollment")
-    return workspace.table("scored_scenarios").replace(scored.select("request_id", STUDENTS, TREND, "raw_prediction", rounded))
+    answers = scored.select("request_id", STUDENTS, TREND, "raw_prediction", rounded)
+    return workspace.table("scored_scenarios").replace(answers)
 
 
 def credit_sweep(
@@ -52,43 +45,7 @@ def credit_sweep(
 def feature_importance(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_path: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Measure by how much the mean squared error over all examples rises when one feature is shuffled among them.
-
-    Examples are dealt into random rings, in which each borrows from its neighbour. That permutes all eleven
-    features with a single exchange of rows, and works for any kind of model.
-    """
+    """Measure by how much the mean squared error rises when one feature is shuffled among all examples."""
     workspace = Workspace(spark, data_dir, work_dir)
     examples = all_examples(workspace)
-    model = saved_or_ridge(workspace, model_path, examples)
-    n_examples = max(examples.count(), 1)
-    inputs = [*map(code_of, CATEGORIES), *NUMERIC_FEATURES]
-
-    repeats = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(MIN_SHUFFLED_ROWS / n_examples))))
-    dealt = (
-        model.encode(examples)
-        .select("id", "target", *inputs, repeats.alias("repeat"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "repeat", "id"))
-        .withColumn("ring", F.pmod("draw", F.lit(math.ceil(n_examples / ROWS_PER_SHUFFLE_GROUP))))
-        .repartition(task_count(examples), "repeat", "ring")
-    )
-    ring = Window.partitionBy("repeat", "ring").orderBy("draw")
-    own = F.struct(*inputs)
-    variant = F.col("variant")
-    variants = (
-        dealt.withColumn("neighbour", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
-        .withColumn("variant", F.explode(F.sequence(F.lit(-1), F.lit(len(inputs) - 1))))
-        .withColumns(
-            {
-                name: F.when(variant == index, F.col("neighbour")[name]).otherwise(F.col(name))
-                for index, name in enumerate(inputs)
-            }
-        )
-    )
-    errors = model.predict_encoded(variants).groupBy(variant).agg(F.avg(forecast_error("target", "prediction") ** 2).alias("mse"))
-    by_variant = errors.agg(F.map_from_entries(F.collect_list(F.struct(variant, "mse"))).alias("mse"))
-
-    # A true shuffle leaves one row in n with its own value; a ring leaves none.
-    base, moved_share = F.col("mse")[-1], 1 - 1 / n_examples
-    return by_variant.select("mse", F.posexplode(F.lit(list(FEATURES))).alias("variant", "feature")).select(
-        "feature", base.alias("base_mse"), ((F.col("mse")[variant] - base) * moved_share).alias("mse_increase")
-    )
+    return permutation_importance(saved_or_ridge(workspace, model_path, examples), examples, seed)

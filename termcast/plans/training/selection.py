@@ -7,16 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termcast.functions.metrics import forecast_error, regression_metrics
+from termcast.functions.values import labelled_rows
 from termcast.models.candidates import evaluate, fit_candidates
 from termcast.models.linear import fit_linear
 from termcast.models.settings import DEFAULT_SETTINGS, MODEL_TYPES, RIDGE, RIDGE_ONLY, TrainingSettings
 from termcast.models.store import DEFAULT_VERSION, ModelStore, load_holdout, load_model, save_holdout
 from termcast.plans.training.examples import YEAR, all_examples, dated_examples, split_examples
 from termcast.runtime import concurrently, small_table
+from termcast.schema import LABEL, STUDENTS
 from termcast.sources.workspace import Workspace
 
 COMPARISON_TABLE = "model_comparison"
 
+# Where the bands of school size end, in students.
+SIZE_BANDS = (50, 100, 200, 400)
+
 _SCORES = "n_train bigint, n_test bigint, mae double, rmse double, r2 double, mape double"
 _COMPARISON = f"ordinal int, model_type string, {_SCORES}, is_best boolean"
 _PROMOTION = f"model_version string, history_id bigint, {_SCORES}, is_current boolean"
@@ -46,7 +52,7 @@ def select_model(
     best = best_by_r2(scores)
     names = [model.model_type for model in models]
     comparison = [
-        {"ordinal": MODEL_TYPES.index(name) + 1, "model_type": name, "n_train": n_train, **score, "is_best": index == best}
+        dict(score, ordinal=MODEL_TYPES.index(name) + 1, model_type=name, n_train=n_train, is_best=index == best)
         for index, (name, score) in enumerate(zip(names, scores))
     ]
     models[best].save(path)
@@ -64,6 +70,11 @@ def log_current_model(workspace: Workspace, tag: str | None = None) -> DataFrame
     return logged.withColumn("n_test", F.lit(scores["n_test"]).cast("bigint"))
 
 
+def _register_ridge_if_missing(workspace: Workspace) -> None:
+    if not ModelStore(workspace).registry.exists():
+        select_model(workspace, all_examples(workspace), RIDGE_ONLY)
+
+
 def train_select_model(
     spark: SparkSession,
     data_dir: str,
@@ -86,11 +97,28 @@ def evaluate_and_log(
     A workspace without a model first gets a ridge model, unless `train_if_missing` is off.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    if train_if_missing and not ModelStore(workspace).registry.exists():
-        select_model(workspace, all_examples(workspace), RIDGE_ONLY)
+    if train_if_missing:
+        _register_ridge_if_missing(workspace)
     return log_current_model(workspace)
 
 
+def holdout_errors_by_segment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Break the registered model's hold-out metrics down by term label and by school size.
+
+    One overall figure hides that large schools dominate the rmse and small ones the mape. A workspace without
+    a model first gets a ridge model.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    _register_ridge_if_missing(workspace)
+    path = ModelStore(workspace).current().model_path
+    bands = [F.when(F.col(STUDENTS) < limit, f"under {limit}") for limit in SIZE_BANDS]
+    size = F.coalesce(*bands, F.lit(f"{SIZE_BANDS[-1]} or more"))
+    segments = labelled_rows("dimension", "segment", all=F.lit("all"), term_label=F.col(LABEL), school_size=size)
+    scored = load_model(spark, path).predict(load_holdout(spark, path)).select(segments, "target", "prediction")
+    bias = F.avg(forecast_error("target", "prediction")).alias("bias")
+    return scored.groupBy("dimension", "segment").agg(F.count("*").alias("n"), bias, *regression_metrics())
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Let a retrained ridge model, v2, challenge one that knows a year less, v1, on the latest academic year.
 

@@ -20,7 +20,11 @@ from termcast.sources.workspace import Workspace
 # Fewer trees call for a higher rate, so those two vary together.
 SEARCH_SPACE = (
     *[TreeSettings(FOREST, n_trees, depth) for depth in (6, 10) for n_trees in (20, 50)],
-    *[TreeSettings(BOOSTING, n_trees, depth, rate, 128) for depth in (3, 5) for n_trees, rate in ((15, 0.3), (40, 0.1))],
+    *[
+        TreeSettings(BOOSTING, n_trees, depth, rate, max_bins=128)
+        for depth in (3, 5)
+        for n_trees, rate in ((15, 0.3), (40, 0.1))
+    ],
 )
 
 _TRIALS = (
@@ -49,7 +53,8 @@ def tune_tree_models(
     workspace = Workspace(spark, data_dir, work_dir)
     examples = with_folds(all_examples(workspace), 5, SEED)
     fold = F.col("fold")
-    test, validation, trainer = examples.where(fold == 1), examples.where(fold == 2), TreeTrainer(examples.where(fold > 2), SEED)
+    test, validation = examples.where(fold == 1), examples.where(fold == 2)
+    trainer = TreeTrainer(examples.where(fold > 2), SEED)
 
     def run(number: int, settings: TreeSettings) -> dict:
         trial = {"trial": number, **asdict(settings), "status": "skipped", "is_best": False}

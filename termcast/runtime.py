@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -31,10 +32,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Every step inherits the caller's job group and tags, so cancelling the caller cancels them too.
+    Every step inherits the caller's job group, job tags and scratch scope.
     """
     with ThreadPoolExecutor(at_most) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

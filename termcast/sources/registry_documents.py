@@ -1,6 +1,6 @@
 """Saved model-registry documents: JSON text that may be cut off or carry fields of the wrong type."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType, VariantType
 
@@ -10,6 +10,17 @@ from termcast.schema import REGISTRY_SCHEMA
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
+def documents_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """registry_id, saved_at and body of every JSON file below `folder`. A file keeps its id until it is saved anew."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    saved_at = F.col("_metadata.file_modification_time")
+    return texts.select(
+        F.xxhash64("_metadata.file_path", saved_at).alias("registry_id"),
+        saved_at.cast("timestamp_ntz").alias("saved_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_documents(documents: DataFrame, body: str = "body") -> DataFrame:
     """Add the fields of the registry schema, and `usable`: the body is one whole JSON object that names a model.
 

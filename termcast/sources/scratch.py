@@ -1,12 +1,19 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termcast.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables of the enclosing scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. A temporary one stands in on a single machine only."""
@@ -33,4 +40,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` created inside, and nothing else.
+
+    Results are lazy and may still read those folders, so write or collect them before the scope ends.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for own_folder in made:
+            system, location = files.locate(spark, own_folder)
+            system.delete(location, True)

@@ -5,6 +5,7 @@ A job that stops halfway therefore leaves the table as it was, and nothing is ov
 A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from termcast.runtime import small_table
 from termcast.schema import require_columns
 from termcast.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Part(NamedTuple):
     """One finished write. Its fields, joined with dots, name its subfolder."""
@@ -122,6 +125,7 @@ class Table:
             if self.parts() != before:
                 raise RuntimeError(f"Another job changed {self.path} during this write, which was not applied")
             files.write_text(self.spark, f"{self.path}/_done/{'.'.join(part)}", "")
+            log.info("Wrote %s", self.folder(part))
         return self._load([part], rows.schema)
 
 
@@ -140,7 +144,9 @@ class MergingTable:
     def current(self, matching: DataFrame | None = None) -> DataFrame:
         """One row per key; with `matching`, only keys that agree with one of its rows in its columns."""
         rows = self.table.read()
-        return self.combine(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return self.combine(rows)
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
         if len(self.table.live_parts()) < self.max_parts:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.functions.metrics import error_sums, pooled_metrics
@@ -53,8 +53,8 @@ class ForecastAccuracy(StreamJob):
 
         forecasts = standing_forecasts(in_touched_cells(self.forecasts.table.read(), "target_date"))
         actuals = actuals_of(winning_updates(in_touched_cells(self.reports.table.read(), DATE)))
-        pairs = forecasts.join(actuals, list(TARGET_KEY))
-        cells = pairs.groupBy(_cell(F.col("target_date")).alias("cell"), "model_type").agg(*error_sums("actual", PREDICTED))
+        pairs = forecasts.join(actuals, list(TARGET_KEY)).withColumn("cell", _cell(F.col("target_date")))
+        cells = pairs.groupBy("cell", "model_type").agg(*error_sums("actual", PREDICTED))
         if self.cells.exists():
             cells = cells.unionByName(self.cells.read().join(touched, F.col("cell") == F.col("touched"), "left_anti"))
         self.metrics.replace(self.cells.replace(cells, tag).groupBy("model_type").agg(*pooled_metrics()), tag)
@@ -63,7 +63,7 @@ class ForecastAccuracy(StreamJob):
         return self.metrics.read()
 
 
-def _cell(date):
+def _cell(date: Column) -> Column:
     return F.unix_date(date).cast("bigint") * SCHOOL_GROUPS + F.pmod(F.xxhash64(SCHOOL), F.lit(SCHOOL_GROUPS))
 
 

@@ -1,5 +1,7 @@
 """Taking in files and updates as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ class TermUpserts(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.current = MergingTable(self.table("current"), lambda rows: winning_updates(rows, n_updates=F.sum("n_updates")))
+        self.current = MergingTable(self.table("current"), partial(winning_updates, n_updates=F.sum("n_updates")))
         self.quarantine = self.table("unkeyed_updates")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -78,8 +80,8 @@ class SumRuleMonitor(StreamJob):
         self.alerts = self.table("alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        broken = {rule.name: rule.is_broken() for rule in VIOLATION_COUNTS.values()}
-        return stream.dropDuplicates(["update_id"]).withColumns({f"breaks_{name}": flag for name, flag in broken.items()})
+        broken = {f"breaks_{rule.name}": rule.is_broken() for rule in VIOLATION_COUNTS.values()}
+        return stream.dropDuplicates(["update_id"]).withColumns(broken)
 
     def process(self, batch: DataFrame, tag: str) -> None:
         flags = {count: F.col(f"breaks_{rule.name}") for count, rule in VIOLATION_COUNTS.items()}
@@ -89,18 +91,26 @@ class SumRuleMonitor(StreamJob):
             *[F.count_if(flag).alias(count) for count, flag in flags.items()],
             F.count_if(is_bad).alias("n_bad"),
         )
-        concurrently(self.spark, lambda: self.alerts.append(batch.where(is_bad), tag), lambda: self.daily.merge(counts, tag))
+        concurrently(
+            self.spark,
+            lambda: self.alerts.append(batch.where(is_bad), tag),
+            lambda: self.daily.merge(counts, tag),
+        )
 
     def result(self) -> DataFrame:
         return self.daily.current()
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Stream the delivered CSV files into an empty table and return its rows with the file and line of each."""
     return replay(FileIngest(Workspace(spark, data_dir, work_dir)), batches)
 
 
-def stream_upsert_terms(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_upsert_terms(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Stream the update feed into one current row per school and date; a late arrival never hides a newer one."""
     return replay(TermUpserts(Workspace(spark, data_dir, work_dir)), batches)
 

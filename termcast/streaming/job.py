@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import materialize, scratch_scope
 from termcast.sources.table import Table
 from termcast.sources.workspace import Workspace
 
@@ -64,8 +64,9 @@ class StreamJob(ABC):
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Stateful steps must see the whole batch exactly once, even if its writes turn out to be done already.
-        self.process(materialize(batch, self.spark), f"batch-{number}")
+        with scratch_scope(self.spark):
+            # Stateful steps must see the whole batch exactly once, even if its writes turn out to be done already.
+            self.process(materialize(batch, self.spark), f"batch-{number}")
 
 
 @contextmanager

@@ -80,6 +80,8 @@ def stream_score_scenarios(
     return replay(ScenarioScorer(workspace, saved_or_ridge(workspace, model_path)), batches)
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_model_refresh(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Stream the update feed into one small ridge model per term label and return the latest weights."""
     return replay(ModelRefresh(Workspace(spark, data_dir, work_dir)), batches)

@@ -40,7 +40,8 @@ class DashboardTotals(StreamJob):
         self.reports = MergingTable(self.table("reports"), winning_updates)
         self.totals = self.table("totals")
         stored = self.reports.table.replace(_stored_reports(workspace), START_TAG)
-        self.totals.replace(self._summed(self._contributions(stored, 1).withColumn("change_from_stored", F.lit(0))), START_TAG)
+        starting = self._contributions(stored, 1).withColumn("change_from_stored", F.lit(0))
+        self.totals.replace(self._summed(starting), START_TAG)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_REPORT)
@@ -69,8 +70,9 @@ class DashboardTotals(StreamJob):
 
     @staticmethod
     def _summed(contributions: DataFrame) -> DataFrame:
-        sums = contributions.groupBy(DATE).agg(*[F.sum(name).alias(name) for name in contributions.columns if name != DATE])
-        return sums.withColumn("mean_enrollment", F.try_divide("total_enrollment", "n_known"))
+        sums = [F.sum(name).alias(name) for name in contributions.columns if name != DATE]
+        mean = F.try_divide("total_enrollment", "n_known")
+        return contributions.groupBy(DATE).agg(*sums).withColumn("mean_enrollment", mean)
 
 
 class LagsAndTargets(StreamJob):
@@ -86,7 +88,8 @@ class LagsAndTargets(StreamJob):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.features = MergingTable(self.table("features"), lambda rows: last_per_key(rows, TERM_KEY, ["revision"]))
-        self.features.table.replace(self._derived(_stored_reports(workspace)).withColumn("revision", F.lit(0)), START_TAG)
+        starting = self._derived(_stored_reports(workspace))
+        self.features.table.replace(starting.withColumn("revision", F.lit(0)), START_TAG)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_REPORT)

@@ -4,6 +4,8 @@ Two queries share nothing but the model registry: one retrains, the other answer
 model is registered. Training can take as long as it needs without holding up an answer.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ class Retrainer(StreamJob):
         super().__init__(workspace)
         self.settings = settings
         self.growth = growth
-        self.updates = MergingTable(self.table("updates"), lambda rows: winning_updates(rows, n_updates=F.sum("n_updates")))
+        self.updates = MergingTable(self.table("updates"), partial(winning_updates, n_updates=F.sum("n_updates")))
         self.trainings = self.table("trainings")
         if not self.trainings.exists():
             self._train(current_terms(workspace.terms.read()), version=1, updates_seen=0)

@@ -12,7 +12,7 @@ NUMERIC = list(NUMERIC_FEATURES)
 
 def table(data_dir: str, name: str = "terms_enrollment") -> pd.DataFrame:
     rows = pd.read_parquet(f"{data_dir}/{name}.parquet")
-    return rows.assign(**{name: pd.to_datetime(rows[name]) for name in ("term_start_date", "target_date") if name in rows})
+    return rows.astype({name: "datetime64[ns]" for name in ("term_start_date", "target_date") if name in rows})
 
 
 def current(data_dir: str) -> pd.DataFrame:

@@ -16,8 +16,8 @@ from termcast.schema import HISTORY_SCHEMA, POPULATIONS, SCENARIO_INPUTS, TERM_C
 
 LABELS = ["independence", "festivals", "republic", "colors"]
 BUSY_SCHOOL = "Busy"
-SCHOOLS = [BUSY_SCHOOL, "busy", "Busy ", "", 'North, "Annex"', "Caf\u00e9", "Cafe\u0301", "\U0001f3eb", "\uff21", " lead"]
-SCHOOLS += ["back\\slash", "#1", "x" * 400]
+SCHOOLS = [BUSY_SCHOOL, "busy", "Busy ", "", 'North, "Annex"', "Caf\u00e9", "Cafe\u0301", "\U0001f3eb", "\uff21"]
+SCHOOLS += [" lead", "back\\slash", "#1", "x" * 400]
 NOON = datetime(2026, 9, 1, 12)
 
 _TERM = list(to_arrow_schema(TERM_SCHEMA))
@@ -86,7 +86,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     terms = _reports(chance, SCHOOLS, range(24), 150)
     terms += [term("Leap", 0, count, term_start_date=day) for count, day in enumerate(_AROUND_LEAP_DAYS, start=3)]
-    terms += [term("Once", 3), *[term("Silent", n, None) for n in range(5)], *[term("Zero", n, 0) for n in range(16, 24)]]
+    terms += [term("Once", 3), *[term("Silent", n, None) for n in range(5)]]
+    terms += [term("Zero", n, 0) for n in range(16, 24)]
     chance.shuffle(terms)
     updates = _reports(chance, [*SCHOOLS[:8], "Newcomer"], range(19, 28), 40)
     chance.shuffle(updates)
@@ -105,7 +106,9 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
         "scenario_requests": _redelivered(chance, requests),
         "forecast_log": _redelivered(chance, numbered([_forecast(chance) for _ in range(1500)], "forecast_id")),
         "model_history": numbered([_run(chance) for _ in range(200)]),
-        "registry_docs": numbered([{"saved_at": _some_time(chance), "body": body} for body in _bodies(chance)], "registry_id"),
+        "registry_docs": numbered(
+            [{"saved_at": _some_time(chance), "body": body} for body in _bodies(chance)], "registry_id"
+        ),
     }
 
 
@@ -116,7 +119,8 @@ _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 def _reports(chance: random.Random, schools: list[str], numbers: range, recounts: int) -> list[dict]:
     keys = [(school, number) for school in schools for number in numbers if chance.random() < 0.9]
     keys += [(BUSY_SCHOOL, chance.choice(numbers)) for _ in range(recounts)]
-    rows = [_spoiled(chance, _plausible(chance, school, 15 + 9 * schools.index(school), number)) for school, number in keys]
+    sizes = {school: 15 + 9 * index for index, school in enumerate(schools)}
+    rows = [_spoiled(chance, _plausible(chance, school, sizes[school], number)) for school, number in keys]
     return rows + chance.sample(rows, len(rows) // 10)
 
 
@@ -157,7 +161,8 @@ def _files(chance: random.Random) -> list[str]:
         columns = chance.sample(TERM_COLUMNS, chance.choice([22, 22, 9]))
         rows = _reports(chance, SCHOOLS, range(24, 25), 2)
         contents.append(as_csv(rows, columns, chance.choice(["\n", "\r\n"])))
-    damaged = ["", "school\n", "school,school\na,b", "school,colour\na,b", "\nschool\na", 'year,school\n1.5,a\n\n2,"b\n3']
+    damaged = ["", "school\n", "school,school\na,b", "school,colour\na,b", "\nschool\na"]
+    damaged += ['year,school\n1.5,a\n\n2,"b\n3']
     return [*contents, *damaged, contents[1], contents[2] + contents[2], contents[1], ""]
 
 
@@ -176,7 +181,8 @@ def _forecast(chance: random.Random) -> dict:
 
 def _run(chance: random.Random) -> dict:
     times = [f"2024-03-{day} 02:30:00" for day in range(10, 20)]
-    malformed = [None, "", "2024-02-30 00:00:00", "2024-03-01", "2024-3-01 00:00:00", "2024-03-01 24:00:00", times[0] + "\n"]
+    malformed = [None, "", "2024-02-30 00:00:00", "2024-03-01", "2024-3-01 00:00:00"]
+    malformed += ["2024-03-01 24:00:00", times[0] + "\n"]
     return {
         "model_version": chance.choice(["v1", "v1", "v1", "V1", "", None, f"v{chance.randint(2, 20)}"]),
         "model_type": chance.choice(["Random Forest", None]),
@@ -200,6 +206,7 @@ def _bodies(chance: random.Random) -> list[str]:
             "metrics": chance.choice([metrics, metrics, metrics, [metrics], "none"]),
             "tags": {"model_name": "nested"},
         }
-        body = json.dumps(dict(chance.sample(list(fields.items()), chance.choice([5, 6]))), indent=chance.choice([None, 2]))
+        kept = dict(chance.sample(list(fields.items()), chance.choice([5, 6])))
+        body = json.dumps(kept, indent=chance.choice([None, 2]))
         bodies.append(body if chance.random() < 0.85 else body[: chance.choice([-1, len(body) // 2])])
     return bodies

@@ -56,7 +56,8 @@ def test_nothing_is_published_if_the_repair_fails(spark, awkward_data, work, mon
 
 
 def test_export_returns_every_character_and_digit(spark, make_data, work):
-    names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " a ", "\t", '"', '""', "a,b", "\\", '\\"', "#", "null", "\u2028", "\x00a"]
+    names = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", " a ", "\t", '"', '""', "a,b", "\\", '\\"', "#"]
+    names += ["null", "\u2028", "\x00a"]
     credits = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, math.nan]
     rows = [term(name, 0, term_label=name) for name in names]
     rows += [term("A", 1, 2**63 - 1, avg_remaining_credits=value) for value in credits]
@@ -131,9 +132,11 @@ def test_ledgered_load_recovers_from_a_stop_within_a_step(spark, awkward_data, w
 
 def test_backfilling_history_again_adds_only_new_documents(spark, awkward_data, make_data, work):
     history, documents = (read_records(awkward_data, name) for name in ("model_history", "registry_docs"))
-    first = jobs.registry_to_history(spark, make_data(model_history=history, registry_docs=documents[:40]), work).count()
+    earlier_data = make_data(model_history=history, registry_docs=documents[:40])
+    first = jobs.registry_to_history(spark, earlier_data, work).count()
     second = jobs.registry_to_history(spark, awkward_data, work).count()
     assert jobs.registry_to_history(spark, awkward_data, work).isEmpty()
     workspace = Workspace(spark, awkward_data, work)
     assert first + second + workspace.table("unusable_documents").read().count() == len(documents)
-    assert sorted(row.id for row in workspace.history.read().collect()) == list(range(1, len(history) + first + second + 1))
+    ids = sorted(row.id for row in workspace.history.read().collect())
+    assert ids == list(range(1, len(history) + first + second + 1))

@@ -46,7 +46,8 @@ def test_exactly_dependent_and_constant_columns(spark, awkward_data):
     examples["recent_trend"] = examples.prev_term_enrollment - examples.prev2_term_enrollment
     rows = spark.createDataFrame(examples.reset_index())
     plain, ridge = fit_linear(rows, [0.0, 1.0])
-    assert_same_series(plain.predict(rows).toPandas().set_index("id").prediction, Ridge.fit(examples, 0).predict(examples))
+    fitted = plain.predict(rows).toPandas().set_index("id").prediction
+    assert_same_series(fitted, Ridge.fit(examples, 0).predict(examples))
     assert weights_of(ridge.coefficients()) == pytest.approx(Ridge.fit(examples).weights, abs=1e-7)
 
 
@@ -84,7 +85,8 @@ def test_backtest(spark, any_data, work):
     rows = sorted(jobs.rolling_backtest(spark, any_data, work).collect())
     assert [row.test_year for row in rows] == sorted(set(examples.academic_year))[1:]
     for row in rows:
-        train, test = examples[examples.academic_year < row.test_year], examples[examples.academic_year == row.test_year]
+        train = examples[examples.academic_year < row.test_year]
+        test = examples[examples.academic_year == row.test_year]
         assert (row.n_train, row.n_test) == (len(train), len(test))
         assert_metrics(row, Ridge.fit(train), test)
     scored = Workspace(spark, any_data, work).table("backtest_predictions").read()
@@ -138,7 +140,8 @@ def test_recursive_forecast(spark, awkward_data):
             prediction = model.predict(pd.DataFrame([row]))[0]
             expected[row["school"], step, (row["term_start_date"] + pd.DateOffset(months=3 * step)).date()] = prediction
             label, previous = LABELS[(LABELS.index(row["term_label"]) + 1) % 4], row["prev_term_enrollment"]
-            row |= {"prev_term_enrollment": enrolled, "prev2_term_enrollment": previous, "recent_trend": enrolled - previous}
+            row |= {"prev_term_enrollment": enrolled, "prev2_term_enrollment": previous}
+            row |= {"recent_trend": enrolled - previous}
             row |= {"term_label": label, "avg_remaining_credits": usual_credits[label]}
             enrolled = prediction
     forecasts = {row[:3]: row.prediction for row in jobs.recursive_forecast(spark, awkward_data).collect()}

@@ -43,7 +43,8 @@ def test_next_value(rows):
 
 def test_earlier_sums_and_maxima(rows):
     earlier = whole_group().rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.withColumns({"sum": F.zeroifnull(F.sum("amount").over(earlier)), "top": F.max("amount").over(earlier)})
+    total, top = F.zeroifnull(F.sum("amount").over(earlier)), F.max("amount").over(earlier)
+    expected = rows.withColumns({"sum": total, "top": top})
     assert_same_rows(with_earlier(rows, ["owner"], ORDER, {"sum": F.col("amount")}, {"top": F.col("amount")}), expected)
 
 

@@ -42,7 +42,8 @@ def run_roughly(make_job, workspace, stop_at: str):
 
     for batch in range(3):
         for feed, records in feeds.items():
-            pq.write_table(pa.Table.from_pylist(records[batch::3], SCHEMAS[feed]), workspace.path(f"{feed}/{batch}.parquet"))
+            delivery = pa.Table.from_pylist(records[batch::3], SCHEMAS[feed])
+            pq.write_table(delivery, workspace.path(f"{feed}/{batch}.parquet"))
         if batch == 1:
             with stopped_before_finishing(stop_at):
                 catch_up()
@@ -107,7 +108,8 @@ def test_each_request_is_answered_once(workspace):
 
 def test_the_model_is_swapped_without_dropping_a_request(spark, workspace):
     def run():
-        return jobs.stream_retrain_and_swap(spark, workspace.data_dir, workspace.work_dir, settings=RIDGE_ONLY, growth=0.2)
+        folders = workspace.data_dir, workspace.work_dir
+        return jobs.stream_retrain_and_swap(spark, *folders, settings=RIDGE_ONLY, growth=0.2)
 
     with stopped_before_finishing("trainings", after_writes=1):
         run()

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from termcast.runtime import concurrently
 from termcast.schema import HISTORY_SCHEMA, STORED_TERM_SCHEMA, MissingColumnsError
-from termcast.sources.scratch import materialize, shared_folder
+from termcast.sources import files
+from termcast.sources.scratch import materialize, scratch_scope, shared_folder
 from termcast.sources.table import MergingTable, Table
 from termcast.sources.workspace import Workspace
 from tests.stopping import stopped_before_finishing
@@ -92,6 +94,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(outside))
+        paths = inside.inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert outside.count() == 3
+
+
 def unconfigured_session(master):
     """A stand-in for a session in which no shared folder is set."""
     chosen = [None]

@@ -68,7 +68,8 @@ def test_every_candidate_beats_school_size_alone(selected, split):
     assert min(row.r2 for row in comparison) >= brute_force.size_only_metrics(train, test)["r2"]
     assert [row for row in comparison if row.is_best] == [max(comparison, key=lambda row: row.r2)]
     for row, penalty in zip(comparison, (0, 1)):
-        assert metrics_of(row) == pytest.approx(brute_force.metrics(test.target, Ridge.fit(train, penalty).predict(test)))
+        predicted = Ridge.fit(train, penalty).predict(test)
+        assert metrics_of(row) == pytest.approx(brute_force.metrics(test.target, predicted))
 
 
 def test_the_registry_describes_the_winner(selected):
@@ -80,6 +81,30 @@ def test_the_registry_describes_the_winner(selected):
     assert (document["best_model"], document["metrics"]) == (best.model_type, metrics_of(best))
 
 
+def test_the_registry_can_be_reported_from_its_folder(spark, selected):
+    workspace, comparison = selected
+    (best,) = [row for row in comparison if row.is_best]
+    (report,) = jobs.registry_report(spark, workspace.data_dir, folder=workspace.path("registry")).collect()
+    assert (report.best_model, report.mae, report.r2) == (best.model_type, round(best.mae, 2), round(best.r2, 3))
+
+
+def test_errors_by_segment(spark, small_data, split):
+    train, test = split
+    test = test.assign(prediction=Ridge.fit(train).predict(test))
+    bands = ["under 50", "under 100", "under 200", "under 400", "400 or more"]
+    sizes = pd.cut(test.total_students_in_school, [-math.inf, 50, 100, 200, 400, math.inf], right=False, labels=bands)
+    expected = {
+        (dimension, segment): rows
+        for dimension, labels in {"all": "all", "term_label": test.term_label, "school_size": sizes}.items()
+        for segment, rows in test.assign(segment=labels).groupby("segment", observed=True)
+    }
+    result = {row[:2]: row for row in jobs.holdout_errors_by_segment(spark, small_data).collect()}
+    assert result.keys() == expected.keys()
+    for key, rows in expected.items():
+        error = rows.prediction - rows.target
+        assert result[key][2:5] == pytest.approx((len(rows), error.mean(), error.abs().mean()))
+
+
 def test_forecasts_beat_repeating_the_last_term(spark, selected):
     workspace, _ = selected
     forecasts = jobs.predict_next_term(spark, workspace.data_dir, workspace.work_dir).toPandas().set_index("school")
@@ -259,7 +284,7 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkward_d
     assert_same_rows(run(broken), summary)
     assert_same_rows(run(broken), summary)
     assert_same_rows(broken.terms.read(), unbroken.terms.read())
-    assert_same_rows(*[workspace.history.read().drop("training_date", "model_path") for workspace in (broken, unbroken)])
+    assert_same_rows(*[place.history.read().drop("training_date", "model_path") for place in (broken, unbroken)])
 
     row = summary.first()
     assert row.rows_loaded == sql_result("load_term_files", awkward_data).num_rows
