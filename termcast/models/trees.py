@@ -27,6 +27,11 @@ ENSEMBLE_CLASSES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegression
 # A lift is estimated as if its category also had this many average rows, which keeps rare ones near 0.
 PRIOR_ROWS = 2
 
+ROWS_FOR_ONE_TASK = 2500
+
+# Histograms that a task fills in one pass. Far below Spark's default, they stay in the processor's cache.
+HISTOGRAM_MEGABYTES = 32
+
 
 @dataclass
 class TreeModel(Model):
@@ -66,10 +71,11 @@ class TreeTrainer:
             "maxDepth": settings.max_depth,
             "maxBins": settings.max_bins,
             "featureSubsetStrategy": "all",
+            "maxMemoryInMB": HISTOGRAM_MEGABYTES,
             "seed": self._seed,
         }
         if settings.model_type == FOREST:
-            learner = RandomForestRegressor(numTrees=settings.n_trees, bootstrap=True, maxMemoryInMB=32, **shared)
+            learner = RandomForestRegressor(numTrees=settings.n_trees, bootstrap=True, **shared)
         else:
             # Spark fits each tree to twice the residual, so half the rate shrinks the residual by the rate.
             learner = GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **shared)
@@ -78,10 +84,11 @@ class TreeTrainer:
     def _laid_out(self) -> DataFrame:
         """The rows in a layout that depends on them alone, because Spark's resampling follows the layout.
 
-        Every task sends a full set of histograms, so their number grows with the root of the row count.
+        Every task sends a full set of histograms, so their number grows with the root of the row count. Sorting
+        puts rows that take the same branches next to each other, which makes deep trees a good deal faster.
         """
-        n_tasks = math.ceil(math.sqrt(self._n_rows / 4000))
-        ordered = self._rows.repartition(n_tasks, "id").sortWithinPartitions("id")
+        n_tasks = math.ceil(math.sqrt(self._n_rows / ROWS_FOR_ONE_TASK))
+        ordered = self._rows.repartition(n_tasks, "id").sortWithinPartitions("inputs", "id")
         return ordered.select(array_to_vector("inputs").alias("features"), "label")
 
 
