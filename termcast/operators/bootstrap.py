@@ -5,11 +5,12 @@ rows as for a billion. A group with too many distinct values for one task is dea
 independent Poisson weights; at that size this is indistinguishable from resampling the group as a whole.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,7 @@ from termcast.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 VALUES_PER_SHARD = 4096
-
-# Up to this many rows per distinct value, drawing rows is faster than drawing a count for every value.
-_ROW_DRAW_LIMIT = 8
+SMALL_GROUP_ROWS = 128
 
 
 def bootstrap_means(
@@ -37,63 +36,94 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per non-null key with a known measure: n, mean, and the percentile interval ci_low to ci_high.
 
-    A single value has no interval. Each group draws from a generator seeded by its key, so reruns agree.
+    A single value has no interval. The draws depend on the seed and the group's values alone, so reruns agree.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    resampler = _Resampler(resamples, [(1 - confidence) / 2, (1 + confidence) / 2], seed)
     known = keyed(rows, [*keys, measure]).select(*keys, F.col(measure).cast("double").alias("value"))
     counts = materialize(known.groupBy(*keys, "value").agg(F.count("*").alias("times")))
     n_shards = F.ceil(F.count("*") / VALUES_PER_SHARD).alias("n_shards")
-    sharded = materialize(counts.groupBy(*keys).agg(n_shards).where(F.col("n_shards") > 1))
-
-    whole = counts.join(sharded, list(keys), "left_anti").repartition(task_count(counts), *keys)
-    intervals = _resample_whole(whole, keys, resamples, tails, seed)
-    if not sharded.isEmpty():
-        too_varied = counts.join(sharded, list(keys))
-        intervals = intervals.unionByName(_resample_shards(too_varied, keys, resamples, tails, seed))
+    too_varied = counts.groupBy(*keys).agg(n_shards).where(F.col("n_shards") > 1)
+
+    if too_varied.isEmpty():
+        intervals = _resample_whole(counts, keys, resampler, task_count(counts))
+    else:
+        too_varied = materialize(too_varied)
+        whole, sharded = (counts.join(too_varied, list(keys), how) for how in ("left_anti", "inner"))
+        intervals = _resample_whole(whole, keys, resampler, task_count(counts))
+        intervals = intervals.unionByName(_resample_in_shards(sharded, keys, resampler))
     bounds = F.when(F.col("n") > 1, F.col("bounds"))
     return intervals.select(*keys, "n", "mean", bounds[0].alias("ci_low"), bounds[1].alias("ci_high"))
 
 
-def _histograms(counts: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """One row per key with its at most VALUES_PER_SHARD or so (value, times) pairs, in a repeatable order."""
+@dataclass(frozen=True)
+class _Resampler:
+    """The part that runs in the tasks, on batches of histograms."""
+
+    resamples: int
+    tails: list[float]
+    seed: int
+
+    def bounds(self, histograms: pa.Array) -> pa.Array:
+        """Each histogram's interval. Small groups of equal size share their draws, and so one matrix product."""
+        values, times, offsets = _unpacked(histograms)
+        sizes = np.add.reduceat(times, offsets[:-1])
+        ranges = np.column_stack([values[offsets[:-1]], values[offsets[1:] - 1]])
+        varied, bounds = ranges[:, 0] < ranges[:, 1], ranges.copy()
+        for size in np.unique(sizes[varied & (sizes <= SMALL_GROUP_ROWS)]):
+            members = varied & (sizes == size)
+            cells = np.repeat(members, np.diff(offsets))
+            written_out = np.repeat(values[cells], times[cells]).reshape(-1, size)
+            bounds[members] = self._percentiles(written_out, np.ones(size, int))
+        for group in np.flatnonzero(varied & (sizes > SMALL_GROUP_ROWS)):
+            cells = slice(offsets[group], offsets[group + 1])
+            bounds[group] = self._percentiles(values[cells], times[cells])
+        return _lists(bounds.clip(ranges[:, :1], ranges[:, 1:]).ravel(), 2)
+
+    def shard_sums(self, histograms: pa.Array, shards: pa.Array) -> pa.Array:
+        """Per histogram and resample, the sum of the drawn values and their number."""
+        values, times, offsets = _unpacked(histograms)
+        sums = []
+        for shard, (start, end) in zip(shards.to_numpy(), pairwise(offsets)):
+            weights = np.random.default_rng([self.seed, shard]).poisson(times[start:end], (self.resamples, end - start))
+            sums.append(np.column_stack([weights @ values[start:end], weights.sum(axis=1)]))
+        return _lists(_lists(np.ravel(sums), 2), self.resamples)
+
+    def _percentiles(self, values: np.ndarray, times: np.ndarray) -> np.ndarray:
+        n = times.sum()
+        weights = np.random.default_rng([self.seed, n]).multinomial(n, times / n, self.resamples)
+        return np.quantile(values @ weights.T.astype(float) / n, self.tails, axis=-1).T
+
+
+def _unpacked(histograms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All values and their frequencies end to end, and where each histogram begins and ends."""
+    values, times = (field.to_numpy() for field in histograms.flatten().flatten())
+    return values, times, np.append(0, np.cumsum(histograms.value_lengths()))
+
+
+def _lists(items: np.ndarray | pa.Array, length: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, len(items) + 1, length), items)
+
+
+def _histograms(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with its (value, times) pairs in order; callers keep those to about VALUES_PER_SHARD."""
     return counts.groupBy(*keys).agg(
-        F.xxhash64(F.lit(seed), *keys).alias("seed"),
         F.sum("times").alias("n"),
         F.sum(F.col("value") * F.col("times")).alias("total"),
         F.sort_array(F.collect_list(F.struct("value", "times"))).alias("histogram"),
     )
 
 
-def _resample_whole(counts: DataFrame, keys: Sequence[str], resamples: int, tails: list[float], seed: int) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def bounds(seeds: pa.Array, histograms: pa.Array) -> pa.Array:
-        only_values = pc.list_element(histograms, 0).field("value").to_numpy()
-        result = np.column_stack([only_values, only_values])
-        for index, generator, values, times in _unpacked(seeds, histograms, fewest_values=2):
-            means = _resampled_means(generator, values, times, resamples)
-            result[index] = np.quantile(means, tails).clip(values[0], values[-1])
-        return pa.ListArray.from_arrays(np.arange(0, result.size + 1, 2), result.ravel())
-
-    return _histograms(counts, keys, seed).select(
-        *keys, "n", (F.col("total") / F.col("n")).alias("mean"), bounds("seed", "histogram").alias("bounds")
-    )
+def _resample_whole(counts: DataFrame, keys: Sequence[str], resampler: _Resampler, n_tasks: int) -> DataFrame:
+    bounds = F.arrow_udf(resampler.bounds, "array<double>")("histogram")
+    histograms = _histograms(counts.repartition(n_tasks, *keys), keys)
+    return histograms.select(*keys, "n", (F.col("total") / F.col("n")).alias("mean"), bounds.alias("bounds"))
 
 
-def _resample_shards(
-    counts: DataFrame, keys: Sequence[str], resamples: int, tails: list[float], seed: int
-) -> DataFrame:
-    @F.arrow_udf("array<array<double>>")
-    def weighted_sums(seeds: pa.Array, histograms: pa.Array) -> pa.Array:
-        sums = []
-        for _, generator, values, times in _unpacked(seeds, histograms, fewest_values=1):
-            weights = generator.poisson(times, (resamples, len(times)))
-            sums.append(np.column_stack([weights @ values, weights.sum(axis=1)]).tolist())
-        return pa.array(sums, pa.list_(pa.list_(pa.float64())))
-
-    shards = _histograms(counts.withColumn("shard", F.pmod(F.xxhash64("value"), "n_shards")), [*keys, "shard"], seed)
-    draws = shards.select(*keys, "n", "total", weighted_sums("seed", "histogram").alias("sums"))
+def _resample_in_shards(counts: DataFrame, keys: Sequence[str], resampler: _Resampler) -> DataFrame:
+    shards = _histograms(counts.withColumn("shard", F.pmod(F.xxhash64("value"), "n_shards")), [*keys, "shard"])
     means = (
-        draws.select(*keys, "n", "total", F.posexplode("sums").alias("resample", "drawn"))
+        shards.withColumn("sums", F.arrow_udf(resampler.shard_sums, "array<array<double>>")("histogram", "shard"))
+        .select(*keys, "n", "total", F.posexplode("sums").alias("resample", "drawn"))
         .groupBy(*keys, "resample")
         .agg(
             F.sum("n").alias("n"),
@@ -102,24 +132,5 @@ def _resample_shards(
         )
     )
     return means.groupBy(*keys).agg(
-        F.max("n").alias("n"), F.max("mean").alias("mean"), F.percentile("resampled", tails).alias("bounds")
+        F.max("n").alias("n"), F.max("mean").alias("mean"), F.percentile("resampled", resampler.tails).alias("bounds")
     )
-
-
-def _unpacked(seeds: pa.Array, histograms: pa.Array, fewest_values: int) -> Iterator[tuple]:
-    """Position, generator, values and their frequencies for each histogram with enough distinct values."""
-    values, times = (field.to_numpy() for field in histograms.flatten().flatten())
-    offsets = histograms.offsets.to_numpy() - histograms.offsets[0].as_py()
-    states = seeds.to_numpy().view(np.uint64)
-    for index in np.flatnonzero(np.diff(offsets) >= fewest_values):
-        span = slice(offsets[index], offsets[index + 1])
-        yield index, np.random.default_rng(states[index]), values[span], times[span]
-
-
-def _resampled_means(
-    generator: np.random.Generator, values: np.ndarray, times: np.ndarray, resamples: int
-) -> np.ndarray:
-    n = times.sum()
-    if n <= _ROW_DRAW_LIMIT * len(values) and n <= VALUES_PER_SHARD:
-        return np.repeat(values, times)[generator.integers(n, size=(n, resamples))].sum(axis=0) / n
-    return generator.multinomial(n, times / n, resamples) @ values / n

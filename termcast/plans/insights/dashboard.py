@@ -44,7 +44,8 @@ def dashboard_insights(spark: SparkSession, data_dir: str, work_dir: str | None
     value = F.when(F.col("series") == "by_date", F.zeroifnull(F.sum("enrollment"))).otherwise(F.avg("enrollment"))
     cells = keyed(terms.select(labels, F.col(ENROLLMENT).cast("double").alias("enrollment")), ["label"])
     points = materialize(cells.groupBy("series", "label").agg(value.alias("value")))
-    return with_position(points, ["series"], ["label"], "position").select("series", "label", "position", "value")
+    numbered = with_position(points, ["series"], ["label"], "position")
+    return numbered.select("series", "label", "position", "value").orderBy("series", "position")
 
 
 def enrollment_mix_by_term(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

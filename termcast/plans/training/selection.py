@@ -58,7 +58,7 @@ def select_model(
     models[best].save(path)
     written = workspace.table(COMPARISON_TABLE).replace(small_table(spark, comparison, _COMPARISON))
     store.promote(path, version, names[best], scores[best], names, tag)
-    return written
+    return written.orderBy("ordinal")
 
 
 def log_current_model(workspace: Workspace, tag: str | None = None) -> DataFrame:
@@ -147,4 +147,4 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, work_dir: str | None
         run["is_current"] = index == best
         if index <= best:
             store.promote(run["path"], run["model_version"], RIDGE, run, [RIDGE])
-    return workspace.table("promotion_report").replace(small_table(spark, runs, _PROMOTION))
+    return workspace.table("promotion_report").replace(small_table(spark, runs, _PROMOTION)).orderBy("history_id")

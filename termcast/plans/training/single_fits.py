@@ -57,7 +57,8 @@ def boosting_learning_curve(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Show one boosted model's training and test error after each tree, and where the test error is lowest."""
-    train, test = split_examples(all_examples(Workspace(spark, data_dir, work_dir)), settings)
+    workspace = Workspace(spark, data_dir, work_dir)
+    train, test = split_examples(all_examples(workspace), settings)
     model = TreeTrainer(train, settings.seed).fit(settings.boosting)
     train_errors, test_errors, n_train, n_test = concurrently(
         spark, lambda: model.staged_rmse(train), lambda: model.staged_rmse(test), train.count, test.count
@@ -74,4 +75,4 @@ def boosting_learning_curve(
         }
         for index, (train_error, test_error) in enumerate(zip(train_errors, test_errors))
     ]
-    return small_table(spark, curve, _LEARNING_CURVE)
+    return workspace.table("learning_curve").replace(small_table(spark, curve, _LEARNING_CURVE)).orderBy("n_rounds")

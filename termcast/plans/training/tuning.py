@@ -75,4 +75,4 @@ def tune_tree_models(
     scores = evaluate(best["model"], save_holdout(test, path))
     store.promote(path, version, best["model_type"], scores, sorted({trial["model_type"] for trial in finished}))
     best.update(is_best=True, test_rmse=scores["rmse"], test_r2=scores["r2"])
-    return workspace.table("tuning_trials").replace(small_table(spark, trials, _TRIALS))
+    return workspace.table("tuning_trials").replace(small_table(spark, trials, _TRIALS)).orderBy("trial")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,7 +29,19 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave `master` unset under `spark-submit`."""
     builder = SparkSession.builder.appName("termcast").config(map=SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> str:
+    """The configured number, or else one per core; on a cluster, which may yet grow, at least Spark's usual 200."""
+    cores = spark.sparkContext.defaultParallelism
+    return spark.conf.get(SHUFFLE_PARTITIONS, None) or str(cores if is_single_machine(spark) else max(cores, 200))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int = 8) -> list[Any]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from termcast.runtime import SHUFFLE_PARTITIONS, shuffle_partitions
 from termcast.sources.scratch import materialize, scratch_scope
 from termcast.sources.table import Table
 from termcast.sources.workspace import Workspace
@@ -60,7 +61,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _unless_configured(self.spark, STATE_SETTINGS):
+        with _unless_configured(self.spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_partitions(self.spark)}):
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

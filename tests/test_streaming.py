@@ -71,6 +71,8 @@ def test_upserts_account_for_every_update_once(workspace):
     assert_same_rows(job.result(), sql_result("stream_upsert_terms", workspace.data_dir))
     merged = sum(row.n_updates for row in job.result().collect())
     assert merged + job.quarantine.read().count() == workspace.source("term_updates").distinct().count()
+    assert "RocksDB" in Path(workspace.path("term_upserts/progress/offsets/2")).read_text()
+    assert workspace.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_each_violating_update_raises_one_alert(workspace):
