@@ -52,7 +52,7 @@ def row_total(names: Iterable[str]) -> Column:
 
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row; an unknown one does not."""
-    return added(F.when(condition, 1).otherwise(0) for condition in conditions)
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
 def at_least(value: Column | str, floor: float) -> Column:
@@ -71,6 +71,11 @@ def labelled_rows(kind: str, label: str, **labels: Column) -> Column:
     return F.inline(F.array(*entries))
 
 
+def computed_once(value: Column) -> Column:
+    """`value`, behind a generator so that Spark does not copy its expression into later filters and joins."""
+    return F.explode(F.array(value))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether a group has two different values. Exact, unlike testing a variance for zero."""
     return F.min(value) < F.max(value)

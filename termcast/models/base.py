@@ -35,14 +35,16 @@ class Model(ABC):
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the forecast from each row's features; null where a numeric feature is null or not finite."""
         require_columns(rows, FEATURES, "scoring")
-        return self.predict_encoded(self.encode(rows), name).select(*rows.columns, name)
+        prediction = F.when(has_numeric_features(), F.col(name))
+        return self.predict_encoded(self.encode(rows), name).select(*rows.columns, prediction.alias(name))
 
     def encode(self, rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
         """Add the categories' codes. Callers that vary other features can encode once and predict many times."""
         return with_codes(rows, {category: self.encodings[category] for category in categories})
 
+    @abstractmethod
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
-        return self._apply(encoded, name).withColumn(name, F.when(has_numeric_features(), F.col(name)))
+        """Add the regressor's output, which means nothing for a row with a missing number."""
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. Its description goes last, so a half-written model never loads."""
@@ -52,10 +54,6 @@ class Model(ABC):
         description = {"model_type": self.model_type, **self._parameters()}
         files.write_text(spark, f"{path}/{DESCRIPTION_FILE}", json.dumps(description, indent=2))
 
-    @abstractmethod
-    def _apply(self, encoded: DataFrame, name: str) -> DataFrame:
-        """Add the regressor's output, which may be anything for rows with missing numbers."""
-
     def _parameters(self) -> dict:
         return {}
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from termcast.functions.values import all_present
-from termcast.operators.ordered import with_position
+from termcast.operators.ordered import with_serial_number
 from termcast.schema import TERM_KEY
 
 # Of two updates to one term, the one sent later wins; arrival decides only between equal times.
@@ -67,4 +67,4 @@ def highest_id(rows: DataFrame) -> int:
 
 def with_new_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Put an `id` in front that continues from `after` without gaps, in the given order."""
-    return with_position(rows, [], order, "id", start=after + 1).select("id", *rows.columns)
+    return with_serial_number(rows, order, "id", start=after + 1).select("id", *rows.columns)

@@ -11,11 +11,12 @@ so it should be a stored or materialized table.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from termcast.functions.values import all_of, as_column
+from termcast.functions.values import all_of, as_column, computed_once
 
 ROWS_PER_SLICE = 20_000
 MIN_SLICES = 64
@@ -30,29 +31,24 @@ _EXACT_JSON = {
 class _Slices:
     """`rows` with a `_slice` number. Cut k is the first row of slice k + 1; groups without cuts are in slice 0.
 
-    The cuts enter the plan as a constant, so a task that is run again puts every row in the same slice.
+    A cut holds that row's `key` and any `extras` columns. The cuts enter the plan as a constant, so a task that
+    is run again puts every row in the same slice.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], carried: Column):
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **extras: str):
         self._group = group
         key = F.struct(*group, *[as_column(column).alias(f"_order{index}") for index, column in enumerate(order)])
-        key = key.cast(rows.select(key).dtypes[0][1])
+        key = key.cast(rows.select(key).schema[0].dataType.toNullable())
         group_hash = F.xxhash64(F.lit(0), *group)
-        cuts, n_cuts, hashes = _sample_cuts(rows, group_hash, F.struct(key.alias("key"), carried.alias("carried")))
+        cut = F.struct(key.alias("key"), *[F.col(column).alias(name) for name, column in extras.items()])
+        cuts, n_cuts, hashes = _sample_cuts(rows, group_hash, cut)
 
-        # A binary search, one column per step: Spark compiles that, whereas it would interpret a lambda.
         is_large = F.expr(f"_hash IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
-        searched = rows.withColumn("_hash", group_hash).withColumns({"_key": F.when(is_large, key), "_slice": F.lit(0)})
-        passed = F.col("_slice")
-        for stride in (1 << power for power in reversed(range(n_cuts.bit_length()))):
-            reached = F.col("_key") >= F.get(cuts, passed + (stride - 1))["key"]
-            searched = searched.withColumn("_slice", F.when(reached, passed + stride).otherwise(passed))
-
-        # Filters and joins cannot be pushed below a generator. They would inline every step into the next.
-        self.rows = searched.withColumn("_slice", F.explode(F.array(passed))).drop("_hash", "_key")
+        marked = rows.withColumn("_hash", group_hash).withColumn("_key", computed_once(F.when(is_large, key)))
+        self.rows = _with_cuts_passed(marked, cuts, n_cuts).drop("_hash", "_key")
         self.window = Window.partitionBy(*group, "_slice").orderBy(*order)
-        self.opening_cut = F.get(cuts, passed - 1)
-        self.closing_cut = F.get(cuts, passed)
+        self.opening_cut = F.get(cuts, F.col("_slice") - 1)
+        self.closing_cut = F.get(cuts, F.col("_slice"))
 
     def divides_group(self, cut: Column) -> Column:
         return all_of([cut.isNotNull(), *[cut["key"][name].eqNullSafe(F.col(name)) for name in self._group]])
@@ -74,14 +70,27 @@ def _sample_cuts(rows: DataFrame, group_hash: Column, cut: Column) -> tuple[Colu
     return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType), _EXACT_JSON)), n_cuts, hashes
 
 
+def _with_cuts_passed(rows: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add `_slice`, the number of cuts up to `_key`, by a binary search.
+
+    Each step is a column of its own, which Spark compiles, whereas it would interpret a lambda.
+    """
+    passed = F.col("_slice")
+    rows = rows.withColumn("_slice", F.lit(0))
+    for stride in (1 << power for power in reversed(range(n_cuts.bit_length()))):
+        reached = F.col("_key") >= F.get(cuts, passed + (stride - 1))["key"]
+        rows = rows.withColumn("_slice", F.when(reached, passed + stride).otherwise(passed))
+    return rows.withColumn("_slice", computed_once(passed))
+
+
 def with_next_value(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
     """Add `name`: the `value` of the group's next row, null in its last. Takes one shuffle."""
-    slices = _Slices(rows, group, order, F.col(value))
+    slices = _Slices(rows, group, order, value=value)
     has_follower = F.lead(F.lit(True), 1, False).over(slices.window)
     following = F.when(has_follower, F.lead(value).over(slices.window)).when(
-        slices.divides_group(slices.closing_cut), slices.closing_cut["carried"]
+        slices.divides_group(slices.closing_cut), slices.closing_cut["value"]
     )
     return slices.rows.withColumn(name, following).drop("_slice")
 
@@ -100,7 +109,7 @@ def with_earlier(
     sums, maxima = sums or {}, maxima or {}
     aggregates = [(name, F.sum, value) for name, value in sums.items()]
     aggregates += [(name, F.max, value) for name, value in maxima.items()]
-    slices = _Slices(rows, group, order, F.lit(0))
+    slices = _Slices(rows, group, order)
 
     # Only the first and last group of a slice reach beyond it, which bounds the broadcast at two rows a slice.
     divided = slices.rows.where(slices.divides_group(slices.opening_cut) | slices.divides_group(slices.closing_cut))
@@ -120,8 +129,15 @@ def with_earlier(
     )
 
 
-def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Add `name`: the rows of each group numbered without gaps from `start`."""
-    return with_earlier(rows, group, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + start)
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add `name`: the rows of each group numbered from 1."""
+    return with_earlier(rows, group, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+
+
+def with_serial_number(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add `name`: all rows numbered without gaps from `start`. Only the slices' sizes are collected."""
+    slices = _Slices(rows, [], order)
+    sizes = dict(slices.rows.groupBy("_slice").count().collect())
+    last_before = np.cumsum([start - 1, *[sizes.get(number, 0) for number in range(max(sizes, default=0))]])
+    number = F.lit(last_before)[F.col("_slice")] + F.row_number().over(slices.window)
+    return slices.rows.withColumn(name, number).drop("_slice")

@@ -41,7 +41,7 @@ def _part_number(rows: DataFrame, sizes: Sequence[int], seed: int, key: str) ->
     """Number consecutive runs of the hash order from 1; the rows beyond `sizes` form one more part."""
     draw = F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
     ends = _values_at_ranks(rows.select(draw.alias("draw")), [rank for rank in accumulate(sizes) if rank])
-    return count_true([F.lit(True), *[draw > end for end in ends]])
+    return 1 + count_true(draw > end for end in ends)
 
 
 def _values_at_ranks(draws: DataFrame, ranks: Sequence[int]) -> list[int]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termcast.operators.ordered import with_position
+from termcast.operators.ordered import with_serial_number
 from termcast.sources.scratch import materialize
 
 
@@ -13,7 +13,7 @@ def learn_vocabulary(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """(category, level, slot) for every non-null level. Slots count from 0, by category and then by code point."""
     cells = rows.select(F.posexplode(F.array(*categories)).alias("place", "level"))
     levels = materialize(cells.where(F.col("level").isNotNull()).distinct())
-    numbered = with_position(levels, [], ["place", "level"], "slot", start=0)
+    numbered = with_serial_number(levels, ["place", "level"], "slot", start=0)
     return numbered.select(F.lit(list(categories))[F.col("place")].alias("category"), "level", "slot")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termcast.functions.calendar import academic_year, term_label_of, term_start
 from termcast.functions.sums import SUM_RULES
-from termcast.functions.values import all_present, differs
+from termcast.functions.values import all_present, any_of, differs
 from termcast.operators.sum_rules import check_sums, repair_sums, require_sums
 from termcast.runtime import concurrently
 from termcast.schema import (
@@ -54,12 +54,12 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, work_dir: str |
     terms = workspace.terms.read()
     schools = workspace.source("schools").select(SCHOOL, "compulsory", F.lit(True).alias("listed"))
     reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in _broken_rules().items()])
-    judged = terms.join(schools, SCHOOL, "left").select(*terms.columns, reasons.alias("reasons"))
-    is_clean = F.col("reasons") == ""
+    is_faulty = any_of(_broken_rules().values()).eqNullSafe(True)
+    joined = terms.join(schools, SCHOOL, "left").withColumn("reasons", reasons)
     _, quarantined = concurrently(
         spark,
-        lambda: workspace.table("clean_terms").replace(judged.where(is_clean).drop("reasons")),
-        lambda: workspace.table("quarantined_terms").replace(judged.where(~is_clean)),
+        lambda: workspace.table("clean_terms").replace(joined.where(~is_faulty).select(*terms.columns)),
+        lambda: workspace.table("quarantined_terms").replace(joined.where(is_faulty).select(*terms.columns, "reasons")),
     )
     return quarantined.select("id", *TERM_KEY, "reasons")
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType
 
 from termcast.functions.calendar import DATE_PATTERN
-from termcast.functions.values import count_true, differs, finite_or_null
-from termcast.operators.ordered import with_position
+from termcast.functions.values import computed_once, count_true, differs, finite_or_null
+from termcast.operators.ordered import with_serial_number
 from termcast.runtime import task_count
 from termcast.schema import TERM_COLUMNS, TERM_SCHEMA
 from termcast.sources.scratch import materialize
@@ -31,10 +31,11 @@ def lines_of_files(deliveries: DataFrame, only: DataFrame | None = None) -> Data
     Lines are dealt out in chunks before they are parsed, so that a very large file occupies many tasks.
     """
     chosen = deliveries if only is None else deliveries.join(only, "file_id", "left_semi")
-    split = chosen.select("file_id", "file_name", F.split("content", r"\r?\n").alias("lines"))
+    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    split = chosen.select("file_id", "file_name", F.split(text, "\n").alias("lines"))
     lines = (
         _with_layout(split, F.col("lines")[0])
-        .select("file_id", "file_name", "n_fields", "places", F.posexplode("lines").alias("index", "line"))
+        .select("file_id", "file_name", "n_fields", "places", F.posexplode_outer("lines").alias("index", "line"))
         .withColumn("line_no", F.col("index").cast("bigint") + 1)
     )
     chunk = F.floor(F.col("line_no") / LINES_PER_CHUNK)
@@ -64,7 +65,7 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.min_by("line", "serial").alias("first_line"),
         )
     )
-    headers = with_position(blocks.where(F.col("block") == 0), [], ["file_name"], "file_id")
+    headers = with_serial_number(blocks.where(F.col("block") == 0), ["file_name"], "file_id")
     layouts = _with_layout(headers, F.col("first_line")).select("file_name", "file_id", "n_fields", "places")
     lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")
     shifts = blocks.select(*block, (lines_before + 1 - F.col("first_serial")).alias("shift"))
@@ -95,7 +96,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(n_values < F.col("n_filled"), "value")
     )
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    return typed.withColumn("reason", reason).select(
+    return typed.withColumn("reason", computed_once(reason)).select(
         "file_id", "file_name", "line_no", "reason", rejected_text, *TERM_COLUMNS
     )
 
@@ -105,9 +106,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    # A plain filter would be pushed below the parsing and split every line once per column.
-    reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
-    return parsed.select("file_id", "file_name", "line_no", reason.alias("reason"), "line")
+    return parsed.where(F.col("reason").isNotNull()).select("file_id", "file_name", "line_no", "reason", "line")
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

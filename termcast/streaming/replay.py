@@ -50,7 +50,7 @@ class Inbox:
             if ends is None:
                 # An empty feed still arrives, as one empty file, so that the job gets to create its tables.
                 self._rows.write.mode("append").parquet(f"{self._folder}/delivery-0")
-            delivery = count_true([F.lit(False), *[arrival > end for end in (ends or [])[:-1]]])
+            delivery = count_true(arrival > end for end in ends or [])
             self._waiting.replace(self._rows.withColumn("delivery", delivery), partition_by=["delivery"])
         files.make_folder(self._spark, self._folder)
 

@@ -8,9 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termcast.operators import ordered
-from termcast.operators.ordered import with_earlier, with_next_value, with_position
+from termcast.operators.ordered import with_earlier, with_next_value, with_position, with_serial_number
 from termcast.runtime import small_table
-from termcast.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
 ORDER = ["moment", "id"]
@@ -33,7 +32,7 @@ def rows(spark, request):
         }
         for index in chance.sample(range(10**15, 10**15 + 5000), request.param)
     ]
-    return materialize(small_table(spark, records, "id bigint, owner string, moment timestamp_ntz, amount bigint"))
+    return small_table(spark, records, "id bigint, owner string, moment timestamp_ntz, amount bigint")
 
 
 def test_next_value(rows):
@@ -50,7 +49,7 @@ def test_earlier_sums_and_maxima(rows):
 
 def test_position_in_the_whole_table(rows):
     expected = rows.withColumn("place", F.row_number().over(Window.orderBy(*ORDER)).cast("bigint") + 2**40 - 1)
-    assert_same_rows(with_position(rows, [], ORDER, "place", start=2**40), expected)
+    assert_same_rows(with_serial_number(rows, ORDER, "place", start=2**40), expected)
 
 
 def test_result_does_not_depend_on_the_number_of_slices(rows, monkeypatch):
@@ -61,7 +60,7 @@ def test_result_does_not_depend_on_the_number_of_slices(rows, monkeypatch):
 
 def test_the_largest_number_of_slices_can_be_planned(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
-    numbered = with_position(spark.range(4 * ordered.MAX_SLICES), [], ["id"], "place", start=0)
+    numbered = with_serial_number(spark.range(4 * ordered.MAX_SLICES), ["id"], "place", start=0)
     assert numbered.where("place = id").count() == 4 * ordered.MAX_SLICES
 
 
