@@ -39,7 +39,7 @@ class LinearModel(Model):
         return {"intercept": self.intercept, "weights": self.weights}
 
 
-def fit_segments(examples: DataFrame, fits: Sequence[Fit], segment: Column) -> Solutions:
+def fit_segments(examples: DataFrame, fits: Sequence[Fit], segment: Column | None = None) -> Solutions:
     """Fit many models at once, each on the examples whose `segment` it lists."""
     return solve(examples, DESIGN, fits, segment)
 

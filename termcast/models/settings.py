@@ -29,7 +29,7 @@ class TrainingSettings:
     seed: int = SEED
     ridge_penalty: float = 1.0
     forest: TreeSettings = TreeSettings(FOREST, n_trees=100, max_depth=10)
-    boosting: TreeSettings = TreeSettings(BOOSTING, n_trees=100, max_depth=3, learning_rate=0.1, max_bins=128)
+    boosting: TreeSettings = TreeSettings(BOOSTING, n_trees=100, max_depth=3, learning_rate=0.1, max_bins=256)
 
     def __post_init__(self):
         if not self.model_types or not set(self.model_types) <= set(MODEL_TYPES):

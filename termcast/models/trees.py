@@ -1,4 +1,4 @@
-"""Random forests and boosted trees, grown by `pyspark.ml` on eleven dense inputs.
+"""Random forests and boosted trees, grown by `pyspark.ml` on a dozen dense inputs.
 
 One indicator per school would make the input as wide as there are schools. Each category is therefore coded
 by its lift: how much more of its students enrol than do overall, learned from the training rows alone.
@@ -27,7 +27,10 @@ ENSEMBLE_CLASSES = {FOREST: RandomForestRegressionModel, BOOSTING: GBTRegression
 # A lift is estimated as if its category also had this many average rows, which keeps rare ones near 0.
 PRIOR_ROWS = 2
 
+SIZE_CLASS_RATIO = 1.25
+
 ROWS_FOR_ONE_TASK = 2500
+MOST_ROWS_PER_TASK = 1_000_000
 
 # Histograms that a task fills in one pass. Far below Spark's default, they stay in the processor's cache.
 HISTOGRAM_MEGABYTES = 32
@@ -84,10 +87,10 @@ class TreeTrainer:
     def _laid_out(self) -> DataFrame:
         """The rows in a layout that depends on them alone, because Spark's resampling follows the layout.
 
-        Every task sends a full set of histograms, so their number grows with the root of the row count. Sorting
-        puts rows that take the same branches next to each other, which makes deep trees a good deal faster.
+        Every task sends a full set of histograms, so their number grows only with the root of the row count until
+        memory requires more. Sorting puts rows that take the same branches together, which speeds up deep trees.
         """
-        n_tasks = math.ceil(math.sqrt(self._n_rows / ROWS_FOR_ONE_TASK))
+        n_tasks = math.ceil(max(math.sqrt(self._n_rows / ROWS_FOR_ONE_TASK), self._n_rows / MOST_ROWS_PER_TASK))
         ordered = self._rows.repartition(n_tasks, "id").sortWithinPartitions("inputs", "id")
         return ordered.select(array_to_vector("inputs").alias("features"), "label")
 
@@ -107,6 +110,12 @@ def _lifts(examples: DataFrame, category: str, overall_rate: float, mean_target:
 
 
 def _inputs() -> Column:
-    """The school enters as its size weighted by its lift, a product that shallow trees could not form."""
-    values = [(1 + F.col(code_of(SCHOOL))) * _size(), F.col(code_of(LABEL)), *map(F.col, NUMERIC_FEATURES)]
+    """The school enters as its size weighted by its lift, a product that shallow trees could not form.
+
+    Spark splits at quantiles, which lumps together the few very large schools, where most of the squared error
+    lies. So the product is given a second time, in classes of equal ratio.
+    """
+    demand = (1 + F.col(code_of(SCHOOL))) * _size()
+    demand_class = F.floor(F.log(SIZE_CLASS_RATIO, at_least(demand, 1)))
+    values = [demand, demand_class, F.col(code_of(LABEL)), *map(F.col, NUMERIC_FEATURES)]
     return F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in values])

@@ -2,14 +2,14 @@
 
 import time
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.models.candidates import evaluate
-from termcast.models.settings import BOOSTING, FOREST, TreeSettings
+from termcast.models.settings import DEFAULT_SETTINGS, TreeSettings
 from termcast.models.store import ModelStore, save_holdout
 from termcast.models.trees import TreeTrainer
 from termcast.operators.splitting import SEED, with_folds
@@ -19,9 +19,9 @@ from termcast.sources.workspace import Workspace
 
 # Fewer trees call for a higher rate, so those two vary together.
 SEARCH_SPACE = (
-    *[TreeSettings(FOREST, n_trees, depth) for depth in (6, 10) for n_trees in (20, 50)],
+    *[replace(DEFAULT_SETTINGS.forest, n_trees=n_trees, max_depth=depth) for depth in (6, 10) for n_trees in (20, 50)],
     *[
-        TreeSettings(BOOSTING, n_trees, depth, rate, max_bins=128)
+        replace(DEFAULT_SETTINGS.boosting, n_trees=n_trees, max_depth=depth, learning_rate=rate)
         for depth in (3, 5)
         for n_trees, rate in ((15, 0.3), (40, 0.1))
     ],
