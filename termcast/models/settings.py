@@ -21,6 +21,10 @@ class TreeSettings:
     learning_rate: float | None = None
     max_bins: int = 32
 
+    def __post_init__(self):
+        if self.model_type != (FOREST if self.learning_rate is None else BOOSTING):
+            raise ValueError(f"Expected {FOREST} without a learning rate or {BOOSTING} with one, got {self}")
+
 
 @dataclass(frozen=True)
 class TrainingSettings:

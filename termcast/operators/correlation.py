@@ -37,6 +37,7 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     upper_half = shifted.groupBy("a", "b").agg(
         F.sum(n).cast("bigint").alias("n"), _pearson(pooled("a", "b"), pooled("a", "a"), pooled("b", "b")).alias("corr")
     )
+    # Both sides of this join have at most one row per pair of columns.
     row, column = F.floor(F.col("id") / size).cast("int"), (F.col("id") % size).cast("int")
     cells = rows.sparkSession.range(size * size, numPartitions=1).select(
         F.lit(list(names))[row].alias("column_a"),

@@ -1,4 +1,7 @@
-"""Grouped means, column profiles and the distance between two tables' distributions."""
+"""Grouped means, column profiles and the distance between two tables' distributions.
+
+Whatever is broadcast here has one row per column.
+"""
 
 from collections.abc import Sequence
 

@@ -1,5 +1,6 @@
 """Searching for better tree parameters."""
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -14,7 +15,7 @@ from termcast.models.store import ModelStore, save_holdout
 from termcast.models.trees import TreeTrainer
 from termcast.operators.splitting import SEED, with_folds
 from termcast.plans.training.examples import all_examples
-from termcast.runtime import concurrently, small_table
+from termcast.runtime import concurrently, small_table, time_limit
 from termcast.sources.workspace import Workspace
 
 # Fewer trees call for a higher rate, so those two vary together.
@@ -45,9 +46,9 @@ def tune_tree_models(
 ) -> DataFrame:
     """Try forest and boosting parameters, cheapest first, and register the model with the lowest validation error.
 
-    No trial starts after `budget_seconds`, except the first; the rest are reported as skipped. Three fifths of
-    the examples train and one fifth validates. The last fifth, the usual test set, scores the winner alone, so
-    its figures are not flattered by the search.
+    Trials that are unfinished after `budget_seconds` are given up, except the first, so that there is a model.
+    Three fifths of the examples train and one fifth validates. The last fifth, the usual test set, scores the
+    winner alone, so its figures are not flattered by the search.
     """
     deadline = time.monotonic() + budget_seconds
     workspace = Workspace(spark, data_dir, work_dir)
@@ -57,10 +58,12 @@ def tune_tree_models(
     trainer = TreeTrainer(examples.where(fold > 2), SEED)
 
     def run(number: int, settings: TreeSettings) -> dict:
-        trial = {"trial": number, **asdict(settings), "status": "skipped", "is_best": False}
-        if number > 1 and time.monotonic() > deadline:
-            return trial
-        model = trainer.fit(settings)
+        trial = {"trial": number, **asdict(settings), "is_best": False}
+        try:
+            with time_limit(spark, deadline if number > 1 else math.inf):
+                model = trainer.fit(settings)
+        except TimeoutError:
+            return trial | {"status": "out_of_time"}
         scores = evaluate(model, validation)
         return trial | {"status": "finished", "valid_rmse": scores["rmse"], "valid_r2": scores["r2"], "model": model}
 

@@ -1,10 +1,14 @@
 """The Spark session and small helpers for keeping a cluster busy."""
 
 import sys
-from collections.abc import Callable
+import threading
+import time
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -54,6 +58,34 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int =
         return [future.result() for future in futures]
 
 
+@contextmanager
+def time_limit(spark: SparkSession, deadline: float) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread runs inside once `time.monotonic()` passes `deadline`.
+
+    Raises `TimeoutError` if one was cancelled or the deadline has passed already.
+    """
+    if time.monotonic() >= deadline:
+        raise TimeoutError("No time is left")
+    context, tag, left = spark.sparkContext, uuid4().hex, threading.Event()
+
+    def watch() -> None:
+        # Cancelling reaches only jobs that are running, and the thread may be between two of them.
+        while not left.wait(min(max(deadline - time.monotonic(), 0.05), threading.TIMEOUT_MAX)):
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if tag in str(error):
+            raise TimeoutError("The time ran out") from error
+        raise
+    finally:
+        left.set()
+        context.removeJobTag(tag)
+
+
 def task_count(scan: DataFrame) -> int:
     """How many tasks work on `scan` deserves: one per input split, and at least one per core."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

@@ -25,12 +25,16 @@ log = logging.getLogger(__name__)
 
 
 class Part(NamedTuple):
-    """One finished write. Its fields, joined with dots, name its subfolder."""
+    """One finished write."""
 
     number: str
     mode: str
-    tag: str
     attempt: str
+    tag: str = ""
+
+    @property
+    def name(self) -> str:
+        return ".".join(filter(None, self))
 
 
 @dataclass
@@ -59,7 +63,7 @@ class Table:
         return parts[max((index for index, part in enumerate(parts) if part.mode == "replace"), default=0) :]
 
     def folder(self, part: Part) -> str:
-        return f"{self.path}/{'.'.join(part)}"
+        return f"{self.path}/{part.name}"
 
     def has(self, tag: str | None) -> bool:
         return any(part.tag == tag for part in self.parts())
@@ -120,11 +124,11 @@ class Table:
         before = self.parts()
         part = next((part for part in before if part.tag == tag), None)
         if part is None:
-            part = Part(f"{len(before) + 1:09d}", mode, tag or "", uuid4().hex[:8])
+            part = Part(f"{len(before) + 1:09d}", mode, uuid4().hex[:8], tag or "")
             rows.write.options(**self.options).partitionBy(*partition_by).save(self.folder(part), self.file_format)
             if self.parts() != before:
                 raise RuntimeError(f"Another job changed {self.path} during this write, which was not applied")
-            files.write_text(self.spark, f"{self.path}/_done/{'.'.join(part)}", "")
+            files.write_text(self.spark, f"{self.path}/_done/{part.name}", "")
             log.info("Wrote %s", self.folder(part))
         return self._load([part], rows.schema)
 

@@ -88,6 +88,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     terms += [term("Leap", 0, count, term_start_date=day) for count, day in enumerate(_AROUND_LEAP_DAYS, start=3)]
     terms += [term("Once", 3), *[term("Silent", n, None) for n in range(5)]]
     terms += [term("Zero", n, 0) for n in range(16, 24)]
+    terms += [term("No credits", 9, avg_remaining_credits=math.nan), term("No trend", 9, recent_trend=None)]
+    terms += [term("No label", 9, term_label=None), term("Undated", 9, term_start_date=None)]
     chance.shuffle(terms)
     updates = _reports(chance, [*SCHOOLS[:8], "Newcomer"], range(19, 28), 40)
     chance.shuffle(updates)

@@ -16,7 +16,25 @@ from termcast.schema import MissingColumnsError
 from termcast.sources.workspace import Workspace
 from tests import brute_force
 from tests.comparing import assert_same_rows, sql_result
-from tests.tables import numbered, term
+from tests.tables import SCHEMAS, numbered, term
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (jobs.sum_rule_check, 3),
+        (jobs.column_profile, 23),
+        (jobs.feature_drift, 9),
+        (jobs.feature_target_correlation, 18),
+        (jobs.eda_report, 400),
+        (jobs.dashboard_overview, 0),
+        (jobs.load_term_files, 0),
+        (jobs.random_forest_fit, 0),
+        (jobs.stream_upsert_terms, 0),
+    ],
+)
+def test_empty_tables_give_only_the_rows_that_are_always_there(spark, make_data, job, n_rows):
+    assert len(job(spark, make_data(**{name: [] for name in SCHEMAS})).collect()) == n_rows
 
 
 def test_strict_check_names_only_the_broken_rules(spark, make_data):

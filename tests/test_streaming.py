@@ -108,6 +108,12 @@ def test_each_request_is_answered_once(workspace):
     np.testing.assert_allclose(answers.prediction, expected, atol=1e-7)
 
 
+def test_streamed_answers_equal_the_ridge_model(spark, small_data):
+    answers = jobs.stream_score_scenarios(spark, small_data).toPandas().set_index("request_id").sort_index()
+    expected = brute_force.Ridge.fit(brute_force.examples(small_data)).predict(brute_force.requests(small_data))
+    np.testing.assert_allclose(answers.prediction, expected, atol=1e-7)
+
+
 def test_the_model_is_swapped_without_dropping_a_request(spark, workspace):
     def run():
         folders = workspace.data_dir, workspace.work_dir

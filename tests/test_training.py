@@ -224,7 +224,7 @@ def test_cross_validation_scores_each_example_from_the_other_folds(spark, awkwar
             np.testing.assert_allclose(own.prediction, model.predict(examples.loc[own.index]), atol=1e-6)
 
 
-@pytest.mark.parametrize(("budget", "statuses"), [(0, ["finished", "skipped"]), (600, ["finished", "finished"])])
+@pytest.mark.parametrize(("budget", "statuses"), [(0, ["finished", "out_of_time"]), (600, ["finished", "finished"])])
 def test_tuning_keeps_to_its_budget_and_registers_the_best(spark, small_data, work, budget, statuses):
     space = [TreeSettings(FOREST, 5, 6), TreeSettings(BOOSTING, 2, 1, 0.3)]
     trials = sorted(jobs.tune_tree_models(spark, small_data, work, search_space=space, budget_seconds=budget).collect())
@@ -235,6 +235,19 @@ def test_tuning_keeps_to_its_budget_and_registers_the_best(spark, small_data, wo
     assert (logged.model_type, logged.rmse) == (best.model_type, pytest.approx(best.test_rmse))
 
 
+def test_a_trial_that_outlasts_the_budget_is_cancelled(spark, small_data):
+    space = [TreeSettings(FOREST, 1, 2), TreeSettings(BOOSTING, 5000, 3, 0.1)]
+    trials = jobs.tune_tree_models(spark, small_data, search_space=space, budget_seconds=10).collect()
+    assert [trial.status for trial in trials] == ["finished", "out_of_time"]
+
+
+def test_forecasting_trains_a_model_first_and_leaves_incomplete_rows_blank(spark, awkward_data):
+    forecasts = jobs.predict_next_term(spark, awkward_data, settings=RIDGE_ONLY).toPandas().set_index("id")
+    latest = brute_force.latest(awkward_data).set_index("id")
+    complete = np.isfinite(latest[brute_force.NUMERIC]).all(axis=1)
+    assert forecasts.predicted_enrollment.notna().to_dict() == complete.to_dict()
+
+
 def test_evaluation_repeats_the_training_metrics_after_the_table_has_changed(spark, awkward_data, work):
     workspace = Workspace(spark, awkward_data, work)
     trained = jobs.train_select_model(spark, awkward_data, work, settings=RIDGE_ONLY, version="v7").first()
