@@ -14,6 +14,7 @@ from termcast.sources.deliveries import lines_of_files
 from termcast.sources.table import MergingTable
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
+from termcast.streaming.redelivery import once_per_id
 from termcast.streaming.replay import replay
 
 VIOLATION_COUNTS = {
@@ -54,7 +55,7 @@ class TermUpserts(StreamJob):
         self.quarantine = self.table("unkeyed_updates")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["update_id"])
+        return once_per_id(stream, "update_id")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         concurrently(
@@ -81,7 +82,7 @@ class SumRuleMonitor(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         broken = {f"breaks_{rule.name}": rule.is_broken() for rule in VIOLATION_COUNTS.values()}
-        return stream.dropDuplicates(["update_id"]).withColumns(broken)
+        return once_per_id(stream, "update_id").withColumns(broken)
 
     def process(self, batch: DataFrame, tag: str) -> None:
         flags = {count: F.col(f"breaks_{rule.name}") for count, rule in VIOLATION_COUNTS.items()}

@@ -11,6 +11,7 @@ from termcast.plans.scoring.model_choice import saved_or_ridge
 from termcast.schema import ENROLLMENT, LABEL, LAG1, STUDENTS
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
+from termcast.streaming.redelivery import once_per_id
 from termcast.streaming.replay import replay
 
 
@@ -26,7 +27,7 @@ class ScenarioScorer(StreamJob):
         self.answers = self.table("answers")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_derived_inputs(stream.dropDuplicates(["request_id"]))
+        return with_derived_inputs(once_per_id(stream, "request_id"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         self.answers.append(self.model.predict(batch).select("request_id", "requested_at", "prediction"), tag)
@@ -52,7 +53,7 @@ class ModelRefresh(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = [LABEL, ENROLLMENT, STUDENTS, LAG1]
-        observations = keyed(stream, columns).select("update_id", *columns).dropDuplicates(["update_id"])
+        observations = once_per_id(keyed(stream, columns).select("update_id", *columns), "update_id")
         n = F.count("*")
         students, previous = (n * F.var_pop(name) + self.penalty for name in (STUDENTS, LAG1))
         shared = n * F.covar_pop(STUDENTS, LAG1)

@@ -18,7 +18,7 @@ ARRIVAL_ORDER = {
     "forecast_log": "forecast_id",
 }
 
-# A backlog is worked off in batches of this size, which also bounds what one id's redeliveries can send to a task.
+# A backlog is worked off in batches of at most this size.
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
 

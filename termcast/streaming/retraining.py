@@ -20,6 +20,7 @@ from termcast.sources.scratch import materialize
 from termcast.sources.table import MergingTable
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
+from termcast.streaming.redelivery import once_per_id
 from termcast.streaming.replay import Inbox
 
 _TRAININGS = "version int, updates_seen bigint, terms_used bigint"
@@ -44,7 +45,7 @@ class Retrainer(StreamJob):
             self._train(current_terms(workspace.terms.read()), version=1, updates_seen=0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["update_id"])
+        return once_per_id(stream, "update_id")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         self.updates.merge(winning_updates(batch, n_updates=F.count("*")), tag)
@@ -79,7 +80,7 @@ class SwappingScorer(StreamJob):
         self._loaded_path = self._model = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_derived_inputs(stream.dropDuplicates(["request_id"]))
+        return with_derived_inputs(once_per_id(stream, "request_id"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         entry = ModelStore(self.workspace).current()

@@ -66,7 +66,7 @@ def test_the_largest_number_of_slices_can_be_planned(spark, monkeypatch):
 
 def test_one_group_is_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(40_000).withColumn("owner", F.lit("hot"))
+    rows = spark.range(40_000, numPartitions=8).withColumn("owner", F.lit("hot"))
     followed = with_next_value(rows, ["owner"], ["id"], "id", "next")
     per_task = [row[1] for row in followed.groupBy(F.spark_partition_id()).agg(F.count("next")).collect()]
     assert sum(per_task) == 39_999
