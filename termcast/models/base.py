@@ -67,9 +67,11 @@ def code_of(category: str) -> str:
 
 
 def with_codes(rows: DataFrame, encodings: dict[str, DataFrame], also_on: Sequence[str] = ()) -> DataFrame:
+    """Look up each category's code. Spark broadcasts a small table and otherwise splits a crowded level's rows."""
     for category, codes in encodings.items():
-        rows = rows.join(codes, [*also_on, category], "left")
-        rows = rows.withColumn(code_of(category), F.coalesce("code", F.lit(0.0))).drop("code")
+        name = code_of(category)
+        rows = rows.drop(name).join(codes.withColumnRenamed("code", name), [*also_on, category], "left")
+        rows = rows.withColumn(name, F.zeroifnull(name))
     return rows
 
 

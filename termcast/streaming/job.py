@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting, resuming and applying each batch once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a query borrows the session's settings for a moment, which only one thread may do at a time.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose batches end in workspace tables.
@@ -61,7 +65,8 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _unless_configured(self.spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_partitions(self.spark)}):
+        settings = STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_partitions(self.spark)}
+        with _starting, _unless_configured(self.spark, settings):
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

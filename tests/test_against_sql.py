@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termcast import jobs
@@ -7,6 +9,23 @@ from termcast.statements import sql_statements
 from tests.comparing import assert_same_rows, sql_result
 
 
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running(spark, data_dir):
+    """The jobs' future results. On tables this small, one job alone leaves most cores idle."""
+
+    def run(name):
+        return getattr(jobs, name)(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in sql_statements()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql_statements())
-def test_job_matches_its_statement(spark, any_data, name):
-    assert_same_rows(getattr(jobs, name)(spark, any_data), sql_result(name, any_data))
+def test_job_matches_its_statement(running, data_dir, name):
+    assert_same_rows(running[name].result(), sql_result(name, data_dir))

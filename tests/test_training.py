@@ -132,7 +132,9 @@ def test_a_reloaded_model_scores_alike_and_copes_with_odd_input(spark, saved, mo
 
     odd = examples.limit(1).withColumns({"school": F.lit("Unheard of"), "term_label": F.lit(None).cast("string")})
     odd = odd.withColumn("avg_remaining_credits", F.explode(F.lit([3.0, None, math.nan, math.inf])))
-    assert [row.prediction is None for row in reloaded.predict(odd).collect()] == [False, True, True, True]
+    scored = reloaded.predict(odd.withColumn("code", F.lit("the caller's own"))).collect()
+    assert [row.prediction is None for row in scored] == [False, True, True, True]
+    assert scored[0].code == "the caller's own"
     with pytest.raises(MissingColumnsError, match="recent_trend"):
         reloaded.predict(examples.drop("recent_trend"))
 
