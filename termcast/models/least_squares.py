@@ -86,6 +86,8 @@ def solve(rows: DataFrame, design: Design, fits: Sequence[Fit], segment: Column
     """Fit all of `fits` on `rows`, which are read three times. `segment` assigns each row an integer."""
     rows = rows.withColumn("segment", F.lit(0) if segment is None else segment.cast("int"))
     rows = rows.where(F.col("segment").isin(_segments(fits)))
+    origin = _typical_values(rows, [*design.numeric, design.target])
+    rows = rows.withColumns({name: F.col(name) - value for name, value in origin.items()})
     sums = F.array(*map(F.sum, design.variables())).alias("sums")
     levels = F.col(design.entity).alias("entity"), F.col(design.period).alias("period")
     cells = rows.groupBy(*levels, "segment").agg(sums)
@@ -103,9 +105,16 @@ def solve(rows: DataFrame, design: Design, fits: Sequence[Fit], segment: Column
         design.entity: materialize(entity_effects.withColumnRenamed("entity", design.entity)),
         design.period: period_effects.withColumnRenamed("period", design.period),
     }
+    weights[:, 0] += origin[design.target] - weights[:, 1:] @ [origin[name] for name in design.numeric]
     return Solutions(design, weights, effects)
 
 
+def _typical_values(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """Where to measure each column from. Any origin gives the same model; a nearby one loses the fewest digits."""
+    glimpse = np.array(rows.select(*names).head(101) or [[0] * len(names)], float)
+    return dict(zip(names, np.median(glimpse, axis=0).tolist()))
+
+
 def _segments(fits: Sequence[Fit]) -> list[int]:
     return sorted({segment for fit in fits for segment in fit.segments})
 

@@ -51,6 +51,15 @@ def test_exactly_dependent_and_constant_columns(spark, awkward_data):
     assert weights_of(ridge.coefficients()) == pytest.approx(Ridge.fit(examples).weights, abs=1e-7)
 
 
+def test_a_large_offset_changes_only_the_intercept(spark, awkward_data):
+    examples = brute_force.examples(awkward_data)[[*FEATURES, "target"]]
+    moved = examples.assign(total_students_in_school=examples.total_students_in_school + 10**9)
+    (model,) = fit_linear(spark.createDataFrame(moved), [1.0])
+    weights, expected = weights_of(model.coefficients()), Ridge.fit(examples).weights
+    weights["intercept", ""] += 10**9 * weights["total_students_in_school", ""]
+    assert weights == pytest.approx(expected, abs=1e-7)
+
+
 @pytest.mark.parametrize("penalty", [0.0, 1.0])
 def test_too_many_labels_for_a_matrix_are_solved_by_iteration(spark, monkeypatch, penalty):
     monkeypatch.setattr(least_squares, "MAX_MATRIX_ENTRIES", 12**2)
