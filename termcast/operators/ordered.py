@@ -9,6 +9,7 @@ separately. The sample decides only where the work is divided, never the result.
 so it should be a stored or materialized table.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -18,9 +19,9 @@ from pyspark.sql.types import ArrayType
 
 from termcast.functions.values import all_of, as_column, computed_once
 
-ROWS_PER_SLICE = 20_000
 MIN_SLICES = 64
-MAX_SLICES = 16_384
+MAX_ROWS_PER_SLICE = 4_000_000
+SAMPLES_PER_SLICE = 16
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -28,24 +29,31 @@ _EXACT_JSON = {
 }
 
 
-class _Slices:
+class Slices:
     """`rows` with a `_slice` number. Cut k is the first row of slice k + 1; groups without cuts are in slice 0.
 
     A cut holds that row's `key` and any `extras` columns. The cuts enter the plan as a constant, so a task that
     is run again puts every row in the same slice.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **extras: str):
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        at_least: int = MIN_SLICES,
+        **extras: str,
+    ):
         self._group = group
         key = F.struct(*group, *[as_column(column).alias(f"_order{index}") for index, column in enumerate(order)])
         key = key.cast(rows.select(key).schema[0].dataType.toNullable())
         group_hash = F.xxhash64(F.lit(0), *group)
         cut = F.struct(key.alias("key"), *[F.col(column).alias(name) for name, column in extras.items()])
-        cuts, n_cuts, hashes = _sample_cuts(rows, group_hash, cut)
+        cuts, self.n_cuts, hashes = _sample_cuts(rows, group_hash, cut, at_least)
 
         is_large = F.expr(f"_hash IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
         marked = rows.withColumn("_hash", group_hash).withColumn("_key", computed_once(F.when(is_large, key)))
-        self.rows = _with_cuts_passed(marked, cuts, n_cuts).drop("_hash", "_key")
+        self.rows = _with_cuts_passed(marked, cuts, self.n_cuts).drop("_hash", "_key")
         self.window = Window.partitionBy(*group, "_slice").orderBy(*order)
         self.opening_cut = F.get(cuts, F.col("_slice") - 1)
         self.closing_cut = F.get(cuts, F.col("_slice"))
@@ -54,16 +62,22 @@ class _Slices:
         return all_of([cut.isNotNull(), *[cut["key"][name].eqNullSafe(F.col(name)) for name in self._group]])
 
 
-def _sample_cuts(rows: DataFrame, group_hash: Column, cut: Column) -> tuple[Column, int, list[int]]:
-    """Sample at most 2 * MAX_SLICES rows, and keep those of groups that were hit more than once.
+def slice_count(n_rows: int, at_least: int = MIN_SLICES) -> int:
+    """Slices grow both in number and in size until they hold MAX_ROWS_PER_SLICE rows, and then in number only."""
+    return max(at_least, math.isqrt(n_rows) // 8, n_rows // MAX_ROWS_PER_SLICE)
 
-    Returns their cuts as a sorted array, its length and the hashes of those groups.
+
+def _sample_cuts(rows: DataFrame, group_hash: Column, cut: Column, at_least: int) -> tuple[Column, int, list[int]]:
+    """Sample SAMPLES_PER_SLICE rows a slice, and cut every group that fills several at its sample's quantiles.
+
+    Returns the cuts as a sorted array, its length and the hashes of those groups.
     """
     n_rows = max(rows.count(), 1)
-    n_slices = min(max(n_rows // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
-    candidates = rows.select(group_hash.alias("hash"), cut.alias("cut"))
-    sample = candidates.sample(min(n_slices / n_rows, 0.5), seed=0).limit(2 * n_slices)
-    large_groups = sample.groupBy("hash").agg(F.collect_list("cut").alias("cuts")).where(F.size("cuts") > 1)
+    n_slices = slice_count(n_rows, at_least)
+    step = max(min(SAMPLES_PER_SLICE, n_rows // n_slices), 2)
+    sample = rows.select(group_hash.alias("hash"), cut.alias("cut")).sample(min(step * n_slices / n_rows, 1.0), seed=0)
+    quantiles = F.filter(F.sort_array(F.collect_list("cut")), lambda _, place: (place > 0) & (place % step == 0))
+    large_groups = sample.groupBy("hash").agg(quantiles.alias("cuts")).where(F.size("cuts") > 0)
     all_cuts = F.flatten(F.collect_list("cuts"))
     summary = large_groups.agg(F.to_json(all_cuts, _EXACT_JSON), F.size(all_cuts), F.collect_list("hash"))
     text, n_cuts, hashes = summary.first()
@@ -87,7 +101,7 @@ def with_next_value(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
     """Add `name`: the `value` of the group's next row, null in its last. Takes one shuffle."""
-    slices = _Slices(rows, group, order, value=value)
+    slices = Slices(rows, group, order, value=value)
     has_follower = F.lead(F.lit(True), 1, False).over(slices.window)
     following = F.when(has_follower, F.lead(value).over(slices.window)).when(
         slices.divides_group(slices.closing_cut), slices.closing_cut["value"]
@@ -109,7 +123,7 @@ def with_earlier(
     sums, maxima = sums or {}, maxima or {}
     aggregates = [(name, F.sum, value) for name, value in sums.items()]
     aggregates += [(name, F.max, value) for name, value in maxima.items()]
-    slices = _Slices(rows, group, order)
+    slices = Slices(rows, group, order)
 
     # Only the first and last group of a slice reach beyond it, which bounds the broadcast at two rows a slice.
     divided = slices.rows.where(slices.divides_group(slices.opening_cut) | slices.divides_group(slices.closing_cut))
@@ -136,7 +150,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
 def with_serial_number(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add `name`: all rows numbered without gaps from `start`. Only the slices' sizes are collected."""
-    slices = _Slices(rows, [], order)
+    slices = Slices(rows, [], order)
     sizes = dict(slices.rows.groupBy("_slice").count().collect())
     last_before = np.cumsum([start - 1, *[sizes.get(number, 0) for number in range(max(sizes, default=0))]])
     number = F.lit(last_before)[F.col("_slice")] + F.row_number().over(slices.window)
