@@ -3,13 +3,16 @@
 The likeness estimates the Jaccard similarity of two texts' phrase sets (Raff and Nicholas, KDD 2017).
 """
 
-from collections.abc import Sequence
+from bisect import bisect
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from termcast.llm.arrays import hash_strings
+from termcast.llm.arrays import hash_strings, offsets_of
 from termcast.llm.batches import text_or_empty, with_computed
 
 SIGNATURE_SIZE = 128
@@ -26,10 +29,9 @@ def with_fingerprints(
     """
 
     def compute(*columns: pa.Array) -> list:
-        texts = pa.concat_arrays(columns).dictionary_encode()
-        signatures = [signature(value.as_py(), size) for value in texts.dictionary]
-        codes_by_column = np.split(texts.indices.to_numpy(), len(columns))
-        own, *others = ([signatures[code] for code in codes] for codes in codes_by_column)
+        texts = [column.to_pylist() for column in columns]
+        found = signatures(chain(*texts), size)
+        own, *others = ([found[value] for value in column] for column in texts)
         results = [list(map(_to_hex, own))]
         for other in others:
             results += [list(map(_to_hex, other)), [likeness(*pair, size) for pair in zip(own, other)]]
@@ -50,20 +52,33 @@ def with_likeness(pairs: DataFrame, first: str, second: str, *, size: int = SIGN
     return with_computed(pairs, [text_or_empty(first), text_or_empty(second)], compute, "likeness double")
 
 
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary: reading from the left, each phrase is the shortest run that is not yet a phrase."""
-    found, phrase = set(), ""
+def phrases(text: str, earlier: Sequence[str] = ()) -> list[str]:
+    """The LZ78 dictionary, continued from `earlier`: each phrase is the shortest run that is not yet a phrase."""
+    found, phrase = dict.fromkeys(earlier), ""
     for character in text:
         phrase += character
         if phrase not in found:
-            found.add(phrase)
+            found[phrase] = None
             phrase = ""
-    return found
+    return list(found)
 
 
-def signature(text: str, size: int = SIGNATURE_SIZE) -> np.ndarray:
-    hashes = hash_strings(pa.array(list(phrases(text)), pa.large_string())).astype(np.uint32)
-    return _distinct(np.sort(hashes))[:size]
+def signatures(texts: Iterable[str], size: int = SIGNATURE_SIZE) -> dict[str, np.ndarray]:
+    """The lowest phrase hashes of each distinct text.
+
+    Texts are parsed in sorted order. One that begins like its predecessor, as a revision does, takes over the phrases
+    of that beginning.
+    """
+    result, previous, known = {}, "", []
+    starts, hashes = np.zeros(1, np.int64), np.empty(0, np.uint32)
+    for text in sorted(set(texts)):
+        shared = bisect(starts, False, key=lambda start: not text.startswith(previous[:start])) - 1
+        previous, known = text, phrases(text[starts[shared] :], known[:shared])
+        new = pa.array(known[shared:], pa.large_string())
+        starts = np.append(starts[:shared], starts[shared] + offsets_of(pc.utf8_length(new).to_numpy()))
+        hashes = np.append(hashes[:shared], hash_strings(new).astype(np.uint32))
+        result[text] = _distinct(np.sort(hashes))[:size].copy()
+    return result
 
 
 def likeness(first: np.ndarray, second: np.ndarray, size: int = SIGNATURE_SIZE) -> float:
