@@ -8,11 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termcast.llm.jaccard_join import jaccard_classes
+from termcast.llm.language_model import fit_and_score
 from termcast.llm.mixing import mix_sources, word_count
 from termcast.llm.piece_model import PieceModel, load_piece_model
 from termcast.llm.pieces import encode_pieces
+from termcast.llm.secret_scan import SecretModel, corpus_dictionary, scan_secrets, train_secret_model
 from termcast.llm.sharding import assign_shards
+from termcast.llm.starter_findings import starter_findings
 from termcast.llm.top_k import quantized, top_inner_products
+from termcast.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from termcast.llm.toxicity_model import ToxicityModel
 from termcast.llm.warc import read_warc, write_warc
 from termcast.sources.scratch import materialize, new_folder
 
@@ -35,6 +41,44 @@ def tokenizer(tokenizer_dir: str | None = None) -> PieceModel:
     return load_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def starter_secret_model(docs: DataFrame) -> SecretModel:
+    """A secret classifier for these documents' languages, trained on the starter findings."""
+    dictionary = corpus_dictionary(docs)
+    return train_secret_model(starter_findings(docs.sparkSession, dictionary), dictionary)
+
+
+def trained_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A toxicity model learned from `labels`, of which a third is held out to measure it by."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(1, 3))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every document for credentials, with its source as the path, and return their spans and the clean text."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_secrets(docs, starter_secret_model(docs), path="source")
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "redacted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was held out of training."""
+    model = trained_toxicity_model(spark, data_dir)
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), model, name="score")
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", in_fold(1, 3).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, where a link is a Jaccard similarity of at least 0.8 on five-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model and a unigram model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    return fit_and_score(docs, ~F.col("held_out"))[1]
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its number of ids with digests of the ids and the decoded text."""
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), tokenizer(tokenizer_dir), round_trip=True)
