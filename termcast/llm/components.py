@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termcast.llm.skew import salted_lookup
 from termcast.sources.scratch import materialize
 
 EDGES_IN_MEMORY = 1_000_000
@@ -62,7 +63,8 @@ def _stars(ends: np.ndarray) -> pa.RecordBatch:
 def _hooked(edges: DataFrame) -> DataFrame:
     """A node's edge to its lowest neighbour skips a generation. Its other edges move to the two ends' lowest."""
     lowest = edges.groupBy("child").agg(F.min("parent"))
-    both = edges.join(lowest.toDF("child", "of_child"), "child").join(lowest.toDF("parent", "above"), "parent", "left")
+    with_above = salted_lookup(edges, lowest.toDF("parent", "above"), "parent", "child")
+    both = with_above.join(lowest.toDF("child", "of_child"), "child")
     moved = F.when(F.col("parent") == F.col("of_child"), F.col("child")).otherwise(F.col("of_child"))
     return both.select(moved, F.coalesce("above", "parent"))
 

@@ -23,7 +23,7 @@ from termcast.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from termcast.llm.batches import map_groups, text_or_empty, unused_name, with_computed
 from termcast.llm.components import connected_components, merged_labels
 from termcast.llm.postings import Postings, overlaps
-from termcast.llm.skew import lookup_side, with_leader
+from termcast.llm.skew import lookup_side, salted_lookup, with_leader
 from termcast.llm.words import shingle_hashes, split_words
 from termcast.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def jaccard_classes(
     verified = materialize(_verified(blocks, Fraction(threshold).limit_denominator(10**6)))
     links = verified.groupBy("id").agg(F.sum("n_texts").alias("n_texts"), F.sum("n_documents").alias("n_documents"))
     linked = links.join(connected_components(verified.select("id", "lowest")), "id").withColumnRenamed("id", "leader")
-    return documents.join(linked, "leader", "left").select(
+    return salted_lookup(documents, linked, "leader", "id").select(
         F.col("id").alias(key),
         F.coalesce("component", "leader").alias("class_id"),
         (F.col("n_members") - 1 + F.zeroifnull("n_documents")).alias("n_links"),
@@ -162,7 +162,7 @@ def _posting_blocks(rows: DataFrame, texts: DataFrame, shingle_words: int, block
     """One row per block of a neighbourhood, with its shingle sets packed. Only these texts are read again."""
     texts = materialize(texts.select("id", "check", "component", "n_copies", "n_shingles"))
     n_blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("n_shingles") / SHINGLES_PER_BLOCK))
-    sized = texts.join(texts.groupBy("component").agg(n_blocks.alias("n_partners")), "component")
+    sized = salted_lookup(texts, texts.groupBy("component").agg(n_blocks.alias("n_partners")), "component", "id")
     wanted = materialize(sized.withColumn("block", _spread(F.col("n_partners"))).drop("n_shingles"))
 
     def pack(block: pa.RecordBatch) -> list:

@@ -45,16 +45,29 @@ def with_leader(rows: DataFrame, group: str, member: str, pick: Callable[[str],
 
     Groups are salted by member, both for the aggregate and for joining it back.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(parallelism(rows))))
+    salted = _salted(rows, member)
     parts = salted.groupBy(group, "salt").agg(pick(member).alias("leader"), F.count("*").alias("n_members"))
     whole = Window.partitionBy(group)
     totals = parts.withColumns({"leader": pick("leader").over(whole), "n_members": F.sum("n_members").over(whole)})
     return salted.join(totals, [group, "salt"]).drop("salt")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
+    """Left join a narrow working table to one with a row per `key`, spreading each key's rows by `member`.
+
+    A row of `table` is copied only for the salts that ask for it, so rare keys cost nothing extra.
+    """
+    salted = _salted(rows, member)
+    return salted.join(salted.select(key, "salt").distinct().join(table, key), [key, "salt"], "left").drop("salt")
+
+
 def lookup_side(numbers: DataFrame) -> DataFrame:
     """A stored table of a few numeric columns, hinted so that joining it to texts never sorts the texts.
 
     It is counted, and broadcast if it has at most MAX_BROADCAST_ROWS rows. Beyond that both sides are shuffled.
     """
     return numbers.hint("broadcast" if numbers.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
+def _salted(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(parallelism(rows))))
