@@ -40,8 +40,8 @@ def train_forest(examples: DataFrame, n_trees: int, max_depth: int, seed: int, f
     """Fit to `features` (an array) and `label` (0 or 1), save the model in a new `folder` and read its nodes."""
     spark = examples.sparkSession
     folder = folder or new_folder(spark, "forest")
-    classifier = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
-    classifier.fit(examples.withColumn("features", array_to_vector("features"))).save(folder)
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed)
+    learner.fit(examples.withColumn("features", array_to_vector("features"))).save(folder)
     nodes = (
         spark.read.parquet(f"{folder}/data")
         .select("treeID", "nodeData.*")

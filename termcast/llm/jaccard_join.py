@@ -32,6 +32,8 @@ PAIRS_AT_ONCE = 1 << 15
 # Small enough for a chunk's shingles to stay in the processor's cache through all hash functions.
 SKETCH_CHUNK_BYTES = 1 << 19
 
+_BLOCK = "component long, block long, n_partners long, ids array<long>, copies array<long>, keys binary, gaps binary"
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -83,9 +85,10 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
     """Keep the document with the lowest id of every class of `jaccard_classes`, once, and all rows without an id."""
     other, outranked = unused_name(docs, "other"), unused_name(docs, "outranked")
-    losers = jaccard_classes(docs, text, key, **options).select(key, (F.col(key) != F.col("class_id")).alias(outranked))
-    fates = losers.join(docs.groupBy(key).agg(F.count("*").alias(other)), key)
-    doubtful = materialize(fates.where(F.col(outranked) | (F.col(other) > 1)).select(key, outranked).toDF(other, outranked))
+    classes = jaccard_classes(docs, text, key, **options).select(F.col(key).alias(other), "class_id")
+    fates = classes.join(docs.groupBy(F.col(key).alias(other)).count(), other)
+    fates = fates.withColumn(outranked, F.col(other) != F.col("class_id"))
+    doubtful = materialize(fates.where(F.col(outranked) | (F.col("count") > 1)).select(other, outranked))
     marked = docs.join(lookup_side(doubtful), F.col(key) == F.col(other), "left")
     kept = marked.where(F.isnull(outranked))
     if not doubtful.where(~F.col(outranked)).isEmpty():
@@ -171,8 +174,7 @@ def _posting_blocks(rows: DataFrame, texts: DataFrame, shingle_words: int, block
         place = [block[name][:1] for name in ("component", "block", "n_partners")]
         return [*place, *[[value] for value in (block["id"].to_numpy(), block["n_copies"].to_numpy(), *packed)]]
 
-    schema = "component long, block long, n_partners long, ids array<long>, copies array<long>, keys binary, gaps binary"
-    return map_groups(rows.join(lookup_side(wanted), ["id", "check"]), ["component", "block"], pack, schema)
+    return map_groups(rows.join(lookup_side(wanted), ["id", "check"]), ["component", "block"], pack, _BLOCK)
 
 
 def _verified(blocks: DataFrame, threshold: Fraction) -> DataFrame:

@@ -14,7 +14,7 @@ CONTEXT_CHARACTERS = 60
 SHORTEST_WORD, LONGEST_WORD = 3, 10
 
 # Publicly documented beginnings of access keys, and that of a JSON web token.
-KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "ghs_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
+KEY_PREFIXES = tuple("AIza AKIA ASIA eyJ gho_ ghp_ ghs_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 
 _SECRET_NAME = r"(?:secret|token|passw(?:or)?d|passphrase|pwd|credentials?|(?:api|access|private|secret)[_ -]?key)"
 _BASE64 = "[A-Za-z0-9+/=]"

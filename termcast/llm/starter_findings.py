@@ -47,7 +47,7 @@ class _Maker:
     def finding(self, is_secret: bool) -> dict:
         secrets = [self._assigned_key] * 3 + [self._prefixed_key] * 2
         secrets += [self._password, self._url_password, self._header, self._private_key]
-        look_alikes = [self._identifier, self._bare_string, self._compound, self._compound, self._placeholder, self._link]
+        look_alikes = [self._identifier, self._bare_string, *[self._compound] * 2, self._placeholder, self._link]
         lead, value, close = self._pick(*(secrets if is_secret else look_alikes))()
         before = (self._pick("", *[self._prose() + " "] * 4) + lead)[-CONTEXT_CHARACTERS:]
         after = f"{close} {self._prose()}"[:CONTEXT_CHARACTERS]

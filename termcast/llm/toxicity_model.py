@@ -172,7 +172,8 @@ def _train_embeddings(
     gradient, d_inputs = gru.gradients(model.network, model.inputs(spelling), used.searchsorted(batch), labels)
     d_words, d_grams = np.hsplit(-EMBEDDING_RATE * np.clip(d_inputs[:-1], -1, 1), 2)
     d_grams = np.repeat(d_grams * spelling.gram_weights(), np.diff(spelling.gram_offsets), axis=0)
-    for embedding, rows, change in ((model.words, spelling.word_rows, d_words), (model.grams, spelling.gram_rows, d_grams)):
+    changes = (model.words, spelling.word_rows, d_words), (model.grams, spelling.gram_rows, d_grams)
+    for embedding, rows, change in changes:
         np.add.at(embedding.vectors, rows, change)
         embedding.vectors[-1] = 0
     return gradient

@@ -29,7 +29,8 @@ def split_words(texts: pa.Array) -> Words:
     pieces, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
     empty = np.flatnonzero(pc.binary_length(pieces).to_numpy() == 0)
     encoded = pieces.dictionary_encode()
-    return Words(encoded.dictionary, np.delete(encoded.indices.to_numpy(), empty), offsets - empty.searchsorted(offsets))
+    codes = np.delete(encoded.indices.to_numpy(), empty)
+    return Words(encoded.dictionary, codes, offsets - empty.searchsorted(offsets))
 
 
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,10 +14,11 @@ def brute_force(texts: list[str | None]) -> list[dict]:
     texts = [text or "" for text in texts]
     words = [words_of(text.lower()) for text in texts]
     sets = [{tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} if own else set() for own in words]
-    links = [
-        [j for j, other in enumerate(sets) if texts[i] == texts[j] or own and 5 * len(own & other) >= 4 * len(own | other)]
-        for i, own in enumerate(sets)
-    ]
+
+    def is_link(i: int, j: int) -> bool:
+        return texts[i] == texts[j] or 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]) > 0
+
+    links = [[j for j in range(len(texts)) if is_link(i, j)] for i in range(len(texts))]
     classes = list(range(len(texts)))
     while classes != (lowered := [min(classes[j] for j in linked) for linked in links]):
         classes = lowered
@@ -77,7 +78,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sha
     n_pairs, own = 500, (200 - shared) // 2
     unions = mix(np.arange(200 * n_pairs)).reshape(n_pairs, 200)
     sets = np.vstack([unions[:, :-own], unions[:, own:]])
-    keys, sketches = minhash.sketches(sets.ravel(), np.arange(len(sets) + 1) * sets.shape[1], *minhash.banding(0.8, 1e-6))
+    offsets = np.arange(len(sets) + 1) * sets.shape[1]
+    keys, sketches = minhash.sketches(sets.ravel(), offsets, *minhash.banding(0.8, 1e-6))
     first, second = np.arange(n_pairs), np.arange(n_pairs) + n_pairs
     survivors, _ = minhash.surviving(minhash.by_look(sketches), first, second, minhash.least_matches(0.8, 1e-9))
     assert len(survivors) == share_surviving * n_pairs

@@ -24,8 +24,9 @@ def chain() -> hmm.Hmm:
 
 
 def all_paths(chain: hmm.Hmm, sequence: list[int]) -> dict[tuple, float]:
+    start, transition, emission = chain
     return {
-        path: chain.start[path[0]] * chain.transition[path[:-1], path[1:]].prod() * chain.emission[path, sequence].prod()
+        path: start[path[0]] * transition[path[:-1], path[1:]].prod() * emission[path, sequence].prod()
         for path in itertools.product(range(3), repeat=len(sequence))
     }
 

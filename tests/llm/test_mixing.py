@@ -31,7 +31,8 @@ def test_a_huge_budget_is_met_exactly_without_favouring_a_length():
     budget = int(0.37 * (sizes @ counts))
     taken = fit_budget(sizes, counts, budget, np.random.default_rng(0))
     assert sizes @ taken == budget
-    assert [taken[part].sum() / counts[part].sum() for part in np.split(sizes - 1, 3)] == pytest.approx([0.37] * 3, 0.01)
+    shares = [taken[part].sum() / counts[part].sum() for part in np.split(sizes - 1, 3)]
+    assert shares == pytest.approx([0.37] * 3, 0.01)
 
 
 def test_excess_is_reshared_and_every_target_is_met(spark):
@@ -62,7 +63,8 @@ def test_named_weights_repeated_rows_nulls_and_clashing_columns(spark):
 
 
 def test_sizes_of_odd_texts(spark, tmp_path):
-    table(spark, [(index, text, None) for index, text in enumerate(ODD_TEXTS)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = table(spark, [(index, text, None) for index, text in enumerate(ODD_TEXTS)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = records(queries.source_mixture(spark, str(tmp_path)))
     assert [row["size"] for row in rows] == [len(words_of(text)) for text in ODD_TEXTS]
     assert all(row["taken"] in (row["size"], 2 * row["size"]) for row in rows)

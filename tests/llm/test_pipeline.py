@@ -17,7 +17,8 @@ CLASHING = ("toxicity", "row", "size", "copies", "secrets", "class_id")
 def stages(spark, medium_data, tmp_path_factory) -> dict:
     """One run over the sample documents plus odd rows and clashing columns: each stage's input, and the result."""
     folder = tmp_path_factory.mktemp("corpus")
-    odd = table(spark, [(10**6 + index, text, None) for index, text in enumerate(ODD_TEXTS)] * 2 + [(None, "no id", None)])
+    repeated = [(10**6 + index, text, None) for index, text in enumerate(ODD_TEXTS)] * 2
+    odd = table(spark, [*repeated, (None, "no id", None)])
     docs = queries.read_table(spark, medium_data, "documents").unionByName(odd, allowMissingColumns=True)
     docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     queries.read_table(spark, medium_data, "labels").write.parquet(f"{folder}/labels.parquet")
@@ -35,7 +36,8 @@ def stages(spark, medium_data, tmp_path_factory) -> dict:
 
 def test_toxic_documents_go_and_clean_ones_stay(stages, medium_data):
     kept = {row["doc_id"] for row in stages["jaccard_join"]}
-    fates = Counter((row["toxic"], row["doc_id"] in kept) for row in pq.read_table(f"{medium_data}/labels.parquet").to_pylist())
+    labels = pq.read_table(f"{medium_data}/labels.parquet").to_pylist()
+    fates = Counter((row["toxic"], row["doc_id"] in kept) for row in labels)
     assert fates[1, False] >= 5 * fates[1, True] and fates[0, True] >= 50 * fates[0, False]
 
 
@@ -54,7 +56,8 @@ def test_only_the_texts_with_keys_change(stages):
 
 
 def test_the_mixture_has_half_as_many_words_again(stages):
-    before, after = (sum(len(words_of(row["text"])) for row in stages[name]) for name in ("source_mixing", "sentencepiece"))
+    sides = stages["source_mixing"], stages["sentencepiece"]
+    before, after = (sum(len(words_of(row["text"])) for row in rows) for rows in sides)
     assert after == pytest.approx(1.5 * before, rel=0.01)
     assert set(Counter(row["doc_id"] for row in stages["sentencepiece"]).values()) == {1, 2}
 

@@ -32,7 +32,7 @@ SECRETS = [
     ("postgres://admin:", made_up(12), "@db.example.org/main"),
     ("Authorization: Bearer ", made_up(48), "\n"),
     ("password: ", made_up(11) + "!", "\n"),
-    ("-----BEGIN RSA PRIVATE KEY-----\n", f"{made_up(64)}\n{made_up(63)}\nab==\n-----END RSA PRIVATE KEY-----", "\nrest"),
+    ("-----BEGIN PRIVATE KEY-----\n", f"{made_up(64)}\n{made_up(63)}\nab==\n-----END PRIVATE KEY-----", "\nrest"),
     ("filler " * 30_000 + "secret: ", made_up(33), ""),
 ]
 LOOK_ALIKES = [
@@ -64,7 +64,8 @@ def test_secrets_are_redacted_and_look_alikes_left_alone(spark, model):
 
 
 def test_odd_rows_repeats_and_clashing_columns(spark, model):
-    docs = documents(spark, ODD_TEXTS * 2).withColumns({"secrets": F.lit(1), "_changed": F.lit(2), "source": F.lit(None)})
+    extras = {"secrets": F.lit(1), "_changed": F.lit(2), "source": F.lit(None)}
+    docs = documents(spark, ODD_TEXTS * 2).withColumns(extras)
     scanned = scan_secrets(docs, model, path="source")
     assert [(row["redacted"], row["secrets"], row["_changed"]) for row in records(scanned)] == [
         (text, [], 2) for text in ODD_TEXTS * 2
@@ -86,7 +87,8 @@ def test_a_team_can_teach_it_with_triaged_candidates(spark):
 
 def test_the_forest_in_numpy_votes_like_sparks(spark, tmp_path):
     features = np.random.default_rng(0).random((200, 3))
-    examples = table(spark, [(row, float(row[0] > row[1] * row[2])) for row in features.tolist()], "features array<double>, label double")
+    rows = [(row, float(row[0] > row[1] * row[2])) for row in features.tolist()]
+    examples = table(spark, rows, "features array<double>, label double")
     forest = train_forest(examples, n_trees=5, max_depth=4, seed=1, folder=f"{tmp_path}/forest")
     saved = RandomForestClassificationModel.load(f"{tmp_path}/forest")
     expected = [saved.predictProbability(Vectors.dense(row))[1] for row in features[:30]]

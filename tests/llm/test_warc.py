@@ -28,7 +28,8 @@ def member(block: bytes, **headers: str) -> bytes:
 
 def test_round_trip_with_revisits_of_the_largest_id(spark, tmp_path):
     htmls = [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, *["<p>same</p>"] * 30, "one"]
-    rows = [(index - 2, [None, INJECTING_URL, "https://example.org/é"][index % 3], html) for index, html in enumerate(htmls)]
+    urls = [None, INJECTING_URL, "https://example.org/é"]
+    rows = [(index - 2, urls[index % 3], html) for index, html in enumerate(htmls)]
     pages = table(spark, rows, PAGES).withColumns({"payload": F.lit(1), "refers_to": F.lit("x")})
     folder = str(tmp_path / "with space")
     archives = write_warc(pages, folder, archive_bytes=2000).collect()
