@@ -3,7 +3,16 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 SCHOOL = "school"
 DATE = "term_start_date"
@@ -67,6 +76,18 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
+FORECAST_SCHEMA = StructType(
+    [
+        StructField("forecast_id", LongType()),
+        StructField("issued_at", TimestampNTZType()),
+        StructField("history_id", LongType()),
+        StructField("model_type", StringType()),
+        StructField(SCHOOL, StringType()),
+        StructField("target_date", DateType()),
+        StructField("predicted_enrollment", DoubleType()),
+    ]
+)
+
 REGISTRY_SCHEMA = StructType(
     [
         StructField("model_name", StringType()),

@@ -12,8 +12,9 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType
 from termcast.functions.calendar import DATE_PATTERN
 from termcast.functions.values import computed_once, count_true, differs, finite_or_null
 from termcast.operators.ordered import with_serial_number
-from termcast.runtime import task_count
+from termcast.runtime import small_table, task_count
 from termcast.schema import TERM_COLUMNS, TERM_SCHEMA
+from termcast.sources.files import hidden_paths
 from termcast.sources.scratch import materialize
 
 LINES_PER_CHUNK = 1024
@@ -46,7 +47,8 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all files below `folder`, which get their file_id in the order of their paths.
 
     Spark reads large files in blocks. A first pass counts each block's lines and picks up the headers; the
-    second adds a line's place within its block to the lines of the blocks before it.
+    second adds a line's place within its block to the lines of the blocks before it. Spark does not read names
+    that start with '_' or '.'; each such file or folder gives one line, number 0, which is then rejected.
     """
     block = ["file_name", "block"]
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
@@ -70,13 +72,16 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_lines")
     shifts = blocks.select(*block, (lines_before + 1 - F.col("first_serial")).alias("shift"))
     lines = raw.join(materialize(shifts.join(layouts, "file_name")), block)
-    return _data_lines(lines.withColumn("line_no", F.col("serial") + F.col("shift")))
+    lines = _data_lines(lines.withColumn("line_no", F.col("serial") + F.col("shift")))
+    hidden = [{"file_name": path, "line_no": 0} for path in hidden_paths(spark, folder)]
+    return lines.unionByName(small_table(spark, hidden, "file_name string, line_no bigint"), allowMissingColumns=True)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give every data line its typed term columns, or a `reason` for rejecting it together with its text.
 
-    The reason is 'header' (an unknown or repeated column name), 'field_count' or 'value', whichever comes first.
+    The reason is 'hidden_file', 'header' (an unknown or repeated column name), 'field_count' or 'value', whichever
+    comes first.
     """
     fields = F.col("fields")
     values = [
@@ -91,7 +96,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     n_values = count_true(F.col(name).isNotNull() for name in TERM_COLUMNS)
     reason = (
-        F.when(F.col("n_fields").isNull(), "header")
+        F.when(F.col("line_no") == 0, "hidden_file")
+        .when(F.col("n_fields").isNull(), "header")
         .when(differs("n_found", "n_fields"), "field_count")
         .when(n_values < F.col("n_filled"), "value")
     )

@@ -1,5 +1,7 @@
 """File operations through Hadoop's file systems, so that any path Spark can read works here too."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders and non-empty files at any depth below `folder` that Spark's readers pass over for their names."""
+
+    def matching(pattern: str):
+        system, location = locate(spark, pattern)
+        return system.globStatus(location) or []
+
+    hidden, level = [], folder.rstrip("/")
+    while len(matching(f"{level}/*")):
+        for entry in matching(f"{level}/{{[_.]*,*._COPYING_}}"):
+            is_partition = re.match(r"_.*=", entry.getPath().getName())
+            if (entry.isDirectory() or entry.getLen()) and not is_partition:
+                hidden.append(entry.getPath().toString())
+        level += "/*"
+    return sorted(set(hidden))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = locate(spark, folder)
     system.mkdirs(location)

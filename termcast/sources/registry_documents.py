@@ -6,13 +6,20 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 
 from termcast.functions.values import finite_or_null
 from termcast.schema import REGISTRY_SCHEMA
+from termcast.sources.table import Table
+from termcast.sources.write_log import PART_PATTERN
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def documents_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """registry_id, saved_at and body of every JSON file below `folder`. A file keeps its id until it is saved anew."""
+    """registry_id, saved_at and body of every JSON file below `folder`. A file keeps its id until it is saved anew.
+
+    In a workspace's registry, documents whose write was never finished do not count.
+    """
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    write = F.regexp_extract("_metadata.file_path", f"/({PART_PATTERN})/[^/]*$", 1)
+    texts = texts.where(write.isin("", *[part.name for part in Table(spark, folder.rstrip("/")).parts()]))
     saved_at = F.col("_metadata.file_modification_time")
     return texts.select(
         F.xxhash64("_metadata.file_path", saved_at).alias("registry_id"),

@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +61,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for own_folder in made:
             system, location = files.locate(spark, own_folder)
             system.delete(location, True)
+
+
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a scratch scope of its own. Its result must read nothing but lasting tables."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped

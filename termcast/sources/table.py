@@ -1,40 +1,32 @@
 """Folders of Spark output that change all at once or not at all.
 
-Every write goes to a new subfolder and counts only once an empty file of the same name exists in `_done`.
-A job that stops halfway therefore leaves the table as it was, and nothing is overwritten or deleted.
-A table has one writer at a time.
+Every write goes to a new subfolder and counts only once it is in the table's `WriteLog`. A job that stops halfway
+therefore leaves the table as it was, and nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+import json
 import logging
-import re
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple
-from uuid import uuid4
+from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from termcast.runtime import small_table
+from termcast.runtime import concurrently, small_table
 from termcast.schema import require_columns
 from termcast.sources import files
+from termcast.sources.write_log import Part, WriteLog
 
 log = logging.getLogger(__name__)
 
+# A write appends or replaces. A joint one is an append that counts only if a certain write to another table does.
+APPEND, REPLACE, JOINT = "append", "replace", "joint"
 
-class Part(NamedTuple):
-    """One finished write."""
-
-    number: str
-    mode: str
-    attempt: str
-    tag: str = ""
-
-    @property
-    def name(self) -> str:
-        return ".".join(filter(None, self))
+_NOTES_FILE = "_notes.txt"
 
 
 @dataclass
@@ -53,61 +45,139 @@ class Table:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        self._log = WriteLog(self.spark, self.path)
+
     def parts(self) -> list[Part]:
         """Every finished write, oldest first."""
-        return [Part(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/_done")]
+        return list(filter(self._counts, self._log.newest_first()))[::-1]
 
     def live_parts(self) -> list[Part]:
-        """The writes that make up the table now: the last replacement and what was appended since."""
-        parts = self.parts()
-        return parts[max((index for index, part in enumerate(parts) if part.mode == "replace"), default=0) :]
+        """The last replacement and what was appended since."""
+        live = []
+        for part in filter(self._counts, self._log.newest_first()):
+            live.append(part)
+            if part.mode == REPLACE:
+                break
+        return live[::-1]
+
+    def partitions(self) -> list[str]:
+        """The live folders of a partitioned table, as PART/COLUMN=VALUE. Later appends are not among them."""
+        return [name for part in self.live_parts()[:1] for name in self._notes(part).get("partitions", ())]
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced versions of which nothing is read any more, for the table's owner to archive or remove."""
+        needed = {part.name for part in self.live_parts()} | set(map(posixpath.dirname, self.partitions()))
+        return [self.folder(part) for part in self.parts() if part.name not in needed]
 
     def folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return self._log.last_number()
+
     def has(self, tag: str | None) -> bool:
-        return any(part.tag == tag for part in self.parts())
+        return self._tagged(tag) is not None
 
     def exists(self) -> bool:
-        return self._has_base() or bool(self.parts())
+        return self._has_base() or any(map(self._counts, self._log.newest_first()))
 
     def create_if_absent(self) -> None:
         """Start an empty table with the declared schema, unless there already is one."""
         if not self.exists():
             self.append(small_table(self.spark, [], self.schema))
 
-    def read(self, provenance: Sequence[StructField] = ()) -> DataFrame:
-        """The table as it is now; later writes do not show in the result. Absent provenance reads as null."""
+    def read(self, provenance: Sequence[StructField] = (), skip: Sequence[str] = ()) -> DataFrame:
+        """The table as it is now, less the `partitions` in `skip`; later writes do not show in the result.
+
+        Absent provenance reads as null.
+        """
         live = self.live_parts()
         schema = StructType([*self.schema, *provenance]) if self.schema else None
-        replaced = [part for part in live if part.mode == "replace"]
-        appended = [part for part in live if part.mode == "append"]
-        pieces = [self._load(parts, schema) for parts in (replaced, appended) if parts]
-        if not replaced and self._has_base():
+        appended = [part.name for part in live if part.mode != REPLACE]
+        pieces = [self._load(appended, schema)] if appended else []
+        if len(appended) < len(live):
+            pieces.insert(0, self._replacement(live[0], schema, skip))
+        elif self._has_base():
             pieces.insert(0, self.spark.read.parquet(self.base))
         if not pieces:
             raise FileNotFoundError(f"No table at {self.base or self.path}")
-        rows = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), pieces)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
         absent = [column for column in provenance if column.name not in rows.columns]
         return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
 
     def written(self, tag: str) -> DataFrame:
-        """The rows of the write that carried `tag`."""
-        return self._load([part for part in self.parts() if part.tag == tag], self.schema)
+        """The rows that the write with this `tag` appended, or the whole table as that write replaced it."""
+        return self._result(self._tagged(tag), self.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, matching columns by name, and return them as read back."""
-        return self._write(rows, "append", tag, ())
-
-    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        return self._result(*self._write(rows, APPEND, tag))
+
+    def append_jointly(
+        self, rows: DataFrame, other: "Table", other_rows: DataFrame, tag: str | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Append to this table and to another, so that either both appends count or neither does."""
+        if self.has(tag):
+            return self.append(rows, tag), other.written(tag)
+        rows, part = self._conform(rows), self._log.next_part(APPEND, tag)
+        condition = posixpath.relpath(self._log.entry_for(part), other.path)
+        _, other_written = concurrently(
+            self.spark, partial(self._store, rows, part), partial(other._write, other_rows, JOINT, tag, needs=condition)
+        )
+        self._log.add(part)
+        return self._result(part, rows.schema), other._result(*other_written)
+
+    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as read back. They may derive from the table itself."""
-        return self._write(rows, "replace", tag, partition_by)
+        return self._result(*self._write(rows, REPLACE, tag, partition_by))
+
+    def replace_in_pieces(self, pieces: Sequence[DataFrame]) -> DataFrame:
+        """`replace` by the union of `pieces`, a job for each, where one plan would carry too much to every task."""
+        part = self._log.next_part(REPLACE, None)
+        for rows in pieces:
+            self._store(self._conform(rows), part)
+        self._log.add(part)
+        return self._result(part, self.schema)
+
+    def replace_partitions(self, rows: DataFrame, column: str, keep: Sequence[str], tag: str | None = None) -> None:
+        """Replace all but the `partitions` to `keep`, which are neither read nor moved, by `rows`.
+
+        A `column` whose name starts with an underscore only places the rows and is not read back.
+        """
+        self._write(rows, REPLACE, tag, column, keep)
 
     def _has_base(self) -> bool:
         return self.base is not None and files.exists(self.spark, self.base)
 
-    def _load(self, parts: Sequence[Part], schema: StructType | None) -> DataFrame:
-        rows = self.spark.read.load([self.folder(part) for part in parts], self.file_format, schema, **self.options)
+    def _counts(self, part: Part) -> bool:
+        return part.mode != JOINT or files.exists(self.spark, f"{self.path}/{self._notes(part)['needs']}")
+
+    def _tagged(self, tag: str | None) -> Part | None:
+        return next(filter(self._counts, self._log.tagged(tag)), None) if tag is not None else None
+
+    def _notes(self, part: Part) -> dict:
+        path = f"{self.folder(part)}/{_NOTES_FILE}"
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {}
+
+    def _result(self, part: Part, schema: StructType | None) -> DataFrame:
+        return self._replacement(part, schema) if part.mode == REPLACE else self._load([part.name], schema)
+
+    def _replacement(self, part: Part, schema: StructType | None, skip: Sequence[str] = ()) -> DataFrame:
+        notes = self._notes(part)
+        if not notes:
+            return self._load([part.name], schema)
+        schema, wanted = schema or StructType.fromJson(notes["schema"]), sorted(set(notes["partitions"]) - set(skip))
+        if notes["column"] not in schema.names or not wanted:
+            return self._load(wanted, schema)
+        by_part = groupby(wanted, posixpath.dirname)
+        pieces = [self._load(list(names), schema, basePath=f"{self.path}/{owner}") for owner, names in by_part]
+        return reduce(DataFrame.union, pieces)
+
+    def _load(self, names: Sequence[str], schema: StructType | None, **options: str) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        rows = self.spark.read.load(paths, self.file_format, schema, **self.options, **options)
         return rows.select(*schema.names) if schema and rows.columns != schema.names else rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -117,43 +187,23 @@ class Table:
         provenance = [column for column in rows.schema if column.name not in self.schema.names]
         return rows.to(StructType([*self.schema, *provenance]))
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None, partition_by: Sequence[str]) -> DataFrame:
-        if tag is not None and not re.fullmatch(r"[\w-]+", tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', got {tag!r}")
+    def _store(self, rows: DataFrame, part: Part, partition_by: str | None = None) -> None:
+        rows.write.save(self.folder(part), self.file_format, "append", partition_by, **self.options)
+        log.info("Wrote %s", self.folder(part))
+
+    def _write(
+        self, rows: DataFrame, mode: str, tag: str | None, column: str | None = None, keep: Sequence[str] = (), **notes
+    ) -> tuple[Part, StructType]:
         rows = self._conform(rows)
-        before = self.parts()
-        part = next((part for part in before if part.tag == tag), None)
+        schema = rows.drop(column).schema if column and column.startswith("_") else rows.schema
+        part = self._tagged(tag)
         if part is None:
-            part = Part(f"{len(before) + 1:09d}", mode, uuid4().hex[:8], tag or "")
-            rows.write.options(**self.options).partitionBy(*partition_by).save(self.folder(part), self.file_format)
-            if self.parts() != before:
-                raise RuntimeError(f"Another job changed {self.path} during this write, which was not applied")
-            files.write_text(self.spark, f"{self.path}/_done/{part.name}", "")
-            log.info("Wrote %s", self.folder(part))
-        return self._load([part], rows.schema)
-
-
-@dataclass
-class MergingTable:
-    """A keyed table that takes changes at the cost of their own size.
-
-    Changes are appended, and `combine` folds a key's rows into one when the table is read. After `max_parts`
-    writes the folded rows replace the pile. `combine` must accept its own output.
-    """
-
-    table: Table
-    combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
-
-    def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key; with `matching`, only keys that agree with one of its rows in its columns."""
-        rows = self.table.read()
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return self.combine(rows)
-
-    def merge(self, changes: DataFrame, tag: str | None = None) -> None:
-        if len(self.table.live_parts()) < self.max_parts:
-            self.table.append(changes, tag)
-        else:
-            self.table.replace(self.combine(self.table.read().unionByName(changes)), tag)
+            part = self._log.next_part(mode, tag)
+            self._store(rows, part, column)
+            if column:
+                own = [f"{part.name}/{name}" for name in files.list_names(self.spark, self.folder(part)) if "=" in name]
+                notes |= {"column": column, "partitions": [*keep, *own], "schema": schema.jsonValue()}
+            if notes:
+                files.write_text(self.spark, f"{self.folder(part)}/{_NOTES_FILE}", json.dumps(notes))
+            self._log.add(part)
+        return part, schema

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from termcast.schema import HISTORY_SCHEMA, STORED_TERM_SCHEMA, TERM_SCHEMA
+from termcast.schema import FORECAST_SCHEMA, HISTORY_SCHEMA, STORED_TERM_SCHEMA, TERM_SCHEMA
 from termcast.sources.scratch import new_folder
 from termcast.sources.table import Table
 
@@ -34,6 +34,7 @@ class Workspace:
         self.work_dir = str(work_dir).rstrip("/") if work_dir else new_folder(spark, "work")
         self.terms = self._working_copy("terms_enrollment", STORED_TERM_SCHEMA)
         self.history = self._working_copy("model_history", HISTORY_SCHEMA)
+        self.forecast_log = self._working_copy("forecast_log", FORECAST_SCHEMA)
 
     def create_tables(self) -> None:
         """Create the terms table and the metric history where they are absent; existing rows stay."""

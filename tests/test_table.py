@@ -10,9 +10,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from termcast.runtime import concurrently
 from termcast.schema import HISTORY_SCHEMA, STORED_TERM_SCHEMA, MissingColumnsError
 from termcast.sources import files
+from termcast.sources.merging import MergingTable
 from termcast.sources.scratch import materialize, scratch_scope, shared_folder
-from termcast.sources.table import MergingTable, Table
+from termcast.sources.table import Table
 from termcast.sources.workspace import Workspace
+from termcast.sources.write_log import WriteLog
 from tests.stopping import stopped_before_finishing
 from tests.tables import numbered, term
 
@@ -41,7 +43,7 @@ def test_append_matches_columns_by_name(spark, table):
 def test_replace_may_read_the_table_and_leaves_earlier_readers_alone(spark, table):
     table.append(doubled(spark, 3))
     before = table.read()
-    table.replace(before.where("id > 0"), partition_by=["id"])
+    table.replace(before.where("id > 0"), partition_by="id")
     table.append(doubled(spark, 5, 6))
     assert contents(table.read()) == [(1, 2), (2, 4), (5, 10)]
     assert before.count() == 3
@@ -75,11 +77,47 @@ def test_merging_table_folds_its_pile(spark, table):
     totals = MergingTable(table, lambda rows: rows.groupBy("id").agg(F.sum("double").alias("double")), max_parts=2)
     for tag in ["a", "b", "c", "c", "a", "d"]:
         totals.merge(doubled(spark, 3), tag)
-    assert len(table.live_parts()) == 2
+    assert len(table.partitions()) == 2
     assert contents(totals.current()) == [(0, 0), (1, 8), (2, 16)]
     assert contents(totals.current(matching=spark.range(2, 9))) == [(2, 16)]
 
 
+def test_a_lookup_reads_and_a_change_folds_only_its_own_bucket(spark, table):
+    totals = MergingTable(table, lambda rows: rows.groupBy("id").agg(F.sum("double").alias("double")), ["id"], 2)
+    totals.merge(doubled(spark, 100))
+    others = set(table.read().inputFiles()) - set(totals.pile(around=spark.range(7, 8)).inputFiles())
+    assert len(others) == 7
+    for _ in range(3):
+        totals.merge(doubled(spark, 7, 8))
+    assert others < set(table.read().inputFiles()) and len(table.partitions()) == 7 + 2
+    assert contents(totals.current(matching=spark.range(6, 8))) == [(6, 12), (7, 56)]
+    assert table.obsolete_folders() == [table.folder(table.parts()[1])]
+
+
+def test_a_write_lists_no_more_after_many_earlier_ones(spark, table, monkeypatch):
+    log = WriteLog(spark, table.path)
+    model = log.next_part("append", None)
+    for number in range(1, 3000):
+        entry = Path(log.entry_for(model._replace(number=f"{number:09d}")))
+        entry.parent.mkdir(parents=True, exist_ok=True)
+        entry.touch()
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *given: listed.append(list_names(*given)) or listed[-1])
+    table.append(doubled(spark, 1), "late")
+    assert sum(map(len, listed)) < 100
+    assert table.has("late") and table.version() == len(table.parts()) == 3000
+
+
+@pytest.mark.parametrize("stop_at", ["numbers", "rejects"])
+def test_a_joint_append_counts_in_both_tables_or_in_neither(spark, table, work, stop_at):
+    rejects = Table(spark, f"{work}/rejects")
+    with stopped_before_finishing(stop_at):
+        table.append_jointly(doubled(spark, 1), rejects, spark.range(5, 6))
+    assert not table.exists() and not rejects.exists()
+    table.append_jointly(doubled(spark, 1), rejects, spark.range(5, 6))
+    assert (contents(table.read()), contents(rejects.read())) == ([(0, 0)], [(5,)])
+
+
 def test_tables_are_created_with_their_schemas_and_never_emptied(spark, make_data, work):
     workspace = Workspace(spark, make_data(terms_enrollment=numbered([term("A", 0)])), work)
     with pytest.raises(FileNotFoundError, match="model_history"):
