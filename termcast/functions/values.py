@@ -29,7 +29,7 @@ def differs(left: Column | str, right: Column | str) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+    return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -3,15 +3,15 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.operators.features import has_numeric_features
+from termcast.operators.features import categories_among, has_numeric_features
 from termcast.runtime import concurrently
-from termcast.schema import CATEGORIES, FEATURES, SCHOOL, require_columns
+from termcast.schema import CATEGORIES, require_columns
 from termcast.sources import files
 
 DESCRIPTION_FILE = "model.json"
@@ -23,24 +23,30 @@ class NoExamplesError(ValueError):
 
 @dataclass
 class Model(ABC):
-    """A fitted regressor together with its encoding of the categories.
+    """A fitted regressor together with its list of features and its encoding of the categories among them.
 
     `encodings` holds one table (category, code) per category. There are as many schools as the data has,
-    so these stay tables and are joined to the rows. An unseen or null category has code 0.
+    so these stay tables and are joined to the rows. An unseen or null category has code 0. `path` is the folder
+    that the model was loaded from.
     """
 
+    spark: SparkSession
     model_type: str
+    features: tuple[str, ...]
     encodings: dict[str, DataFrame]
+    path: str | None = field(default=None, kw_only=True)
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the forecast from each row's features; null where a numeric feature is null or not finite."""
-        require_columns(rows, FEATURES, "scoring")
-        prediction = F.when(has_numeric_features(), F.col(name))
-        return self.predict_encoded(self.encode(rows), name).select(*rows.columns, prediction.alias(name))
+        require_columns(rows, self.features, "scoring")
+        # The caller's columns travel in a struct, where the model's working columns cannot clash with them.
+        scored = self.predict_encoded(self.encode(rows.select(F.struct("*").alias("_row"), *self.features)))
+        prediction = F.when(has_numeric_features(self.features), F.col("prediction"))
+        return scored.select(F.col("_row").withField(name, prediction).alias("_row")).select("_row.*")
 
     def encode(self, rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
         """Add the categories' codes. Callers that vary other features can encode once and predict many times."""
-        return with_codes(rows, {category: self.encodings[category] for category in categories})
+        return with_codes(rows, {name: codes for name, codes in self.encodings.items() if name in categories})
 
     @abstractmethod
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
@@ -48,11 +54,10 @@ class Model(ABC):
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. Its description goes last, so a half-written model never loads."""
-        spark = self.encodings[SCHOOL].sparkSession
         writes = [partial(codes.write.parquet, f"{path}/{category}") for category, codes in self.encodings.items()]
-        concurrently(spark, *writes, *self._extra_writes(path))
-        description = {"model_type": self.model_type, **self._parameters()}
-        files.write_text(spark, f"{path}/{DESCRIPTION_FILE}", json.dumps(description, indent=2))
+        concurrently(self.spark, *writes, *self._extra_writes(path))
+        description = {"model_type": self.model_type, "features": self.features, **self._parameters()}
+        files.write_text(self.spark, f"{path}/{DESCRIPTION_FILE}", json.dumps(description, indent=2))
 
     def _parameters(self) -> dict:
         return {}
@@ -75,5 +80,6 @@ def with_codes(rows: DataFrame, encodings: dict[str, DataFrame], also_on: Sequen
     return rows
 
 
-def read_encodings(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    return {name: spark.read.schema(f"{name} string, code double").parquet(f"{path}/{name}") for name in CATEGORIES}
+def read_encodings(spark: SparkSession, path: str, features: Sequence[str]) -> dict[str, DataFrame]:
+    names = categories_among(features)
+    return {name: spark.read.schema(f"{name} string, code double").parquet(f"{path}/{name}") for name in names}

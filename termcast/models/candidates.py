@@ -25,8 +25,8 @@ def fit_tree_candidates(examples: DataFrame, settings: TrainingSettings) -> list
     wanted = [ensemble for name, ensemble in ensembles.items() if name in settings.model_types]
     if not wanted:
         return []
-    trainer = TreeTrainer(examples, settings.seed)
-    return concurrently(examples.sparkSession, *[partial(trainer.fit, ensemble) for ensemble in wanted])
+    with TreeTrainer(examples, settings) as trainer:
+        return concurrently(examples.sparkSession, *[partial(trainer.fit, ensemble) for ensemble in wanted])
 
 
 def fit_candidates(examples: DataFrame, settings: TrainingSettings) -> list[Model]:
@@ -36,7 +36,7 @@ def fit_candidates(examples: DataFrame, settings: TrainingSettings) -> list[Mode
     penalties = list(linear_penalties(settings).values())
     linear, trees = concurrently(
         examples.sparkSession,
-        lambda: fit_linear(examples, penalties) if penalties else [],
+        lambda: fit_linear(examples, penalties, settings.features) if penalties else [],
         lambda: fit_tree_candidates(examples, settings),
     )
     return sorted(linear + trees, key=lambda model: MODEL_TYPES.index(model.model_type))

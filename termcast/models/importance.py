@@ -1,35 +1,34 @@
 """How much a model of any kind relies on each feature (Breiman, 2001)."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termcast.functions.metrics import forecast_error
 from termcast.models.base import Model, code_of
 from termcast.runtime import task_count
-from termcast.schema import CATEGORIES, FEATURES
 
-# A small table is shuffled repeatedly until this many rows have been scored, which evens out chance.
-MIN_SHUFFLED_ROWS = 50_000
+SHUFFLES = 16
 ROWS_PER_RING = 1000
 
-_INPUTS = [code_of(name) if name in CATEGORIES else name for name in FEATURES]
 _UNSHUFFLED = -1
 
 
-def permutation_importance(model: Model, examples: DataFrame, seed: int) -> DataFrame:
-    """Per feature, the model's `base_mse` on `examples` and its `mse_increase` when that feature is shuffled."""
+def permutation_importance(model: Model, examples: DataFrame, seed: int, shuffles: int = SHUFFLES) -> DataFrame:
+    """Per feature, the model's `base_mse` on `examples` and its mean `mse_increase` over `shuffles` of that feature."""
     n_examples = max(examples.count(), 1)
-    paired = _with_neighbours(model.encode(examples), n_examples, task_count(examples), seed)
+    inputs = [code_of(name) if name in model.encodings else name for name in model.features]
+    rings = _rings(model.encode(examples), inputs, n_examples, task_count(examples), seed)
     shuffled = F.col("shuffled")
     borrowed = {
         name: F.when(shuffled == index, F.col("neighbour")[name]).otherwise(F.col(name))
-        for index, name in enumerate(_INPUTS)
+        for index, name in enumerate(inputs)
     }
-    variants = paired.withColumn("shuffled", F.explode(F.lit([_UNSHUFFLED, *range(len(_INPUTS))])))
+    variants = F.explode(F.lit([_UNSHUFFLED, *range(len(inputs))]))
     errors = (
-        model.predict_encoded(variants.withColumns(borrowed))
+        model.predict_encoded(_with_neighbours(rings, shuffles).withColumn("shuffled", variants).withColumns(borrowed))
         .groupBy(shuffled)
         .agg(F.avg(forecast_error("target", "prediction") ** 2).alias("mse"))
         .agg(F.map_from_entries(F.collect_list(F.struct(shuffled, "mse"))).alias("mse"))
@@ -37,22 +36,23 @@ def permutation_importance(model: Model, examples: DataFrame, seed: int) -> Data
 
     # A true shuffle leaves one row in n with its own value; a ring leaves none.
     base, moved_share = F.col("mse")[_UNSHUFFLED], 1 - 1 / n_examples
-    return errors.select("mse", F.posexplode(F.lit(list(FEATURES))).alias("shuffled", "feature")).select(
+    return errors.select("mse", F.posexplode(F.lit(list(model.features))).alias("shuffled", "feature")).select(
         "feature", base.alias("base_mse"), ((F.col("mse")[shuffled] - base) * moved_share).alias("mse_increase")
     )
 
 
-def _with_neighbours(encoded: DataFrame, n_examples: int, n_tasks: int, seed: int) -> DataFrame:
-    """Deal the rows into random rings and give each the inputs of its `neighbour`.
+def _rings(encoded: DataFrame, inputs: Sequence[str], n_examples: int, n_tasks: int, seed: int) -> DataFrame:
+    """Deal the rows into random rings of about ROWS_PER_RING, which takes one exchange and no global order."""
+    dealt = encoded.select(F.xxhash64(F.lit(seed), "id").alias("draw"), "target", *inputs)
+    number = F.pmod("draw", F.lit(math.ceil(n_examples / ROWS_PER_RING))).alias("number")
+    members = dealt.select(number, F.struct("*").alias("member")).repartition(n_tasks, "number")
+    return members.groupBy("number").agg(F.sort_array(F.collect_list("member")).alias("ring"))
 
-    That permutes all features with a single exchange of rows, and no global order is needed.
-    """
-    repeats = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(MIN_SHUFFLED_ROWS / n_examples))))
-    dealt = (
-        encoded.select("id", "target", *_INPUTS, repeats.alias("repeat"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "repeat", "id"))
-        .withColumn("ring", F.pmod("draw", F.lit(math.ceil(n_examples / ROWS_PER_RING))))
-        .repartition(n_tasks, "repeat", "ring")
-    )
-    ring, own = Window.partitionBy("repeat", "ring").orderBy("draw"), F.struct(*_INPUTS)
-    return dealt.withColumn("neighbour", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
+
+def _with_neighbours(rings: DataFrame, shuffles: int) -> DataFrame:
+    """Each row once per shuffle, with the `neighbour` that many places on. A smaller ring gives all its pairs."""
+    turn, size = F.col("turn"), F.size("ring")
+    turns = F.sequence(F.lit(1), F.greatest(F.least(size - 1, F.lit(shuffles)), F.lit(1)))
+    turned = F.concat(F.slice("ring", turn + 1, size), F.slice("ring", F.lit(1), turn)).alias("neighbour")
+    pairs = rings.withColumn("turn", F.explode(turns)).select(F.inline(F.arrays_zip("ring", turned)))
+    return pairs.select("ring.*", "neighbour")

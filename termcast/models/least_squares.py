@@ -2,66 +2,52 @@
 
 The model is `target = intercept + weights . numeric + entity effect + period effect`. Spark's exact solver stops
 at 4,096 features, and its iterative one keeps all weights in one vector, so neither can give millions of
-schools a weight each. But an entity's effect is just its shrunken mean residual. Substituting that into the
-normal equations (the Frisch-Waugh-Lovell theorem) leaves a small system whose entries are sums over entities:
+schools a weight each. By the Frisch-Waugh-Lovell theorem, the indicators can be dealt with first:
 
-1. sum the products of the columns per period;
-2. sum the columns per entity and subtract what the entity effects would absorb;
-3. solve for the remaining weights and compute the entity effects, as a table, by one more aggregation.
+1. find what the entities and periods alone explain of every numeric column and of the target (`offsets`);
+2. reduce what remains of the rows to a small triangle by QR decompositions, and solve that for the weights;
+3. combine the offsets by those weights into the effects, which stay tables.
 
-Several fits, such as folds, years or penalties, share these passes.
+No value is ever squared, so one absurd row does not drown the others, and nothing depends on the order of the rows.
+Several fits, such as folds, years or penalties, share the passes.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termcast.models.base import code_of, with_codes
-from termcast.models.many_periods import solve_iteratively
-from termcast.models.normal_equations import shortest_solution
-from termcast.runtime import ship_with_tasks
-from termcast.sources.scratch import materialize
+from termcast.models.offsets import Fit, find_offsets, fits_using_segment, per_fit
+from termcast.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-# All fits' matrices together stay within 32 MB. With more periods than that allows, their effects stay in a
-# table too and are found by iteration.
-MAX_MATRIX_ENTRIES = 2**22
-
-_ENTITIES_PER_BLOCK = 1024
+# Without a penalty, a combination of columns that keeps less than this share of their length is rounding noise.
+RANK_TOLERANCE = 1e-12
+# Beyond this ratio between the lengths of two columns, double precision no longer gives six digits.
+LARGEST_SAFE_RATIO = 1e9
 
 
 @dataclass(frozen=True)
 class Design:
-    """The columns of a regression, none of which may be null."""
+    """The columns of a regression, none of which may be null. Either kind of indicator may be left out."""
 
     target: str
     numeric: tuple[str, ...]
-    entity: str
-    period: str
+    entity: str | None
+    period: str | None
 
     def regressors(self) -> list[Column]:
         return [F.lit(1.0), *[F.col(name).cast("double") for name in self.numeric]]
 
-    def variables(self) -> list[Column]:
-        """The constant, the numeric columns and, last, the target."""
-        return [*self.regressors(), F.col(self.target).cast("double")]
-
-
-@dataclass(frozen=True)
-class Fit:
-    """One model to fit: the factor on its squared weights (the intercept is free) and the segments it learns from."""
-
-    penalty: float
-    segments: tuple[int, ...] = (0,)
-
 
 @dataclass
 class Solutions:
@@ -83,173 +69,109 @@ class Solutions:
 
 
 def solve(rows: DataFrame, design: Design, fits: Sequence[Fit], segment: Column | None = None) -> Solutions:
-    """Fit all of `fits` on `rows`, which are read three times. `segment` assigns each row an integer."""
+    """Fit all of `fits` on `rows`, which should be stored. `segment` assigns each row an integer."""
     rows = rows.withColumn("segment", F.lit(0) if segment is None else segment.cast("int"))
-    rows = rows.where(F.col("segment").isin(_segments(fits)))
-    origin = _typical_values(rows, [*design.numeric, design.target])
-    rows = rows.withColumns({name: F.col(name) - value for name, value in origin.items()})
-    sums = F.array(*map(F.sum, design.variables())).alias("sums")
-    levels = F.col(design.entity).alias("entity"), F.col(design.period).alias("period")
-    cells = rows.groupBy(*levels, "segment").agg(sums)
-
-    most_periods = math.isqrt(MAX_MATRIX_ENTRIES // len(fits)) - len(design.variables())
-    most_rows = max(most_periods, 0) * len(_segments(fits)) + 1
-    per_period = _product_sums(rows, design, [design.period, "segment"]).limit(most_rows).toArrow()
-    if len(per_period[design.period].unique()) <= most_periods:
-        weights, period_effects = _solve_directly(cells, per_period, design, fits)
-    else:
-        weights, period_effects = _solve_by_iteration(cells, rows, design, fits)
-
-    entity_effects = _entity_effects(cells, period_effects, weights, fits)
-    effects = {
-        design.entity: materialize(entity_effects.withColumnRenamed("entity", design.entity)),
-        design.period: period_effects.withColumnRenamed("period", design.period),
-    }
-    weights[:, 0] += origin[design.target] - weights[:, 1:] @ [origin[name] for name in design.numeric]
-    return Solutions(design, weights, effects)
-
-
-def _typical_values(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
-    """Where to measure each column from. Any origin gives the same model; a nearby one loses the fewest digits."""
-    glimpse = np.array(rows.select(*names).head(101) or [[0] * len(names)], float)
-    return dict(zip(names, np.median(glimpse, axis=0).tolist()))
-
-
-def _segments(fits: Sequence[Fit]) -> list[int]:
-    return sorted({segment for fit in fits for segment in fit.segments})
-
-
-def _per_fit(values: Sequence[float]) -> Column:
-    return F.lit([float(value) for value in values])[F.col("fit")]
+    rows = rows.where(F.col("segment").isin(sorted({number for fit in fits for number in fit.segments})))
+    measured = [F.col(name).cast("double") for name in (*design.numeric, design.target)]
+    # Any origin gives the same model. A whole number near the mean keeps counts exact and loses the fewest digits.
+    origin = np.array(rows.agg(*[F.zeroifnull(F.rint(F.avg(column))) for column in measured]).first())
+    values = [F.lit(1.0), *[column - float(mean) for column, mean in zip(measured, origin)]]
+    variables = [f"v{index}" for index in range(len(values))]
+    # A kind of indicator that is left out acts as a single level, whose effect the intercept takes over.
+    levels = {"entity": design.entity, "period": design.period}
+    named = [(F.col(name) if name else F.lit(0)).alias(role) for role, name in levels.items()]
+    rows = rows.select(*named, "segment", *[value.alias(name) for value, name in zip(values, variables)])
+
+    offsets = find_offsets(rows, variables, fits)
+    weights = np.zeros((len(fits), len(variables) - 1))
+    for number, (triangle, lengths) in _triangles(_remainders(rows, offsets, variables, fits)).items():
+        weights[number] = _weights(triangle, lengths, fits[number].penalty)
+
+    *regressors, target = map(F.col, variables)
+    code = (target - _weighted(weights, regressors)).alias("code")
+    effects, means = _centred({role: table.select("fit", role, code) for role, table in offsets.items()}, fits)
+    weights[:, 0] += means + origin[-1] - weights[:, 1:] @ origin[:-1]
+    kept = {name: effects[role].withColumnRenamed(role, name) for role, name in levels.items() if name}
+    return Solutions(design, weights, kept)
 
 
 def _weighted(weights: np.ndarray, columns: Sequence[Column]) -> Column:
-    return sum(_per_fit(weight) * column for weight, column in zip(weights.T, columns))
-
-
-def _product_sums(rows: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
-    """Per key, the upper triangle of the variables' Gram matrix."""
-    variables = design.variables()
-    named = rows.select(*keys, *[variable.alias(f"v{index}") for index, variable in enumerate(variables)])
-    products = ", ".join(f"sum(v{i} * v{j})" for i, j in zip(*np.triu_indices(len(variables))))
-    return named.groupBy(*keys).agg(F.expr(f"array({products})").alias("products")).orderBy(*keys)
-
-
-def _gram_matrices(product_sums: pa.Table, size: int) -> np.ndarray:
-    i, j = np.triu_indices(size)
-    grams = np.zeros((product_sums.num_rows, size, size))
-    grams[:, i, j] = grams[:, j, i] = pc.list_flatten(product_sums["products"]).to_numpy().reshape(-1, len(i))
-    return grams
-
-
-def _solve_directly(
-    cells: DataFrame, per_period: pa.Table, design: Design, fits: Sequence[Fit]
-) -> tuple[np.ndarray, DataFrame]:
-    """Matrices are indexed by the variables (constant first, target last) and then the periods."""
-    size = len(design.variables())
-    periods = per_period[design.period].unique()
-    period_of_row = pc.index_in(per_period[design.period], periods).to_numpy()
-    grams = _gram_matrices(per_period, size)
-    weights, effects = [], []
-    for number, (fit, absorbed) in enumerate(zip(fits, _absorbed_by_entities(cells, fits, periods, size))):
-        used = np.isin(per_period["segment"].to_numpy(), fit.segments)
-        period_sums = np.zeros((len(periods), size))
-        np.add.at(period_sums, period_of_row[used], grams[used, 0])
-        gram = np.block([[grams[used].sum(axis=0), period_sums.T], [period_sums, np.diag(period_sums[:, 0])]])
-        solution = _solve_reduced(gram, absorbed, size, fit.penalty)
-        seen = period_sums[:, 0] > 0
-        weights.append(solution[: size - 1])
-        numbers = np.full(seen.sum(), number, np.int32)
-        effects.append(pa.table({"fit": numbers, "period": periods.filter(seen), "code": solution[size:][seen]}))
-    return np.array(weights), cells.sparkSession.createDataFrame(pa.concat_tables(effects))
-
-
-def _solve_reduced(gram: np.ndarray, absorbed: np.ndarray, size: int, penalty: float) -> np.ndarray:
-    """All weights but the entities', with -1 in the target's place."""
-    target = size - 1
-    reduced, entity_means = gram - absorbed[:-1], absorbed[-1]
-    unknown = np.diag(gram) > 0
-    unknown[target] = False
-    unknown[0] &= penalty > 0
-    penalised = np.arange(len(gram)) > 0
-    solution = np.zeros(len(gram))
-    solution[target] = -1.0
-    if not gram[0, 0]:
-        return solution
-    system = (reduced + penalty * np.diag(penalised))[np.ix_(unknown, unknown)]
-    solution[unknown] = shortest_solution(system, reduced[unknown, target], np.diag(gram)[unknown], penalised[unknown])
-
-    # Both sets of effects sum to zero: ridge's optimum has that property, and without a penalty it is the
-    # choice that treats an unseen level as an average one.
-    seen_periods = size + np.flatnonzero(unknown[size:])
-    solution[seen_periods] -= solution[seen_periods].mean()
-    solution[0] -= entity_means @ solution / entity_means[0]
-    return solution
-
-
-def _absorbed_by_entities(cells: DataFrame, fits: Sequence[Fit], periods: pa.Array, size: int) -> np.ndarray:
-    """Per fit, the sum over entities of u u' / (n + penalty), and below it that of u / (n + penalty).
-
-    u holds an entity's column sums and n its rows. An entity has at most one cell per period and segment,
-    and the caller has checked how many those are.
+    return sum(per_fit(weight) * column for weight, column in zip(weights.T, columns))
+
+
+def _remainders(rows: DataFrame, offsets: dict[str, DataFrame], variables: list[str], fits: Sequence[Fit]) -> DataFrame:
+    """Per fit, each row as `given` and what is `left` of it, plus a row per offset that carries its penalty."""
+    joined = rows.withColumn("fit", fits_using_segment(fits))
+    for role, table in offsets.items():
+        joined = joined.join(table.toDF("fit", role, *[f"{role}_{name}" for name in variables]), ["fit", role])
+    left = ", ".join(f"{name} - entity_{name} - period_{name}" for name in variables)
+    observed = joined.selectExpr("fit", f"array({left}) AS left", f"array({', '.join(variables)}) AS given")
+
+    shrunk = f"array({', '.join(f'root * {name}' for name in variables)})"
+    root = per_fit([math.sqrt(fit.penalty) for fit in fits])
+    nothing = f"array_repeat(0D, {len(variables)})"
+    penalised = [table.withColumn("root", root).selectExpr("fit", shrunk, nothing) for table in offsets.values()]
+    return reduce(DataFrame.union, penalised, observed)
+
+
+def _triangles(remainders: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per fit, the R of the remainders' QR decomposition and the lengths of the given columns, merged in two levels."""
+    n_mergers = math.isqrt(int(shuffle_partitions(remainders.sparkSession)))
+    schema = "fit int, left array<double>, given array<double>"
+    merged = remainders.mapInArrow(_reduce, schema).repartition(n_mergers).mapInArrow(_reduce, schema).toArrow()
+    return _reduced(merged.to_batches())
+
+
+def _reduced(batches: Iterator[pa.RecordBatch]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    found = {}
+    for batch in filter(len, batches):
+        numbers = batch["fit"].to_numpy()
+        left, given = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("left", "given"))
+        for number in np.unique(numbers).tolist():
+            triangle, lengths = found.get(number, (np.zeros((left.shape[1],) * 2), 0.0))
+            own = numbers == number
+            stacked = np.vstack([triangle, left[own]])
+            found[number] = np.linalg.qr(stacked, mode="r"), np.hypot(lengths, np.linalg.norm(given[own], axis=0))
+    return found
+
+
+def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, (triangle, lengths) in _reduced(batches).items():
+        numbers = np.full(len(triangle), number, np.int32)
+        yield pa.record_batch({"fit": numbers, "left": list(triangle), "given": list(np.diag(lengths))})
+
+
+def _weights(triangle: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """The constant's and the numeric weights. Of several least-squares solutions, the shortest is taken."""
+    if not np.isfinite(triangle).all() or not np.isfinite(lengths).all():
+        raise ArithmeticError("The examples hold values too large to fit a linear model to")
+    system, target, lengths = triangle[:-1, :-1], triangle[:-1, -1], lengths[1:-1]
+    if lengths.any() and lengths.max() > LARGEST_SAFE_RATIO * lengths[lengths > 0].min():
+        log.warning("The features differ in size by over %g, so the weights may be inexact", LARGEST_SAFE_RATIO)
+    if penalty:
+        rotation, upper = np.linalg.qr(np.vstack([system, math.sqrt(penalty) * np.eye(len(system))[1:]]))
+        return np.linalg.solve(upper, rotation[: len(system)].T @ target)
+
+    scale = 1 / np.where(lengths > 0, lengths, 1)
+    left, strengths, right = np.linalg.svd(system[:, 1:] * scale, full_matrices=False)
+    real = strengths > RANK_TOLERANCE
+    inverse, free = (right[real] * scale).T / strengths[real] @ left[:, real].T, (right[~real] * scale).T
+    weights = np.zeros(len(scale))
+    for _ in range(2):
+        weights += inverse @ (target - system[:, 1:] @ weights)
+        weights -= free @ np.linalg.lstsq(free, weights)[0]
+    return np.append(0.0, weights)
+
+
+def _centred(effects: dict[str, DataFrame], fits: Sequence[Fit]) -> tuple[dict[str, DataFrame], np.ndarray]:
+    """Make both sets of effects sum to zero, so that an unseen level counts as an average one; ridge's already do.
+
+    Also returns what each fit's intercept has to take over.
     """
-    per_entity = cells.groupBy("entity").agg(F.collect_list(F.struct("period", "segment", "sums")).alias("cells"))
-    plain_fits = [(fit.penalty, fit.segments) for fit in fits]
-    kernel = partial(_absorb, fits=plain_fits, periods=periods, size=size)
-    entries = per_entity.select("cells").mapInArrow(kernel, "entry bigint, value double")
-    totals = entries.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    width = size + len(periods)
-    absorbed = np.zeros((len(fits), width + 1, width))
-    absorbed.flat[totals["entry"].to_numpy()] = totals["value"].to_numpy()
-    return absorbed
-
-
-def _absorb(batches: Iterator[pa.RecordBatch], fits: list, periods: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
-    width = size + len(periods)
-    absorbed = np.zeros((len(fits), width + 1, width))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ENTITIES_PER_BLOCK):
-            block = batch["cells"].slice(start, _ENTITIES_PER_BLOCK)
-            owner = np.repeat(np.arange(len(block)), block.value_lengths())
-            period, segment, sums = block.flatten().flatten()
-            sums = sums.flatten().to_numpy().reshape(-1, size)
-            present, slot = np.unique(pc.index_in(period, periods), return_inverse=True)
-            columns = np.concatenate([np.arange(size), size + present])
-            for matrix, (penalty, segments) in zip(absorbed, fits):
-                used = np.isin(segment, segments)
-                totals = np.zeros((len(block), len(columns)))
-                np.add.at(totals[:, :size], owner[used], sums[used])
-                np.add.at(totals, (owner[used], size + slot[used]), sums[used, 0])
-                means = totals / (np.maximum(totals[:, :1], 1) + penalty)
-                matrix[np.ix_(columns, columns)] += totals.T @ means
-                matrix[width, columns] += means.sum(axis=0)
-    entries = np.flatnonzero(absorbed)
-    yield pa.record_batch({"entry": entries, "value": absorbed.flat[entries]})
-
-
-def _solve_by_iteration(
-    cells: DataFrame, rows: DataFrame, design: Design, fits: Sequence[Fit]
-) -> tuple[np.ndarray, DataFrame]:
-    per_segment = _product_sums(rows, design, ["segment"]).toArrow()
-    grams = _gram_matrices(per_segment, len(design.variables()))
-    cells = materialize(cells)
-    weights, effects = [], []
-    for number, fit in enumerate(fits):
-        gram = grams[np.isin(per_segment["segment"].to_numpy(), fit.segments)].sum(axis=0)
-        dense, codes = solve_iteratively(cells.where(F.col("segment").isin(*fit.segments)), gram, fit.penalty)
-        weights.append(dense)
-        effects.append(codes.select(F.lit(number).alias("fit"), "period", "code"))
-    return np.array(weights), materialize(reduce(DataFrame.unionByName, effects))
-
-
-def _entity_effects(cells: DataFrame, period_effects: DataFrame, weights: np.ndarray, fits: Sequence[Fit]) -> DataFrame:
-    users = F.array(*[F.when(F.col("segment").isin(*fit.segments), number) for number, fit in enumerate(fits)])
-    *regressors, target = (F.col("sums")[index] for index in range(weights.shape[1] + 1))
-    n = regressors[0]
-    residual = target - _weighted(weights, regressors) - n * F.col("code")
-    return (
-        cells.withColumn("fit", F.explode(users))
-        .join(period_effects, ["fit", "period"])
-        .groupBy("fit", "entity")
-        .agg((F.sum(residual) / (F.sum(n) + _per_fit([fit.penalty for fit in fits]))).alias("code"))
-    )
+    means = {role: np.zeros(len(fits)) for role in effects}
+    if not all(fit.penalty for fit in fits):
+        labelled = [table.select(F.lit(role).alias("role"), "fit", "code") for role, table in effects.items()]
+        for role, number, mean in reduce(DataFrame.union, labelled).groupBy("role", "fit").avg("code").collect():
+            means[role][number] = mean
+    centred = {role: table.withColumn("code", F.col("code") - per_fit(means[role])) for role, table in effects.items()}
+    return centred, sum(means.values())

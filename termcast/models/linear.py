@@ -1,4 +1,4 @@
-"""Linear and ridge models over the nine numeric features and one indicator per school and term label."""
+"""Linear and ridge models over numeric features and one indicator per school and term label."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termcast.models.base import Model, code_of
-from termcast.models.least_squares import Design, Fit, Solutions, solve
+from termcast.models.least_squares import Design, Solutions, solve
+from termcast.models.offsets import Fit
 from termcast.models.settings import LINEAR, RIDGE
-from termcast.schema import CATEGORIES, LABEL, NUMERIC_FEATURES, SCHOOL
-
-DESIGN = Design(target="target", numeric=NUMERIC_FEATURES, entity=SCHOOL, period=LABEL)
+from termcast.operators.features import numeric_among
+from termcast.schema import CATEGORIES, FEATURES
 
 
 @dataclass
@@ -25,33 +25,38 @@ class LinearModel(Model):
         """Every weight as (feature, level, coefficient); the level is empty unless the feature is a category."""
         named = {"intercept": self.intercept, **self.weights}
         rows = F.array(*[F.struct(F.lit(name), F.lit(""), F.lit(value)) for name, value in named.items()])
-        table = self.encodings[SCHOOL].sparkSession.range(1, numPartitions=1).select(F.inline(rows))
+        table = self.spark.range(1, numPartitions=1).select(F.inline(rows))
         for category, codes in self.encodings.items():
             table = table.union(codes.select(F.lit(category), category, "code"))
         return table.toDF("feature", "level", "coefficient")
 
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
         terms = [F.col(feature) * weight for feature, weight in self.weights.items()]
-        terms += [F.col(code_of(category)) for category in CATEGORIES]
+        terms += [F.col(code_of(category)) for category in self.encodings]
         return encoded.withColumn(name, sum(terms, F.lit(self.intercept)))
 
     def _parameters(self) -> dict:
         return {"intercept": self.intercept, "weights": self.weights}
 
 
-def fit_segments(examples: DataFrame, fits: Sequence[Fit], segment: Column | None = None) -> Solutions:
+def fit_segments(
+    examples: DataFrame, fits: Sequence[Fit], segment: Column | None = None, features: Sequence[str] = FEATURES
+) -> Solutions:
     """Fit many models at once, each on the examples whose `segment` it lists."""
-    return solve(examples, DESIGN, fits, segment)
+    entity, period = (name if name in features else None for name in CATEGORIES)
+    return solve(examples, Design("target", numeric_among(features), entity, period), fits, segment)
 
 
-def fit_linear(examples: DataFrame, penalties: Sequence[float]) -> list[LinearModel]:
+def fit_linear(
+    examples: DataFrame, penalties: Sequence[float], features: Sequence[str] = FEATURES
+) -> list[LinearModel]:
     """One model per penalty, each on all `examples`; a penalty of 0 is ordinary least squares."""
-    solutions = solve(examples, DESIGN, [Fit(penalty) for penalty in penalties])
+    solutions = fit_segments(examples, [Fit(penalty) for penalty in penalties], features=features)
     models = []
     for number, penalty in enumerate(penalties):
-        intercept, *weights = solutions.weights[number].tolist()
+        intercept, *values = solutions.weights[number].tolist()
         own = F.col("fit") == number
         encodings = {name: effects.where(own).drop("fit") for name, effects in solutions.effects.items()}
-        model_type = RIDGE if penalty else LINEAR
-        models.append(LinearModel(model_type, encodings, intercept, dict(zip(NUMERIC_FEATURES, weights))))
+        model_type, weights = RIDGE if penalty else LINEAR, dict(zip(numeric_among(features), values))
+        models.append(LinearModel(examples.sparkSession, model_type, tuple(features), encodings, intercept, weights))
     return models

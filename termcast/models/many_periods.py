@@ -1,94 +1,65 @@
-"""The regression of `least_squares` where the periods, like the entities, are too many for one matrix.
+"""The period offsets of `offsets` where the periods, like the entities, are too many for one matrix.
 
-Preconditioned conjugate gradients (Hestenes and Stiefel, 1952) solve the same equations. A vector of unknowns
-has two halves: a few dense weights in an array, and one number per period in a table.
+Conjugate gradients (Hestenes and Stiefel, 1952) solve one system per fit and variable, all in the same passes. Started
+at zero and scaled by the periods' sizes, they end at the solution that the matrix would give.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termcast.models.normal_equations import split_by_rank
 from termcast.sources.scratch import materialize
 
-TOLERANCE = 1e-11
+TOLERANCE = 1e-14
 MAX_ITERATIONS = 1000
 
 
-def solve_iteratively(cells: DataFrame, gram: np.ndarray, penalty: float) -> tuple[np.ndarray, DataFrame]:
-    """The intercept and numeric weights, and the period effects as (period, code).
-
-    `cells` has (entity, period, sums) and `gram` the summed products, both of the constant, the numeric
-    columns and the target.
-    """
-    size = len(gram) - 1
-    dense_penalty = penalty * (np.arange(size) > 0)
-    scaling, _ = split_by_rank(gram[:size, :size] + np.diag(dense_penalty), np.diag(gram)[:size])
-    periods = cells.groupBy("period").agg((F.sum(F.col("sums")[0]) + penalty).alias("weight"))
-    periods = materialize(periods.withColumns({"code": F.lit(0.0), "direction": F.lit(0.0)}))
-
-    dense_residual, periods = _multiply(cells, gram, penalty, np.eye(size + 1)[size], periods)
-    periods = periods.withColumn("residual", F.col("product"))
-    weights, dense_direction, previous_energy = np.zeros(size), np.zeros(size), np.inf
-    scaled_residual, direction = F.col("residual") / F.col("weight"), F.col("direction")
-    for _ in range(MAX_ITERATIONS):
-        energy = dense_residual @ scaling @ dense_residual + _total(periods, F.col("residual") * scaled_residual)
-        if energy <= TOLERANCE**2 * gram[size, size]:
-            return _centred(cells, weights, periods, penalty)
-        momentum, previous_energy = float(energy / previous_energy), energy
-        dense_direction = scaling @ dense_residual + momentum * dense_direction
-        periods = periods.withColumn("direction", scaled_residual + momentum * direction)
-
-        dense_product, periods = _multiply(cells, gram, penalty, np.append(dense_direction, 0.0), periods)
-        dense_product += dense_penalty * dense_direction
-        product = F.col("product") + penalty * direction
-        step = float(energy / (dense_direction @ dense_product + _total(periods, direction * product)))
-        weights += step * dense_direction
-        dense_residual -= step * dense_product
-        periods = periods.withColumns(
-            {"code": F.col("code") + step * direction, "residual": F.col("residual") - step * product}
-        )
-    raise RuntimeError(f"The regression did not converge in {MAX_ITERATIONS} iterations")
-
+def solve_iteratively(cells: DataFrame, variables: Sequence[str], n_fits: int) -> DataFrame:
+    """(fit, period, *variables) from `cells`, which hold the variables' sums by fit, penalty, entity and period."""
+    size = len(variables)
+    sums = cells.select("*", F.col(variables[0]).alias("n"), F.posexplode(F.array(*variables)).alias("place", "total"))
+    system = (F.col("fit") * size + F.col("place")).alias("system")
+    sums = materialize(sums.select(system, "penalty", "entity", "period", "n", "total"))
 
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).first()[0] or 0.0
+    def totals(rows: DataFrame, value: Column) -> np.ndarray:
+        found = dict(rows.groupBy("system").agg(F.sum(value)).collect())
+        return np.array([found.get(number, 0.0) for number in range(n_fits * size)])
 
+    def ratio(above: np.ndarray, below: np.ndarray) -> Column:
+        return F.lit(np.divide(above, below, out=np.zeros_like(above), where=running & (below > 0)))[F.col("system")]
 
-def _combination(cells: DataFrame, dense: np.ndarray, per_period: DataFrame) -> DataFrame:
-    """Add each cell's `total` of: the variables weighted by `dense`, plus its period's `value`."""
-    sums = F.col("sums")
-    total = sum((float(weight) * sums[index] for index, weight in enumerate(dense)), sums[0] * F.col("value"))
-    return cells.join(per_period, "period").withColumn("total", total)
-
-
-def _shrunken_means(combination: DataFrame, penalty: float) -> DataFrame:
-    return combination.groupBy("entity").agg((F.sum("total") / (F.sum(F.col("sums")[0]) + penalty)).alias("mean"))
-
-
-def _multiply(
-    cells: DataFrame, gram: np.ndarray, penalty: float, dense: np.ndarray, periods: DataFrame
-) -> tuple[np.ndarray, DataFrame]:
-    """Combine the columns by `dense` and `direction`, remove the entity means and project back onto the columns."""
-    sums, size = F.col("sums"), len(gram) - 1
-    combination = _combination(cells, dense, periods.select("period", F.col("direction").alias("value")))
-    offset = F.col("value") - F.col("mean")
-    per_period = (
-        combination.join(materialize(_shrunken_means(combination, penalty)), "entity")
-        .groupBy("period")
-        .agg(
-            F.sum(F.col("total") - sums[0] * F.col("mean")).alias("product"),
-            F.array(*[F.sum(sums[index] * offset) for index in range(size)]).alias("shares"),
-        )
+    enough = TOLERANCE**2 * totals(sums, F.col("total") ** 2 / F.col("n"))
+    start = {"residual": F.col("product"), "offset": F.lit(0.0), "direction": F.lit(0.0)}
+    state, previous_energy = materialize(_beyond_entities(sums).withColumns(start)), np.zeros_like(enough)
+    residual, direction = F.col("residual"), F.col("direction")
+    product = F.col("product") + F.col("penalty") * direction
+    for _ in range(MAX_ITERATIONS):
+        energy = totals(state, residual**2 / F.col("weight"))
+        if not (running := energy > enough).any():
+            return materialize(_by_variable(state, variables))
+        state = state.withColumn("direction", residual / F.col("weight") + ratio(energy, previous_energy) * direction)
+        state, previous_energy = state.select("system", "period", "residual", "offset", "direction"), energy
+        moved = sums.join(state, ["system", "period"]).withColumn("total", F.col("n") * direction)
+        state = materialize(state.join(_beyond_entities(moved), ["system", "period"]))
+        step = ratio(energy, totals(state, direction * product))
+        state = state.withColumns({"offset": F.col("offset") + step * direction, "residual": residual - step * product})
+    raise ArithmeticError(f"The regression did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _beyond_entities(sums: DataFrame) -> DataFrame:
+    """Per period, its `weight` and as `product` what remains of `total` after the entities' shrunken means."""
+    weight = F.sum("n") + F.col("penalty")
+    means = sums.groupBy("system", "entity", "penalty").agg((F.sum("total") / weight).alias("mean")).drop("penalty")
+    return (
+        sums.join(means, ["system", "entity"])
+        .groupBy("system", "period", "penalty")
+        .agg(weight.alias("weight"), F.sum(F.col("total") - F.col("n") * F.col("mean")).alias("product"))
     )
-    periods = materialize(periods.drop("product", "shares").join(per_period, "period"))
-    shares = periods.agg(*[F.zeroifnull(F.sum(F.col("shares")[index])) for index in range(size)]).first()
-    return gram[:size] @ dense + np.array(shares), periods
 
 
-def _centred(cells: DataFrame, weights: np.ndarray, periods: DataFrame, penalty: float) -> tuple[np.ndarray, DataFrame]:
-    """Move the mean period effect and the mean entity effect into the intercept."""
-    mean_period = periods.agg(F.avg("code")).first()[0] or 0.0
-    residuals = _combination(cells, np.append(-weights, 1.0), periods.select("period", (-F.col("code")).alias("value")))
-    weights[0] += mean_period + (_shrunken_means(residuals, penalty).agg(F.avg("mean")).first()[0] or 0.0)
-    return weights, periods.select("period", (F.col("code") - mean_period).alias("code"))
+def _by_variable(state: DataFrame, variables: Sequence[str]) -> DataFrame:
+    fit, place = F.floor(F.col("system") / len(variables)).cast("int"), F.col("system") % len(variables)
+    offsets = [F.max(F.when(place == index, F.col("offset"))).alias(name) for index, name in enumerate(variables)]
+    return state.groupBy(fit.alias("fit"), "period").agg(*offsets)

@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass, replace
 
+from termcast.operators.features import feature_list
 from termcast.operators.splitting import SEED, TEST_SHARE
+from termcast.schema import FEATURES
 
 LINEAR = "Linear Regression"
 RIDGE = "Ridge Regression"
@@ -19,7 +21,7 @@ class TreeSettings:
     n_trees: int
     max_depth: int
     learning_rate: float | None = None
-    max_bins: int = 32
+    max_bins: int = 256
 
     def __post_init__(self):
         if self.model_type != (FOREST if self.learning_rate is None else BOOSTING):
@@ -28,14 +30,24 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """What is trained, and how trees use the cluster.
+
+    `rows_per_task` sets how many tasks share a tree's rows, and `histogram_megabytes` how many nodes a task
+    works on in one pass; by default that follows the kind of master.
+    """
+
     model_types: tuple[str, ...] = MODEL_TYPES
+    features: tuple[str, ...] = FEATURES
     test_share: float = TEST_SHARE
     seed: int = SEED
     ridge_penalty: float = 1.0
     forest: TreeSettings = TreeSettings(FOREST, n_trees=100, max_depth=10)
-    boosting: TreeSettings = TreeSettings(BOOSTING, n_trees=100, max_depth=3, learning_rate=0.1, max_bins=256)
+    boosting: TreeSettings = TreeSettings(BOOSTING, n_trees=100, max_depth=3, learning_rate=0.1)
+    rows_per_task: int = 125_000
+    histogram_megabytes: int | None = None
 
     def __post_init__(self):
+        object.__setattr__(self, "features", feature_list(self.features))
         if not self.model_types or not set(self.model_types) <= set(MODEL_TYPES):
             raise ValueError(f"Choose model types from {MODEL_TYPES}, got {self.model_types}")
 

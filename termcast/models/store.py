@@ -1,7 +1,10 @@
 """Saved models, the registry that names the current one, and the history of their evaluations."""
 
 import json
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,7 +13,7 @@ from termcast.models.base import DESCRIPTION_FILE, Model, read_encodings
 from termcast.models.linear import LinearModel
 from termcast.models.trees import ENSEMBLE_CLASSES, ENSEMBLE_FOLDER, TreeModel
 from termcast.operators.keyed import highest_id
-from termcast.runtime import small_table
+from termcast.runtime import concurrently, small_table
 from termcast.schema import HISTORY_SCHEMA, METRICS, REGISTRY_SCHEMA
 from termcast.sources import files
 from termcast.sources.table import Table
@@ -20,6 +23,7 @@ MODEL_NAME = "next-term-enrollment"
 DESCRIPTION = "Forecasts how many of a school's students will take the course in the following term"
 DEFAULT_VERSION = "v1"
 HOLDOUT_FOLDER = "holdout"
+REPORT_FILE = "training_report.json"
 
 _ENTRY_SCHEMA = StructType([*REGISTRY_SCHEMA, StructField("model_path", StringType())])
 
@@ -33,10 +37,13 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if not files.exists(spark, f"{path}/{DESCRIPTION_FILE}"):
         raise ModelNotFoundError(f"No saved model at {path}; train one first, for example with train_select_model")
     description = json.loads(files.read_text(spark, f"{path}/{DESCRIPTION_FILE}"))
-    model_type, encodings = description["model_type"], read_encodings(spark, path)
-    if model_type in ENSEMBLE_CLASSES:
-        return TreeModel(model_type, encodings, ENSEMBLE_CLASSES[model_type].load(f"{path}/{ENSEMBLE_FOLDER}"))
-    return LinearModel(model_type, encodings, description["intercept"], description["weights"])
+    model_type, features = description["model_type"], tuple(description["features"])
+    common = spark, model_type, features, read_encodings(spark, path, features)
+    if model_type not in ENSEMBLE_CLASSES:
+        return LinearModel(*common, description["intercept"], description["weights"], path=path)
+    folders = [f"{path}/{ENSEMBLE_FOLDER}/{index}" for index in range(description["n_ensembles"])]
+    loads = [partial(ENSEMBLE_CLASSES[model_type].load, folder) for folder in folders]
+    return TreeModel(*common, concurrently(spark, *loads), path=path)
 
 
 def save_holdout(examples: DataFrame, path: str) -> DataFrame:
@@ -70,6 +77,22 @@ class ModelStore:
         files.make_folder(self._spark, path)
         return path
 
+    def train_once(self, version: str, tag: str | None, train: Callable[[str], dict]) -> tuple[str, dict]:
+        """Have `train` fill a folder with a model, and return the model's path and the report that `train` gave.
+
+        The path of a tagged model follows from its tag, and the folder gets that name only when it is complete.
+        After a restart the same model is therefore found again instead of being trained anew.
+        """
+        if tag is None:
+            path = self.new_path(version)
+            return path, train(path)
+        path = self._workspace.path(f"models/{version}/{tag}")
+        if not files.exists(self._spark, path):
+            draft = self._workspace.path(f"models/{version}/draft-{uuid4().hex}")
+            files.write_text(self._spark, f"{draft}/{REPORT_FILE}", json.dumps(train(draft), indent=2))
+            files.rename(self._spark, draft, path)
+        return path, json.loads(files.read_text(self._spark, f"{path}/{REPORT_FILE}"))
+
     def save_and_reload(self, model: Model, version: str) -> Model:
         """Save a model without registering it; what comes back depends on the saved files alone."""
         path = self.new_path(version)

@@ -5,20 +5,22 @@ by its lift: how much more of its students enrol than do overall, learned from t
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.functions.values import at_least
 from termcast.models.base import Model, NoExamplesError, code_of, with_codes
-from termcast.models.settings import BOOSTING, FOREST, TreeSettings
-from termcast.runtime import concurrently
-from termcast.schema import CATEGORIES, LABEL, NUMERIC_FEATURES, SCHOOL, STUDENTS
+from termcast.models.settings import BOOSTING, DEFAULT_SETTINGS, FOREST, TrainingSettings, TreeSettings
+from termcast.operators.features import categories_among, numeric_among
+from termcast.runtime import concurrently, is_single_machine, shuffle_partitions
+from termcast.schema import LABEL, SCHOOL, STUDENTS
 from termcast.sources.scratch import materialize
 
 ENSEMBLE_FOLDER = "trees"
@@ -29,93 +31,126 @@ PRIOR_ROWS = 2
 
 SIZE_CLASS_RATIO = 1.25
 
-ROWS_FOR_ONE_TASK = 2500
 MOST_ROWS_PER_TASK = 1_000_000
+TREES_PER_GROVE = 20
 
-# Histograms that a task fills in one pass. Far below Spark's default, they stay in the processor's cache.
-HISTOGRAM_MEGABYTES = 32
+# Histograms that a task fills in one pass: Spark's own default, and less where all tasks share the driver's heap.
+CLUSTER_HISTOGRAM_MEGABYTES, SINGLE_MACHINE_HISTOGRAM_MEGABYTES = 256, 32
 
 
 @dataclass
 class TreeModel(Model):
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    """The mean of its `ensembles`, weighted by their trees. Boosting has one, and a forest one per grove."""
+
+    ensembles: list[RandomForestRegressionModel | GBTRegressionModel]
 
     def staged_rmse(self, examples: DataFrame) -> list[float]:
         """A boosted model's error on `examples` when cut off after 1, 2, ... trees, from one pass."""
-        labelled = self.encode(examples).select(array_to_vector(_inputs()).alias("features"), _label())
-        return [math.sqrt(loss) for loss in self.ensemble.evaluateEachIteration(labelled, "squared")]
+        labelled = self.encode(examples).select(array_to_vector(_inputs(self.features)).alias("features"), _label())
+        return [math.sqrt(loss) for loss in self.ensembles[0].evaluateEachIteration(labelled, "squared")]
 
     def predict_encoded(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
-        vectors = encoded.withColumn("_inputs", array_to_vector(_inputs()))
-        columns = {self.ensemble.featuresCol: "_inputs", self.ensemble.predictionCol: name}
-        return self.ensemble.transform(vectors, columns).drop("_inputs")
+        rows = encoded.withColumn("_inputs", array_to_vector(_inputs(self.features)))
+        sizes = {f"_vote{index}": ensemble.getNumTrees for index, ensemble in enumerate(self.ensembles)}
+        for vote, ensemble in zip(sizes, self.ensembles):
+            rows = ensemble.transform(rows, {ensemble.featuresCol: "_inputs", ensemble.predictionCol: vote})
+        mean = sum(F.col(vote) * size for vote, size in sizes.items()) / sum(sizes.values())
+        return rows.withColumn(name, mean).drop("_inputs", *sizes)
+
+    def _parameters(self) -> dict:
+        return {"n_ensembles": len(self.ensembles)}
 
     def _extra_writes(self, path: str) -> list[Callable[[], None]]:
-        return [partial(self.ensemble.save, f"{path}/{ENSEMBLE_FOLDER}")]
+        return [partial(item.save, f"{path}/{ENSEMBLE_FOLDER}/{index}") for index, item in enumerate(self.ensembles)]
 
 
 class TreeTrainer:
-    """Training rows, encoded once, on which any number of ensembles can be grown."""
+    """Training rows, encoded once, on which any number of ensembles can be grown.
 
-    def __init__(self, examples: DataFrame, seed: int):
-        n_rows, enrolled, students = examples.agg(F.count("*"), F.sum("target"), F.sum(_size())).first()
+    Inside a `with` block they also share one shuffled and sorted copy of the rows.
+    """
+
+    def __init__(self, examples: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS):
+        self._spark, self._settings = examples.sparkSession, settings
+        size, categories = _size(settings.features), categories_among(settings.features)
+        n_rows, enrolled, students = examples.agg(F.count("*"), F.sum("target"), F.sum(size)).first()
         if not n_rows:
             raise NoExamplesError("Trees need at least one training example")
-        lifts = [_lifts(examples, name, enrolled / students, enrolled / n_rows) for name in CATEGORIES]
-        tables = concurrently(examples.sparkSession, *[partial(materialize, table) for table in lifts])
-        self._encodings = dict(zip(CATEGORIES, tables))
-        encoded = with_codes(examples, self._encodings)
-        self._rows = materialize(encoded.select("id", _inputs().alias("inputs"), _label()))
-        self._n_rows = n_rows
-        self._seed = seed
-
-    def fit(self, settings: TreeSettings) -> TreeModel:
+        lifts = [_lifts(examples, name, F.sum(size) * (enrolled / students), enrolled / n_rows) for name in categories]
+        tables = concurrently(self._spark, *[partial(materialize, table) for table in lifts])
+        self._encodings = dict(zip(categories, tables))
+        inputs = _inputs(settings.features).alias("inputs")
+        encoded = materialize(with_codes(examples, self._encodings).select("id", inputs, _label()))
+        self._rows = _laid_out(encoded, tree_task_count(self._spark, n_rows, settings.rows_per_task))
+
+    def __enter__(self) -> "TreeTrainer":
+        self._rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
+
+    def fit(self, trees: TreeSettings) -> TreeModel:
+        """Every task sends histograms for all open nodes, which for deep trees outweigh its rows. A forest therefore
+        gains more from growing groves side by side than from giving each task fewer rows.
+        """
+        alone = is_single_machine(self._spark)
+        usual_memory = SINGLE_MACHINE_HISTOGRAM_MEGABYTES if alone else CLUSTER_HISTOGRAM_MEGABYTES
+        seed = self._settings.seed
         shared = {
-            "maxDepth": settings.max_depth,
-            "maxBins": settings.max_bins,
+            "maxDepth": trees.max_depth,
+            "maxBins": trees.max_bins,
             "featureSubsetStrategy": "all",
-            "maxMemoryInMB": HISTOGRAM_MEGABYTES,
-            "seed": self._seed,
+            "maxMemoryInMB": self._settings.histogram_megabytes or usual_memory,
         }
-        if settings.model_type == FOREST:
-            learner = RandomForestRegressor(numTrees=settings.n_trees, bootstrap=True, **shared)
+        if trees.model_type == FOREST:
+            firsts = range(0, trees.n_trees, TREES_PER_GROVE)
+            sizes = [min(TREES_PER_GROVE, trees.n_trees - first) for first in firsts]
+            # Spark adds the partition's number to the seed, so the groves' seeds lie far apart.
+            learners = [RandomForestRegressor(numTrees=n, seed=seed + (k << 22), **shared) for k, n in enumerate(sizes)]
         else:
             # Spark fits each tree to twice the residual, so half the rate shrinks the residual by the rate.
-            learner = GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **shared)
-        return TreeModel(settings.model_type, self._encodings, learner.fit(self._laid_out()))
+            learners = [GBTRegressor(maxIter=trees.n_trees, stepSize=trees.learning_rate / 2, seed=seed, **shared)]
+        ensembles = concurrently(self._spark, *[partial(learner.fit, self._rows) for learner in learners])
+        return TreeModel(self._spark, trees.model_type, self._settings.features, self._encodings, ensembles)
 
-    def _laid_out(self) -> DataFrame:
-        """The rows in a layout that depends on them alone, because Spark's resampling follows the layout.
 
-        Every task sends a full set of histograms, so their number grows only with the root of the row count until
-        memory requires more. Sorting puts rows that take the same branches together, which speeds up deep trees.
-        """
-        n_tasks = math.ceil(max(math.sqrt(self._n_rows / ROWS_FOR_ONE_TASK), self._n_rows / MOST_ROWS_PER_TASK))
-        ordered = self._rows.repartition(n_tasks, "id").sortWithinPartitions("inputs", "id")
-        return ordered.select(array_to_vector("inputs").alias("features"), "label")
+def tree_task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """A task per `rows_per_task` until the session's partitions are filled, and then as many as memory requires."""
+    filling = min(math.ceil(n_rows / rows_per_task), int(shuffle_partitions(spark)))
+    return max(filling, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+
+
+def _laid_out(encoded: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows in a layout that does not depend on how they were stored, because Spark's resampling follows it.
+
+    Sorting puts rows that take the same branches together, which speeds up deep trees.
+    """
+    ordered = encoded.repartition(n_tasks, "id").sortWithinPartitions("inputs", "id")
+    return ordered.select(array_to_vector("inputs").alias("features"), "label")
 
 
-def _size() -> Column:
-    return at_least(STUDENTS, 1)
+def _size(features: Sequence[str]) -> Column:
+    return at_least(STUDENTS, 1) if STUDENTS in features else F.lit(1)
 
 
 def _label() -> Column:
     return F.col("target").cast("double").alias("label")
 
 
-def _lifts(examples: DataFrame, category: str, overall_rate: float, mean_target: float) -> DataFrame:
-    expected = overall_rate * F.sum(_size())
+def _lifts(examples: DataFrame, category: str, expected: Column, mean_target: float) -> DataFrame:
     lift = F.try_divide(F.sum("target") - expected, expected + PRIOR_ROWS * mean_target)
     return examples.groupBy(category).agg(lift.alias("code"))
 
 
-def _inputs() -> Column:
+def _inputs(features: Sequence[str]) -> Column:
     """The school enters as its size weighted by its lift, a product that shallow trees could not form.
 
     Spark splits at quantiles, which lumps together the few very large schools, where most of the squared error
     lies. So the product is given a second time, in classes of equal ratio.
     """
-    demand = (1 + F.col(code_of(SCHOOL))) * _size()
-    demand_class = F.floor(F.log(SIZE_CLASS_RATIO, at_least(demand, 1)))
-    values = [demand, demand_class, F.col(code_of(LABEL)), *map(F.col, NUMERIC_FEATURES)]
+    demand = (1 + F.col(code_of(SCHOOL))) * _size(features)
+    coded = {SCHOOL: [demand, F.floor(F.log(SIZE_CLASS_RATIO, at_least(demand, 1)))], LABEL: [F.col(code_of(LABEL))]}
+    values = [value for name in categories_among(features) for value in coded[name]]
+    values += map(F.col, numeric_among(features))
     return F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in values])

@@ -1,6 +1,6 @@
 """The rows that models learn from and the rows they are asked about."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,31 +27,53 @@ from termcast.schema import (
     require_columns,
 )
 
-# The term's own enrolment and its breakdowns are not known when a forecast is needed.
-LEAKING_COLUMNS = (ENROLLMENT, *STUDY_YEAR_COUNTS, *REASON_COUNTS)
+# The breakdowns of a term's enrolment are not known yet when a forecast is needed.
+LEAKING_COLUMNS = (*STUDY_YEAR_COUNTS, *REASON_COUNTS)
 UNUSED_COLUMNS = ("year", DATE)
 
 
+def feature_list(names: Iterable[str]) -> tuple[str, ...]:
+    """The names once each and in a fixed order. Raises `ValueError` if there are none or one gives the target away."""
+    names = set(names)
+    if leaking := names & {*LEAKING_COLUMNS, NEXT_ENROLLMENT, "target"}:
+        raise ValueError(f"These columns leak the outcome and cannot be features: {', '.join(sorted(leaking))}")
+    if not names or DATE in names:
+        raise ValueError(f"A model needs at least one feature, and only numbers besides {' and '.join(CATEGORIES)}")
+    return (*[name for name in FEATURES if name in names], *sorted(names.difference(FEATURES)))
+
+
+def categories_among(features: Sequence[str]) -> tuple[str, ...]:
+    return tuple(name for name in CATEGORIES if name in features)
+
+
+def numeric_among(features: Sequence[str]) -> tuple[str, ...]:
+    return tuple(name for name in features if name not in CATEGORIES)
+
+
 def modelling_table(terms: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """id, the features as stored and the next row's enrolment, without the leaking and unused columns."""
-    require_columns(terms, ["id", *features, *LEAKING_COLUMNS, *UNUSED_COLUMNS], "preprocessing")
+    require_columns(terms, ["id", *features, ENROLLMENT, *LEAKING_COLUMNS, *UNUSED_COLUMNS], "preprocessing")
     return with_next_row_target(terms).select("id", *features, NEXT_ENROLLMENT)
 
 
-def has_numeric_features() -> Column:
-    return all_of(is_finite(name) for name in NUMERIC_FEATURES)
+def has_numeric_features(features: Sequence[str] = FEATURES) -> Column:
+    return all_of(is_finite(name) for name in numeric_among(features))
+
 
+def examples_of(terms: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows a model can learn from, which have all `features` present and finite and a `target`.
 
-def examples_of(terms: DataFrame) -> DataFrame:
-    """The rows a model can learn from: id, date, all features present and finite, and the `target`."""
-    require_columns(terms, ["id", DATE, ENROLLMENT, *FEATURES], "training")
-    rows = with_next_row_target(terms, "target")
-    return rows.where(all_present(CATEGORIES) & has_numeric_features()).select("id", DATE, *FEATURES, "target")
+    They keep their id, their date and the usual features as well, by which errors are broken down.
+    """
+    columns = list(dict.fromkeys(["id", DATE, *[name for name in FEATURES if name in terms.columns], *features]))
+    require_columns(terms, [*columns, SCHOOL, ENROLLMENT], "training")
+    usable = all_present(categories_among(features)) & has_numeric_features(features)
+    return with_next_row_target(terms, "target").where(usable).select(*columns, "target")
 
 
-def latest_terms(terms: DataFrame) -> DataFrame:
+def latest_terms(terms: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each school's most recent dated row, from which its forecasts start."""
-    columns = ["id", DATE, ENROLLMENT, *FEATURES]
+    columns = list(dict.fromkeys(["id", DATE, ENROLLMENT, *FEATURES, *features]))
     require_columns(terms, columns, "forecasting")
     return last_per_key(keyed(terms.select(*columns)), [SCHOOL], [DATE, "id"])
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from termcast.schema import CATEGORIES, NUMERIC_FEATURES, POPULATIONS
+from termcast.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES, POPULATIONS
 
 NUMERIC = list(NUMERIC_FEATURES)
 
@@ -45,16 +45,18 @@ class Ridge:
     weights: dict[tuple[str, str], float]
 
     @classmethod
-    def fit(cls, rows: pd.DataFrame, penalty: float = 1.0) -> "Ridge":
-        columns = {(name, ""): rows[name] for name in NUMERIC}
-        columns |= {(name, level): rows[name] == level for name in CATEGORIES for level in rows[name].unique()}
+    def fit(cls, rows: pd.DataFrame, penalty: float = 1.0, features=FEATURES) -> "Ridge":
+        columns = {(name, ""): rows[name] for name in features if name not in CATEGORIES}
+        for name in set(CATEGORIES) & set(features):
+            columns |= {(name, level): rows[name] == level for level in rows[name].unique()}
         design, target = np.column_stack(list(columns.values())).astype(float), rows.target.to_numpy()
         stacked = np.vstack([design - design.mean(axis=0), np.sqrt(penalty) * np.eye(len(columns))])
         weights = np.linalg.lstsq(stacked, np.append(target - target.mean(), np.zeros(len(columns))))[0]
         return cls(dict(zip(columns, weights)) | {("intercept", ""): target.mean() - design.mean(axis=0) @ weights})
 
     def predict(self, rows: pd.DataFrame) -> pd.Series:
-        total = self.weights["intercept", ""] + sum(rows[name] * self.weights[name, ""] for name in NUMERIC)
+        numeric = [name for name, _ in self.weights if name not in (*CATEGORIES, "intercept")]
+        total = self.weights["intercept", ""] + sum(rows[name] * self.weights[name, ""] for name in numeric)
         for name in CATEGORIES:
             total = total + np.array([self.weights.get((name, level), 0.0) for level in rows[name]])
         return total.where(np.isfinite(total))

@@ -5,12 +5,14 @@ import pandas as pd
 import pytest
 
 from termcast import jobs
-from termcast.models import least_squares
+from termcast.models import offsets
 from termcast.models.linear import fit_linear
 from termcast.schema import FEATURES, METRICS, POPULATIONS
+from termcast.sources.scratch import materialize
 from termcast.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import NUMERIC, Ridge
+from tests.comparing import assert_same_rows
 from tests.tables import LABELS, numbered, term
 
 
@@ -60,22 +62,37 @@ def test_a_large_offset_changes_only_the_intercept(spark, awkward_data):
     assert weights == pytest.approx(expected, abs=1e-7)
 
 
-@pytest.mark.parametrize("penalty", [0.0, 1.0])
-def test_too_many_labels_for_a_matrix_are_solved_by_iteration(spark, monkeypatch, penalty):
-    monkeypatch.setattr(least_squares, "MAX_MATRIX_ENTRIES", 12**2)
+@pytest.mark.parametrize(("n_rows", "excess", "step"), [(1, 10**8, 1), (60, 10**6, 1), (60, 10**6, -1)])
+def test_absurd_rows_stored_first_or_last_do_not_spoil_the_fit(spark, small_data, n_rows, excess, step):
+    examples = brute_force.examples(small_data)[[*FEATURES, "target"]]
+    examples.loc[examples.index[:n_rows], [POPULATIONS[0], "total_students_in_school"]] += excess
+    rows = materialize(spark.createDataFrame(examples[::step].reset_index()))
+    plain, ridge = fit_linear(rows, [0.0, 1.0])
+    fitted = plain.predict(rows).toPandas().set_index("id").prediction.sort_index()
+    np.testing.assert_allclose(fitted, Ridge.fit(examples, 0).predict(examples), rtol=0, atol=1e-6)
+    assert weights_of(ridge.coefficients()) == pytest.approx(Ridge.fit(examples).weights, abs=1e-6)
+
+
+def test_iteration_over_too_many_labels_finds_the_same_weights_as_the_matrix(spark, monkeypatch):
     generator = np.random.default_rng(2)
     records = [
         term(f"school {generator.integers(6)}", int(generator.integers(3)), prev_term_enrollment=index)
-        | {"target": int(index + generator.integers(20))}
+        | {"target": int(index + generator.integers(20)), POPULATIONS[0]: int(generator.integers(50))}
         for index in range(40)
     ]
-    examples = pd.DataFrame(records)[[*FEATURES, "target"]]
-    rows = spark.createDataFrame(examples.reset_index())
-    (model,) = fit_linear(rows, [penalty])
-    predicted = model.predict(rows).toPandas().set_index("index").prediction
-    assert_same_series(predicted, Ridge.fit(examples, penalty).predict(examples))
-    sums = model.coefficients().toPandas().groupby("feature").coefficient.sum()
-    assert (sums.school, sums.term_label) == pytest.approx((0, 0), abs=1e-7)
+    examples = pd.DataFrame([*records, term("apart", 3) | {"target": 70}])[[*FEATURES, "target"]]
+    examples["total_students_in_school"] = examples[list(POPULATIONS)].sum(axis=1)
+    rows = materialize(spark.createDataFrame(examples.reset_index()))
+    by_matrix = fit_linear(rows, [0.0, 1.0])
+    monkeypatch.setattr(offsets, "MAX_MATRIX_ENTRIES", 12**2)
+    breaking_the_sum = rows.withColumn("total_students_in_school", rows.total_students_in_school * 10)
+    for penalty, (model, direct) in enumerate(zip(fit_linear(rows, [0.0, 1.0]), by_matrix)):
+        predicted = model.predict(rows).toPandas().set_index("index").prediction
+        assert_same_series(predicted, Ridge.fit(examples, penalty).predict(examples))
+        sums = model.coefficients().toPandas().groupby("feature").coefficient.sum()
+        assert (sums.school, sums.term_label) == pytest.approx((0, 0), abs=1e-7)
+        assert weights_of(model.coefficients()) == pytest.approx(weights_of(direct.coefficients()), abs=1e-8)
+        assert_same_rows(model.predict(breaking_the_sum), direct.predict(breaking_the_sum), tolerance=1e-7)
 
 
 def test_penalty_search(spark, awkward_data):
