@@ -1,8 +1,9 @@
 """Bootstrap intervals for group means, for very many small groups and for groups as large as the table.
 
 A group's rows are first reduced to how often each value occurs, so resampling costs the same for a thousand
-rows as for a billion. A group with too many distinct values for one task is dealt into shards, which draw
-independent Poisson weights; at that size this is indistinguishable from resampling the group as a whole.
+rows as for a billion. A resample is one multinomial draw over those values. Where they are too many for one task,
+they are dealt into shards and the same draw is made in two steps: first how many of the n picks fall to each shard,
+then which values they are.
 """
 
 from collections.abc import Sequence
@@ -33,13 +34,16 @@ def bootstrap_means(
     resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = SEED,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Per non-null key with a known measure: n, mean, and the percentile interval ci_low to ci_high.
 
     A single value has no interval. The draws depend on the seed and the group's values alone, so reruns agree.
+    With `keep_empty`, keys without a known measure get a row too, with n = 0.
     """
     resampler = _Resampler(resamples, [(1 - confidence) / 2, (1 + confidence) / 2], seed)
-    known = keyed(rows, [*keys, measure]).select(*keys, F.col(measure).cast("double").alias("value"))
+    known = keyed(rows, keys if keep_empty else [*keys, measure])
+    known = known.select(*keys, F.col(measure).cast("double").alias("value"))
     counts = materialize(known.groupBy(*keys, "value").agg(F.count("*").alias("times")))
     n_shards = F.ceil(F.count("*") / VALUES_PER_SHARD).alias("n_shards")
     too_varied = counts.groupBy(*keys).agg(n_shards).where(F.col("n_shards") > 1)
@@ -65,7 +69,8 @@ class _Resampler:
 
     def bounds(self, histograms: pa.Array) -> pa.Array:
         """Each histogram's interval. Small groups of equal size share their draws, and so one matrix product."""
-        values, times, offsets = _unpacked(histograms)
+        filled = histograms.value_lengths().to_numpy() > 0
+        values, times, offsets = _unpacked(histograms.filter(filled))
         sizes = np.add.reduceat(times, offsets[:-1])
         ranges = np.column_stack([values[offsets[:-1]], values[offsets[1:] - 1]])
         varied, bounds = ranges[:, 0] < ranges[:, 1], ranges.copy()
@@ -77,16 +82,26 @@ class _Resampler:
         for group in np.flatnonzero(varied & (sizes > SMALL_GROUP_ROWS)):
             cells = slice(offsets[group], offsets[group + 1])
             bounds[group] = self._percentiles(values[cells], times[cells])
-        return _lists(bounds.clip(ranges[:, :1], ranges[:, 1:]).ravel(), 2)
-
-    def shard_sums(self, histograms: pa.Array, shards: pa.Array) -> pa.Array:
-        """Per histogram and resample, the sum of the drawn values and their number."""
+        all_bounds = np.zeros((len(filled), 2))
+        all_bounds[filled] = bounds.clip(ranges[:, :1], ranges[:, 1:])
+        return _lists(all_bounds.ravel(), 2)
+
+    def deal(self, shard_sizes: pa.Array, resamples: pa.Array) -> pa.Array:
+        """For one resample of a group, how many of its picks fall to each shard."""
+        dealt = []
+        for sizes, resample in zip(shard_sizes.to_numpy(zero_copy_only=False), resamples.to_numpy()):
+            generator = np.random.default_rng([self.seed, sizes.sum(), 0, resample])
+            dealt.append(generator.multinomial(sizes.sum(), sizes / sizes.sum()))
+        return pa.array(dealt, pa.list_(pa.int64()))
+
+    def shard_sums(self, histograms: pa.Array, shards: pa.Array, picks: pa.Array) -> pa.Array:
+        """Per shard and resample, the sum of as many drawn values as were dealt to it."""
         values, times, offsets = _unpacked(histograms)
         sums = []
-        for shard, (start, end) in zip(shards.to_numpy(), pairwise(offsets)):
-            weights = np.random.default_rng([self.seed, shard]).poisson(times[start:end], (self.resamples, end - start))
-            sums.append(np.column_stack([weights @ values[start:end], weights.sum(axis=1)]))
-        return _lists(_lists(np.ravel(sums), 2), self.resamples)
+        for shard, dealt, (start, end) in zip(shards.to_numpy(), picks.to_pylist(), pairwise(offsets)):
+            generator, own = np.random.default_rng([self.seed, 1, shard]), times[start:end]
+            sums.append(generator.multinomial(dealt, own / own.sum()) @ values[start:end])
+        return _lists(np.ravel(sums), self.resamples)
 
     def _percentiles(self, values: np.ndarray, times: np.ndarray) -> np.ndarray:
         n = times.sum()
@@ -106,10 +121,11 @@ def _lists(items: np.ndarray | pa.Array, length: int) -> pa.Array:
 
 def _histograms(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with its (value, times) pairs in order; callers keep those to about VALUES_PER_SHARD."""
+    known = F.col("value").isNotNull()
     return counts.groupBy(*keys).agg(
-        F.sum("times").alias("n"),
+        F.sum(F.when(known, F.col("times")).otherwise(0)).alias("n"),
         F.sum(F.col("value") * F.col("times")).alias("total"),
-        F.sort_array(F.collect_list(F.struct("value", "times"))).alias("histogram"),
+        F.sort_array(F.collect_list(F.when(known, F.struct("value", "times")))).alias("histogram"),
     )
 
 
@@ -120,16 +136,23 @@ def _resample_whole(counts: DataFrame, keys: Sequence[str], resampler: _Resample
 
 
 def _resample_in_shards(counts: DataFrame, keys: Sequence[str], resampler: _Resampler) -> DataFrame:
-    shards = _histograms(counts.withColumn("shard", F.pmod(F.xxhash64("value"), "n_shards")), [*keys, "shard"])
+    shard_key = [*keys, "shard"]
+    shards = _histograms(counts.withColumn("shard", F.pmod(F.xxhash64("value"), "n_shards")), shard_key).where("n > 0")
+    groups = shards.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("shards"))
+    dealt = (
+        groups.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resampler.resamples))))
+        .withColumn("picks", F.arrow_udf(resampler.deal, "array<bigint>")("shards.n", "resample"))
+        .select(*keys, "resample", F.inline(F.arrays_zip("shards.shard", "picks")))
+        .groupBy(shard_key)
+        .agg(F.sort_array(F.collect_list(F.struct("resample", "picks")))["picks"].alias("picks"))
+    )
+    sums = F.arrow_udf(resampler.shard_sums, "array<double>")("histogram", "shard", "picks")
+    n = F.sum("n")
     means = (
-        shards.withColumn("sums", F.arrow_udf(resampler.shard_sums, "array<array<double>>")("histogram", "shard"))
-        .select(*keys, "n", "total", F.posexplode("sums").alias("resample", "drawn"))
+        shards.join(dealt, shard_key)
+        .select(*keys, "n", "total", F.posexplode(sums).alias("resample", "drawn"))
         .groupBy(*keys, "resample")
-        .agg(
-            F.sum("n").alias("n"),
-            (F.sum("total") / F.sum("n")).alias("mean"),
-            F.try_divide(F.sum(F.col("drawn")[0]), F.sum(F.col("drawn")[1])).alias("resampled"),
-        )
+        .agg(n.alias("n"), (F.sum("total") / n).alias("mean"), (F.sum("drawn") / n).alias("resampled"))
     )
     return means.groupBy(*keys).agg(
         F.max("n").alias("n"), F.max("mean").alias("mean"), F.percentile("resampled", resampler.tails).alias("bounds")

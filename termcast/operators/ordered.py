@@ -41,7 +41,7 @@ class Slices:
         rows: DataFrame,
         group: Sequence[str],
         order: Sequence[Column | str],
-        at_least: int = MIN_SLICES,
+        at_least: int = 1,
         **extras: str,
     ):
         self._group = group
@@ -62,9 +62,9 @@ class Slices:
         return all_of([cut.isNotNull(), *[cut["key"][name].eqNullSafe(F.col(name)) for name in self._group]])
 
 
-def slice_count(n_rows: int, at_least: int = MIN_SLICES) -> int:
+def slice_count(n_rows: int, at_least: int = 1) -> int:
     """Slices grow both in number and in size until they hold MAX_ROWS_PER_SLICE rows, and then in number only."""
-    return max(at_least, math.isqrt(n_rows) // 8, n_rows // MAX_ROWS_PER_SLICE)
+    return max(at_least, MIN_SLICES, math.isqrt(n_rows) // 8, n_rows // MAX_ROWS_PER_SLICE)
 
 
 def _sample_cuts(rows: DataFrame, group_hash: Column, cut: Column, at_least: int) -> tuple[Column, int, list[int]]:

@@ -58,10 +58,17 @@ def test_result_does_not_depend_on_the_number_of_slices(rows, monkeypatch):
     assert_same_rows(with_position(rows, ["owner"], ORDER, "place"), many)
 
 
-def test_the_largest_number_of_slices_can_be_planned(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 1)
-    numbered = with_serial_number(spark.range(4 * ordered.MAX_SLICES), ["id"], "place", start=0)
-    assert numbered.where("place = id").count() == 4 * ordered.MAX_SLICES
+def test_very_many_slices_can_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_SLICE", 3)
+    numbered = with_serial_number(spark.range(2**16), ["id"], "place", start=0)
+    assert numbered.where("place = id").count() == 2**16
+
+
+def test_slices_are_even_and_their_number_has_no_limit(spark):
+    slices = ordered.Slices(spark.range(100_000), [], ["id"])
+    sizes = [row[1] for row in slices.rows.groupBy("_slice").count().collect()]
+    assert max(sizes) < 2.5 * 100_000 / len(sizes)
+    assert 10**13 / ordered.slice_count(10**13) <= ordered.MAX_ROWS_PER_SLICE
 
 
 def test_one_group_is_spread_over_all_tasks(spark, configure):

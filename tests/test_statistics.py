@@ -72,6 +72,16 @@ def test_a_group_with_very_many_values_is_sharded_and_repeatable(spark):
     assert_same_rows(bootstrap_means(rows.repartition(3), ["owner"], "id"), bars, tolerance=0)
 
 
+def test_shards_draw_from_the_exact_bootstrap_distribution(spark, monkeypatch):
+    monkeypatch.setattr("termcast.operators.bootstrap.VALUES_PER_SHARD", 2)
+    values = [0, 0, 1, 2, 3, 5, 8, 13, 400] * 3
+    rows = spark.createDataFrame([("only", value) for value in [*values, None]], "owner string, amount bigint")
+    (bar,) = bootstrap_means(rows, ["owner"], "amount", keep_empty=True).collect()
+    means = np.random.default_rng(1).choice(values, (50_000, len(values))).mean(axis=1)
+    limits = np.percentile(means, [0.5, 6, 94, 99.5])
+    assert bar.n == len(values) and limits[0] <= bar.ci_low <= limits[1] and limits[2] <= bar.ci_high <= limits[3]
+
+
 def test_error_quantiles_are_within_their_rank_error(spark, any_data):
     log = brute_force.table(any_data, "forecast_log").dropna(subset=["model_type", "school"])
     log = log[np.isfinite(log.predicted_enrollment) & (log.issued_at < log.target_date)]
