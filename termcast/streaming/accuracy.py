@@ -10,20 +10,18 @@ from termcast.operators.forecasts import PREDICTED, TARGET_KEY, actuals_of, stan
 from termcast.operators.keyed import UPDATE_ORDER, keyed, winning_updates
 from termcast.runtime import concurrently
 from termcast.schema import DATE, ENROLLMENT, SCHOOL, TERM_KEY
-from termcast.sources.table import MergingTable
+from termcast.sources.merging import KEY_GROUPS, MergingTable, key_group
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
 from termcast.streaming.replay import replay
 
-SCHOOL_GROUPS = 4096
-
 
 class ForecastAccuracy(StreamJob):
     """Keeps `metrics` per model type, whichever of a forecast and its actual comes first.
 
     A stream-to-stream join could not take back a pair once either side is restated, so both sides are kept as
     tables. Error sums are stored per cell, a term and one of a fixed number of groups of schools. A batch sums
-    its cells afresh; subtracting withdrawn errors would let rounding build up over the life of the stream.
+    its cells afresh from the buckets that hold them; subtracting withdrawn errors would let rounding build up.
     """
 
     name = "forecast_accuracy"
@@ -31,8 +29,8 @@ class ForecastAccuracy(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.forecasts = MergingTable(self.table("forecasts"), standing_forecasts)
-        self.reports = MergingTable(self.table("reports"), winning_updates)
+        self.forecasts = MergingTable(self.table("forecasts"), standing_forecasts, [SCHOOL])
+        self.reports = MergingTable(self.table("reports"), winning_updates, [SCHOOL])
         self.cells = self.table("cells")
         self.metrics = self.table("metrics")
 
@@ -48,11 +46,11 @@ class ForecastAccuracy(StreamJob):
         )
         touched = batch.select(_cell(F.coalesce("target_date", DATE)).alias("touched")).distinct()
 
-        def in_touched_cells(rows: DataFrame, date: str) -> DataFrame:
-            return rows.join(touched, _cell(F.col(date)) == F.col("touched"), "left_semi")
+        def in_touched_cells(side: MergingTable, date: str) -> DataFrame:
+            return side.pile(around=batch).join(touched, _cell(F.col(date)) == F.col("touched"), "left_semi")
 
-        forecasts = standing_forecasts(in_touched_cells(self.forecasts.table.read(), "target_date"))
-        actuals = actuals_of(winning_updates(in_touched_cells(self.reports.table.read(), DATE)))
+        forecasts = standing_forecasts(in_touched_cells(self.forecasts, "target_date"))
+        actuals = actuals_of(winning_updates(in_touched_cells(self.reports, DATE)))
         pairs = forecasts.join(actuals, list(TARGET_KEY)).withColumn("cell", _cell(F.col("target_date")))
         cells = pairs.groupBy("cell", "model_type").agg(*error_sums("actual", PREDICTED))
         if self.cells.exists():
@@ -64,7 +62,7 @@ class ForecastAccuracy(StreamJob):
 
 
 def _cell(date: Column) -> Column:
-    return F.unix_date(date).cast("bigint") * SCHOOL_GROUPS + F.pmod(F.xxhash64(SCHOOL), F.lit(SCHOOL_GROUPS))
+    return F.unix_date(date).cast("bigint") * KEY_GROUPS + key_group([SCHOOL])
 
 
 def stream_forecast_accuracy(

@@ -10,8 +10,9 @@ from termcast.functions.values import any_of
 from termcast.operators.keyed import unkeyed, winning_updates
 from termcast.plans.ingest.file_loads import REJECTED_LINES, TRACED_TERM_SCHEMA, load_lines
 from termcast.runtime import concurrently
+from termcast.schema import SCHOOL
 from termcast.sources.deliveries import lines_of_files
-from termcast.sources.table import MergingTable
+from termcast.sources.merging import MergingTable
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
 from termcast.streaming.redelivery import once_per_id
@@ -51,7 +52,8 @@ class TermUpserts(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.current = MergingTable(self.table("current"), partial(winning_updates, n_updates=F.sum("n_updates")))
+        combine = partial(winning_updates, n_updates=F.sum("n_updates"))
+        self.current = MergingTable(self.table("current"), combine, [SCHOOL])
         self.quarantine = self.table("unkeyed_updates")
 
     def transform(self, stream: DataFrame) -> DataFrame:

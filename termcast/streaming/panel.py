@@ -1,9 +1,12 @@
 """Figures that start from the stored terms and follow the update feed.
 
 Both jobs keep the update that stands for each key. Taking the later of two updates gives the same answer in
-any order and any number of times, so redelivered rows need no state of their own.
+any order and any number of times, so redelivered rows need no state of their own. Their tables are in buckets by
+school, and a batch reads only the buckets of the schools it mentions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from termcast.functions.values import differs
 from termcast.operators.keyed import UPDATE_ORDER, current_terms, last_per_key, winning_updates
 from termcast.operators.panel import next_measure, with_lags
 from termcast.schema import DATE, ENROLLMENT, NEXT_ENROLLMENT, SCHOOL, TERM_KEY
+from termcast.sources.merging import MergingTable
 from termcast.sources.scratch import materialize
-from termcast.sources.table import MergingTable
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
 from termcast.streaming.replay import replay
@@ -37,11 +40,12 @@ class DashboardTotals(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.reports = MergingTable(self.table("reports"), winning_updates)
+        self.reports = MergingTable(self.table("reports"), winning_updates, [SCHOOL])
         self.totals = self.table("totals")
-        stored = self.reports.table.replace(_stored_reports(workspace), START_TAG)
-        starting = self._contributions(stored, 1).withColumn("change_from_stored", F.lit(0))
-        self.totals.replace(self._summed(starting), START_TAG)
+        if not self.totals.has(START_TAG):
+            self.reports.merge(_stored_reports(workspace), START_TAG)
+            starting = self._contributions(self.reports.pile(), 1).withColumn("change_from_stored", F.lit(0))
+            self.totals.replace(self._summed(starting), START_TAG)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_REPORT)
@@ -87,9 +91,10 @@ class LagsAndTargets(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.features = MergingTable(self.table("features"), lambda rows: last_per_key(rows, TERM_KEY, ["revision"]))
+        last_revisions = partial(last_per_key, keys=TERM_KEY, order=["revision"])
+        self.features = MergingTable(self.table("features"), last_revisions, [SCHOOL])
         starting = self._derived(_stored_reports(workspace))
-        self.features.table.replace(starting.withColumn("revision", F.lit(0)), START_TAG)
+        self.features.merge(starting.withColumn("revision", F.lit(0)), START_TAG)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_REPORT)
@@ -99,7 +104,7 @@ class LagsAndTargets(StreamJob):
         known = self.features.current(matching=batch.select(SCHOOL)).select(*_REPORT, content.alias("before"))
         merged = winning_updates(known.unionByName(batch, allowMissingColumns=True), before=F.max("before"))
         changed = self._derived(merged).where(differs("before", content)).drop("before")
-        self.features.merge(changed.withColumn("revision", F.lit(len(self.features.table.parts()))), tag)
+        self.features.merge(changed.withColumn("revision", F.lit(self.features.table.version())), tag)
 
     def result(self) -> DataFrame:
         return self.features.current().select(*TERM_KEY, ENROLLMENT, *LAGS, NEXT_ENROLLMENT)

@@ -1,21 +1,16 @@
 """Counting redelivered rows once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+READER_GROUPS = 256
 
 
 def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
     """The first row of every id, however much later its copies arrive.
 
-    On a stream, `dropDuplicates` has no partial step and would send all copies of a row to one task. So each
-    task first thins out the copies in what it reads.
+    On a stream, `dropDuplicates` has no partial step and would send all copies of a row to one task. So the copies
+    are first thinned out per group of reading tasks, which leaves at most READER_GROUPS of them to meet.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
+    grouped = stream.withColumn("_reader", F.spark_partition_id() % READER_GROUPS)
+    return grouped.dropDuplicates([id_column, "_reader"]).drop("_reader").dropDuplicates([id_column])

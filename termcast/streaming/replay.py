@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termcast.functions.values import count_true
 from termcast.runtime import concurrently
@@ -35,6 +36,13 @@ def replay(job: StreamJob, batches: int = 3) -> DataFrame:
     return job.result()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that was released before this call."""
+    # The first wait can be ended by a look at the folder that began before the last release.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class Inbox:
     """A watched folder into which a stored feed is released one delivery at a time."""
 
@@ -51,7 +59,7 @@ class Inbox:
                 # An empty feed still arrives, as one empty file, so that the job gets to create its tables.
                 self._rows.write.mode("append").parquet(f"{self._folder}/delivery-0")
             delivery = count_true(arrival > end for end in ends or [])
-            self._waiting.replace(self._rows.withColumn("delivery", delivery), partition_by=["delivery"])
+            self._waiting.replace(self._rows.withColumn("delivery", delivery), partition_by="delivery")
         files.make_folder(self._spark, self._folder)
 
     def receive(self, delivery: int) -> bool:

@@ -15,13 +15,13 @@ from termcast.operators.features import examples_of, with_derived_inputs
 from termcast.operators.keyed import current_terms, winning_updates, with_new_ids
 from termcast.plans.training.selection import select_model
 from termcast.runtime import small_table
-from termcast.schema import DATE, ENROLLMENT, FEATURES, TERM_KEY
+from termcast.schema import DATE, ENROLLMENT, FEATURES, SCHOOL, TERM_KEY
+from termcast.sources.merging import MergingTable
 from termcast.sources.scratch import materialize
-from termcast.sources.table import MergingTable
 from termcast.sources.workspace import Workspace
 from termcast.streaming.job import StreamJob
 from termcast.streaming.redelivery import once_per_id
-from termcast.streaming.replay import Inbox
+from termcast.streaming.replay import Inbox, catch_up
 
 _TRAININGS = "version int, updates_seen bigint, terms_used bigint"
 
@@ -39,7 +39,8 @@ class Retrainer(StreamJob):
         super().__init__(workspace)
         self.settings = settings
         self.growth = growth
-        self.updates = MergingTable(self.table("updates"), partial(winning_updates, n_updates=F.sum("n_updates")))
+        combine = partial(winning_updates, n_updates=F.sum("n_updates"))
+        self.updates = MergingTable(self.table("updates"), combine, [SCHOOL])
         self.trainings = self.table("trainings")
         if not self.trainings.exists():
             self._train(current_terms(workspace.terms.read()), version=1, updates_seen=0)
@@ -49,21 +50,23 @@ class Retrainer(StreamJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         self.updates.merge(winning_updates(batch, n_updates=F.count("*")), tag)
-        updates_seen = self.updates.table.read().agg(F.sum("n_updates")).first()[0] or 0
+        updates_seen = self.updates.pile().agg(F.sum("n_updates")).first()[0] or 0
         last = self.trainings.read().orderBy(F.desc("version")).first()
         if updates_seen - last.updates_seen > self.growth * last.terms_used:
             stored = current_terms(self.workspace.terms.read())
-            overlaid = winning_updates(stored.unionByName(self.updates.table.read(), allowMissingColumns=True))
+            overlaid = winning_updates(stored.unionByName(self.updates.pile(), allowMissingColumns=True))
             self._train(overlaid, last.version + 1, updates_seen)
 
     def result(self) -> DataFrame:
         return self.trainings.read()
 
     def _train(self, panel: DataFrame, version: int, updates_seen: int) -> None:
-        terms = materialize(with_new_ids(materialize(panel.select(DATE, ENROLLMENT, *FEATURES)), TERM_KEY, after=0))
+        features = self.settings.features
+        panel = materialize(panel.select(*dict.fromkeys([DATE, ENROLLMENT, *FEATURES, *features])))
+        terms = materialize(with_new_ids(panel, TERM_KEY, after=0))
         tag = f"{self.name}-v{version}"
         if not ModelStore(self.workspace).registry.has(tag):
-            select_model(self.workspace, materialize(examples_of(terms)), self.settings, f"v{version}", tag)
+            select_model(self.workspace, materialize(examples_of(terms, features)), self.settings, f"v{version}", tag)
         entry = {"version": version, "updates_seen": updates_seen, "terms_used": terms.count()}
         self.trainings.append(small_table(self.spark, [entry], _TRAININGS), tag)
 
@@ -105,18 +108,20 @@ def stream_retrain_and_swap(
     """Answer the what-if requests while the update feed retrains the model; each answer names the model that gave it.
 
     The scorer keeps running throughout, and a new model is selected whenever the updates since the last one
-    exceed `growth` times its training terms.
+    exceed `growth` times its training terms. Requests go on arriving while a model is trained and swapped in.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     retrainer, scorer = Retrainer(workspace, settings, growth), SwappingScorer(workspace)
-    updates, requests = Inbox(retrainer, "term_updates", batches), Inbox(scorer, "scenario_requests", batches)
+    updates, requests = Inbox(retrainer, "term_updates", batches), Inbox(scorer, "scenario_requests", 2 * batches)
     scoring = scorer.start(requests.stream(), processingTime="250 milliseconds")
     try:
         for delivery in range(batches):
-            requests.receive(delivery)
-            scoring.processAllAvailable()
-            if updates.receive(delivery):
-                retrainer.start(updates.stream()).awaitTermination()
+            updates.receive(delivery)
+            training = retrainer.start(updates.stream())
+            requests.receive(2 * delivery)
+            training.awaitTermination()
+            requests.receive(2 * delivery + 1)
+        catch_up(scoring)
     finally:
         scoring.stop()
     return scorer.result()

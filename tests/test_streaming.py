@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,19 @@ from termcast import jobs
 from termcast.models.settings import RIDGE_ONLY
 from termcast.models.store import ModelStore
 from termcast.plans.scoring.model_choice import saved_or_ridge
+from termcast.runtime import small_table
+from termcast.sources.table import Table
 from termcast.sources.workspace import Workspace
 from termcast.streaming.accuracy import ForecastAccuracy
 from termcast.streaming.ingest import FileIngest, SumRuleMonitor, TermUpserts
 from termcast.streaming.models import ModelRefresh, ScenarioScorer
 from termcast.streaming.panel import DashboardTotals, LagsAndTargets
+from termcast.streaming.replay import Inbox, catch_up
+from termcast.streaming.retraining import Retrainer, SwappingScorer
 from tests import brute_force
 from tests.comparing import assert_same_rows, sql_result
 from tests.stopping import stopped_before_finishing
-from tests.tables import SCHEMAS, read_records
+from tests.tables import NOON, SCHEMAS, read_records, term
 
 
 @pytest.fixture
@@ -35,7 +40,7 @@ def run_roughly(make_job, workspace, stop_at: str):
         random.Random(3).shuffle(records)
         Path(workspace.path(feed)).mkdir(parents=True)
 
-    def catch_up():
+    def run():
         read = workspace.spark.readStream
         streams = [read.schema(workspace.source(feed).schema).parquet(workspace.path(feed)) for feed in feeds]
         make_job(workspace).start(*streams).awaitTermination()
@@ -46,9 +51,9 @@ def run_roughly(make_job, workspace, stop_at: str):
             pq.write_table(delivery, workspace.path(f"{feed}/{batch}.parquet"))
         if batch == 1:
             with stopped_before_finishing(stop_at):
-                catch_up()
+                run()
         else:
-            catch_up()
+            run()
     return make_job(workspace)
 
 
@@ -66,6 +71,18 @@ def test_result_equals_the_batch_answer(workspace, job, name, stop_at):
     assert_same_rows(run_roughly(job, workspace, stop_at).result(), sql_result(name, workspace.data_dir))
 
 
+@pytest.mark.parametrize("make_job", [DashboardTotals, LagsAndTargets, ForecastAccuracy])
+def test_a_batch_of_one_school_reads_one_bucket(workspace, make_job, monkeypatch):
+    job = make_job(workspace)
+    *others, updates = map(workspace.source, job.feeds)
+    job.process(job.transform(*others, updates), "everything")
+    read, load = [], Table._load
+    monkeypatch.setattr(Table, "_load", lambda table, names, *rest: read.extend(names) or load(table, names, *rest))
+    update = small_table(workspace.spark, [term("Busy", 3, 99) | {"update_id": 10**6, "sent_at": NOON}], updates.schema)
+    job.process(job.transform(*[feed.limit(0) for feed in others], update), "one-school")
+    assert len({Path(name).name for name in read if "bucket" in name}) == 1
+
+
 def test_upserts_account_for_every_update_once(workspace):
     job = run_roughly(TermUpserts, workspace, "unkeyed_updates")
     assert_same_rows(job.result(), sql_result("stream_upsert_terms", workspace.data_dir))
@@ -129,3 +146,37 @@ def test_the_model_is_swapped_without_dropping_a_request(spark, workspace):
     by_current = jobs.score_scenarios(spark, workspace.data_dir, workspace.work_dir).toPandas().set_index("request_id")
     agrees = np.isclose(answers.prediction, by_current.raw_prediction[answers.index])
     assert (agrees == (answers.model_version == "v2"))[answers.prediction.notna()].all()
+
+
+def test_requests_are_answered_during_training_and_across_the_swap(workspace, monkeypatch):
+    retrainer, scorer = Retrainer(workspace, RIDGE_ONLY, growth=0.0), SwappingScorer(workspace)
+    updates, requests = Inbox(retrainer, "term_updates", 1), Inbox(scorer, "scenario_requests", 3)
+    promote, append, in_flight, swapped = ModelStore.promote, scorer.answers.append, Event(), Event()
+
+    def held_until_swapped(answers, tag):
+        in_flight.set()
+        assert swapped.wait(120)
+        append(answers, tag)
+
+    def promote_amid_requests(*arguments):
+        requests.receive(0)
+        catch_up(scoring)
+        monkeypatch.setattr(scorer.answers, "append", held_until_swapped)
+        requests.receive(1)
+        assert in_flight.wait(120)
+        promote(*arguments)
+        requests.receive(2)
+        swapped.set()
+
+    monkeypatch.setattr(ModelStore, "promote", promote_amid_requests)
+    scoring = scorer.start(requests.stream(), processingTime="250 milliseconds")
+    try:
+        updates.receive(0)
+        retrainer.start(updates.stream()).awaitTermination()
+        catch_up(scoring)
+    finally:
+        scoring.stop()
+    batches = [scorer.answers.written(f"batch-{number}").collect() for number in range(3)]
+    assert [{row.model_version for row in batch} for batch in batches] == [{"v1"}, {"v1"}, {"v2"}]
+    answered = sorted(row.request_id for batch in batches for row in batch)
+    assert answered == list(brute_force.requests(workspace.data_dir).index)
