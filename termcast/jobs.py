@@ -21,6 +21,7 @@ from termcast.plans.insights.dashboard import (
     dashboard_overview,
     enrollment_mix_by_term,
 )
+from termcast.plans.insights.publishing import publish_dashboard_data
 from termcast.plans.insights.schools import school_term_effects, school_trend_models, school_year_growth, seasonal_index
 from termcast.plans.monitoring.accuracy import (
     baseline_forecast_metrics,
@@ -30,13 +31,17 @@ from termcast.plans.monitoring.accuracy import (
     live_vs_logged_accuracy,
     worst_forecast_misses,
 )
+from termcast.plans.monitoring.evaluation import evaluate_on_current_table
 from termcast.plans.monitoring.registries import registry_report, registry_to_history
 from termcast.plans.monitoring.runs import best_run_per_version, metric_history_changes
 from termcast.plans.quality.distributions import column_profile, feature_drift, scenario_coverage_check
 from termcast.plans.quality.histories import duplicate_term_keys, lag_audit, term_gaps
+from termcast.plans.quality.repairs import fill_missing_terms, unify_spellings
 from termcast.plans.quality.rules import calendar_mismatches, repair_totals, sum_rule_check, validate_and_quarantine
+from termcast.plans.scoring.closing import issue_term_forecasts
 from termcast.plans.scoring.forecasts import predict_next_term, recursive_forecast
-from termcast.plans.scoring.what_if import credit_sweep, feature_importance, score_scenarios
+from termcast.plans.scoring.what_if import credit_sweep, feature_importance, score_feature_table, score_scenarios
+from termcast.plans.training.feature_lists import compare_feature_lists
 from termcast.plans.training.selection import (
     evaluate_and_log,
     holdout_errors_by_segment,
@@ -64,84 +69,91 @@ from termcast.streaming.panel import stream_dashboard_totals, stream_lags_and_ta
 from termcast.streaming.retraining import stream_retrain_and_swap
 
 __all__ = [
-    "full_run",
-    "load_term_files",
-    "csv_reject_report",
-    "build_term_dataset",
-    "export_terms_csv",
-    "resume_file_load",
+    "active_schools_approx",
+    "allocate_study_years",
     "append_new_terms",
-    "upsert_terms",
-    "compact_terms_table",
-    "column_profile",
-    "feature_drift",
-    "scenario_coverage_check",
-    "duplicate_term_keys",
-    "lag_audit",
-    "term_gaps",
-    "sum_rule_check",
-    "validate_and_quarantine",
-    "repair_totals",
+    "baseline_forecast_metrics",
+    "best_model_per_school",
+    "best_run_per_version",
+    "boosting_learning_curve",
+    "build_term_dataset",
     "calendar_mismatches",
-    "train_test_split",
-    "one_hot_features",
-    "allocate_study_years",
-    "compulsory_pool",
-    "intake_vs_plan",
-    "cohort_retention",
-    "preprocess_features",
-    "target_alignment",
     "calendar_targets",
-    "refresh_targets",
-    "eda_report",
-    "feature_target_correlation",
-    "school_mean_bootstrap",
-    "season_mean_bootstrap",
-    "trend_band_bootstrap",
-    "dashboard_overview",
+    "cohort_retention",
+    "column_profile",
+    "compact_terms_table",
+    "compare_feature_lists",
+    "compulsory_pool",
+    "credit_sweep",
+    "cross_validate_candidates",
+    "csv_reject_report",
     "dashboard_insights",
+    "dashboard_overview",
+    "duplicate_term_keys",
+    "eda_report",
     "enrollment_mix_by_term",
-    "active_schools_approx",
-    "school_year_growth",
-    "seasonal_index",
-    "school_trend_models",
-    "school_term_effects",
-    "train_select_model",
     "evaluate_and_log",
-    "holdout_errors_by_segment",
-    "retrain_and_promote",
-    "linear_regression_fit",
-    "ridge_coefficients",
-    "random_forest_fit",
-    "gradient_boosting_fit",
-    "boosting_learning_curve",
-    "tune_tree_models",
-    "cross_validate_candidates",
-    "ridge_penalty_search",
-    "rolling_backtest",
-    "prediction_intervals",
-    "predict_next_term",
-    "recursive_forecast",
-    "score_scenarios",
-    "credit_sweep",
+    "evaluate_on_current_table",
+    "export_terms_csv",
+    "feature_drift",
     "feature_importance",
-    "baseline_forecast_metrics",
+    "feature_target_correlation",
+    "fill_missing_terms",
     "forecast_accuracy_by_term",
-    "best_model_per_school",
-    "worst_forecast_misses",
     "forecast_error_quantiles",
+    "full_run",
+    "gradient_boosting_fit",
+    "holdout_errors_by_segment",
+    "intake_vs_plan",
+    "issue_term_forecasts",
+    "lag_audit",
+    "linear_regression_fit",
     "live_vs_logged_accuracy",
+    "load_term_files",
+    "metric_history_changes",
+    "one_hot_features",
+    "predict_next_term",
+    "prediction_intervals",
+    "preprocess_features",
+    "publish_dashboard_data",
+    "random_forest_fit",
+    "recursive_forecast",
+    "refresh_targets",
     "registry_report",
     "registry_to_history",
-    "best_run_per_version",
-    "metric_history_changes",
-    "stream_forecast_accuracy",
-    "stream_file_ingest",
-    "stream_upsert_terms",
-    "stream_sum_rule_monitor",
-    "stream_score_scenarios",
-    "stream_model_refresh",
+    "repair_totals",
+    "resume_file_load",
+    "retrain_and_promote",
+    "ridge_coefficients",
+    "ridge_penalty_search",
+    "rolling_backtest",
+    "scenario_coverage_check",
+    "school_mean_bootstrap",
+    "school_term_effects",
+    "school_trend_models",
+    "school_year_growth",
+    "score_feature_table",
+    "score_scenarios",
+    "season_mean_bootstrap",
+    "seasonal_index",
     "stream_dashboard_totals",
+    "stream_file_ingest",
+    "stream_forecast_accuracy",
     "stream_lags_and_targets",
+    "stream_model_refresh",
     "stream_retrain_and_swap",
+    "stream_score_scenarios",
+    "stream_sum_rule_monitor",
+    "stream_upsert_terms",
+    "sum_rule_check",
+    "target_alignment",
+    "term_gaps",
+    "train_select_model",
+    "train_test_split",
+    "trend_band_bootstrap",
+    "tune_tree_models",
+    "unify_spellings",
+    "upsert_terms",
+    "validate_and_quarantine",
+    "worst_forecast_misses",
 ]

@@ -8,40 +8,50 @@ from termcast.models.store import DEFAULT_VERSION, ModelStore
 from termcast.plans.ingest.file_loads import REJECTED_LINES, delivered_lines, load_lines
 from termcast.plans.insights.charts import write_charts
 from termcast.plans.training.examples import all_examples
-from termcast.plans.training.selection import COMPARISON_TABLE, log_current_model, select_model
+from termcast.plans.training.selection import COMPARISON_TABLE, log_registered_model, select_model
 from termcast.schema import METRICS
+from termcast.sources.scratch import leaves_no_scratch, materialize
 from termcast.sources.workspace import Workspace
 
 
+class DeliveryChangedError(ValueError):
+    """A run's id was used again for other files."""
+
+
+@leaves_no_scratch
 def full_run(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     *,
-    run_id: str = "run-1",
+    run_id: str | None = None,
     folder: str | None = None,
     settings: TrainingSettings = DEFAULT_SETTINGS,
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Load the delivered files, write the charts, train and register the best model, evaluate it and log it.
 
-    Returns a one-row summary. Every write carries `run_id`, so starting a stopped run again with the same id
-    and `work_dir` does only what is left. Give the next delivery a new id.
+    Returns a one-row summary. Every write carries the run's id, which by default follows from the delivered files.
+    With the same files and `work_dir`, a stopped run therefore does only what is left and a finished one nothing.
+    Other files start a new run, which loads those that no earlier run has. A given `run_id` that was used for other
+    files raises `DeliveryChangedError`.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     summaries, quarantine = workspace.table("run_summaries"), workspace.table(REJECTED_LINES)
+    run_id, loaded_before = _register_delivery(workspace, folder, run_id)
     if summaries.has(run_id):
         return summaries.written(run_id)
 
     workspace.create_tables()
     if not workspace.terms.has(run_id):
-        load_lines(delivered_lines(workspace, folder), workspace.terms, quarantine, run_id)
+        lines = delivered_lines(workspace, folder).join(loaded_before, loaded_before.columns, "left_anti")
+        load_lines(lines, workspace.terms, quarantine, run_id)
     write_charts(workspace, tag=run_id)
     if not ModelStore(workspace).registry.has(run_id):
-        select_model(workspace, all_examples(workspace), settings, version, run_id)
-    logged = log_current_model(workspace, run_id)
+        select_model(workspace, all_examples(workspace, settings.features), settings, version, run_id)
+    logged = log_registered_model(workspace, run_id)
 
-    split = workspace.table(COMPARISON_TABLE).read().first()
+    split = workspace.table(COMPARISON_TABLE).written(run_id).first()
     counts = {
         "rows_loaded": workspace.terms.written(run_id).count(),
         "rows_rejected": quarantine.written(run_id).count(),
@@ -56,3 +66,25 @@ def full_run(
         F.col("id").alias("history_id"),
     )
     return summaries.append(summary, run_id)
+
+
+def _register_delivery(workspace: Workspace, folder: str | None, run_id: str | None) -> tuple[str, DataFrame]:
+    """Record the run's files in `run_deliveries`; return its id and those of its files that earlier runs loaded."""
+    if folder:
+        listing = workspace.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        name, stamp = F.col("_metadata.file_path"), F.xxhash64("length", "modificationTime")
+    else:
+        listing, name, stamp = workspace.source("term_files"), F.col("file_id").cast("string"), F.xxhash64("content")
+    delivered = materialize(listing.select(name.alias("file"), stamp.alias("stamp")))
+
+    def digest(files: DataFrame) -> int:
+        return (files.agg(F.bit_xor(F.xxhash64("file", "stamp"))).first()[0] or 0) % 2**64
+
+    record, own_digest = workspace.table("run_deliveries"), digest(delivered)
+    run_id = run_id or f"run-{own_digest:016x}"
+    if digest(record.append(delivered.withColumn("run_id", F.lit(run_id)), run_id)) != own_digest:
+        raise DeliveryChangedError(f"Run {run_id} was started with other files; give this delivery a new run_id")
+    not_loaded = [part.tag for part in record.parts() if not workspace.terms.has(part.tag)]
+    known = delivered.join(record.read().where(~F.col("run_id").isin(not_loaded)), ["file", "stamp"], "left_semi")
+    as_in_lines = F.col("file").alias("file_name") if folder else F.col("file").cast("bigint").alias("file_id")
+    return run_id, known.select(as_in_lines)

@@ -41,7 +41,7 @@ def compulsory_pool(spark: SparkSession, data_dir: str, work_dir: str | None = N
         at_least(F.when(F.col(LABEL) == TERM_LABELS[0], F.col(POPULATIONS[0])), 0).alias("inflow"),
         at_least("num_compulsory", 0).alias("takers"),
     )
-    compulsory = current_terms(flows).join(workspace.source("schools").where("compulsory"), SCHOOL, "left_semi")
+    compulsory = current_terms(flows.join(workspace.source("schools").where("compulsory"), SCHOOL, "left_semi"))
     pool = with_running_stock(compulsory, initial="students", inflow="inflow", demand="takers")
     overdraw = F.col("takers") - F.col("outflow")
     return pool.select(*TERM_KEY, "opening", "inflow", "outflow", "closing", overdraw.alias("overdraw"))

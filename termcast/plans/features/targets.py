@@ -11,8 +11,8 @@ from termcast.operators.features import modelling_table
 from termcast.operators.keyed import UPDATE_ORDER, current_terms, last_per_key, winning_updates
 from termcast.operators.panel import next_measure, timeline, with_next_row_value
 from termcast.schema import DATE, ENROLLMENT, FEATURES, SCHOOL, TERM_KEY
+from termcast.sources.merging import MergingTable
 from termcast.sources.scratch import materialize
-from termcast.sources.table import MergingTable
 from termcast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,8 @@ def calendar_targets(
 
 def target_table(workspace: Workspace) -> MergingTable:
     """Each term's enrolment and target, of which the highest revision stands."""
-    return MergingTable(workspace.table("term_targets"), lambda rows: last_per_key(rows, TERM_KEY, ["revision"]))
+    table = workspace.table("term_targets")
+    return MergingTable(table, lambda rows: last_per_key(rows, TERM_KEY, ["revision"]), [SCHOOL])
 
 
 def refresh_targets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -82,15 +83,14 @@ def refresh_targets(spark: SparkSession, data_dir: str, work_dir: str | None = N
     workspace = Workspace(spark, data_dir, work_dir)
     targets = target_table(workspace)
     stored = current_terms(workspace.terms.read(), ENROLLMENT)
-    old = targets.table.replace(
-        stored.select(*TERM_KEY, ENROLLMENT, next_measure().alias("target"), F.lit(0).alias("revision"))
-    )
+    targets.reset(stored.select(*TERM_KEY, ENROLLMENT, next_measure().alias("target"), F.lit(0).alias("revision")))
 
     feed = workspace.source("term_updates").select(*TERM_KEY, *UPDATE_ORDER, F.col(ENROLLMENT).alias("restated"))
     updates = materialize(winning_updates(feed))
     is_updated = F.col("update_id").isNotNull()
     revised = materialize(
-        old.join(updates, SCHOOL, "left_semi")
+        targets.pile(around=updates)
+        .join(updates, SCHOOL, "left_semi")
         .withColumnRenamed("target", "old_target")
         .join(updates, list(TERM_KEY), "full")
         .withColumn(ENROLLMENT, F.when(is_updated, F.col("restated")).otherwise(F.col(ENROLLMENT)))

@@ -7,7 +7,7 @@ from termcast.operators.keyed import highest_id, with_new_ids
 from termcast.runtime import concurrently
 from termcast.schema import TERM_SCHEMA
 from termcast.sources.deliveries import accepted_lines, lines_of_files, lines_of_folder, parse_lines, rejected_lines
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 from termcast.sources.table import Table
 from termcast.sources.workspace import Workspace
 
@@ -27,20 +27,17 @@ def delivered_lines(workspace: Workspace, folder: str | None = None) -> DataFram
 def load_lines(
     lines: DataFrame, table: Table, quarantine: Table, tag: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Append the good lines under new ids, in file and line order, and quarantine the rest; return both."""
+    """Append the good lines under new ids, in file and line order, and quarantine the rest in the same commit."""
     parsed, last_id = concurrently(
         table.spark,
         lambda: materialize(parse_lines(lines)),
         lambda: highest_id(table.read()),
     )
-    rejected, numbered = concurrently(
-        table.spark,
-        lambda: quarantine.append(rejected_lines(parsed), tag),
-        lambda: with_new_ids(accepted_lines(parsed), ["file_id", "line_no"], after=last_id),
-    )
-    return table.append(numbered, tag), rejected
+    numbered = with_new_ids(accepted_lines(parsed), ["file_id", "line_no"], after=last_id)
+    return table.append_jointly(numbered, quarantine, rejected_lines(parsed), tag)
 
 
+@leaves_no_scratch
 def load_term_files(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +57,7 @@ def load_term_files(
     return appended.select(*workspace.terms.schema.names)
 
 
+@leaves_no_scratch
 def csv_reject_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def build_term_dataset(
     concurrently(
         spark,
         lambda: workspace.table("unusable_returns").replace(unkeyed(returns, essentials).drop(DATE)),
-        lambda: workspace.csv_table("term_dataset").replace(_as_csv_rows(dataset)),
+        lambda: workspace.csv_table("term_dataset").replace(as_csv_rows(dataset)),
     )
     return dataset
 
@@ -56,14 +56,14 @@ def build_term_dataset(
 def export_terms_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the stored terms, without their ids, as CSV to `terms_export` and return what reads back."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return workspace.csv_table("terms_export").replace(_as_csv_rows(workspace.terms.read()))
+    return workspace.csv_table("terms_export").replace(as_csv_rows(workspace.terms.read()))
 
 
 def _without_nan(terms: DataFrame) -> DataFrame:
     return terms.withColumn(CREDITS, F.when(~F.isnan(CREDITS), F.col(CREDITS)))
 
 
-def _as_csv_rows(terms: DataFrame) -> DataFrame:
+def as_csv_rows(terms: DataFrame) -> DataFrame:
     """The format has one way to say that a value is missing: an empty field."""
     blanked = _without_nan(terms).withColumns({name: F.nullif(name, F.lit("")) for name in CATEGORIES})
     return blanked.select(*TERM_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from termcast.plans.ingest.file_loads import TRACED_TERM_SCHEMA, load_lines
 from termcast.runtime import concurrently
 from termcast.sources.deliveries import lines_of_files
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 from termcast.sources.workspace import Workspace
 
 _LEDGER_COLUMNS = (
@@ -51,7 +51,7 @@ class LedgeredLoad:
             raise LedgerMismatchError(f"The ledger lists {listed} rows, but {self.terms.path} holds {stored}")
 
     def _next_tag(self) -> str:
-        return f"step-{len(self.ledger.parts())}"
+        return f"step-{self.ledger.version()}"
 
     def _mark_duplicates(self, pending: DataFrame) -> DataFrame:
         """file_id, digest and duplicate_of. Files are compared by digest, so their content is not shuffled."""
@@ -78,6 +78,7 @@ class LedgeredLoad:
         self.ledger.append(entries, tag)
 
 
+@leaves_no_scratch
 def resume_file_load(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, stop_after: int | None = None
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """Keeping the stored table current and free of repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.functions.values import differs
 from termcast.operators.keyed import (
-    current_terms,
     first_per_key,
     highest_id,
     keyed,
@@ -16,10 +18,14 @@ from termcast.operators.keyed import (
 )
 from termcast.runtime import concurrently
 from termcast.schema import TERM_COLUMNS, TERM_KEY
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 from termcast.sources.workspace import Workspace
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
+@leaves_no_scratch
 def append_new_terms(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the first update of every school and date that is not stored yet, and return the new rows.
 
@@ -36,6 +42,7 @@ def append_new_terms(spark: SparkSession, data_dir: str, work_dir: str | None =
     return workspace.terms.append(new_terms).select("id", "update_id", *TERM_COLUMNS)
 
 
+@leaves_no_scratch
 def upsert_terms(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the stored table, leaving one row per school and date, and return those rows.
 
@@ -43,25 +50,41 @@ def upsert_terms(spark: SparkSession, data_dir: str, work_dir: str | None = None
     keeps its id. Rows without a key go to `unkeyed_terms` and `unkeyed_updates`.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    workspace.terms.create_if_absent()
-    stored, updates = workspace.terms.read(), workspace.source("term_updates")
+    decisions = merge_feed(workspace)
+    return workspace.terms.read().join(decisions, "id", "left").fillna("untouched", ["action"])
+
+
+def merge_feed(workspace: Workspace, tag: str | None = None) -> DataFrame:
+    """Apply the winning updates and return their id, update_id and action, which `merge_decisions` keeps.
+
+    The key columns alone tell which stored rows are restated, repeated or without a key. Only the academic years that
+    lose a row are rewritten, along with rows that are not in a year's folder yet; the other folders stay as they are.
+    """
+    spark, terms = workspace.spark, workspace.terms
+    terms.create_if_absent()
+    stored, updates = terms.read(), workspace.source("term_updates")
     winners = materialize(winning_updates(updates))
-    inserted, _, _ = concurrently(
+    inserted, fates, _, _ = concurrently(
         spark,
         lambda: _numbered_new_terms(winners, stored).withColumn("action", F.lit("inserted")),
+        lambda: materialize(_fates_of_stored_rows(stored, winners)),
         lambda: _quarantine_unkeyed(workspace, updates),
         lambda: workspace.table("unkeyed_terms").append(unkeyed(stored), _state_tag(workspace)),
     )
+    restated = fates.where("update_id IS NOT NULL").select("id", "new_row.*", "update_id", "action")
+    decided, leaving = restated.unionByName(inserted), fates.where("action != 'unchanged'")
 
-    old_row, new_row = F.struct(*TERM_COLUMNS), F.col("new_row")
-    action = F.when(new_row.isNull(), "untouched").when(differs(old_row, new_row), "updated").otherwise("unchanged")
-    restated = (
-        current_terms(stored)
-        .join(winners.select(*TERM_KEY, "update_id", old_row.alias("new_row")), list(TERM_KEY), "left")
-        .select("id", "update_id", action.alias("action"), F.coalesce(new_row, old_row).alias("row"))
-        .select("id", "row.*", "update_id", "action")
-    )
-    return workspace.terms.replace(restated.unionByName(inserted))
+    def rewrite() -> None:
+        keep = terms.partitions()
+        if keep:
+            touched = _year_folders(leaving)
+            keep = [name for name in keep if posixpath.basename(name) not in touched]
+        staying = terms.read(skip=keep).join(leaving.select("id"), "id", "left_anti")
+        arriving = decided.where("action != 'unchanged'").drop("update_id", "action")
+        terms.replace_partitions(staying.unionByName(arriving.hint("rebalance", "year"), True), "year", keep, tag)
+
+    record = partial(workspace.table("merge_decisions").replace, decided.select("id", "update_id", "action"))
+    return concurrently(spark, record, rewrite)[0]
 
 
 def compact_terms_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -79,7 +102,31 @@ def compact_terms_table(spark: SparkSession, data_dir: str, work_dir: str | None
     survivors = last_per_key(keyed(stored), TERM_KEY, ["id"], rows_removed=F.count("*") - 1)
     survivors = survivors.unionByName(unkeyed(stored).withColumn("rows_removed", F.lit(0)))
     # Rebalancing gives each year files of a good size and, unlike repartitioning, splits a large year.
-    return workspace.terms.replace(survivors.hint("rebalance", "year"), partition_by=["year"])
+    return workspace.terms.replace(survivors.hint("rebalance", "year"), partition_by="year")
+
+
+def _fates_of_stored_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """id, year and action of each stored row that is 'updated', 'unchanged' or 'dropped', with its update if any."""
+    key, whole_row = list(TERM_KEY), F.struct(*TERM_COLUMNS)
+    standing = keyed(stored).groupBy(key).agg(F.max("id").alias("last_id"), F.count("*").alias("n_rows"))
+    concerned = standing.join(winners.select(*key, "update_id", whole_row.alias("new_row")), key, "left")
+    marked = stored.select("id", "year", *key).join(concerned.where("n_rows > 1 OR update_id IS NOT NULL"), key)
+    marked = materialize(marked.drop(*key))
+
+    dropped = marked.where("id != last_id").select("id", "year").union(unkeyed(stored).select("id", "year"))
+    restated = marked.where("id = last_id AND update_id IS NOT NULL")
+    old_rows = stored.where(_year_folder().isin(_year_folders(restated)))
+    action = F.when(differs(whole_row, "new_row"), "updated").otherwise("unchanged").alias("action")
+    compared = old_rows.join(restated.drop("year"), "id").select("id", "year", "update_id", "new_row", action)
+    return compared.unionByName(dropped.withColumn("action", F.lit("dropped")), allowMissingColumns=True)
+
+
+def _year_folder() -> Column:
+    return F.concat(F.lit("year="), F.coalesce(F.col("year").cast("string"), F.lit(_NULL_PARTITION)))
+
+
+def _year_folders(rows: DataFrame) -> list[str]:
+    return [name for (name,) in rows.select(_year_folder()).distinct().collect()]
 
 
 def _numbered_new_terms(one_per_key: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,4 +145,4 @@ def _quarantine_unkeyed(workspace: Workspace, updates: DataFrame) -> None:
 
 def _state_tag(workspace: Workspace) -> str:
     """Names the table's present state, so that retrying a rewrite does not set the same rows aside twice."""
-    return f"state-{len(workspace.terms.parts())}"
+    return f"state-{workspace.terms.version()}"

@@ -9,32 +9,40 @@ from pyspark.sql import functions as F
 from termcast.operators.bootstrap import bootstrap_means
 from termcast.operators.correlation import correlation_matrix, target_correlations
 from termcast.operators.panel import with_next_row_target
-from termcast.operators.summaries import group_means, numeric_columns
+from termcast.operators.summaries import numeric_columns
 from termcast.runtime import concurrently
 from termcast.schema import LABEL, NEXT_ENROLLMENT, NUMERIC_FEATURES, SCHOOL, TERM_KEY
+from termcast.sources.scratch import leaves_no_scratch
 from termcast.sources.workspace import Workspace
 
 MEAN_CHARTS = {"by_school": (SCHOOL,), "by_term": (LABEL,), "trend": TERM_KEY}
+CHARTS = (*MEAN_CHARTS, "correlation")
+POINT = ("key_a", "key_b", "n", "value")
+
+
+def chart_points(terms: DataFrame, chart: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """One of CHARTS as rows of POINT. A mean comes with its 95% error bar, from `ci_low` to `ci_high`."""
+    if chart not in MEAN_CHARTS:
+        return correlation_matrix(terms, numeric_columns(terms, exclude)).toDF(*POINT)
+    keys = MEAN_CHARTS[chart]
+    key_a, key_b, *_ = *[F.col(key).cast("string") for key in keys], F.lit("")
+    means = bootstrap_means(terms, keys, keep_empty=True).select(key_a, key_b, "n", "mean", "ci_low", "ci_high")
+    return means.toDF(*POINT, "ci_low", "ci_high")
 
 
 def write_charts(workspace: Workspace, exclude: Sequence[str] = (), tag: str | None = None) -> DataFrame:
-    """Write one table `chart_NAME` per chart and return all their points."""
+    """Write one table `chart_NAME` per chart, error bars included, and return all their points."""
     terms = workspace.terms.read()
 
-    def mean_points(keys: Sequence[str]) -> DataFrame:
-        key_a, key_b, *_ = *[F.col(key).cast("string") for key in keys], F.lit("")
-        return group_means(terms, keys).select(key_a, key_b, "n", "mean")
-
-    def write(chart: str, points: DataFrame) -> DataFrame:
-        written = workspace.table(f"chart_{chart}").replace(points.toDF("key_a", "key_b", "n", "value"), tag)
-        return written.select(F.lit(chart).alias("chart"), "*")
+    def write(chart: str) -> DataFrame:
+        table = workspace.table(f"chart_{chart}")
+        written = table.written(tag) if table.has(tag) else table.replace(chart_points(terms, chart, exclude), tag)
+        return written.select(F.lit(chart).alias("chart"), *POINT)
 
-    charts = {chart: mean_points(keys) for chart, keys in MEAN_CHARTS.items()}
-    charts["correlation"] = correlation_matrix(terms, numeric_columns(terms, exclude))
-    tables = concurrently(workspace.spark, *[partial(write, *chart) for chart in charts.items()])
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(DataFrame.unionByName, concurrently(workspace.spark, *[partial(write, chart) for chart in CHARTS]))
 
 
+@leaves_no_scratch
 def eda_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, exclude: Sequence[str] = ()
 ) -> DataFrame:

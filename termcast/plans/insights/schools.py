@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from termcast.functions.calendar import academic_year, quarter_number
 from termcast.functions.values import varies
-from termcast.models.least_squares import Design, Fit, solve
+from termcast.models.least_squares import Design, solve
+from termcast.models.offsets import Fit
 from termcast.operators.keyed import current_terms, keyed
 from termcast.operators.panel import measure_a_year_earlier
 from termcast.schema import DATE, ENROLLMENT, LABEL, SCHOOL, STUDENTS, TERM_KEY

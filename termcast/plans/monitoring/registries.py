@@ -8,7 +8,7 @@ from termcast.functions.calendar import time_as_text
 from termcast.operators.keyed import highest_id, last_per_key, with_new_ids
 from termcast.schema import HISTORY_SCHEMA
 from termcast.sources.registry_documents import documents_of_folder, parse_documents
-from termcast.sources.scratch import materialize
+from termcast.sources.scratch import leaves_no_scratch, materialize
 from termcast.sources.workspace import Workspace
 
 # Decimal places of each metric in a report.
@@ -35,6 +35,7 @@ def registry_report(
     return latest.select("model_name", "registry_id", "version", "best_model", "algorithms", *metrics)
 
 
+@leaves_no_scratch
 def registry_to_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:

@@ -11,9 +11,11 @@ from termcast.plans.scoring.model_choice import saved_model, saved_or_ridge
 from termcast.plans.training.examples import all_examples
 from termcast.plans.training.selection import select_model
 from termcast.schema import CREDITS, DATE, ENROLLMENT, LABEL, LAG1, LAG2, SCHOOL, TREND
+from termcast.sources.scratch import leaves_no_scratch
 from termcast.sources.workspace import Workspace
 
 
+@leaves_no_scratch
 def predict_next_term(
     spark: SparkSession,
     data_dir: str,
@@ -28,12 +30,11 @@ def predict_next_term(
     latest row lacks a number gets a null forecast.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    latest = latest_terms(workspace.terms.read())
     model = saved_model(workspace, model_path)
     if model is None:
-        select_model(workspace, all_examples(workspace), settings)
+        select_model(workspace, all_examples(workspace, settings.features), settings)
         model = saved_model(workspace, None)
-    forecasts = model.predict(latest).select(
+    forecasts = model.predict(latest_terms(workspace.terms.read(), model.features)).select(
         SCHOOL,
         "id",
         DATE,
@@ -62,8 +63,8 @@ def recursive_forecast(
     on_calendar = F.col(LABEL).isin(*TERM_LABELS)
     usual_credits = dict(examples.where(on_calendar).groupBy(LABEL).agg(F.avg(CREDITS)).collect())
 
-    latest = latest_terms(workspace.terms.read())
-    state = model.encode(latest.where(on_calendar & has_numeric_features() & F.col(ENROLLMENT).isNotNull()), [SCHOOL])
+    complete = has_numeric_features(model.features) & F.col(ENROLLMENT).isNotNull()
+    state = model.encode(latest_terms(workspace.terms.read(), model.features).where(on_calendar & complete), [SCHOOL])
     predictions = [f"prediction{step + 1}" for step in range(steps)]
     for prediction in predictions:
         state = model.predict_encoded(model.encode(state, [LABEL]), prediction).withColumns(

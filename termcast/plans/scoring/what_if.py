@@ -1,21 +1,25 @@
 """Asking a model what would happen under other inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcast.models.importance import permutation_importance
-from termcast.operators.features import latest_terms, with_derived_inputs
+from termcast.models.importance import SHUFFLES, permutation_importance
+from termcast.operators.features import latest_terms, numeric_among, with_derived_inputs
 from termcast.operators.keyed import keyed
 from termcast.operators.splitting import SEED
-from termcast.plans.scoring.model_choice import saved_or_ridge
+from termcast.plans.scoring.model_choice import saved_model, saved_or_ridge
 from termcast.plans.training.examples import all_examples
-from termcast.schema import CREDITS, NUMERIC_FEATURES, SCHOOL, STUDENTS, TREND
+from termcast.schema import CREDITS, FEATURES, LABEL, SCHOOL, STUDENTS, TREND
+from termcast.sources.scratch import leaves_no_scratch
 from termcast.sources.workspace import Workspace
 
 # Planners may enter any whole number of remaining credits from 0 to this.
 MOST_CREDITS = 40
 
 
+@leaves_no_scratch
 def score_scenarios(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
@@ -31,21 +35,52 @@ def score_scenarios(
     return workspace.table("scored_scenarios").replace(answers)
 
 
+@leaves_no_scratch
+def score_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    table: str = "term_updates",
+    model_path: str | None = None,
+    shown: Sequence[str] = ("update_id", SCHOOL, LABEL, STUDENTS, TREND),
+) -> DataFrame:
+    """Score every row of any table that has the model's features, taking each value exactly as given.
+
+    `table` is the name of an input table, or the path of Parquet data. All its rows and columns go to
+    `scored_features` with the predictions; returned are those of the `shown` columns that it has.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    rows = spark.read.parquet(table) if "/" in table else workspace.source(table)
+    scored = saved_or_ridge(workspace, model_path).predict(rows, "raw_prediction")
+    scored = scored.withColumn("predicted_enrollment", F.bround("raw_prediction", 2))
+    present = [name for name in shown if name in rows.columns]
+    return workspace.table("scored_features").replace(scored).select(*present, "raw_prediction", "predicted_enrollment")
+
+
 def credit_sweep(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
     """Forecast from each school's latest row with every number of remaining credits that a planner could enter."""
     workspace = Workspace(spark, data_dir, work_dir)
     model = saved_or_ridge(workspace, model_path)
-    latest = keyed(latest_terms(workspace.terms.read()), [name for name in NUMERIC_FEATURES if name != CREDITS])
+    needed = [name for name in numeric_among(model.features) if name != CREDITS]
+    latest = keyed(latest_terms(workspace.terms.read(), model.features), needed)
     swept = model.encode(latest).withColumn(CREDITS, F.explode(F.sequence(F.lit(0), F.lit(MOST_CREDITS))))
     return model.predict_encoded(swept).select(SCHOOL, F.col(CREDITS).alias("credits"), "prediction")
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_path: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    model_path: str | None = None,
+    shuffles: int = SHUFFLES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Measure by how much the mean squared error rises when one feature is shuffled among all examples."""
     workspace = Workspace(spark, data_dir, work_dir)
-    examples = all_examples(workspace)
-    return permutation_importance(saved_or_ridge(workspace, model_path, examples), examples, seed)
+    model = saved_model(workspace, model_path)
+    examples = all_examples(workspace, model.features if model else FEATURES)
+    return permutation_importance(model or saved_or_ridge(workspace, None, examples), examples, seed, shuffles)

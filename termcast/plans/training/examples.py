@@ -1,5 +1,7 @@
 """The stored table's examples, prepared for the many passes that fitting takes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,15 @@ from termcast.models.settings import TrainingSettings
 from termcast.operators.features import examples_of
 from termcast.operators.keyed import keyed
 from termcast.operators.splitting import with_split
-from termcast.schema import DATE
+from termcast.schema import DATE, FEATURES
 from termcast.sources.scratch import materialize
 from termcast.sources.workspace import Workspace
 
 YEAR = "academic_year"
 
 
-def all_examples(workspace: Workspace) -> DataFrame:
-    return materialize(examples_of(workspace.terms.read()))
+def all_examples(workspace: Workspace, features: Sequence[str] = FEATURES) -> DataFrame:
+    return materialize(examples_of(workspace.terms.read(), features))
 
 
 def split_examples(examples: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +27,7 @@ def split_examples(examples: DataFrame, settings: TrainingSettings) -> tuple[Dat
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
-def dated_examples(workspace: Workspace) -> tuple[DataFrame, dict[int, int]]:
+def dated_examples(workspace: Workspace, features: Sequence[str] = FEATURES) -> tuple[DataFrame, dict[int, int]]:
     """The examples that have a date, with their academic year, and how many each year has, oldest first."""
-    examples = keyed(all_examples(workspace), [DATE]).withColumn(YEAR, academic_year(DATE))
+    examples = keyed(all_examples(workspace, features), [DATE]).withColumn(YEAR, academic_year(DATE))
     return examples, dict(sorted(examples.groupBy(YEAR).count().collect()))

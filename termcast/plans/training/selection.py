@@ -16,6 +16,7 @@ from termcast.models.store import DEFAULT_VERSION, ModelStore, load_holdout, loa
 from termcast.plans.training.examples import YEAR, all_examples, dated_examples, split_examples
 from termcast.runtime import concurrently, small_table
 from termcast.schema import LABEL, STUDENTS
+from termcast.sources.scratch import leaves_no_scratch
 from termcast.sources.workspace import Workspace
 
 COMPARISON_TABLE = "model_comparison"
@@ -42,29 +43,39 @@ def select_model(
     tag: str | None = None,
 ) -> DataFrame:
     """Fit the candidates on one split of `examples`, make the best the current model and return the comparison."""
-    spark, store = workspace.spark, ModelStore(workspace)
+    store = ModelStore(workspace)
+    path, report = store.train_once(version, tag, partial(_compare_and_save_best, examples, settings))
+    comparison = report["candidates"]
+    (best,) = [candidate for candidate in comparison if candidate["is_best"]]
+    written = workspace.table(COMPARISON_TABLE).replace(small_table(workspace.spark, comparison, _COMPARISON), tag)
+    store.promote(path, version, best["model_type"], best, [candidate["model_type"] for candidate in comparison], tag)
+    return written.orderBy("ordinal")
+
+
+def _compare_and_save_best(examples: DataFrame, settings: TrainingSettings, path: str) -> dict:
+    spark = examples.sparkSession
     train, test = split_examples(examples, settings)
-    path = store.new_path(version)
     models, holdout, n_train = concurrently(
         spark, lambda: fit_candidates(train, settings), lambda: save_holdout(test, path), train.count
     )
     scores = concurrently(spark, *[partial(evaluate, model, holdout) for model in models])
     best = best_by_r2(scores)
+    models[best].save(path)
     names = [model.model_type for model in models]
-    comparison = [
+    candidates = [
         dict(score, ordinal=MODEL_TYPES.index(name) + 1, model_type=name, n_train=n_train, is_best=index == best)
         for index, (name, score) in enumerate(zip(names, scores))
     ]
-    models[best].save(path)
-    written = workspace.table(COMPARISON_TABLE).replace(small_table(spark, comparison, _COMPARISON))
-    store.promote(path, version, names[best], scores[best], names, tag)
-    return written.orderBy("ordinal")
+    return {"candidates": candidates}
 
 
-def log_current_model(workspace: Workspace, tag: str | None = None) -> DataFrame:
-    """Score the registered model, loaded from its files, on its held-out rows; return the history row and n_test."""
+def log_registered_model(workspace: Workspace, tag: str | None = None) -> DataFrame:
+    """Score a model, loaded from its files, on its held-out rows; return the history row and n_test.
+
+    It is the model that was registered under `tag`, or else the current one.
+    """
     store = ModelStore(workspace)
-    entry = store.current()
+    entry = store.registry.written(tag).first() if tag else store.current()
     scores = evaluate(load_model(workspace.spark, entry.model_path), load_holdout(workspace.spark, entry.model_path))
     logged = store.log(entry.model_path, entry.version, entry.best_model, scores, tag)
     return logged.withColumn("n_test", F.lit(scores["n_test"]).cast("bigint"))
@@ -75,6 +86,7 @@ def _register_ridge_if_missing(workspace: Workspace) -> None:
         select_model(workspace, all_examples(workspace), RIDGE_ONLY)
 
 
+@leaves_no_scratch
 def train_select_model(
     spark: SparkSession,
     data_dir: str,
@@ -85,9 +97,10 @@ def train_select_model(
 ) -> DataFrame:
     """Train the four candidates on the same rows, compare them on the rest and register the one with the best r2."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return select_model(workspace, all_examples(workspace), settings, version)
+    return select_model(workspace, all_examples(workspace, settings.features), settings, version)
 
 
+@leaves_no_scratch
 def evaluate_and_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, train_if_missing: bool = True
 ) -> DataFrame:
@@ -99,9 +112,10 @@ def evaluate_and_log(
     workspace = Workspace(spark, data_dir, work_dir)
     if train_if_missing:
         _register_ridge_if_missing(workspace)
-    return log_current_model(workspace)
+    return log_registered_model(workspace)
 
 
+@leaves_no_scratch
 def holdout_errors_by_segment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Break the registered model's hold-out metrics down by term label and by school size.
 
@@ -119,6 +133,7 @@ def holdout_errors_by_segment(spark: SparkSession, data_dir: str, work_dir: str
     return scored.groupBy("dimension", "segment").agg(F.count("*").alias("n"), bias, *regression_metrics())
 
 
+@leaves_no_scratch
 def retrain_and_promote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Let a retrained ridge model, v2, challenge one that knows a year less, v1, on the latest academic year.
 

@@ -8,6 +8,7 @@ from termcast.models.store import ModelStore
 from termcast.models.trees import TreeTrainer
 from termcast.plans.training.examples import all_examples, split_examples
 from termcast.runtime import concurrently, small_table
+from termcast.sources.scratch import leaves_no_scratch
 from termcast.sources.workspace import Workspace
 
 _TREE_PREDICTIONS = "id bigint, target bigint, split string, prediction double"
@@ -22,6 +23,7 @@ def linear_regression_fit(spark: SparkSession, data_dir: str, work_dir: str | No
     return ModelStore(workspace).save_and_reload(model, "linear").predict(examples).select("id", "target", "prediction")
 
 
+@leaves_no_scratch
 def ridge_coefficients(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, penalty: float = DEFAULT_SETTINGS.ridge_penalty
 ) -> DataFrame:
@@ -32,10 +34,11 @@ def ridge_coefficients(
 
 
 def _fit_ensemble(workspace: Workspace, settings: TrainingSettings, ensemble: TreeSettings, name: str) -> DataFrame:
-    train, test = split_examples(all_examples(workspace), settings)
+    train, test = split_examples(all_examples(workspace, settings.features), settings)
     if test.isEmpty():
         return small_table(workspace.spark, [], _TREE_PREDICTIONS)
-    model = ModelStore(workspace).save_and_reload(TreeTrainer(train, settings.seed).fit(ensemble), name)
+    with TreeTrainer(train, settings) as trainer:
+        model = ModelStore(workspace).save_and_reload(trainer.fit(ensemble), name)
     return model.predict(train.unionByName(test)).select("id", "target", "split", "prediction")
 
 
@@ -53,13 +56,14 @@ def gradient_boosting_fit(
     return _fit_ensemble(Workspace(spark, data_dir, work_dir), settings, settings.boosting, "boosting")
 
 
+@leaves_no_scratch
 def boosting_learning_curve(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Show one boosted model's training and test error after each tree, and where the test error is lowest."""
     workspace = Workspace(spark, data_dir, work_dir)
-    train, test = split_examples(all_examples(workspace), settings)
-    model = TreeTrainer(train, settings.seed).fit(settings.boosting)
+    train, test = split_examples(all_examples(workspace, settings.features), settings)
+    model = TreeTrainer(train, settings).fit(settings.boosting)
     train_errors, test_errors, n_train, n_test = concurrently(
         spark, lambda: model.staged_rmse(train), lambda: model.staged_rmse(test), train.count, test.count
     )

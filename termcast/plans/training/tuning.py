@@ -10,72 +10,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcast.models.candidates import evaluate
-from termcast.models.settings import DEFAULT_SETTINGS, TreeSettings
+from termcast.models.settings import DEFAULT_SETTINGS, TrainingSettings, TreeSettings
 from termcast.models.store import ModelStore, save_holdout
 from termcast.models.trees import TreeTrainer
-from termcast.operators.splitting import SEED, with_folds
+from termcast.operators.splitting import with_folds
+from termcast.plans.scoring.model_choice import saved_model
 from termcast.plans.training.examples import all_examples
 from termcast.runtime import concurrently, small_table, time_limit
+from termcast.sources.scratch import leaves_no_scratch
 from termcast.sources.workspace import Workspace
 
-# Fewer trees call for a higher rate, so those two vary together.
+# The two default candidates, each with a smaller and with larger neighbours.
 SEARCH_SPACE = (
-    *[replace(DEFAULT_SETTINGS.forest, n_trees=n_trees, max_depth=depth) for depth in (6, 10) for n_trees in (20, 50)],
-    *[
-        replace(DEFAULT_SETTINGS.boosting, n_trees=n_trees, max_depth=depth, learning_rate=rate)
-        for depth in (3, 5)
-        for n_trees, rate in ((15, 0.3), (40, 0.1))
-    ],
+    DEFAULT_SETTINGS.forest,
+    replace(DEFAULT_SETTINGS.forest, max_depth=7),
+    replace(DEFAULT_SETTINGS.forest, n_trees=140, max_depth=11),
+    DEFAULT_SETTINGS.boosting,
+    replace(DEFAULT_SETTINGS.boosting, n_trees=40, learning_rate=0.25),
+    replace(DEFAULT_SETTINGS.boosting, max_depth=5),
+    replace(DEFAULT_SETTINGS.boosting, n_trees=160, learning_rate=0.08),
 )
 
 _TRIALS = (
     "trial int, model_type string, n_trees int, max_depth int, learning_rate double, status string, "
-    "valid_rmse double, valid_r2 double, is_best boolean, test_rmse double, test_r2 double"
+    "valid_rmse double, valid_r2 double, is_best boolean, test_rmse double, test_r2 double, promoted boolean"
 )
 
 
+@leaves_no_scratch
 def tune_tree_models(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     *,
     search_space: Sequence[TreeSettings] = SEARCH_SPACE,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
     budget_seconds: float = 1800.0,
     parallel_trials: int = 4,
     version: str = "tuned",
 ) -> DataFrame:
-    """Try forest and boosting parameters, cheapest first, and register the model with the lowest validation error.
+    """Try forest and boosting parameters, cheapest first, and save the model with the lowest validation error.
 
-    Trials that are unfinished after `budget_seconds` are given up, except the first, so that there is a model.
-    Three fifths of the examples train and one fifth validates. The last fifth, the usual test set, scores the
-    winner alone, so its figures are not flattered by the search.
+    Trials learn from three fifths of the examples and are validated on another. Those that are unfinished after
+    `budget_seconds` are given up, except the first, so that there is a model. The winner is then refitted on all
+    four fifths and scored on the last, the usual test set, so its figures are not flattered by the search. It is
+    `promoted` in the registry unless the registered model does at least as well on those rows.
     """
     deadline = time.monotonic() + budget_seconds
     workspace = Workspace(spark, data_dir, work_dir)
-    examples = with_folds(all_examples(workspace), 5, SEED)
+    incumbent = saved_model(workspace, None)
+    features = [*settings.features, *(incumbent.features if incumbent else ())]
+    examples = with_folds(all_examples(workspace, features), 5, settings.seed)
     fold = F.col("fold")
-    test, validation = examples.where(fold == 1), examples.where(fold == 2)
-    trainer = TreeTrainer(examples.where(fold > 2), SEED)
 
-    def run(number: int, settings: TreeSettings) -> dict:
-        trial = {"trial": number, **asdict(settings), "is_best": False}
+    def run(trainer: TreeTrainer, number: int, trees: TreeSettings) -> dict:
+        trial = {"trial": number, **asdict(trees), "is_best": False, "promoted": False}
         try:
             with time_limit(spark, deadline if number > 1 else math.inf):
-                model = trainer.fit(settings)
+                model = trainer.fit(trees)
         except TimeoutError:
             return trial | {"status": "out_of_time"}
-        scores = evaluate(model, validation)
-        return trial | {"status": "finished", "valid_rmse": scores["rmse"], "valid_r2": scores["r2"], "model": model}
+        scores = evaluate(model, examples.where(fold == 2))
+        return trial | {"status": "finished", "valid_rmse": scores["rmse"], "valid_r2": scores["r2"]}
 
-    by_cost = sorted(search_space, key=lambda settings: settings.n_trees * settings.max_depth)
-    trials = concurrently(spark, *[partial(run, *item) for item in enumerate(by_cost, 1)], at_most=parallel_trials)
+    by_cost = sorted(search_space, key=lambda trees: trees.n_trees * trees.max_depth)
+    with TreeTrainer(examples.where(fold > 2), settings) as trainer:
+        runs = [partial(run, trainer, *item) for item in enumerate(by_cost, 1)]
+        trials = concurrently(spark, *runs, at_most=parallel_trials)
     finished = [trial for trial in trials if trial["status"] == "finished"]
     best = min(finished, key=lambda trial: trial["valid_rmse"])
+    with TreeTrainer(examples.where(fold > 1), settings) as trainer:
+        winner = trainer.fit(by_cost[best["trial"] - 1])
 
     store = ModelStore(workspace)
     path = store.new_path(version)
-    best["model"].save(path)
-    scores = evaluate(best["model"], save_holdout(test, path))
-    store.promote(path, version, best["model_type"], scores, sorted({trial["model_type"] for trial in finished}))
-    best.update(is_best=True, test_rmse=scores["rmse"], test_r2=scores["r2"])
+    winner.save(path)
+    test = save_holdout(examples.where(fold == 1), path)
+    scores = evaluate(winner, test)
+    promoted = incumbent is None or scores["rmse"] < evaluate(incumbent, test)["rmse"]
+    if promoted:
+        store.promote(path, version, best["model_type"], scores, sorted({trial["model_type"] for trial in finished}))
+    best.update(is_best=True, test_rmse=scores["rmse"], test_r2=scores["r2"], promoted=promoted)
     return workspace.table("tuning_trials").replace(small_table(spark, trials, _TRIALS)).orderBy("trial")

@@ -13,7 +13,7 @@ from termcast.schema import TERM_COLUMNS
 from termcast.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, sql_result
 from tests.stopping import stopped_before_finishing
-from tests.tables import as_csv, delivered, numbered, read_records, term
+from tests.tables import NOON, as_csv, delivered, numbered, read_records, term
 
 
 def keyless(data_dir, name):
@@ -33,6 +33,33 @@ def test_load_keeps_stored_rows_and_quarantines_the_rejected(spark, awkward_data
     assert_same_rows(rejected, sql_result("csv_reject_report", awkward_data))
 
 
+def test_retrying_an_untagged_load_does_not_double_the_quarantine(spark, make_data, work):
+    data = make_data(terms_enrollment=[], term_files=delivered("year\n2020\nnot a year"))
+    quarantine = Workspace(spark, data, work).table("rejected_lines")
+    with stopped_before_finishing("terms_enrollment"):
+        jobs.load_term_files(spark, data, work)
+    assert not quarantine.exists()
+    assert jobs.load_term_files(spark, data, work).count() == quarantine.read().count() == 1
+
+
+def test_files_that_spark_passes_over_are_reported(spark, make_data, tmp_path, work):
+    for name in ("a.csv", "_b.csv", "deeper/.c.csv", "_folder/d.csv"):
+        (tmp_path / "inbox" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "inbox" / name).write_text("year\n2020\n")
+    (tmp_path / "inbox/_SUCCESS").touch()
+    assert jobs.load_term_files(spark, make_data(), work, folder=f"{tmp_path}/inbox").count() == 1
+    rejected = Workspace(spark, "", work).table("rejected_lines").read().collect()
+    assert {Path(row.file_name).name: row.reason for row in rejected} == dict.fromkeys(
+        ["_b.csv", ".c.csv", "_folder"], "hidden_file"
+    )
+
+
+def test_a_load_leaves_no_scratch_tables(spark, awkward_data):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "termcast-scratch")
+    before = set(scratch.glob("*"))
+    assert jobs.load_term_files(spark, awkward_data).count() > 0 and set(scratch.glob("*")) == before
+
+
 def test_ids_start_at_one_and_continue_over_loads(spark, make_data, work):
     data = make_data(term_files=delivered(as_csv([term("A", 0), term("A", 0)])))
     assert sorted(row.id for row in jobs.load_term_files(spark, data, work).collect()) == [1, 2]
@@ -100,6 +127,18 @@ def test_upsert_survives_a_stop_and_a_repeat(spark, awkward_data, work):
     assert workspace.table("unkeyed_terms").read().count() == len(keyless(awkward_data, "terms_enrollment"))
 
 
+def test_upsert_leaves_the_years_it_does_not_change_alone(spark, make_data, work):
+    stored = numbered([term("A", number) for number in range(12)] + [term("B", 0, year=None)])
+    feed = [term("A", 9, 77), term("A", 12, 5), term("B", 0, 3), term("A", 4)]
+    updates = numbered([row | {"sent_at": NOON} for row in feed], "update_id")
+    data = make_data(terms_enrollment=stored, term_updates=updates)
+    compacted = jobs.compact_terms_table(spark, data, work).inputFiles()
+    assert_same_rows(jobs.upsert_terms(spark, data, work), sql_result("upsert_terms", data))
+    merged = Workspace(spark, data, work).terms.read().inputFiles()
+    assert all("/year=" in path for path in merged)
+    assert {Path(path).parent.name for path in set(compacted) & set(merged)} == {"year=2018", "year=2019"}
+
+
 def test_compaction_loses_no_row(spark, awkward_data, work):
     workspace = Workspace(spark, awkward_data, work)
     original = workspace.terms.read()

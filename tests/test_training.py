@@ -16,16 +16,18 @@ from termcast.models.base import NoExamplesError
 from termcast.models.candidates import fit_candidates
 from termcast.models.settings import BOOSTING, FOREST, MODEL_TYPES, RIDGE_ONLY, TrainingSettings, TreeSettings
 from termcast.models.store import ModelNotFoundError, ModelStore, load_holdout, load_model
-from termcast.models.trees import TreeTrainer
+from termcast.models.trees import TreeTrainer, tree_task_count
+from termcast.plans.end_to_end import DeliveryChangedError
 from termcast.plans.training.examples import all_examples
 from termcast.plans.training.selection import best_by_r2
+from termcast.plans.training.tuning import SEARCH_SPACE
 from termcast.schema import METRICS, MissingColumnsError
 from termcast.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import Ridge
 from tests.comparing import assert_same_rows, sql_result
 from tests.stopping import stopped_before_finishing
-from tests.tables import numbered, read_records, term
+from tests.tables import as_csv, numbered, read_records, term
 
 # For tests of the machinery around the trees. Their quality is tested at the default size, in `selected`.
 FEW_TREES = TrainingSettings.with_changes({"forest": {"n_trees": 5}, "boosting": {"n_trees": 6}})
@@ -176,14 +178,14 @@ def test_boosting_shrinks_the_residual_by_its_rate(spark):
         for second in (0, 1)
     ]
     examples = spark.createDataFrame(pd.DataFrame(numbered(records)))
-    model = TreeTrainer(examples, seed=1).fit(TreeSettings(BOOSTING, n_trees=3, max_depth=1, learning_rate=0.1))
+    model = TreeTrainer(examples).fit(TreeSettings(BOOSTING, n_trees=3, max_depth=1, learning_rate=0.1))
     assert model.staged_rmse(examples) == pytest.approx([5.0, 4.5, 4.05])
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(saved):
     examples, models = saved
     shuffled = examples.repartition(5).sortWithinPartitions(F.desc("target"))
-    again = TreeTrainer(shuffled, FEW_TREES.seed).fit(FEW_TREES.forest)
+    again = TreeTrainer(shuffled, FEW_TREES).fit(FEW_TREES.forest)
     assert_same_rows(again.predict(examples), models[FOREST][0].predict(examples))
 
 
@@ -237,6 +239,31 @@ def test_tuning_keeps_to_its_budget_and_registers_the_best(spark, small_data, wo
     assert (logged.model_type, logged.rmse) == (best.model_type, pytest.approx(best.test_rmse))
 
 
+def test_a_worse_tuned_model_never_replaces_a_better_one(spark, selected):
+    workspace, _ = selected
+    registered, stump = ModelStore(workspace).current(), TreeSettings(FOREST, 1, 1)
+    (trial,) = jobs.tune_tree_models(spark, workspace.data_dir, workspace.work_dir, search_space=[stump]).collect()
+    assert trial.is_best and not trial.promoted and ModelStore(workspace).current() == registered
+
+    refitted = jobs.random_forest_fit(spark, workspace.data_dir, settings=TrainingSettings(forest=stump)).toPandas()
+    held_out = refitted[refitted.split == "test"]
+    assert trial.test_rmse == pytest.approx(brute_force.metrics(held_out.target, held_out.prediction)["rmse"])
+
+
+def test_the_search_holds_the_default_candidates_and_larger_ones():
+    for default in (TrainingSettings().forest, TrainingSettings().boosting):
+        rivals = [trees for trees in SEARCH_SPACE if trees.model_type == default.model_type]
+        assert default in rivals and default.max_bins == 256
+        assert max(trees.n_trees for trees in rivals) > default.n_trees
+        assert max(trees.max_depth for trees in rivals) > default.max_depth
+
+
+def test_tree_tasks_grow_with_the_rows_and_the_cluster(spark, configure):
+    assert [tree_task_count(spark, rows, 1000) for rows in (10, 5000, 10**6, 10**9)] == [1, 5, 8, 1000]
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    assert tree_task_count(spark, 10**9, 1000) == 4000
+
+
 def test_a_trial_that_outlasts_the_budget_is_cancelled(spark, small_data):
     space = [TreeSettings(FOREST, 1, 2), TreeSettings(BOOSTING, 5000, 3, 0.1)]
     trials = jobs.tune_tree_models(spark, small_data, search_space=space, budget_seconds=10).collect()
@@ -300,6 +327,8 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkward_d
     assert_same_rows(run(broken), summary)
     assert_same_rows(broken.terms.read(), unbroken.terms.read())
     assert_same_rows(*[place.history.read().drop("training_date", "model_path") for place in (broken, unbroken)])
+    paths = {ModelStore(place).current().model_path.removeprefix(place.work_dir) for place in (broken, unbroken)}
+    assert len(paths) == 1
 
     row = summary.first()
     assert row.rows_loaded == sql_result("load_term_files", awkward_data).num_rows
@@ -308,3 +337,28 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkward_d
     unbroken.terms.read().write.parquet(str(tmp_path / "terms_enrollment.parquet"))
     assert (row.n_examples, row.n_test) == (len(brute_force.examples(str(tmp_path))), math.ceil(row.n_examples / 5))
     assert metrics_of(row) == ModelStore(unbroken).current().metrics.asDict()
+
+
+def test_a_restarted_run_logs_its_own_model_after_another_was_promoted(spark, awkward_data, work):
+    with stopped_before_finishing("model_history"):
+        jobs.full_run(spark, awkward_data, work, settings=RIDGE_ONLY)
+    own = ModelStore(Workspace(spark, awkward_data, work)).current()
+    jobs.train_select_model(spark, awkward_data, work, settings=replace(RIDGE_ONLY, test_share=0.5), version="other")
+    row = jobs.full_run(spark, awkward_data, work, settings=RIDGE_ONLY).first()
+    assert row.n_test == math.ceil(row.n_examples / 5) and metrics_of(row) == own.metrics.asDict()
+
+
+def test_a_second_delivery_is_loaded_once_or_refused_clearly(spark, make_data, tmp_path, work):
+    data, inbox = make_data(), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run(**options):
+        return jobs.full_run(spark, data, work, folder=str(inbox), settings=RIDGE_ONLY, **options).first()
+
+    (inbox / "first file.csv").write_text(as_csv([term("A", number, number) for number in range(9)]))
+    assert run(run_id="july").rows_loaded == 9
+    (inbox / "another.csv").write_text(as_csv([term("B", number, number) for number in range(4)]))
+    with pytest.raises(DeliveryChangedError, match="july"):
+        run(run_id="july")
+    second = run()
+    assert (second.rows_loaded, second.table_rows, second.history_id) == (4, 13, 2) and run() == second
