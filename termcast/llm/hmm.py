@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from termcast.llm.arrays import offsets_of
+from termcast.llm.arrays import offsets_of, owners, ranges
 
 
 class Hmm(NamedTuple):
@@ -40,45 +40,45 @@ def log_likelihoods(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> np.
     """Each sequence's exact log10 probability: the sum of the logarithms of the forward recursion's scales."""
     order, starts, widths = _schedule(offsets)
     totals = np.zeros(len(order))
-    prior, forward = model.start[:, None], np.ascontiguousarray(model.transition.T)
-    for step, width in enumerate(widths):
-        alpha = model.emission.take(symbols[starts[:width] + step], axis=1)
-        alpha *= prior[:, :width]
-        scale = alpha.sum(axis=0)
-        totals[:width] += np.log10(scale)
-        prior = forward @ (alpha / scale)
+    prior, by_symbol, ones = model.start[None], np.ascontiguousarray(model.emission.T), np.ones_like(model.transition)
+    transition = np.ascontiguousarray(model.transition)
+    for step, width in enumerate(widths.tolist()):
+        alpha = by_symbol.take(symbols[step:].take(starts[:width]), axis=0)
+        alpha *= prior[:width]
+        scale = alpha.dot(ones)
+        totals[:width] += np.log10(scale[:, 0])
+        prior = (alpha / scale).dot(transition)
     return totals[np.argsort(order)]
 
 
 def expected_counts(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> Hmm:
     """The expectation step: how often each start, transition and emission is used, given the sequences."""
-    start, transition, emission = (np.ascontiguousarray(part, np.float32) for part in model)
+    start, backward, by_symbol = (np.ascontiguousarray(part.T, np.float32) for part in model)
+    transition, ones = backward.T.copy(), np.ones_like(backward)
     _, starts, widths = _schedule(offsets)
     bounds = offsets_of(widths).tolist()
-    by_step = np.empty(len(symbols), np.intp)
-    posterior = np.empty((len(start), len(symbols)), np.float32)
-    scales = np.empty(len(symbols), np.float32)
-
-    prior = start[:, None]
-    for step, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        by_step[low:high] = symbols[starts[: high - low] + step]
-        alpha = emission.take(by_step[low:high], axis=1)
-        alpha *= prior[:, : high - low]
-        alpha /= alpha.sum(axis=0, out=scales[low:high])
-        posterior[:, low:high], prior = alpha, transition.T @ alpha
-
-    beta, moves = np.ones((len(start), len(starts)), np.float32), np.zeros(transition.shape)
-    for step in reversed(range(len(widths))):
-        low, high = bounds[step : step + 2]
-        active = beta[:, : high - low]
-        posterior[:, low:high] *= active
-        if step:
-            arriving = emission.take(by_step[low:high], axis=1) * active / scales[low:high]
-            moves += posterior[:, bounds[step - 1] :][:, : high - low] @ arriving.T
-            active[:] = transition @ arriving
-
-    emitted = np.array([np.bincount(by_step, weights, emission.shape[1]) for weights in posterior])
-    return Hmm(posterior[:, : widths[:1].sum()].sum(axis=1, dtype=np.float64), moves * transition, emitted)
+    steps = [slice(low, high) for low, high in zip(bounds, bounds[1:])]
+    by_step = symbols.take(starts.take(ranges(0, widths)) + owners(widths)).astype(np.intp)
+
+    # Forward: `evidence` becomes each emission's probability over the step's scale, and `posterior` the scaled alpha.
+    evidence, prior = by_symbol.take(by_step, axis=0), start[None]
+    posterior = np.empty_like(evidence)
+    for step in steps:
+        seen = evidence[step]
+        prior = prior[: len(seen)]
+        seen /= (seen * prior).dot(ones)
+        prior = np.multiply(seen, prior, out=posterior[step]).dot(transition)
+
+    arriving, moves = evidence[:0], np.zeros(transition.shape)
+    for step in reversed(steps):
+        going_on, beta = posterior[step][: len(arriving)], arriving.dot(backward)
+        moves += going_on.T.dot(arriving)
+        going_on *= beta
+        arriving = evidence[step]
+        arriving[: len(beta)] *= beta
+
+    emitted = np.array([np.bincount(by_step, weights, len(by_symbol)) for weights in posterior.T])
+    return Hmm(posterior[: widths[:1].sum()].sum(axis=0, dtype=np.float64), moves * transition, emitted)
 
 
 def _schedule(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

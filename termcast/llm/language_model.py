@@ -90,9 +90,9 @@ def corpus_counts(sequences: DataFrame, chain: hmm.Hmm) -> hmm.Hmm:
                 symbols, offsets = _unpacked(chunk)
                 total += hmm.expected_counts(chain, symbols, _in_stretches(offsets)).stacked()
         used = np.flatnonzero(total.any(axis=0))
-        yield pa.record_batch([used, *np.ascontiguousarray(total[:, used])], ["column", *states])
+        yield pa.record_batch([used, *np.ascontiguousarray(total[:, used], np.float32)], ["column", *states])
 
-    partial = sequences.mapInArrow(count, ", ".join(["column long", *[f"{state} double" for state in states]]))
+    partial = sequences.mapInArrow(count, ", ".join(["column long", *[f"{state} float" for state in states]]))
     columns, *sums = partial.groupBy("column").sum(*states).toArrow().columns
     total = np.zeros(shape)
     total[:, columns.to_numpy()] = [state.to_numpy() for state in sums]
