@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termcast.llm.fingerprints import with_fingerprints
 from termcast.llm.jaccard_join import jaccard_classes
 from termcast.llm.language_model import fit_and_score
 from termcast.llm.mixing import mix_sources, word_count
@@ -79,6 +80,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(docs, ~F.col("held_out"))[1]
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Lempel-Ziv fingerprint."""
+    return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its number of ids with digests of the ids and the decoded text."""
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), tokenizer(tokenizer_dir), round_trip=True)

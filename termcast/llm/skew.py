@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termcast.llm.batches import parallelism, unused_name
 
 CELLS_PER_PARTITION = 4
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def seeded_fraction(seed: int, *keys: Column | str) -> Column:
