@@ -147,7 +147,11 @@ def _surviving_candidates(texts: DataFrame, least: np.ndarray, block_size: int)
 
 
 def _connect(tile: pa.RecordBatch, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the tile's surviving pairs. Pairs that are connected already are not tested."""
+    """A spanning forest of the tile's surviving pairs. Pairs that are connected already are not tested.
+
+    The tile is sorted first, so that a task that is run again emits the same edges.
+    """
+    tile = tile.sort_by("id")
     ids, blocks, looks = tile["id"].to_numpy(), tile["block"].to_numpy(), minhash.by_look(bytes_of(tile["sketch"])[0])
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
