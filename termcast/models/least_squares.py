@@ -118,8 +118,9 @@ def _triangles(remainders: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]
     """Per fit, the R of the remainders' QR decomposition and the lengths of the given columns, merged in two levels."""
     n_mergers = math.isqrt(int(shuffle_partitions(remainders.sparkSession)))
     schema = "fit int, left array<double>, given array<double>"
-    merged = remainders.mapInArrow(_reduce, schema).repartition(n_mergers).mapInArrow(_reduce, schema).toArrow()
-    return _reduced(merged.to_batches())
+    # A task's triangle goes to one merger whole, since the rows of two attempts at it need not fit together.
+    per_task = remainders.mapInArrow(_reduce, schema).repartition(n_mergers, F.spark_partition_id())
+    return _reduced(per_task.mapInArrow(_reduce, schema).toArrow().to_batches())
 
 
 def _reduced(batches: Iterator[pa.RecordBatch]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
