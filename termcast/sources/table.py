@@ -188,7 +188,7 @@ class Table:
         return rows.to(StructType([*self.schema, *provenance]))
 
     def _store(self, rows: DataFrame, part: Part, partition_by: str | None = None) -> None:
-        rows.write.save(self.folder(part), self.file_format, "append", partition_by, **self.options)
+        rows.write.options(**self.options).save(self.folder(part), self.file_format, "append", partition_by)
         log.info("Wrote %s", self.folder(part))
 
     def _write(
