@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+STRINGS_AT_ONCE = 1 << 14
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -59,6 +61,9 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of every string: the scrambled sum of one random number per byte and position."""
+    if len(strings) > STRINGS_AT_ONCE:
+        half = len(strings) // 2
+        return np.concatenate([hash_strings(strings[:half]), hash_strings(strings[half:])])
     data, offsets = bytes_of(strings)
     return mix(reduce_each(np.add, mix(ranges(0, np.diff(offsets)) * 256 + data), offsets))
 

@@ -1,5 +1,7 @@
 """Running numpy code over the rows of a DataFrame in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -11,6 +13,9 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 3 << 20
 
+# Spark's usual batch of 10,000 texts is held several times over, outside the heap, by the JVM and by Python.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 11 << 20
+
 
 def text_or_empty(name: str) -> Column:
     """A text column with null as the empty text and invalid UTF-8 as U+FFFD."""
@@ -26,6 +31,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bound_batches(rows: DataFrame) -> None:
+    """Have the session send Python at most BATCH_BYTES at a time, unless it has a setting of its own."""
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python processes are reused, and would otherwise keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def chunks(rows: pa.Array | pa.RecordBatch, limit: int = CHUNK_BYTES) -> Iterator:
     """Consecutive, non-empty slices of at most `limit` bytes. A larger row comes whole and alone."""
     if len(rows) > 1 and rows.nbytes > limit:
@@ -51,7 +69,9 @@ def with_computed(
                 columns = compute(*chunk.flatten())
                 arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
+    bound_batches(rows)
     # Unless it is marked nondeterministic, Spark runs the function again inside any filter on its result.
     function = F.arrow_udf(run, struct).asNondeterministic()
     given = F.struct(*[column.alias(f"input{index}") for index, column in enumerate(inputs)])
@@ -79,7 +99,9 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable, schema:
                 results, size = [], 0
         if results:
             yield pa.concat_batches(results)
+        release_memory()
 
+    bound_batches(rows)
     return rows.repartition(parallelism(rows), *keys).sortWithinPartitions(*keys).mapInArrow(run, struct)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termcast.llm import toxicity_model
-from termcast.llm.batches import text_or_empty, with_computed
+from termcast.llm.batches import release_memory, text_or_empty, with_computed
 from termcast.llm.toxicity_model import ToxicityModel
 from termcast.sources.scratch import materialize
 
@@ -43,7 +43,10 @@ def train_toxicity(
 
     chosen = rows.join(F.broadcast(drawn(0).union(drawn(1))), ["key", "draw"])
     sample = chosen.select("draw", "text", "label").distinct().toArrow().sort_by("draw")
-    return toxicity_model.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), seed)
+    model = toxicity_model.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), seed)
+    del sample
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", *, name: str = "toxicity") -> DataFrame:

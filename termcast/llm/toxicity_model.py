@@ -20,6 +20,7 @@ from termcast.llm.arrays import (
     ranges,
     reduce_each,
 )
+from termcast.llm.batches import chunks, release_memory
 from termcast.llm.words import Words, shingle_hashes, split_words
 
 WINDOW_WORDS, STRIDE_WORDS = 128, 64
@@ -28,6 +29,8 @@ EMBEDDING_SIZE, HIDDEN_UNITS = 4, 8
 MIN_DOCUMENTS = 3
 EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_CLASS = 5, 50, 32
 LEARNING_RATE, EMBEDDING_RATE = 0.03, 0.05
+# Hashing takes dozens of bytes of working memory per character, so it is done this many bytes at a time.
+HASHING_CHUNK_BYTES = 1 << 18
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
@@ -118,6 +121,11 @@ def tokenize(texts: pa.Array) -> Words:
 
 def character_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all character n-grams of each word, with a space at either end, and each word's offsets."""
+    grams, counts = zip(*[_grams_of(part) for part in (vocabulary[:0], *chunks(vocabulary, HASHING_CHUNK_BYTES))])
+    return np.concatenate(grams), offsets_of(np.concatenate(counts))
+
+
+def _grams_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.utf8_length(vocabulary).to_numpy() + 2
     data, offsets = bytes_of(vocabulary)
     framed = np.insert(data, np.repeat(offsets, 2)[1:-1], ord(" ")).tobytes().decode()
@@ -130,7 +138,7 @@ def character_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if size in counts:
             grams[ranges(filled, counts[size])] = rolling[ranges(starts, counts[size])]
             filled += counts[size]
-    return grams, offsets
+    return grams, np.diff(offsets)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
@@ -141,9 +149,11 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
     embedding starts at the evidence that its word or n-gram marks toxic texts, which also picks the first windows.
     """
     random = np.random.default_rng(seed)
-    distinct = _without_near_copies(tokenize(texts), labels)
+    distinct = _without_near_copies(texts, labels)
     words, labels = tokenize(texts.take(distinct)), labels[distinct]
+    release_memory()
     word_embedding, gram_embedding, spelling = _initial_embeddings(words, labels, random)
+    release_memory()
     model = ToxicityModel(word_embedding, gram_embedding, gru.initial_network(2 * EMBEDDING_SIZE, HIDDEN_UNITS, random))
     if len(np.unique(labels)) < 2:
         model.network.offset[:] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
@@ -179,25 +189,33 @@ def _train_embeddings(
     return gradient
 
 
-def _without_near_copies(words: Words, labels: np.ndarray) -> np.ndarray:
+def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """The texts with words that share none of three MinHash values with an earlier text of the same label.
 
     Otherwise every rare word of a much-copied toxic text would look toxic.
     """
-    shingles, offsets = shingle_hashes(words, 5)
-    kept = np.flatnonzero(np.diff(offsets))
-    for _ in range(3):
-        shingles = mix(shingles)
-        keys = reduce_each(np.minimum, shingles, offsets) + labels.astype(np.uint64)
+    minima = [np.empty((0, 3), np.uint64)]
+    for part in chunks(texts, HASHING_CHUNK_BYTES):
+        shingles, offsets = shingle_hashes(tokenize(part), 5)
+        minima.append(reduce_each(np.minimum, mix(shingles[:, None] + np.arange(3, dtype=np.uint64)), offsets))
+    minima = np.vstack(minima)
+    kept = np.flatnonzero(minima.any(axis=1))
+    for keys in minima.T + labels.astype(np.uint64):
         kept = np.intersect1d(kept, np.unique(keys, return_index=True)[1])
     return kept
 
 
+def _document_counts(words: Words, same_word: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, in how many of the texts it occurs and in how many of the toxic ones."""
+    counts = np.zeros((2, same_word.max(initial=-1) + 1))
+    for label, codes in zip(labels, np.split(words.codes, words.offsets[1:-1])):
+        counts[label, np.unique(same_word[codes])] += 1
+    return counts.sum(axis=0), counts[1]
+
+
 def _initial_embeddings(words: Words, labels: np.ndarray, random: np.random.Generator) -> tuple:
     hashes, same_word = np.unique(hash_strings(words.vocabulary), return_inverse=True)
-    occurrences = np.sort(owners(np.diff(words.offsets)) * len(hashes) + same_word[words.codes])
-    text, word = np.divmod(occurrences[np.diff(occurrences, prepend=-1) > 0], max(len(hashes), 1))
-    in_any, in_toxic = np.bincount(word, minlength=len(hashes)), np.bincount(word, labels[text], len(hashes))
+    in_any, in_toxic = _document_counts(words, same_word, labels)
     base_rate = in_toxic.sum() / (in_any.sum() + 1)
 
     def embedding(keys: np.ndarray, total: np.ndarray, toxic: np.ndarray) -> Embedding:
@@ -207,14 +225,19 @@ def _initial_embeddings(words: Words, labels: np.ndarray, random: np.random.Gene
         return Embedding(keys[known], np.pad(vectors, ((0, 1), (0, 0))).astype(np.float32))
 
     grams, gram_offsets = character_grams(words.vocabulary)
-    encoded = pa.array(grams).dictionary_encode()
-    n_spellings = np.bincount(same_word)
-    gram_counts = [
-        np.bincount(encoded.indices.to_numpy(), np.repeat((counts / n_spellings)[same_word], np.diff(gram_offsets)))
-        for counts in (in_any, in_toxic)
-    ]
-    by_word, by_gram = embedding(hashes, in_any, in_toxic), embedding(encoded.dictionary.to_numpy(), *gram_counts)
-    spelling = Spelling(positions_in(hashes[same_word], by_word.keys), positions_in(grams, by_gram.keys), gram_offsets)
+    distinct = np.sort(grams)
+    distinct = distinct[np.flatnonzero(np.diff(distinct, prepend=distinct[:1] + 1))]
+    shares = np.array([in_any, in_toxic])[:, same_word] / np.bincount(same_word)[same_word]
+    gram_counts = np.zeros((2, len(distinct)))
+    for part in np.array_split(np.arange(len(same_word)), 16):
+        counts = gram_offsets[part + 1] - gram_offsets[part]
+        places = ranges(gram_offsets[part], counts)
+        grams[places] = positions_in(grams[places], distinct)
+        gram_counts += [np.bincount(grams[places], np.repeat(share[part], counts), len(distinct)) for share in shares]
+
+    by_word, by_gram = embedding(hashes, in_any, in_toxic), embedding(distinct, *gram_counts)
+    gram_rows = positions_in(distinct, by_gram.keys)[grams]
+    spelling = Spelling(positions_in(hashes, by_word.keys)[same_word], gram_rows, gram_offsets)
     return by_word, by_gram, spelling
 
 

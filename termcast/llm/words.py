@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termcast.llm.arrays import hash_strings, mix, offsets_of, ranges
-from termcast.llm.batches import chunks, text_or_empty
+from termcast.llm.batches import bound_batches, chunks, release_memory, text_or_empty
 
 COUNTING_CHUNK_BYTES = 12 << 20
 
@@ -25,12 +25,13 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    pieces, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
-    empty = np.flatnonzero(pc.binary_length(pieces).to_numpy() == 0)
-    encoded = pieces.dictionary_encode()
-    codes = np.delete(encoded.indices.to_numpy(), empty)
-    return Words(encoded.dictionary, codes, offsets - empty.searchsorted(offsets))
+    lists = pa.chunked_array([*map(pc.ascii_split_whitespace, chunks(texts, 1 << 20))], pa.list_(texts.type))
+    encoded = pc.list_flatten(lists).dictionary_encode()
+    vocabulary = encoded.chunk(0).dictionary if encoded.num_chunks else texts[:0]
+    codes = np.concatenate([np.empty(0, np.int32), *[chunk.indices.to_numpy() for chunk in encoded.chunks]])
+    offsets = offsets_of(pc.list_value_length(lists).to_numpy())
+    empty = np.flatnonzero(codes == vocabulary.index("").as_py())
+    return Words(vocabulary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
 
 
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +57,9 @@ def word_counts(docs: DataFrame, text: str = "text", pattern: str | None = None)
                 counts = np.bincount(words.codes, minlength=len(words.vocabulary))
                 counted = pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
                 yield counted.filter(pc.match_substring_regex(counted["word"], pattern)) if pattern else counted
+        release_memory()
 
+    bound_batches(docs)
     partial = docs.select(text_or_empty(text).alias("text")).mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
