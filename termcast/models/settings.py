@@ -41,7 +41,8 @@ class TrainingSettings:
     test_share: float = TEST_SHARE
     seed: int = SEED
     ridge_penalty: float = 1.0
-    forest: TreeSettings = TreeSettings(FOREST, n_trees=100, max_depth=10)
+    # A deep forest's time grows with its bins. With 256 it takes several times as long and fits hardly better.
+    forest: TreeSettings = TreeSettings(FOREST, n_trees=100, max_depth=10, max_bins=32)
     boosting: TreeSettings = TreeSettings(BOOSTING, n_trees=100, max_depth=3, learning_rate=0.1)
     rows_per_task: int = 125_000
     histogram_megabytes: int | None = None

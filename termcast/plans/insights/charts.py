@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termcast.operators.bootstrap import bootstrap_means
 from termcast.operators.correlation import correlation_matrix, target_correlations
 from termcast.operators.panel import with_next_row_target
-from termcast.operators.summaries import numeric_columns
+from termcast.operators.summaries import group_means, numeric_columns
 from termcast.runtime import concurrently
 from termcast.schema import LABEL, NEXT_ENROLLMENT, NUMERIC_FEATURES, SCHOOL, TERM_KEY
 from termcast.sources.scratch import leaves_no_scratch
@@ -20,23 +20,26 @@ CHARTS = (*MEAN_CHARTS, "correlation")
 POINT = ("key_a", "key_b", "n", "value")
 
 
-def chart_points(terms: DataFrame, chart: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """One of CHARTS as rows of POINT. A mean comes with its 95% error bar, from `ci_low` to `ci_high`."""
+def chart_points(terms: DataFrame, chart: str, exclude: Sequence[str] = (), error_bars: bool = True) -> DataFrame:
+    """One of CHARTS as rows of POINT. With `error_bars`, a mean comes with its 95% interval, `ci_low` to `ci_high`."""
     if chart not in MEAN_CHARTS:
         return correlation_matrix(terms, numeric_columns(terms, exclude)).toDF(*POINT)
-    keys = MEAN_CHARTS[chart]
+    keys, bounds = MEAN_CHARTS[chart], ("ci_low", "ci_high") if error_bars else ()
     key_a, key_b, *_ = *[F.col(key).cast("string") for key in keys], F.lit("")
-    means = bootstrap_means(terms, keys, keep_empty=True).select(key_a, key_b, "n", "mean", "ci_low", "ci_high")
-    return means.toDF(*POINT, "ci_low", "ci_high")
+    means = bootstrap_means(terms, keys, keep_empty=True) if error_bars else group_means(terms, keys)
+    return means.select(key_a, key_b, "n", "mean", *bounds).toDF(*POINT, *bounds)
 
 
-def write_charts(workspace: Workspace, exclude: Sequence[str] = (), tag: str | None = None) -> DataFrame:
-    """Write one table `chart_NAME` per chart, error bars included, and return all their points."""
+def write_charts(
+    workspace: Workspace, exclude: Sequence[str] = (), error_bars: bool = True, tag: str | None = None
+) -> DataFrame:
+    """Write one table `chart_NAME` per chart and return all their points."""
     terms = workspace.terms.read()
 
     def write(chart: str) -> DataFrame:
         table = workspace.table(f"chart_{chart}")
-        written = table.written(tag) if table.has(tag) else table.replace(chart_points(terms, chart, exclude), tag)
+        points = partial(chart_points, terms, chart, exclude, error_bars)
+        written = table.written(tag) if table.has(tag) else table.replace(points(), tag)
         return written.select(F.lit(chart).alias("chart"), *POINT)
 
     return reduce(DataFrame.unionByName, concurrently(workspace.spark, *[partial(write, chart) for chart in CHARTS]))
@@ -44,13 +47,19 @@ def write_charts(workspace: Workspace, exclude: Sequence[str] = (), tag: str | N
 
 @leaves_no_scratch
 def eda_report(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, exclude: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    exclude: Sequence[str] = (),
+    error_bars: bool = False,
 ) -> DataFrame:
     """Write mean enrolment by school, by term label and over time, and the correlations of all numeric columns.
 
-    `exclude` keeps columns such as id and year out of the correlation matrix.
+    `exclude` keeps columns such as id and year out of the correlation matrix. With `error_bars`, the written means get
+    their bootstrap intervals, as they always do in `full_run` and `publish_dashboard_data`.
     """
-    return write_charts(Workspace(spark, data_dir, work_dir), exclude)
+    return write_charts(Workspace(spark, data_dir, work_dir), exclude, error_bars)
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -253,7 +253,7 @@ def test_a_worse_tuned_model_never_replaces_a_better_one(spark, selected):
 def test_the_search_holds_the_default_candidates_and_larger_ones():
     for default in (TrainingSettings().forest, TrainingSettings().boosting):
         rivals = [trees for trees in SEARCH_SPACE if trees.model_type == default.model_type]
-        assert default in rivals and default.max_bins == 256
+        assert default in rivals
         assert max(trees.n_trees for trees in rivals) > default.n_trees
         assert max(trees.max_depth for trees in rivals) > default.max_depth
 
@@ -330,6 +330,7 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkward_d
     paths = {ModelStore(place).current().model_path.removeprefix(place.work_dir) for place in (broken, unbroken)}
     assert len(paths) == 1
 
+    assert not unbroken.table("chart_by_school").read().where("ci_low < value AND value < ci_high").isEmpty()
     row = summary.first()
     assert row.rows_loaded == sql_result("load_term_files", awkward_data).num_rows
     assert row.rows_rejected == sql_result("csv_reject_report", awkward_data).num_rows
