@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from termcast.llm.__main__ import main
 from termcast.llm.fingerprints import likeness, phrases, signatures, with_fingerprints, with_likeness
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, records, vocabulary
 
@@ -49,3 +50,11 @@ def test_odd_rows_repeats_and_a_clashing_column(spark):
     assert all(row["likeness"] == row["other_likeness"] for row in rows)
     assert "Exchange" not in plan_of(marked)
     assert with_fingerprints(docs.limit(0)).collect() == []
+
+
+def test_the_command_line_writes_a_fingerprint_per_document(spark, small_data, work):
+    main(["document_fingerprints", "--data", small_data, "--output", work])
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    marked = docs.join(spark.read.parquet(work), "doc_id")
+    assert marked.count() == docs.count()
+    assert marked.select("text", "fingerprint").distinct().count() == docs.select("text").distinct().count()
