@@ -34,7 +34,7 @@ SIZE_CLASS_RATIO = 1.25
 MOST_ROWS_PER_TASK = 1_000_000
 TREES_PER_GROVE = 20
 
-# Histograms that a task fills in one pass: Spark's own default, and less where all tasks share the driver's heap.
+# Histograms that a task fills in one pass: Spark's own default, and less where all tasks share one heap.
 CLUSTER_HISTOGRAM_MEGABYTES, SINGLE_MACHINE_HISTOGRAM_MEGABYTES = 256, 32
 
 

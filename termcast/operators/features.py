@@ -16,7 +16,6 @@ from termcast.schema import (
     LAG1,
     LAG2,
     NEXT_ENROLLMENT,
-    NUMERIC_FEATURES,
     POPULATIONS,
     REASON_COUNTS,
     SCENARIO_INPUTS,

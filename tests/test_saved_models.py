@@ -109,8 +109,8 @@ def test_closing_a_term_issues_each_forecast_once_across_stops(spark, small_data
     closing, log = date(2026, 10, 1), read_records(small_data, "forecast_log")
     merged = [row for row in sql_result("upsert_terms", small_data).to_pylist() if row["term_start_date"] <= closing]
     data = make_data(terms_enrollment=merged)
-    examples, last = brute_force.examples(data), brute_force.table(data)
-    last = last[(last.term_start_date.dt.date == closing) & np.isfinite(last[NUMERIC]).all(axis=1)].sort_values("school")
+    examples, last = brute_force.examples(data), brute_force.table(data).sort_values("school")
+    last = last[(last.term_start_date.dt.date == closing) & np.isfinite(last[NUMERIC]).all(axis=1)]
     issued, first_id = sorted(result.collect()), max(row["forecast_id"] for row in log) + 1
     assert [(row.forecast_id, row.school) for row in issued] == list(enumerate(last.school, first_id)) != []
     np.testing.assert_allclose([row.raw_prediction for row in issued], Ridge.fit(examples).predict(last), atol=1e-7)

@@ -21,6 +21,19 @@ def result(spark, make_data):
     return run
 
 
+def forecast(school: str, number: int, predicted: float, issued: datetime = datetime(2018, 1, 1)) -> dict:
+    identity = {"history_id": 1, "model_type": "M", "school": school, "target_date": start_of(number)}
+    return identity | {"issued_at": issued, "predicted_enrollment": predicted}
+
+
+# Against actuals of 10 and 20: one forecast that is reissued, its reissue, one for B, and one made too late.
+FORECASTS = numbered(
+    [forecast("A", 0, 4), forecast("A", 0, 11), forecast("B", 0, 13), forecast("B", 0, 20, NOON)], "forecast_id"
+)
+ACTUALS = [term("A", 0, 10), term("B", 0, 20)]
+JULY, OCTOBER = start_of(0), start_of(1)
+
+
 def head_count(number: int, *populations: int) -> dict:
     return term("A", number, **dict(zip(POPULATIONS, populations)))
 
@@ -118,3 +131,116 @@ def test_spellings_go_to_the_listed_or_the_most_used_one(spark, make_data, work)
     ]
     assert jobs.unify_spellings(spark, data, work).isEmpty()
     assert Workspace(spark, data, work).terms.read().count() == len(terms)
+
+
+def test_insight_series(result):
+    assert result(jobs.dashboard_insights, [term("b", 0, 10), term("b", 0, 20), term("Z", 1, None)]) == [
+        ("by_date", "2018-07-01", 1, 30),
+        ("by_date", "2018-10-01", 2, 0),
+        ("by_school", "Z", 1, None),
+        ("by_school", "b", 2, 15),
+        ("by_term", "festivals", 1, None),
+        ("by_term", "independence", 2, 15),
+    ]
+
+
+def test_broken_sums_are_counted_and_repaired(result):
+    terms = [term("A", 0), term("A", 1, total_students_in_school=93, num_ge=4), term("A", 2, None)]
+    assert result(jobs.sum_rule_check, terms) == [
+        ("population_sum", 3, 1, 0, 7, False),
+        ("reason_sum", 3, 2, 1, 4, False),
+        ("study_year_sum", 3, 1, 1, 0, False),
+    ]
+    assert result(jobs.repair_totals, terms) == [
+        (1, 10, 100, 0, 0, False),
+        (2, 10, 100, 0, -4, True),
+        (3, None, 100, 0, 0, False),
+    ]
+
+
+def test_copies_and_recounts_of_a_term(result):
+    terms = [term("A", 0, 5), term("B", 0), term("A", 0, 5), term("A", 0, 8)]
+    assert result(jobs.duplicate_term_keys, terms) == [("A", JULY, 3, 2, 1, 4, 10)]
+
+
+def test_calendar_mismatches(result):
+    terms = [term("A", 2), term("A", 2, term_start_date=date(2018, 5, 9))]
+    assert result(jobs.calendar_mismatches, terms) == [
+        (2, date(2018, 5, 9), 2018, "republic", date(2019, 1, 1), 2017, "colors")
+    ]
+
+
+def test_column_profile(result):
+    profile = result(jobs.column_profile, [term("A", 0, enrollment) for enrollment in (2, 4, 6, None)])
+    assert {("enrollment_this_term", 4, 1, 3, 2, 6, 4, 2), ("school", 4, 0, 1, None, None, None, None)} <= set(profile)
+
+
+def test_requests_are_held_against_the_history_and_encoded(result):
+    terms = [term("b", 0, prev_term_enrollment=5), term("b", 1, prev_term_enrollment=9), term("Z", 1)]
+    typed = [term("b", 0, prev_term_enrollment=9), term("b", 1, prev_term_enrollment=10)]
+    requests = numbered([*typed, term("new", 2, prev2_term_enrollment=None)], "request_id")
+    assert result(jobs.scenario_coverage_check, terms, scenario_requests=requests) == [
+        (1, False, False, 0, 0, True),
+        (2, False, False, 0, 1, False),
+        (3, True, True, 1, 0, False),
+    ]
+    assert result(jobs.one_hot_features, terms, scenario_requests=requests[::2]) == [
+        (1, 13, 1, 3, [25, 25, 25, 25, 100, 27.5, 9, 0, 9]),
+        (3, 13, None, None, [25, 25, 25, 25, 100, 11.5, 0, None, None]),
+    ]
+
+
+def test_calendar_targets_do_not_bridge_a_missing_term(result):
+    assert result(jobs.calendar_targets, [term("A", 0, None), term("A", 1, 7), term("A", 5, 9)]) == [
+        (1, "A", JULY, 1, OCTOBER, 7),
+        (2, "A", OCTOBER, 4, start_of(5), 9),
+    ]
+
+
+def test_enrollment_mix(result):
+    mix = result(jobs.enrollment_mix_by_term, [term("A", 0, 10), term("B", 0, 5, num_ge=5)], schools=[])
+    assert len(mix) == 8 and [row[1:] for row in mix if row[-1]] == [
+        ("unknown", "reason", "num_elective", 2, 15, 0.75),
+        ("unknown", "reason", "num_ge", 2, 5, 0.25),
+        ("unknown", "study_year", "enrolled_year1", 2, 15, 1.0),
+    ]
+
+
+def test_baselines(result):
+    assert result(jobs.baseline_forecast_metrics, [term("A", 0, 9), term("A", 1, 10), term("A", 4, 3)]) == [
+        ("last_term", 2, 4, 5, -1.040816, 121.666667),
+        ("running_mean", 2, 3.75, 4.650269, -0.765306, 113.333333),
+        ("same_term_last_year", 1, 6, 6, None, 200),
+    ]
+
+
+def test_accuracy_of_the_forecasts_that_stand(result):
+    by_term = result(jobs.forecast_accuracy_by_term, ACTUALS, forecast_log=FORECASTS)
+    assert by_term == [("M", JULY, 2, -3, 4, 5, 0, 22.5)]
+    assert result(jobs.worst_forecast_misses, ACTUALS, forecast_log=FORECASTS) == [
+        ("M", JULY, 1, 3, "B", 13, 20, 7, 35),
+        ("M", JULY, 2, 2, "A", 11, 10, 1, 10),
+    ]
+
+
+def test_live_accuracy_counts_reissues_too(result):
+    history = [{"id": 1, "model_version": "v1", "mae": 2.0}]
+    live = result(jobs.live_vs_logged_accuracy, ACTUALS, forecast_log=FORECASTS, model_history=history)
+    assert live == [(1, True, "v1", 3, 4.666667, 2, 2.333333)]
+
+
+def test_best_runs_and_records(result):
+    days = {3: 0.75, 1: 0.75, 2: 0.5, 4: float("nan")}
+    runs = [{"model_version": "v1", "training_date": f"2026-01-0{day} 00:00:00", "r2": r2} for day, r2 in days.items()]
+    best = result(jobs.best_run_per_version, [], model_history=numbered(runs))
+    assert best == [("v1", 1, None, None, None, 0.75, None, 4, 2)]
+    assert result(jobs.metric_history_changes, [], model_history=numbered(runs)) == [
+        (1, "v1", datetime(2026, 1, 3), 0.75, 0.25, 0.75, False),
+        (2, "v1", datetime(2026, 1, 1), 0.75, None, None, True),
+        (3, "v1", datetime(2026, 1, 2), 0.5, -0.25, 0.75, False),
+    ]
+
+
+def test_trend_lines_count_the_gaps(result):
+    terms = [term("A", 0, 4), term("A", 1, 6), term("A", 3, 10), term("B", 0)]
+    assert result(jobs.school_trend_models, terms) == [("A", 3, 4, 2, 1, 12), ("B", 1, None, None, None, None)]
