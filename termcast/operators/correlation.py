@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termcast.functions.values import is_finite, varies
 from termcast.operators.summaries import finite_values, named_places
 from termcast.runtime import ship_with_tasks
+from termcast.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -49,28 +50,46 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def target_correlations(rows: DataFrame, names: Sequence[str], target: str, entity: str) -> DataFrame:
-    """Per named column: n, its correlation `corr` with `target`, and `within_corr` after removing entity means."""
+    """Per named column: n, its correlation `corr` with `target`, and `within_corr` after removing entity means.
+
+    The rows are aggregated once, per entity. The overall scatter is that within the entities plus that of their
+    means, for which one row per column is broadcast.
+    """
     values = finite_values(rows.where(is_finite(target)), names, keep=[entity, target])
-    n = F.count("*")
-    scatter = values.groupingSets([["place", entity], ["place"]], "place", entity).agg(
-        (F.grouping(entity) == 1).alias("overall"),
-        n.alias("n"),
-        F.when(varies("value"), n * F.var_pop("value")).alias("aa"),
-        F.when(varies(target), n * F.var_pop(target)).alias("bb"),
-        F.when(varies("value") & varies(target), n * F.covar_pop("value", target)).otherwise(0.0).alias("ab"),
+    sides, count, n = {"a": F.col("value"), "b": F.col(target)}, F.count("*"), F.col("n")
+    both_vary = varies("value") & varies(target)
+    per_entity = values.groupBy("place", F.col(entity).alias("entity")).agg(
+        count.alias("n"),
+        *[_exact_if_constant(column, F.avg(column)).alias(f"mean_{side}") for side, column in sides.items()],
+        F.when(varies("value"), count * F.var_pop("value")).otherwise(0.0).alias("aa"),
+        F.when(varies(target), count * F.var_pop(target)).otherwise(0.0).alias("bb"),
+        F.when(both_vary, count * F.covar_pop("value", target)).otherwise(0.0).alias("ab"),
+    )
+    per_entity = materialize(per_entity.drop("entity"))
+    means = {side: F.col(f"mean_{side}") for side in sides}
+    centres = per_entity.groupBy("place").agg(
+        *[_exact_if_constant(mean, F.sum(n * mean) / F.sum(n)).alias(f"centre_{side}") for side, mean in means.items()]
     )
 
-    def correlation(level: Column) -> Column:
-        return _pearson(*[F.sum(F.when(level, F.col(moment))) for moment in ("ab", "aa", "bb")])
+    def overall(moment: str) -> Column:
+        first, second = (means[side] - F.col(f"centre_{side}") for side in moment)
+        return F.sum(F.col(moment) + n * first * second)
 
-    per_place = scatter.groupBy("place").agg(
-        F.max("n").alias("n"),
-        correlation(F.col("overall")).alias("corr"),
-        correlation(~F.col("overall")).alias("within_corr"),
+    moments = ("ab", "aa", "bb")
+    by_place = per_entity.join(F.broadcast(centres), "place").groupBy("place")
+    per_place = by_place.agg(
+        F.sum(n).alias("n"),
+        _pearson(*map(overall, moments)).alias("corr"),
+        _pearson(*map(F.sum, moments)).alias("within_corr"),
     )
     return named_places(per_place, names, "column_name").fillna(0, ["n"])
 
 
+def _exact_if_constant(column: Column, mean: Column) -> Column:
+    """The aggregate `mean`, or the one value that `column` has, so that rounding cannot make a constant vary."""
+    return F.when(F.min(column) < F.max(column), mean).otherwise(F.min(column))
+
+
 def _pearson(co_scatter: Column, scatter_a: Column, scatter_b: Column) -> Column:
     ratio = co_scatter / (F.sqrt(scatter_a) * F.sqrt(scatter_b))
     return F.when((scatter_a > 0) & (scatter_b > 0), F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termcast import jobs
 from termcast.operators.bootstrap import VALUES_PER_SHARD, bootstrap_means
-from termcast.operators.correlation import correlation_matrix
+from termcast.operators.correlation import correlation_matrix, target_correlations
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.tables import numbered, start_of, term
@@ -139,3 +139,16 @@ def test_effects_of_schools_that_share_no_term(spark, make_data):
     sizes = {("A", 0): 1, ("A", 1): 3, ("B", 0): 3, ("B", 1): 7, ("C", 5): 99, ("C", 6): 0, ("D", 9): 4}
     data = make_data(terms_enrollment=numbered([term(*key, size) for key, size in sizes.items()]))
     assert [row.ratio for row in jobs.school_term_effects(spark, data).collect()] == pytest.approx([1.0] * 7)
+
+
+def test_pooled_target_correlations_keep_their_digits_and_constants_have_none(spark):
+    random = np.random.default_rng(0)
+    school, noise = random.integers(0, 7, 200), random.normal(size=200)
+    target = school + noise + random.normal(size=200)
+    columns = {"far": 1e8 + school + noise, "constant": np.full(200, 0.1), "per_school": 0.1 * school}
+    records = np.column_stack([school, target, *columns.values()]).tolist()
+    rows = spark.createDataFrame(records, ["school", "target", *columns])
+    found = {row.column_name: row for row in target_correlations(rows, list(columns), "target", "school").collect()}
+    for name in ("far", "per_school"):
+        assert found[name].corr == pytest.approx(np.corrcoef(columns[name], target)[0, 1], abs=1e-7)
+    assert (found["constant"].n, found["constant"].corr, found["per_school"].within_corr) == (200, None, None)
