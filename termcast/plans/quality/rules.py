@@ -7,7 +7,6 @@ from termcast.functions.calendar import academic_year, term_label_of, term_start
 from termcast.functions.sums import SUM_RULES
 from termcast.functions.values import all_present, any_of, differs
 from termcast.operators.sum_rules import check_sums, repair_sums, require_sums
-from termcast.runtime import concurrently
 from termcast.schema import (
     DATE,
     ENROLLMENT,
@@ -55,12 +54,9 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, work_dir: str |
     schools = workspace.source("schools").select(SCHOOL, "compulsory", F.lit(True).alias("listed"))
     reasons = F.concat_ws(",", *[F.when(broken, name) for name, broken in _broken_rules().items()])
     is_faulty = any_of(_broken_rules().values()).eqNullSafe(True)
-    joined = terms.join(schools, SCHOOL, "left").withColumn("reasons", reasons)
-    _, quarantined = concurrently(
-        spark,
-        lambda: workspace.table("clean_terms").replace(joined.where(~is_faulty).select(*terms.columns)),
-        lambda: workspace.table("quarantined_terms").replace(joined.where(is_faulty).select(*terms.columns, "reasons")),
-    )
+    judged = terms.join(schools, SCHOOL, "left").select(*terms.columns, F.when(is_faulty, reasons).alias("reasons"))
+    clean, quarantine = workspace.table("clean_terms"), workspace.table("quarantined_terms")
+    quarantined = clean.replace_setting_aside(judged, "reasons", quarantine)
     return quarantined.select("id", *TERM_KEY, "reasons")
 
 

@@ -148,6 +148,21 @@ class Table:
         """
         self._write(rows, REPLACE, tag, column, keep)
 
+    def replace_setting_aside(self, rows: DataFrame, reason: str, other: "Table") -> DataFrame:
+        """Divide `rows` between two tables in one pass, and return those that replace `other`.
+
+        Rows with a null `reason` replace this table, without that column. `other` changes first, so that no row is
+        missing here before it can be found there.
+        """
+        column, part, other_part = "_aside", self._log.next_part(REPLACE, None), other._log.next_part(REPLACE, None)
+        self._store(rows.withColumn(column, F.isnotnull(reason)), part, column)
+        if files.exists(self.spark, aside := f"{self.folder(part)}/{column}=true"):
+            files.make_folder(self.spark, other.folder(other_part))
+            files.rename(self.spark, aside, f"{other.folder(other_part)}/{column}=true")
+        other._commit(other_part, rows.schema, column)
+        self._commit(part, rows.drop(reason).schema, column)
+        return other._result(other_part, rows.schema)
+
     def _has_base(self) -> bool:
         return self.base is not None and files.exists(self.spark, self.base)
 
@@ -200,10 +215,13 @@ class Table:
         if part is None:
             part = self._log.next_part(mode, tag)
             self._store(rows, part, column)
-            if column:
-                own = [f"{part.name}/{name}" for name in files.list_names(self.spark, self.folder(part)) if "=" in name]
-                notes |= {"column": column, "partitions": [*keep, *own], "schema": schema.jsonValue()}
-            if notes:
-                files.write_text(self.spark, f"{self.folder(part)}/{_NOTES_FILE}", json.dumps(notes))
-            self._log.add(part)
+            self._commit(part, schema, column, keep, **notes)
         return part, schema
+
+    def _commit(self, part: Part, schema: StructType, column: str | None, keep: Sequence[str] = (), **notes) -> None:
+        if column:
+            own = [f"{part.name}/{name}" for name in files.list_names(self.spark, self.folder(part)) if "=" in name]
+            notes |= {"column": column, "partitions": [*keep, *own], "schema": schema.jsonValue()}
+        if notes:
+            files.write_text(self.spark, f"{self.folder(part)}/{_NOTES_FILE}", json.dumps(notes))
+        self._log.add(part)

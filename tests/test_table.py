@@ -153,3 +153,12 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkey
     assert Path(shared_folder(unconfigured_session("local[2]"))).parent == tmp_path
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(unconfigured_session("yarn"))
+
+
+def test_rows_are_divided_between_two_tables_even_if_one_gets_none(spark, work):
+    kept, aside = Table(spark, f"{work}/kept"), Table(spark, f"{work}/aside")
+    for n_faulty in (2, 0, 5):
+        rows = spark.range(5).selectExpr("id", f"IF(id < {n_faulty}, 'low', NULL) AS why")
+        returned = kept.replace_setting_aside(rows, "why", aside)
+        assert sorted(returned.collect()) == sorted(aside.read().collect()) == [(n, "low") for n in range(n_faulty)]
+        assert sorted(kept.read().collect()) == [(n,) for n in range(n_faulty, 5)]
