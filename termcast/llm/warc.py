@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termcast.llm.batches import CHUNK_BYTES, chunks, parallelism
+from termcast.llm.batches import CHUNK_BYTES, bound_batches, chunks, parallelism
 from termcast.llm.skew import lookup_side, with_leader
 from termcast.llm.warc_records import Record, WarcError, read_records, record_member, sha1_base32
 from termcast.sources import files
@@ -67,6 +67,7 @@ def write_warc(
         planned_pages = (page for batch in batches for chunk in chunks(batch) for page in chunk.to_pylist())
         return _write_archives((_page_member(page, captured_at) for page in planned_pages), location, archive_bytes)
 
+    bound_batches(planned)
     planned.mapInArrow(write, "name string, n_records long, n_bytes long").write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
