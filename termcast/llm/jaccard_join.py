@@ -23,7 +23,7 @@ from termcast.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from termcast.llm.batches import map_groups, text_or_empty, unused_name, with_computed
 from termcast.llm.components import connected_components, merged_labels
 from termcast.llm.postings import Postings, overlaps
-from termcast.llm.skew import lookup_side, salted_lookup, with_leader
+from termcast.llm.skew import join_groups, lookup_side, salted_lookup, with_leader
 from termcast.llm.words import shingle_hashes, split_words
 from termcast.sources.scratch import materialize
 
@@ -83,7 +83,10 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the lowest id of every class of `jaccard_classes`, once, and all rows without an id."""
+    """Keep the document with the lowest id of every class of `jaccard_classes`, once, and all rows without an id.
+
+    Of rows that share an id, one with the text that was compared stays: the text with the lowest SHA-256.
+    """
     other, outranked = unused_name(docs, "other"), unused_name(docs, "outranked")
     classes = jaccard_classes(docs, text, key, **options).select(F.col(key).alias(other), "class_id")
     fates = classes.join(docs.groupBy(F.col(key).alias(other)).count(), other)
@@ -92,7 +95,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     marked = docs.join(lookup_side(doubtful), F.col(key) == F.col(other), "left")
     kept = marked.where(F.isnull(outranked))
     if not doubtful.where(~F.col(outranked)).isEmpty():
-        kept = kept.union(marked.where(~F.col(outranked)).dropDuplicates([key]))
+        compared = F.min_by(F.struct("*"), F.sha2(text_or_empty(text), 256)).alias(other)
+        kept = kept.union(marked.where(~F.col(outranked)).groupBy(key).agg(compared).select(f"{other}.*"))
     return kept.drop(other, outranked)
 
 
@@ -121,22 +125,22 @@ def _surviving_candidates(texts: DataFrame, least: np.ndarray, block_size: int)
     it and need no test among themselves, so only the loose ones are then tested against the whole bucket.
     """
     placed = texts.select("id", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    members = materialize(placed.join(lookup_side(materialize(shared.drop("last"))), "bucket").where("id != leader"))
+    shared = placed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    members = materialize(join_groups(placed, materialize(shared), "bucket", "n").where("id != leader").drop("n"))
     sketches = texts.select("id", "sketch")
 
     def test(first: pa.Array, second: pa.Array) -> list[np.ndarray]:
         looks, places = minhash.by_look(bytes_of(pa.concat_arrays([first, second]))[0]), np.arange(len(first))
         return [~np.isin(places, minhash.surviving(looks, places, places + len(first), least)[0])]
 
-    pairs = members.select("id", "leader").distinct().join(sketches, "id")
-    pairs = pairs.join(sketches.toDF("leader", "leader_sketch"), "leader")
+    pairs = members.select("id", "leader").distinct()
+    pairs = salted_lookup(pairs, sketches.toDF("leader", "leader_sketch"), "leader", "id").join(sketches, "id")
     tested = with_computed(pairs, [F.col("sketch"), F.col("leader_sketch")], test, "loose boolean")
     tested = materialize(tested.select("id", "leader", "loose"))
 
     members = members.join(tested, ["id", "leader"])
     sizes = members.groupBy("bucket").agg(F.count_if("loose").alias("n_loose"), F.count("*").alias("n"))
-    unsettled = members.join(lookup_side(materialize(sizes.where("n_loose > 0 AND n > 1"))), "bucket")
+    unsettled = join_groups(members, materialize(sizes.where("n_loose > 0 AND n > 1")), "bucket", "n")
     loose_blocks = F.ceil(F.col("n_loose") / block_size)
     other_blocks = F.ceil((F.col("n") - F.col("n_loose")) / block_size)
     block = F.when(F.col("loose"), _spread(loose_blocks)).otherwise(loose_blocks + _spread(other_blocks))

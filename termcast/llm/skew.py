@@ -12,6 +12,7 @@ from termcast.llm.batches import parallelism, unused_name
 
 CELLS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_HOT_KEYS = 100_000
 
 
 def seeded_fraction(seed: int, *keys: Column | str) -> Column:
@@ -69,5 +70,20 @@ def lookup_side(numbers: DataFrame) -> DataFrame:
     return numbers.hint("broadcast" if numbers.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join to a stored table of a few numeric columns, whose `size` says how many rows have each `key`.
+
+    Up to MAX_BROADCAST_ROWS groups are broadcast. Of a larger table only the hot groups are, those with more than
+    one in MAX_HOT_KEYS of the rows, of which there must be fewer than MAX_HOT_KEYS. Their rows are never shuffled.
+    """
+    n_groups, n_rows = groups.agg(F.count("*"), F.sum(size)).first()
+    if n_groups <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key)
+    is_hot = F.col(size) > n_rows // MAX_HOT_KEYS
+    hot = F.broadcast(groups.where(is_hot))
+    others = rows.join(hot, key, "left_anti").join(groups.where(~is_hot).hint("shuffle_hash"), key)
+    return rows.join(hot, key).unionByName(others)
+
+
 def _salted(rows: DataFrame, member: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(parallelism(rows))))

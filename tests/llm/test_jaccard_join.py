@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import numpy as np
@@ -56,6 +57,7 @@ def planted_texts() -> list[str | None]:
 def test_classes_and_links_equal_brute_force_across_many_blocks(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("termcast.llm.skew.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("termcast.llm.skew.MAX_HOT_KEYS", 300)
     texts = planted_texts()
     assert records(jaccard_classes(documents(spark, texts), block_size=12)) == brute_force(texts)
 
@@ -69,6 +71,13 @@ def test_one_row_of_each_class_stays_whatever_its_other_columns(spark):
     assert [(row["doc_id"], row["class_id"]) for row in records(kept)] == [(1, "kept"), (5, "kept"), (None, "kept")]
 
 
+def test_of_rows_that_share_an_id_the_compared_text_stays(spark):
+    lowest, *others = sorted(("one", "two", "three"), key=lambda text: hashlib.sha256(text.encode()).digest())
+    docs = table(spark, [(1, others[0], "a"), (1, lowest, "b"), (1, others[1], "c"), (2, others[0], "d")])
+    kept = records(drop_near_duplicates(docs))
+    assert [(row["doc_id"], row["text"]) for row in kept] == [(1, lowest), (2, others[0])]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
