@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termcast import jobs
 from termcast.models.linear import fit_linear
+from termcast.operators.vocabulary import learn_vocabulary, with_slots
 from termcast.schema import NUMERIC_FEATURES
 from termcast.sources.scratch import materialize
 
@@ -58,3 +59,13 @@ def test_scoring_splits_a_school_that_holds_a_third_of_the_rows(spark, configure
     scored = model.predict(examples)
     assert len(scored.collect()) == 30_000
     assert re.search(r"SortMergeJoin\(skew=true\) \[school", plan_of(scored))
+
+
+def test_encoding_splits_a_school_that_holds_a_third_of_the_rows(spark, configure):
+    school = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("school "), F.col("id") % 500))
+    rows = materialize(spark.range(30_000, numPartitions=8).withColumn("school", school))
+    vocabulary = materialize(learn_vocabulary(rows, ["school"]))
+    configure(AS_IF_LARGE)
+    encoded = with_slots(rows, vocabulary, {"school": "slot"})
+    assert len(encoded.collect()) == 30_000
+    assert re.search(r"SortMergeJoin\(skew=true\) \[school", plan_of(encoded))
