@@ -59,8 +59,8 @@ def mix_sources(
 
     group, plan, rank, count = map(partial(unused_name, docs), ("group", "plan", "rank", "count"))
     grouped = docs.withColumn(group, F.struct(name.alias("source"), length.alias("size")))
-    ranked = with_rank(grouped, F.col(group), seeded_fraction(seed, *key), key, rank, count)
-    planned = ranked.join(quotas.select(F.struct("source", "size").alias(group), F.struct("*").alias(plan)), group)
+    plans = quotas.select(F.struct("source", "size"), F.struct("source_size", "target", "epochs", "quota"))
+    planned = with_rank(grouped, F.col(group), seeded_fraction(seed, *key), key, rank, count, plans.toDF(group, plan))
     decided = {
         "source_size": F.col(plan)["source_size"],
         "target": F.col(plan)["target"],

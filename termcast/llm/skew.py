@@ -21,12 +21,21 @@ def seeded_fraction(seed: int, *keys: Column | str) -> Column:
 
 
 def with_rank(
-    rows: DataFrame, group: Column, fraction: Column, ties: Sequence[Column | str], rank: str, count: str
+    rows: DataFrame,
+    group: Column,
+    fraction: Column,
+    ties: Sequence[Column | str],
+    rank: str,
+    count: str,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Add `rank`, the place from 0 within the group by `fraction` and then `ties`, and `count`, the group's size.
 
     `fraction` must be spread evenly over [0, 1). Its leading digits cut every group into cells, which are sorted
     apart; only the cells' sizes meet in one task. A null group is a group like any other.
+
+    `per_group` has a row for every group, which its first column names. Its other columns are added as well. They
+    travel with the cells' sizes, so the rows need no second join, in which a large group would meet in one task.
     """
     cell, before = unused_name(rows, "cell"), unused_name(rows, "before")
     number = F.floor(fraction * (CELLS_PER_PARTITION * parallelism(rows)))
@@ -37,6 +46,9 @@ def with_rank(
     cells = cells.select(
         cell, (F.sum("count").over(in_order) - F.col("count")).alias(before), F.sum("count").over(whole).alias(count)
     )
+    if per_group is not None:
+        named = per_group.columns[0]
+        cells = cells.join(per_group, F.col(cell)["group"].eqNullSafe(F.col(named))).drop(named)
     within = F.row_number().over(Window.partitionBy(cell).orderBy(fraction, *ties))
     return placed.join(cells, cell).withColumn(rank, F.col(before) + within - 1).drop(cell, before)
 

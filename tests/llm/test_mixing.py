@@ -73,3 +73,14 @@ def test_sizes_of_odd_texts(spark, tmp_path):
 def _sizes_adding_up_to(total: int, draw: random.Random) -> list[int]:
     cuts = sorted(draw.choices(range(total + 1), k=total // 50))
     return np.diff([0, *cuts, total]).tolist()
+
+
+def test_a_third_of_the_rows_with_one_source_and_size_stay_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    columns = "id AS doc_id", "IF(id % 3 = 0, 7, id % 101) AS size", "IF(id % 3 = 0, NULL, string(id % 5)) AS source"
+    mixed = mix_sources(spark.range(6000).selectExpr(*columns), [1], budget_share=0.5)
+    placed = mixed.withColumn("task", F.spark_partition_id()).toPandas()
+    hot = placed[placed.source.isna()]
+    assert sorted(placed.doc_id) == list(range(6000))
+    assert abs(7 * hot.copies.sum() - hot.target.iloc[0]) <= 4
+    assert hot.task.value_counts().max() < len(hot) / 3
