@@ -17,12 +17,14 @@ SHORTEST_WORD, LONGEST_WORD = 3, 10
 KEY_PREFIXES = tuple("AIza AKIA ASIA eyJ gho_ ghp_ ghs_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 
 _SECRET_NAME = r"(?:secret|token|passw(?:or)?d|passphrase|pwd|credentials?|(?:api|access|private|secret)[_ -]?key)"
+_ASSIGNMENT = rf"""(?i:{_SECRET_NAME})["']?[ \t]*[:=][ \t]*"""
 _BASE64 = "[A-Za-z0-9+/=]"
-# Each shape has one group, the candidate. Both RE2 and Python read these patterns.
+# The group that matches is the candidate. Separators end a value unless it is in quotes.
+# Both RE2 and Python read these patterns.
 _SHAPES = (
     rf"PRIVATE KEY-----\s*({_BASE64}{{16,}}(?:\s+{_BASE64}{{16,}})*(?:(?:\s+{_BASE64}+)?\s*-----END[A-Z ]*-----)?)",
-    rf"""(?i:{_SECRET_NAME})["']?[ \t]*[:=][ \t]*["']?([^\s"',;&]{{6,}})""",
-    r"://[^\s:/@]+:([^\s/@]{4,})@",
+    rf"""{_ASSIGNMENT}(?:"([^\s"]{{6,}})"|'([^\s']{{6,}})'|["']?([^\s"',;&]{{6,}}))""",
+    r"://[^\s:/@]*:([^\s/@]{4,})@",
     r"(eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)",
     r"([A-Za-z0-9+/_-]{20,}={0,2})",
 )
@@ -34,7 +36,7 @@ _BEFORE = {
     "identifier_word_adjacent": r"(?:sha\d*|md5|hash|sum|digest|commit|revision|etag|id|integrity|public.key)\W*$",
     "assigned": r"""[:=]\s*["']?$""",
     "inside_url": r"://\S*$",
-    "url_password": r"://[^\s:/@]+:$",
+    "url_password": r"://[^\s:/@]*:$",
 }
 _AFTER = {"example_word_after": r"^.{0,20}(?:example|placeholder|replace)", "called": r"^[(\[]"}
 _VALUE = {

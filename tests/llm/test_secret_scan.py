@@ -32,6 +32,9 @@ SECRETS = [
     ("postgres://admin:", made_up(12), "@db.example.org/main"),
     ("Authorization: Bearer ", made_up(48), "\n"),
     ("password: ", made_up(11) + "!", "\n"),
+    ('password = "', f"{made_up(8)}&{made_up(7)}", '", retries = 3'),
+    ("{'password': '", f"{made_up(4)};{made_up(10)}", "', 'port': 1}"),
+    ("redis://:", made_up(14), "@cache.example.org:6379"),
     ("-----BEGIN PRIVATE KEY-----\n", f"{made_up(64)}\n{made_up(63)}\nab==\n-----END PRIVATE KEY-----", "\nrest"),
     ("filler " * 30_000 + "secret: ", made_up(33), ""),
 ]
