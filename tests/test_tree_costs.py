@@ -48,3 +48,8 @@ def tasks_per_stage(spark, action: Callable[[], object]) -> list[int]:
 
 def test_boosting_starts_few_tasks_for_few_rows(spark, trainer):
     assert set(tasks_per_stage(spark, lambda: trainer.fit(SMALL_BOOSTING))) == {1}
+
+
+def test_a_forest_is_saved_in_one_file(trainer, work):
+    trainer.fit(SMALL_FOREST).save(work)
+    assert len(list(Path(work, "trees").rglob("part-*"))) == 1
