@@ -53,3 +53,8 @@ def test_boosting_starts_few_tasks_for_few_rows(spark, trainer):
 def test_a_forest_is_saved_in_one_file(trainer, work):
     trainer.fit(SMALL_FOREST).save(work)
     assert len(list(Path(work, "trees").rglob("part-*"))) == 1
+
+
+def test_a_forest_scores_in_one_step_over_batches(trainer, examples):
+    plan = trainer.fit(SMALL_FOREST).predict(examples)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ArrowEvalPython|BatchEvalPython|UDF\(", plan) == ["ArrowEvalPython"]
