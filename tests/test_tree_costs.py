@@ -58,3 +58,7 @@ def test_a_forest_is_saved_in_one_file(trainer, work):
 def test_a_forest_scores_in_one_step_over_batches(trainer, examples):
     plan = trainer.fit(SMALL_FOREST).predict(examples)._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"ArrowEvalPython|BatchEvalPython|UDF\(", plan) == ["ArrowEvalPython"]
+
+
+def test_the_trees_of_a_shallow_forest_share_one_shuffle_per_level(spark, trainer):
+    assert len(tasks_per_stage(spark, lambda: trainer.fit(SMALL_FOREST))) == 1 + 2 * SMALL_FOREST.max_depth
