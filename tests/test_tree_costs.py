@@ -62,3 +62,7 @@ def test_a_forest_scores_in_one_step_over_batches(trainer, examples):
 
 def test_the_trees_of_a_shallow_forest_share_one_shuffle_per_level(spark, trainer):
     assert len(tasks_per_stage(spark, lambda: trainer.fit(SMALL_FOREST))) == 1 + 2 * SMALL_FOREST.max_depth
+
+
+def test_a_further_trial_does_not_bin_the_rows_again(spark, trainer):
+    assert len(tasks_per_stage(spark, lambda: trainer.fit(TreeSettings(BOOSTING, 1, 1, 0.3)))) == 1
