@@ -66,3 +66,8 @@ def test_the_trees_of_a_shallow_forest_share_one_shuffle_per_level(spark, traine
 
 def test_a_further_trial_does_not_bin_the_rows_again(spark, trainer):
     assert len(tasks_per_stage(spark, lambda: trainer.fit(TreeSettings(BOOSTING, 1, 1, 0.3)))) == 1
+
+
+def test_a_level_of_a_boosted_tree_takes_one_stage(spark, trainer):
+    n_levels = SMALL_BOOSTING.n_trees * SMALL_BOOSTING.max_depth
+    assert len(tasks_per_stage(spark, lambda: trainer.fit(SMALL_BOOSTING))) == n_levels
