@@ -71,3 +71,10 @@ def test_a_further_trial_does_not_bin_the_rows_again(spark, trainer):
 def test_a_level_of_a_boosted_tree_takes_one_stage(spark, trainer):
     n_levels = SMALL_BOOSTING.n_trees * SMALL_BOOSTING.max_depth
     assert len(tasks_per_stage(spark, lambda: trainer.fit(SMALL_BOOSTING))) == n_levels
+
+
+def test_each_staged_error_is_that_of_the_model_cut_off_there(trainer, examples):
+    model = trainer.fit(replace(SMALL_BOOSTING, n_trees=3))
+    rmse = F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))
+    expected = [replace(model, trees=model.trees[:n]).predict(examples).agg(rmse).first()[0] for n in (1, 2, 3)]
+    assert model.staged_rmse(examples) == pytest.approx(expected)
