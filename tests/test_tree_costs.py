@@ -68,6 +68,20 @@ def test_a_further_trial_does_not_bin_the_rows_again(spark, trainer):
     assert len(tasks_per_stage(spark, lambda: trainer.fit(TreeSettings(BOOSTING, 1, 1, 0.3)))) == 1
 
 
+def test_a_cached_row_takes_a_few_bytes_and_is_released(spark, examples):
+    def cached() -> dict[int, int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return {info.id(): info.memSize() + info.diskSize() for info in context.getRDDStorageInfo()}
+
+    before = cached()
+    with TreeTrainer(examples, SETTINGS) as trainer:
+        trainer.fit(SMALL_FOREST)
+        trainer.fit(SMALL_BOOSTING)
+        assert 0 < sum(size for number, size in cached().items() if number not in before) < 32 * N_ROWS
+    assert cached().keys() <= before.keys()
+
+
 def test_a_level_of_a_boosted_tree_takes_one_stage(spark, trainer):
     n_levels = SMALL_BOOSTING.n_trees * SMALL_BOOSTING.max_depth
     assert len(tasks_per_stage(spark, lambda: trainer.fit(SMALL_BOOSTING))) == n_levels
