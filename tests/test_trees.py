@@ -1,6 +1,7 @@
 """Growing trees: their splits against brute force, and what decides whether they scale."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -110,3 +111,29 @@ def test_trees_that_cannot_split_forecast_the_mean(examples):
     with TreeTrainer(constant, SETTINGS) as trainer:
         for trees in (SMALL_FOREST, replace(SMALL_BOOSTING, n_trees=2), replace(SMALL_BOOSTING, max_depth=0)):
             assert set(predictions(trainer.fit(trees).predict(constant))) == {7.0}
+
+
+def halving_tree(depth: int) -> Tree:
+    """Level k cuts input k in the middle, and every left leaf is counted."""
+    levels = tuple((np.full(2**level, level), np.full(2**level, 127, "u1")) for level in range(depth))
+    return Tree(levels, np.zeros(2**depth), np.arange(0, 2**depth, 2))
+
+
+def test_counting_takes_no_space_for_leaves_without_rows():
+    tree, bins = halving_tree(9), np.random.default_rng(3).integers(100, size=(9, 500), dtype="u1")
+    tracemalloc.start()
+    try:
+        _, totals = count_rows(tree, [(bins, np.full(500, 2.0), np.zeros(0, "u8"))], (9, 256), 32)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert totals.sum() == 9 * 500 * (1 + 2j)
+    assert peak < 2**19
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_the_counted_rows_are_those_of_the_counted_leaves(depth):
+    tree, bins = halving_tree(depth), np.random.default_rng(4).integers(256, size=(9, 700), dtype="u1")
+    leaves = 2 ** np.arange(depth)[::-1] @ (bins[:depth] > 127)
+    expected = [(leaf, np.flatnonzero(leaves == leaf).tolist()) for leaf in tree.counted if leaf in leaves]
+    assert [(leaf, rows.tolist()) for leaf, rows in tree.counted_rows(bins)] == expected
