@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termcast.models.settings import DEFAULT_SETTINGS, TrainingSettings
 from termcast.models.store import ModelStore, load_model
 from termcast.operators.features import examples_of, with_derived_inputs
-from termcast.operators.keyed import current_terms, winning_updates, with_new_ids
+from termcast.operators.keyed import UPDATE_ORDER, keyed, last_per_key, winning_updates, with_new_ids
 from termcast.plans.training.selection import select_model
 from termcast.runtime import small_table
 from termcast.schema import DATE, ENROLLMENT, FEATURES, SCHOOL, TERM_KEY
@@ -43,7 +43,7 @@ class Retrainer(StreamJob):
         self.updates = MergingTable(self.table("updates"), combine, [SCHOOL])
         self.trainings = self.table("trainings")
         if not self.trainings.exists():
-            self._train(current_terms(workspace.terms.read()), version=1, updates_seen=0)
+            self._train(workspace.terms.read(), ["id"], version=1, updates_seen=0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return once_per_id(stream, "update_id")
@@ -53,16 +53,18 @@ class Retrainer(StreamJob):
         updates_seen = self.updates.pile().agg(F.sum("n_updates")).first()[0] or 0
         last = self.trainings.read().orderBy(F.desc("version")).first()
         if updates_seen - last.updates_seen > self.growth * last.terms_used:
-            stored = current_terms(self.workspace.terms.read())
-            overlaid = winning_updates(stored.unionByName(self.updates.pile(), allowMissingColumns=True))
-            self._train(overlaid, last.version + 1, updates_seen)
+            reports = self.workspace.terms.read().unionByName(self.updates.pile(), allowMissingColumns=True)
+            self._train(reports, [*UPDATE_ORDER, "id"], last.version + 1, updates_seen)
 
     def result(self) -> DataFrame:
         return self.trainings.read()
 
-    def _train(self, panel: DataFrame, version: int, updates_seen: int) -> None:
+    def _train(self, reports: DataFrame, order: list[str], version: int, updates_seen: int) -> None:
+        """Learn from each term's last report by `order`. Nulls come first, so any update beats a stored row."""
         features = self.settings.features
-        panel = materialize(panel.select(*dict.fromkeys([DATE, ENROLLMENT, *FEATURES, *features])))
+        columns = list(dict.fromkeys([DATE, ENROLLMENT, *FEATURES, *features]))
+        reports = keyed(reports.select(*dict.fromkeys([*order, *columns])))
+        panel = materialize(last_per_key(reports, TERM_KEY, order).select(*columns))
         terms = materialize(with_new_ids(panel, TERM_KEY, after=0))
         tag = f"{self.name}-v{version}"
         if not ModelStore(self.workspace).registry.has(tag):
