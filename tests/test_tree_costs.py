@@ -92,3 +92,28 @@ def test_each_staged_error_is_that_of_the_model_cut_off_there(trainer, examples)
     rmse = F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))
     expected = [replace(model, trees=model.trees[:n]).predict(examples).agg(rmse).first()[0] for n in (1, 2, 3)]
     assert model.staged_rmse(examples) == pytest.approx(expected)
+
+
+def cached_blocks(examples) -> list[list]:
+    """Per task, the blocks that trees grow on."""
+    with TreeTrainer(examples, SETTINGS) as trainer:
+        return trainer._binned_into(256)._blocks.glom().collect()
+
+
+def test_rows_are_packed_before_they_are_shuffled(examples, monkeypatch):
+    plans, map_in_arrow = [], type(examples).mapInArrow
+
+    def recording(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(examples), "mapInArrow", recording)
+    cached_blocks(examples)
+    assert ["Exchange" in plan for plan in plans] == [False]
+
+
+def test_a_crowded_value_is_shared_evenly_between_tasks(examples):
+    crowded = examples.withColumn(SETTINGS.features[0], F.greatest(F.col("id"), F.lit(N_ROWS * 9 // 10)))
+    sizes = [sum(len(labels) for _, labels, _ in blocks) for blocks in cached_blocks(crowded)]
+    assert sum(sizes) == N_ROWS
+    assert sizes == pytest.approx([N_ROWS / 3] * 3, rel=0.1)
