@@ -10,8 +10,9 @@ from termcast.operators.features import has_numeric_features, latest_terms
 from termcast.plans.scoring.model_choice import saved_model, saved_or_ridge
 from termcast.plans.training.examples import all_examples
 from termcast.plans.training.selection import select_model
+from termcast.runtime import concurrently
 from termcast.schema import CREDITS, DATE, ENROLLMENT, LABEL, LAG1, LAG2, SCHOOL, TREND
-from termcast.sources.scratch import leaves_no_scratch
+from termcast.sources.scratch import leaves_no_scratch, materialize
 from termcast.sources.workspace import Workspace
 
 
@@ -32,9 +33,16 @@ def predict_next_term(
     workspace = Workspace(spark, data_dir, work_dir)
     model = saved_model(workspace, model_path)
     if model is None:
-        select_model(workspace, all_examples(workspace, settings.features), settings)
+        # Picking the latest rows needs no model, and training leaves cores idle between its steps.
+        _, latest = concurrently(
+            spark,
+            lambda: select_model(workspace, all_examples(workspace, settings.features), settings),
+            lambda: materialize(latest_terms(workspace.terms.read(), settings.features)),
+        )
         model = saved_model(workspace, None)
-    forecasts = model.predict(latest_terms(workspace.terms.read(), model.features)).select(
+    else:
+        latest = latest_terms(workspace.terms.read(), model.features)
+    forecasts = model.predict(latest).select(
         SCHOOL,
         "id",
         DATE,

@@ -1,6 +1,7 @@
 """What growing, saving and applying trees costs in stages, tasks, files and cached bytes."""
 
 import re
+import threading
 from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
@@ -9,8 +10,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from termcast.models.settings import BOOSTING, FOREST, TrainingSettings, TreeSettings
+from termcast.models.settings import BOOSTING, FOREST, RIDGE_ONLY, TrainingSettings, TreeSettings
 from termcast.models.trees import TreeTrainer
+from termcast.plans.scoring import forecasts
 from termcast.schema import NUMERIC_FEATURES
 from termcast.sources.scratch import materialize
 
@@ -117,3 +119,22 @@ def test_a_crowded_value_is_shared_evenly_between_tasks(examples):
     sizes = [sum(len(labels) for _, labels, _ in blocks) for blocks in cached_blocks(crowded)]
     assert sum(sizes) == N_ROWS
     assert sizes == pytest.approx([N_ROWS / 3] * 3, rel=0.1)
+
+
+def test_the_rows_to_forecast_from_are_picked_while_the_model_trains(spark, awkward_data, work, monkeypatch):
+    picked, select_model = threading.Event(), forecasts.select_model
+
+    def picking(rows):
+        stored = materialize(rows)
+        picked.set()
+        return stored
+
+    def training(*arguments):
+        assert picked.wait(20)
+        return select_model(*arguments)
+
+    monkeypatch.setattr(forecasts, "materialize", picking)
+    monkeypatch.setattr(forecasts, "select_model", training)
+    while_training = sorted(jobs.predict_next_term(spark, awkward_data, work, settings=RIDGE_ONLY).collect())
+    assert while_training
+    assert while_training == sorted(jobs.predict_next_term(spark, awkward_data, work).collect())
