@@ -138,3 +138,11 @@ def test_the_rows_to_forecast_from_are_picked_while_the_model_trains(spark, awkw
     while_training = sorted(jobs.predict_next_term(spark, awkward_data, work, settings=RIDGE_ONLY).collect())
     assert while_training
     assert while_training == sorted(jobs.predict_next_term(spark, awkward_data, work).collect())
+
+
+def test_each_block_holds_a_range_of_its_own_of_the_first_input(examples, monkeypatch):
+    monkeypatch.setattr(growing, "ROWS_PER_BLOCK", 500)
+    firsts = [bins[0] for blocks in cached_blocks(examples) for bins, _, _ in blocks]
+    ends = [end for first in firsts for end in (first.min(), first.max())]
+    assert max(map(len, firsts)) <= 500
+    assert ends == sorted(ends)
