@@ -146,3 +146,16 @@ def test_each_block_holds_a_range_of_its_own_of_the_first_input(examples, monkey
     ends = [end for first in firsts for end in (first.min(), first.max())]
     assert max(map(len, firsts)) <= 500
     assert ends == sorted(ends)
+
+
+def test_boosting_counts_all_rows_only_for_its_first_root(spark, trainer, monkeypatch):
+    n_counted, count_rows = spark.sparkContext.accumulator(0.0), growing.count_rows
+
+    def counting(tree, blocks, shape, *arguments):
+        cells, totals = count_rows(tree, blocks, shape, *arguments)
+        n_counted.add(totals.real.sum() / shape[0])
+        return cells, totals
+
+    monkeypatch.setattr(growing, "count_rows", counting)
+    trainer.fit(TreeSettings(BOOSTING, 7, 1, 0.1))
+    assert N_ROWS < n_counted.value <= N_ROWS + 6 * N_ROWS / 2

@@ -137,3 +137,15 @@ def test_the_counted_rows_are_those_of_the_counted_leaves(depth):
     leaves = 2 ** np.arange(depth)[::-1] @ (bins[:depth] > 127)
     expected = [(leaf, np.flatnonzero(leaves == leaf).tolist()) for leaf in tree.counted if leaf in leaves]
     assert [(leaf, rows.tolist()) for leaf, rows in tree.counted_rows(bins)] == expected
+
+
+def test_boosting_keeps_the_rows_of_a_leaf_that_ended_early(examples):
+    # Half of the rows have one target, so their leaf in the first tree is not split again.
+    rows = examples.withColumns({"a": F.floor("a"), "c": F.floor("c")})
+    rows = rows.withColumn("target", F.when(F.col("b") < 10, -5000).otherwise(F.col("target")))
+    table = rows.orderBy("id").toPandas()
+    columns, expected = table[list(SETTINGS.features)].to_numpy().T, np.zeros(N_ROWS)
+    for rate in (1, 0.5, 0.5, 0.5):
+        expected += rate * by_trying_every_split(columns, table.target.to_numpy() - expected, np.ones(N_ROWS), 3)
+    model = TreeTrainer(rows, SETTINGS).fit(TreeSettings(BOOSTING, 4, 3, 0.5))
+    np.testing.assert_allclose(predictions(model.predict(rows)), expected, atol=1e-5)
