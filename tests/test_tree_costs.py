@@ -159,3 +159,7 @@ def test_boosting_counts_all_rows_only_for_its_first_root(spark, trainer, monkey
     monkeypatch.setattr(growing, "count_rows", counting)
     trainer.fit(TreeSettings(BOOSTING, 7, 1, 0.1))
     assert N_ROWS < n_counted.value <= N_ROWS + 6 * N_ROWS / 2
+
+
+def test_cached_rows_are_not_decompressed_for_every_pass(trainer):
+    assert trainer._binned_into(256)._blocks.getStorageLevel().deserialized

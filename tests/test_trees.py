@@ -2,6 +2,7 @@
 
 import json
 import tracemalloc
+import weakref
 from dataclasses import replace
 from pathlib import Path
 
@@ -149,3 +150,18 @@ def test_boosting_keeps_the_rows_of_a_leaf_that_ended_early(examples):
         expected += rate * by_trying_every_split(columns, table.target.to_numpy() - expected, np.ones(N_ROWS), 3)
     model = TreeTrainer(rows, SETTINGS).fit(TreeSettings(BOOSTING, 4, 3, 0.5))
     np.testing.assert_allclose(predictions(model.predict(rows)), expected, atol=1e-5)
+
+
+def test_a_pass_for_one_tree_lets_go_of_the_blocks_it_has_counted():
+    seen, n_held = [], []
+
+    def blocks():
+        for _ in range(10):
+            labels = np.ones(50)
+            seen.append(weakref.ref(labels))
+            n_held.append(sum(earlier() is not None for earlier in seen))
+            yield np.zeros((1, 50), "u1"), labels, np.zeros(0, "u8")
+
+    ((_, (_, totals)),) = growing._histograms({None: Tree()}, blocks(), (1, 2), 32)
+    assert totals.tolist() == [500 + 500j]
+    assert max(n_held) == 2
