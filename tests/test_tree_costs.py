@@ -10,6 +10,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from termcast import jobs
+from termcast.models import growing
 from termcast.models.settings import BOOSTING, FOREST, RIDGE_ONLY, TrainingSettings, TreeSettings
 from termcast.models.trees import TreeTrainer
 from termcast.plans.scoring import forecasts
@@ -163,3 +165,17 @@ def test_boosting_counts_all_rows_only_for_its_first_root(spark, trainer, monkey
 
 def test_cached_rows_are_not_decompressed_for_every_pass(trainer):
     assert trainer._binned_into(256)._blocks.getStorageLevel().deserialized
+
+
+def test_a_search_grows_the_levels_that_its_forests_share_once(spark, awkward_data, monkeypatch):
+    n_levels, deepened = spark.sparkContext.accumulator(0), growing.deepened
+
+    def counting(tree, histogram, shape):
+        deeper, inherited = deepened(tree, histogram, shape)
+        n_levels.add(len(deeper.levels) - len(tree.levels))
+        return deeper, inherited
+
+    monkeypatch.setattr(growing, "deepened", counting)
+    space = [TreeSettings(FOREST, 3, 2), TreeSettings(FOREST, 2, 1)]
+    best = jobs.tune_tree_models(spark, awkward_data, search_space=space).where("is_best").first()
+    assert n_levels.value == 3 * 2 + best.n_trees * best.max_depth

@@ -165,3 +165,10 @@ def test_a_pass_for_one_tree_lets_go_of_the_blocks_it_has_counted():
     ((_, (_, totals)),) = growing._histograms({None: Tree()}, blocks(), (1, 2), 32)
     assert totals.tolist() == [500 + 500j]
     assert max(n_held) == 2
+
+
+@pytest.mark.parametrize("n_trees, max_depth", [(2, 3), (2, 6), (3, 0)])
+def test_a_forest_grown_on_from_a_smaller_one_equals_one_grown_afresh(examples, n_trees, max_depth):
+    with TreeTrainer(examples, SETTINGS) as trainer:
+        continued = trainer.fit(SMALL_FOREST, start=trainer.fit(TreeSettings(FOREST, n_trees, max_depth)))
+        assert predictions(continued.predict(examples)) == predictions(trainer.fit(SMALL_FOREST).predict(examples))
